@@ -1,0 +1,65 @@
+"""Two more ways to choose the model to publish: from the trial log, or between the two families."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plaudit.jobs import report
+from plaudit.ml.model import MARGIN_DECIMALS
+from plaudit.ml.search import best_trial, grid_search
+from plaudit.ml.settings import NAIVE_BAYES, SETTING_SCHEMA, SearchSpace, Setting
+from plaudit.ml.trainer import Trainer, Validator
+from plaudit.operators import metrics
+from plaudit.operators.corpus import labelled_rows
+from plaudit.operators.trials import best_finished_trial
+from plaudit.sources.tables import local_table
+
+# The first of the contenders wins a tie.
+CONTENDERS = (Setting.log_reg(), Setting.naive_bayes())
+
+_REFIT_SCHEMA = (
+    f"run_id bigint, trial int, {SETTING_SCHEMA}, "
+    "n_test bigint, test_auc double, tn bigint, fp bigint, fn bigint, tp bigint"
+)
+
+
+def refit_best_logged(
+    trial_log: DataFrame, prepared: DataFrame, output_dir: str, space: SearchSpace = SearchSpace()
+) -> DataFrame:
+    """Refit the best logged setting within ``space``, publish it, and return its test results.
+
+    There is no row if the log has no such trial or the training set lacks a class.
+    """
+    spark = prepared.sparkSession
+    logged = best_finished_trial(trial_log, space.contains_row()).first()
+    if logged is None:
+        return local_table(spark, [], _REFIT_SCHEMA)
+    is_bayes = logged.family == NAIVE_BAYES
+    setting = Setting.naive_bayes(logged.alpha) if is_bayes else Setting.log_reg(logged.penalty, logged.c)
+    model = Trainer(labelled_rows(prepared, "train")).fit(setting)
+    if not model.is_fitted:
+        return local_table(spark, [], _REFIT_SCHEMA)
+    tested = report.publish(model, prepared, output_dir).filter(F.col("split") == "test").drop("split").first()
+    return local_table(spark, [(*logged, *tested)], _REFIT_SCHEMA)
+
+
+def compare_families(prepared: DataFrame, model_dir: str, contenders: Sequence[Setting] = CONTENDERS) -> DataFrame:
+    """Cross-validate the contenders side by side. Only the winner is refitted, tested and saved."""
+    training_rows = labelled_rows(prepared, "train")
+    trials = grid_search(Validator.k_fold(training_rows), contenders)
+    winner, test_auc = best_trial(trials), None
+    if winner:
+        model = Trainer(training_rows).fit(winner.setting)
+        tested = model.score(labelled_rows(prepared, "test").select("review_id", "split", "sentiment", "review"))
+        outputs = tested.withColumns({"label": F.col("sentiment"), "score": F.round("margin", MARGIN_DECIMALS)})
+        measured = metrics.roc_auc(outputs, ["split"]).first()
+        test_auc = measured.auc if measured else None
+        model.save(model_dir, cv_auc=winner.mean_auc, test_auc=test_auc)
+    rows = [
+        (trial.setting.family, trial.mean_auc, trial is winner, test_auc if trial is winner else None)
+        for trial in trials
+    ]
+    return local_table(prepared.sparkSession, rows, "family string, cv_auc double, is_best boolean, test_auc double")
