@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from plaudit.ml.settings import Setting
 from plaudit.ml.training_set import Fits, TrainingSet
@@ -95,30 +96,19 @@ class MllibLogistic:
 
     def _store_vectors(self) -> DataFrame:
         training = self._training
-        values = {f"vector_{split}": F.col("n") * F.col("idf")[split] for split in training.splits}
-        entry = F.struct(F.col("index").cast("int").alias("index"), *(v.alias(name) for name, v in values.items()))
-        docs = (
-            training.features_joined_to(self._indexed, training.docs)
-            .groupBy("review_id", "sentiment", "held_out")
-            .agg(
-                F.sort_array(F.collect_list(F.when(F.col("index").isNotNull(), entry))).alias("entries"),
-                *(training.vectorizer.scale(value).alias(f"scale_of_{name}") for name, value in values.items()),
-            )
-        )
+        docs = training.vectors(self._indexed, "index")
 
-        def sparse_vector(name: str) -> Column:
-            scaled = F.transform(F.col("entries")[name], lambda value: value * F.col(f"scale_of_{name}"))
+        def sparse_vector(split: int) -> Column:
             return F.struct(
                 F.lit(0).cast("tinyint").alias("type"),
                 F.lit(self._n_features).alias("size"),
-                F.col("entries.index").alias("indices"),
-                scaled.alias("values"),
-            ).alias(name)
+                F.col("keys").cast("array<int>").alias("indices"),
+                F.col(f"values_{split}").alias("values"),
+            ).alias(f"vector_{split}")
 
         # These structs are how Parquet stores MLlib's vectors, so reading them back needs no UDF.
         path = scratch_folder(training.spark, "vectors")
-        docs.select("sentiment", "held_out", *map(sparse_vector, values)).write.parquet(path)
-        schema = docs.select("sentiment", "held_out").schema
-        for name in values:
-            schema = schema.add(name, VectorUDT())
+        docs.select("sentiment", "held_out", *map(sparse_vector, training.splits)).write.parquet(path)
+        vector_fields = [StructField(f"vector_{split}", VectorUDT()) for split in training.splits]
+        schema = StructType([docs.schema["sentiment"], docs.schema["held_out"], *vector_fields])
         return training.spark.read.schema(schema).parquet(path)

@@ -16,8 +16,10 @@ from plaudit.ml.naive_bayes import NaiveBayes
 from plaudit.ml.settings import NAIVE_BAYES, Setting
 from plaudit.ml.training_set import Fits, TrainingSet
 from plaudit.ml.vectorizers import TFIDF, Vectorizer
+from plaudit.ml.wide_logistic import WideLogistic
 from plaudit.operators.metrics import roc_auc
 from plaudit.operators.splits import fold_holdouts
+from plaudit.plans.limits import DENSE_COEFFICIENTS
 from plaudit.plans.parallelism import concurrently
 from plaudit.sources.tables import local_table
 
@@ -42,7 +44,9 @@ class _Estimators:
     def _estimator_for(self, family: str) -> Estimator:
         if family == NAIVE_BAYES:
             return NaiveBayes(self.training)
-        return MllibLogistic(self.training)
+        if self.training.vocabulary.n_rows <= DENSE_COEFFICIENTS.of(self.training.spark):
+            return MllibLogistic(self.training)
+        return WideLogistic(self.training)
 
 
 class Trainer(_Estimators):

@@ -1,0 +1,158 @@
+"""Logistic regression for a vocabulary that is too large for one machine's coefficient vector.
+
+The coefficients stay in a table. A step joins them to the reviews' terms for the residuals, and
+sums the residuals by term for the gradient; only totals leave the cluster. The steps are proximal
+gradient steps of Barzilai-Borwein length on centred and scaled features, after Wright, Nowak and
+Figueiredo, "Sparse Reconstruction by Separable Approximation" (2009). On TF-IDF weights they need
+about as many passes as MLlib's solver.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plaudit.ml.settings import Setting
+from plaudit.ml.training_set import Fits, SplitSize, TrainingSet
+from plaudit.plans.lineage import checkpoint_with_totals, scratch_folder
+from plaudit.plans.lookup import LookupTable
+from plaudit.sources.tables import write_table
+
+log = logging.getLogger(__name__)
+
+_MAX_STEPS = 2000
+_TOLERANCE = 1e-8
+_TYPICAL_LOSS_CURVATURE = 0.125
+# A step may raise the objective, but not above the highest of this many earlier values.
+_PATIENCE = 8
+
+
+class WideLogistic:
+    """Minimises the same objective as ``MllibLogistic``."""
+
+    def __init__(self, training: TrainingSet):
+        self._training = training
+        vectors = training.vectors(training.vocabulary, "feature")
+        self._vectors = write_table(vectors, scratch_folder(training.spark, "vectors"))
+
+    def fit(self, settings: Sequence[Setting]) -> Fits:
+        terms = self._training.vocabulary.rows.select("feature", "idf")
+        weights, intercepts = [], []
+        for split, size in enumerate(self._training.sizes):
+            weights.append([F.lit(0.0)] * len(settings))
+            intercepts.append([None] * len(settings))
+            for number, setting in enumerate(settings if size.has_both_classes else ()):
+                solved, intercepts[split][number] = _Descent(self._fitted_rows(split), size, setting).solve()
+                name = f"weight_{split}_{number}"
+                terms = terms.join(solved.toDF("feature", name).hint("merge"), "feature", "left")
+                weights[split][number] = F.coalesce(name, F.lit(0.0))
+        weight = F.array(*(F.array(*of_split) for of_split in weights))
+        table = LookupTable.store(terms.select("feature", "idf", weight.alias("weight")), "feature")
+        return Fits(table, intercepts, [[0.0] * len(settings) for _ in weights])
+
+    def _fitted_rows(self, split: int) -> DataFrame:
+        entries = F.arrays_zip(F.col("keys").alias("feature"), F.col(f"values_{split}").alias("x"))
+        return self._vectors.filter(~F.col("held_out")[split]).select("review_id", "sentiment", entries.alias("entries"))
+
+
+class _Point(NamedTuple):
+    """A weight ``w`` per term, the margin of the mean row, and how the rows fare under them."""
+
+    terms: LookupTable
+    mean_margin: float
+    residuals: DataFrame
+    residual_sum: float
+    objective: float
+
+
+class _Descent:
+    """One fit. Each term has its ``mean`` value and its ``scale``, the objective's typical curvature."""
+
+    def __init__(self, rows: DataFrame, size: SplitSize, setting: Setting):
+        self._rows, self._size, self._c = rows, size, setting.c
+        self._cells = rows.select("review_id", "sentiment", F.inline_outer("entries"))
+        self._l1 = float(setting.penalty == "l1")
+        self._l2 = 1 - self._l1
+        self._margin_scale = _TYPICAL_LOSS_CURVATURE * setting.c * size.n_fitted
+
+    def solve(self) -> tuple[DataFrame, float]:
+        """The ``(feature, w)`` of the minimum, and its intercept."""
+        point = self._evaluate(self._zero_weights(), math.log(self._size.n_positive / self._size.n_negative))
+        slopes, _ = self._differentiate(point)
+        objectives, stiffness = [point.objective], 2.0
+        for _ in range(_MAX_STEPS):
+            shift = -point.residual_sum / (stiffness * self._margin_scale)
+            tried = self._evaluate(self._step(slopes, stiffness), point.mean_margin + shift)
+            travelled = tried.terms.totals["travelled"] + self._margin_scale * shift**2
+            if stiffness**2 * travelled <= _TOLERANCE * point.objective:
+                break
+            if tried.objective > max(objectives[-_PATIENCE:]) - 1e-4 * stiffness * travelled:
+                stiffness *= 3
+                continue
+            slopes, bend = self._differentiate(tried)
+            turn = tried.residual_sum - point.residual_sum
+            if (along_step := bend["along_step"] + turn * shift) > 0:
+                stiffness = (bend["squared"] + turn**2 / self._margin_scale) / along_step
+            point = tried
+            objectives.append(point.objective)
+        else:
+            log.warning("Logistic regression has not converged after %d steps.", _MAX_STEPS)
+        return point.terms.rows.select("feature", "w"), point.mean_margin - point.terms.totals["of_mean_row"]
+
+    def _zero_weights(self) -> DataFrame:
+        x, n_rows = F.col("x"), self._size.n_fitted
+        spread = F.sum(x * x) - F.sum(x) ** 2 / n_rows
+        terms = self._cells.dropna(subset="feature").groupBy("feature").agg(
+            F.count(F.lit(1)).alias("n_docs"),
+            (F.sum(x) / n_rows).alias("mean"),
+            F.greatest(_TYPICAL_LOSS_CURVATURE * self._c * spread + self._l2, F.lit(1e-9)).alias("scale"),
+        )
+        return terms.withColumns(dict.fromkeys(["w", "moved", "slope"], F.lit(0.0)))
+
+    def _step(self, slopes: DataFrame, stiffness: float) -> DataFrame:
+        reach = 1 / (stiffness * F.col("scale"))
+        target = F.col("w") - reach * F.col("slope")
+        w = F.when(F.abs(target) > reach * self._l1, target - F.signum(target) * reach * self._l1).otherwise(0.0)
+        return slopes.withColumns({"w": w, "moved": w - F.col("w")})
+
+    def _evaluate(self, weights: DataFrame, mean_margin: float) -> _Point:
+        w = F.col("w")
+        terms = LookupTable.store(
+            weights,
+            "feature",
+            penalty=F.zeroifnull(F.sum(self._l1 * F.abs(w) + self._l2 * w * w / 2)),
+            of_mean_row=F.zeroifnull(F.sum(F.col("mean") * w)),
+            travelled=F.zeroifnull(F.sum(F.col("scale") * F.col("moved") ** 2)),
+        )
+        uses = terms.rows.select("feature", "n_docs")
+        cells = terms.derive(terms.rows.select("feature", "w")).join(self._cells, "left", uses)
+        margin = F.zeroifnull(F.sum(F.col("x") * w)) + (mean_margin - terms.totals["of_mean_row"])
+        wrongness = margin * (1 - 2 * F.col("sentiment"))
+        rows = cells.groupBy("review_id", "sentiment").agg(
+            (self._c * (1 / (1 + F.exp(-margin)) - F.col("sentiment"))).alias("residual"),
+            (self._c * (F.greatest(wrongness, F.lit(0.0)) + F.log1p(F.exp(-F.abs(wrongness))))).alias("loss"),
+        )
+        residuals, totals = checkpoint_with_totals(rows, residual=F.sum("residual"), loss=F.sum("loss"))
+        return _Point(terms, mean_margin, residuals, totals["residual"], totals["loss"] + terms.totals["penalty"])
+
+    def _differentiate(self, point: _Point) -> tuple[DataFrame, dict[str, float]]:
+        """The terms with their new ``slope``, and totals of how it changed along the last step."""
+        pulls = (
+            self._rows.join(point.residuals.select("review_id", "residual"), "review_id")
+            .select("residual", F.inline("entries"))
+            .groupBy("feature")
+            .agg(F.sum(F.col("x") * F.col("residual")).alias("pull"))
+        )
+        slope = F.col("pull") - F.col("mean") * point.residual_sum + self._l2 * F.col("w")
+        joined = point.terms.rows.join(pulls.hint("merge"), "feature")
+        slopes = joined.withColumns({"slope": slope, "turn": slope - F.col("slope")}).drop("pull")
+        return checkpoint_with_totals(
+            slopes,
+            along_step=F.zeroifnull(F.sum(F.col("turn") * F.col("moved"))),
+            squared=F.zeroifnull(F.sum(F.when(F.col("moved") != 0, F.col("turn") ** 2 / F.col("scale")))),
+        )

@@ -10,15 +10,26 @@ DEFAULT_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(
-    name: str = "plaudit", master: str | None = None, options: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start a session; without ``master`` it runs wherever spark-submit sends it."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_OPTIONS, **(options or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+def build_session(name: str = "plaudit", options: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session that runs wherever spark-submit sends it."""
+    return SparkSession.builder.appName(name).config(map={**DEFAULT_OPTIONS, **(options or {})}).getOrCreate()
+
+
+def local_session(cores: int = 8, memory: str = "6g", options: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session on this machine, tuned for many short stages."""
+    local_options = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    }
+    return build_session(options={**local_options, **(options or {})})
