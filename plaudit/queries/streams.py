@@ -2,59 +2,49 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 
-from plaudit.ml.scoring import ReviewScorer
-from plaudit.operators.preparation import Preparer
+from plaudit.jobs import stream, watch
 from plaudit.plans.lineage import scratch_folder
 from plaudit.queries.words import flatten_prepared
 from plaudit.sources.tables import table_path
-from plaudit.streaming.base import StreamJob
-from plaudit.streaming.models import RunningConfusion, RunningNaiveBayes, TrialStates
-from plaudit.streaming.pages import PageAlerts, PageStatus
-from plaudit.streaming.reviews import DailySentiment, PreparedDeliveries
 
 
 def page_watch_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An alert for each snapshot that lacks the not-found message."""
-    return _catch_up(PageAlerts, spark, data_dir, output_dir)
+    folder = output_dir or scratch_folder(spark, "page-watch")
+    return watch.run(spark, watch.WatchSettings(table_path(data_dir, "page_snapshots"), folder, once=True))
 
 
 def page_status_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each watched page's current state."""
-    return _catch_up(PageStatus, spark, data_dir, output_dir)
+    return _catch_up("page-status", spark, data_dir, output_dir)
 
 
 def prepare_reviews_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cleaned records of the delivered files."""
-    prepared = _catch_up(PreparedDeliveries, spark, data_dir, output_dir, Preparer.load(spark, data_dir))
-    return flatten_prepared(prepared, "file_id")
+    return flatten_prepared(_catch_up("prepare-reviews", spark, data_dir, output_dir), "file_id")
 
 
 def daily_sentiment_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each day's predicted sentiment under the newest stored model."""
-    return _catch_up(DailySentiment, spark, data_dir, output_dir, ReviewScorer.load(spark, data_dir))
+    return _catch_up("daily-sentiment", spark, data_dir, output_dir)
 
 
 def naive_bayes_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The parameters of a naive Bayes model on raw counts that grows with the training set."""
-    return _catch_up(RunningNaiveBayes, spark, data_dir, output_dir)
+    return _catch_up("naive-bayes", spark, data_dir, output_dir)
 
 
 def confusion_matrix_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each model's confusion counts and accuracy per split."""
-    return _catch_up(RunningConfusion, spark, data_dir, output_dir)
+    return _catch_up("confusion-matrix", spark, data_dir, output_dir)
 
 
 def trial_state_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each trial's current state."""
-    return _catch_up(TrialStates, spark, data_dir, output_dir)
+    return _catch_up("trial-state", spark, data_dir, output_dir)
 
 
-def _catch_up(
-    job_type: type[StreamJob], spark: SparkSession, data_dir: str, output_dir: str | None, *arguments: Any
-) -> DataFrame:
-    job = job_type(spark, output_dir or scratch_folder(spark, "stream"), *arguments)
-    return job.catch_up(table_path(data_dir, job.source_table))
+def _catch_up(job: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    return stream.run(spark, stream.StreamSettings(job, data_dir, output_dir or scratch_folder(spark, job)))

@@ -4,7 +4,7 @@ import os
 from collections.abc import Callable, Iterator, Mapping
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from plaudit.plans import limits
@@ -12,7 +12,10 @@ from plaudit.session import local_session
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_tables
 
-settings.register_profile("spark", deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+# Each example is a whole batch of rows and a Spark job, which makes shrinking too slow to be of use.
+settings.register_profile(
+    "spark", deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 
