@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plaudit.functions.arrays import bind, constant_lookup
-from plaudit.functions.text import find_all, replace_matches
+from plaudit.functions.text import find_all
 
 # Repeated groups are possessive, so that a long tag can't exhaust the regex engine's stack.
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+>"""
@@ -38,14 +38,16 @@ def unescape_html(text: Column) -> Column:
     """Decode '&amp;', '&#39;', '&#x263A;' and the like, once. Any other '&' stays."""
     named = constant_lookup(_NAMED_ESCAPES)
 
-    def decode(escape: Column) -> Column:
-        numeric = bind(_code_point(escape), _character)
-        return F.when(escape.startswith("&#"), numeric).otherwise(F.coalesce(named(escape), escape))
+    def decode(piece: Column) -> Column:
+        return (
+            F.when(~piece.startswith("&"), piece)
+            .when(piece.startswith("&#"), bind(_code_point(piece), _character))
+            .otherwise(F.coalesce(named(piece), piece))
+        )
 
     def decode_all(escaped: Column) -> Column:
-        decoded = F.transform(find_all(escaped, _ESCAPE), decode)
-        replaced = bind(decoded, lambda characters: replace_matches(escaped, _ESCAPE, characters))
-        return F.when(escaped.contains("&"), replaced).otherwise(escaped)
+        pieces = find_all(escaped, f"[^&]+|{_ESCAPE}|&")
+        return F.when(escaped.contains("&"), F.array_join(F.transform(pieces, decode), "")).otherwise(escaped)
 
     return bind(text, decode_all)
 

@@ -12,11 +12,12 @@ WHITE_SPACE = (
 )
 SPACE = r"\p{IsWhite_Space}"
 NOT_SPACE = r"\P{IsWhite_Space}"
+WORD_CHARACTER = r"[\p{L}\p{N}_]"
 CLOSING_MARK = r"""['"’”»)\]]"""
 
 _SENTENCE_BOUNDARY = rf"[.!?]{CLOSING_MARK}*+{SPACE}++(?!\z)"
 _URL = rf"(?i)(?:https?://(?:www\.|(?!www))|www\.)[a-z0-9][a-z0-9-]*+(?<!-)\.{NOT_SPACE}{{2,}}"
-_STRETCHED_CHARACTER = r"([\p{L}\p{N}_])\1\1++"
+_STRETCHED_CHARACTER = rf"({WORD_CHARACTER})\1\1++"
 
 
 def text_length(text: Column) -> Column:
@@ -32,7 +33,8 @@ def sentence_count(text: Column) -> Column:
 
 def remove_urls(text: Column) -> Column:
     """Delete web addresses that start with a scheme or 'www.', up to the next white space."""
-    return F.regexp_replace(text, _URL, "")
+    may_hold_one = text.contains("://") | text.contains("w.") | text.contains("W.")
+    return F.when(may_hold_one, F.regexp_replace(text, _URL, "")).otherwise(text)
 
 
 def collapse_repeats(text: Column) -> Column:
@@ -53,9 +55,3 @@ def remove_digits(text: Column) -> Column:
 def find_all(text: Column, pattern: str) -> Column:
     """The matches of a pattern, from the left."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)
-
-
-def replace_matches(text: Column, pattern: str, replacements: Column) -> Column:
-    """Put the nth of ``replacements`` in place of the pattern's nth match, which can't be empty."""
-    pieces = F.zip_with(F.split(text, pattern), replacements, lambda kept, new: F.concat_ws("", kept, new))
-    return F.when(F.array_size(replacements) > 0, F.array_join(pieces, "")).otherwise(text)

@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plaudit.functions.arrays import bind, positions
-from plaudit.functions.text import find_all
+from plaudit.functions.text import WORD_CHARACTER, find_all
 
 _ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
 
 def tokenize_alpha(text: Column) -> Column:
     """The maximal runs of ASCII letters, with their case."""
-    return find_all(text, "[A-Za-z]+")
+    return find_all(text, r"\p{Alpha}+")
 
 
 def tokenize_whitespace(text: Column) -> Column:
@@ -31,7 +31,8 @@ def tokenize_whitespace(text: Column) -> Column:
 
 def terms(text: Column) -> Column:
     """The lower-cased runs of two or more letters, numbers or underscores, in any script."""
-    return find_all(F.lower(text), r"[\p{L}\p{N}_]{2,}")
+    # Java runs 'XX+' three times as fast as 'X{2,}'.
+    return find_all(F.lower(text), f"{WORD_CHARACTER}{WORD_CHARACTER}+")
 
 
 def lowercase_tokens(tokens: Column) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,12 @@ from plaudit.functions import text
 from plaudit.functions.markup import strip_html
 from plaudit.functions.tokens import lowercase_tokens
 from plaudit.plans.lookup import Dictionary
+from plaudit.plans.parallelism import concurrently
 
 NEGATIONS = ("no", "not")
 
+# A list of up to this many words is spelled out in an expression.
+_SHORT_LIST = 1000
 _NON_ASCII = r"[^\x00-\x7F]"
 _WORD = r"[A-Za-z]++(?:['’][A-Za-z]++)*+"
 
@@ -23,7 +26,13 @@ class Normalizer:
     """Character-level cleaning with a table of replacements ``(written, plain, kind)``."""
 
     def __init__(self, replacements: DataFrame):
-        self._replacements = replacements
+        def load(kind: str, shape: str) -> Dictionary:
+            can_match = (F.col("kind") == kind) & F.col("written").rlike(rf"\A{shape}\z")
+            return Dictionary(replacements.filter(can_match).select("written", "plain"))
+
+        self._characters, self._contractions = concurrently(
+            replacements.sparkSession, [partial(load, "character", _NON_ASCII), partial(load, "contraction", _WORD)]
+        )
 
     def normalize(self, rows: DataFrame, column: str) -> DataFrame:
         """Run every character-level step on ``column``.
@@ -31,41 +40,33 @@ class Normalizer:
         The order matters: addresses go before 'www' is shortened, and apostrophes are straightened
         and contractions written out before tokenising would cut a negation off.
         """
-        plain = text.strip_whitespace(text.collapse_repeats(text.remove_urls(strip_html(F.col(column)))))
-        return (
-            rows.withColumn(column, plain)
-            .transform(self.fold_accents, column)
-            .transform(self.expand_contractions, column)
-            .withColumn(column, text.remove_digits(F.col(column)))
-        )
+        for step in (strip_html, text.remove_urls, text.collapse_repeats, text.strip_whitespace):
+            rows = rows.withColumn(column, step(F.col(column)))
+        rows = self.expand_contractions(self.fold_accents(rows, column), column)
+        return rows.withColumn(column, text.remove_digits(F.col(column)))
 
     def fold_accents(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace each non-ASCII character by its listed spelling, and delete it if it has none."""
-        original = F.col(column)
-        rows = self._characters.look_up(rows, text.find_all(original, _NON_ASCII), "_spellings")
-        folded = text.replace_matches(original, _NON_ASCII, F.col("_spellings"))
-        return rows.withColumn(column, folded).drop("_spellings")
+        rows = rows.withColumn(column, text.find_all(F.col(column), rf"[\x00-\x7F]+|{_NON_ASCII}"))
+        rows = self._characters.look_up(rows, F.col(column), "_spellings")
+        folded = F.zip_with(column, "_spellings", lambda run, plain: F.when(F.ascii(run) < 128, run).otherwise(plain))
+        return rows.withColumn(column, F.array_join(folded, "")).drop("_spellings")
 
     def expand_contractions(self, rows: DataFrame, column: str) -> DataFrame:
         """Write out listed contractions in the case they were written in: "Don't" gives 'Do not'."""
-        original = F.col(column)
-        rows = rows.withColumn("_words", text.find_all(original, _WORD))
-        keys = F.transform("_words", lambda word: F.lower(F.replace(word, F.lit("’"), F.lit("'"))))
+        rows = rows.withColumn(column, text.find_all(F.col(column), f"{self._stretch_without_contractions()}|{_WORD}"))
+        keys = F.transform(column, lambda piece: F.lower(F.replace(piece, F.lit("’"), F.lit("'"))))
         rows = self._contractions.look_up(rows, keys, "_long_forms")
-        rows = rows.withColumn("_words", F.zip_with("_words", "_long_forms", _in_same_case))
-        expanded = text.replace_matches(original, _WORD, F.col("_words"))
-        return rows.withColumn(column, expanded).drop("_words", "_long_forms")
+        expanded = F.zip_with(column, "_long_forms", _in_same_case)
+        return rows.withColumn(column, F.array_join(expanded, "")).drop("_long_forms")
 
-    @cached_property
-    def _characters(self) -> Dictionary:
-        return self._of_kind("character")
-
-    @cached_property
-    def _contractions(self) -> Dictionary:
-        return self._of_kind("contraction")
-
-    def _of_kind(self, kind: str) -> Dictionary:
-        return Dictionary(self._replacements.filter(F.col("kind") == kind).select("written", "plain"))
+    def _stretch_without_contractions(self) -> str:
+        """A pattern that passes over as much text as it safely can, so that few words are looked up."""
+        listed = self._contractions.inlined
+        if listed is None or len(listed) > _SHORT_LIST:
+            return "[^A-Za-z]+"
+        without_apostrophe = "|".join(sorted(written for written in listed if "'" not in written)) or "(?!)"
+        return f"(?:[^A-Za-z]+|(?!(?i:{without_apostrophe}))[A-Za-z]++(?!['’]))++"
 
 
 class StopWords:
@@ -73,22 +74,22 @@ class StopWords:
 
     def __init__(self, stop_words: DataFrame, keep: Collection[str] = NEGATIONS):
         self.words = stop_words.filter(~F.col("word").isin(*keep)).select("word")
+        self.listed = Dictionary(self.words.withColumn("listed", F.lit(True)))
 
     def remove(self, rows: DataFrame, tokens: str) -> DataFrame:
         """Drop the stop words, in any case, from the array column ``tokens``."""
+        listed = self.listed.inlined
+        if listed is not None and len(listed) <= _SHORT_LIST:
+            return rows.withColumn(tokens, F.filter(tokens, lambda token: ~F.lower(token).isin(*listed)))
         rows = self.listed.look_up(rows, lowercase_tokens(F.col(tokens)), "_listed")
         kept = F.zip_with(tokens, "_listed", lambda token, listed: F.when(listed.isNull(), token))
         return rows.withColumn(tokens, F.array_compact(kept)).drop("_listed")
 
-    @cached_property
-    def listed(self) -> Dictionary:
-        return Dictionary(self.words.withColumn("listed", F.lit(True)))
-
 
 def _in_same_case(word: Column, long_form: Column) -> Column:
     capitalised = F.concat(F.upper(F.left(long_form, F.lit(1))), F.substr(long_form, F.lit(2)))
     return (
-        F.when(long_form.isNull(), word)
+        F.when(long_form.isNull() | ~word.rlike(rf"\A{_WORD}\z"), word)
         .when(~word.rlike("[a-z]"), F.upper(long_form))
         .when(word.rlike(r"\A[A-Z]"), capitalised)
         .otherwise(long_form)

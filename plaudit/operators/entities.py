@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plaudit.functions.arrays import bind, positions
 from plaudit.functions.tokens import token_counts
 from plaudit.plans.lookup import Dictionary
+from plaudit.plans.parallelism import concurrently
 
 MENTIONS = "array<struct<token_no:int,n_tokens:int,entity:string>>"
 
@@ -25,7 +26,14 @@ class Gazetteer:
     """Finds the names listed in a table ``(entity)``: leftmost first, longest first, case-sensitive."""
 
     def __init__(self, entities: DataFrame):
-        self._entities = entities.select("entity").filter(F.col("entity").rlike(r"\A[A-Za-z ]+\z"))
+        can_match = entities.select("entity").filter(F.col("entity").rlike(r"\A[A-Za-z ]+\z"))
+        words = F.split("entity", " ")
+        longest_first = F.sort_array(F.collect_set(F.array_size(words)), asc=False)
+        lengths = can_match.groupBy(words[0].alias("first_word")).agg(longest_first)
+        listed = can_match.distinct().withColumn("listed", F.lit(True))
+        self._lengths_by_first_word, self._listed = concurrently(
+            entities.sparkSession, [partial(Dictionary, lengths), partial(Dictionary, listed)]
+        )
 
     def find(self, rows: DataFrame) -> DataFrame:
         tokens = F.col("tokens")
@@ -40,16 +48,6 @@ class Gazetteer:
         listed = F.array_compact(F.zip_with("_phrases", "_listed", lambda phrase, known: F.when(known, phrase)))
         return rows.withColumn("mentions", _without_overlaps(listed)).drop("_lengths", "_phrases", "_listed")
 
-    @cached_property
-    def _lengths_by_first_word(self) -> Dictionary:
-        words = F.split("entity", " ")
-        longest_first = F.sort_array(F.collect_set(F.array_size(words)), asc=False)
-        return Dictionary(self._entities.groupBy(words[0].alias("first_word")).agg(longest_first))
-
-    @cached_property
-    def _listed(self) -> Dictionary:
-        return Dictionary(self._entities.distinct().withColumn("listed", F.lit(True)))
-
 
 class CapitalizedRuns:
     """Finds runs of two or more capitalised tokens. A lone one may merely start a sentence."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +28,7 @@ class Lemmatizer:
 
     def __init__(self, nouns: DataFrame):
         self._nouns = nouns
+        self._longest = nouns.agg(F.max(F.length("lemma"))).first()[0] or 0
 
     def lemmas(self, words: DataFrame, column: str = "word") -> DataFrame:
         """Add the ``lemma`` of ``column`` to a table of distinct rows.
@@ -62,10 +61,6 @@ class Lemmatizer:
         n_changed = F.array_size(F.array_compact("rewrites"))
         return rows.withColumns({tokens: reduced, "n_changed": n_changed}).drop("rewrites")
 
-    @cached_property
-    def _longest(self) -> int:
-        return self._nouns.agg(F.max(F.length("lemma"))).first()[0] or 0
-
     def _changes_of_ending(self, word: Column) -> Column:
         """Every form that repeated changes reach, with a ``depth`` that rises with each repetition.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from plaudit.operators.lemmas import Lemmatizer
 from plaudit.operators.spelling import Speller
 from plaudit.operators.words import MIN_LEXICON_FREQ, apply_rewrites, corpus_lexicon, with_rewrites
 from plaudit.plans.lineage import checkpoint
-from plaudit.plans.parallelism import spread
+from plaudit.plans.parallelism import concurrently, spread
 from plaudit.sources.tables import read_table
 
 
@@ -33,13 +34,15 @@ class Preparer:
     @classmethod
     def load(cls, spark: SparkSession, word_lists_dir: str) -> Preparer:
         """Use the replacements, stop_words, gazetteer, lexicon and noun_lemmas tables of a folder."""
-        return cls(
-            Normalizer(read_table(spark, word_lists_dir, "replacements")),
-            StopWords(read_table(spark, word_lists_dir, "stop_words")),
-            Gazetteer(read_table(spark, word_lists_dir, "gazetteer")),
-            Speller(read_table(spark, word_lists_dir, "lexicon")),
-            Lemmatizer(read_table(spark, word_lists_dir, "noun_lemmas")),
-        )
+        tables = {
+            Normalizer: "replacements",
+            StopWords: "stop_words",
+            Gazetteer: "gazetteer",
+            Speller: "lexicon",
+            Lemmatizer: "noun_lemmas",
+        }
+        steps = [partial(step, read_table(spark, word_lists_dir, table)) for step, table in tables.items()]
+        return cls(*concurrently(spark, steps))
 
     def prepare(self, reviews: DataFrame) -> DataFrame:
         """Clean ``review``, encode ``sentiment``, and add the raw text's measures and its names."""

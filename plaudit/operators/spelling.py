@@ -8,7 +8,6 @@ and Stiller, "Fast Similarity Search in Large Dictionaries" (2007).
 
 from __future__ import annotations
 
-from functools import cached_property
 from os.path import commonprefix
 
 import pandas as pd
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.operators.words import apply_rewrites, with_rewrites
+from plaudit.plans.parallelism import spread
 
 MAX_EDITS = 2
 
@@ -31,6 +31,7 @@ class Speller:
     def __init__(self, lexicon: DataFrame):
         reachable = lexicon.filter(F.col("word").rlike(r"\A[a-z]*\z"))
         self._known = reachable.select(F.col("word").alias("correction"), F.bitwise_not("freq").alias("rarity"))
+        self._longest = reachable.agg(F.max(F.length("word"))).first()[0] or 0
 
     def nearest(self, words: DataFrame) -> DataFrame:
         """Add ``correction`` and ``distance`` to a table of distinct lower-case ``word``.
@@ -51,17 +52,13 @@ class Speller:
         n_corrected = F.array_size(F.array_compact("rewrites"))
         return rows.withColumns({tokens: corrected, "n_corrected": n_corrected}).drop("rewrites")
 
-    @cached_property
-    def _longest(self) -> int:
-        return self._known.agg(F.max(F.length("correction"))).first()[0] or 0
-
     def _candidates_by_remainder(self, words: DataFrame) -> DataFrame:
         known = self._known.select(F.col("correction").alias("word"), F.lit(True).alias("is_known"))
         reach = min(self._longest + MAX_EDITS, _LONG_WORD)
         is_searched = F.col("is_known").isNull() & (F.length("word") <= reach)
-        asked = _remainders(words.join(known, "word", "left"), "word", is_searched, "asked")
+        asked = _remainders(spread(words, "word").join(known, "word", "left"), "word", is_searched, "asked")
         is_short = F.length("correction") <= _LONG_WORD + MAX_EDITS
-        offered = _remainders(self._known, "correction", is_short, "offered")
+        offered = _remainders(spread(self._known, "correction"), "correction", is_short, "offered")
 
         # The planner underestimates exploded rows, and would broadcast them unless told otherwise.
         pairs = asked.join(offered.hint("merge"), "remainder", "left")
