@@ -25,7 +25,7 @@ from plaudit.plans.parallelism import concurrently
 _MAX_ITERATIONS = 2000
 _TOLERANCE = 1e-6
 _MAX_FITS_AT_ONCE = 8
-_ROWS_PER_TASK = 20_000
+_ROWS_PER_TASK = 40_000
 _NEGLIGIBLE_WEIGHT = 1e-30
 _TYPICAL_LOSS_CURVATURE = 0.05
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plaudit.functions.labels import is_class
 from plaudit.operators.versions import latest_per_key
 from plaudit.plans.lookup import LookupTable
+from plaudit.plans.parallelism import spread
 from plaudit.sources.deliveries import parse_records, well_formed
 from plaudit.sources.tables import read_if_written
 from plaudit.sources.upserts import UpsertTable
@@ -69,13 +70,14 @@ class DeliveredCorpus:
         if not newer.n_rows:
             return
         load_id = uuid.uuid4().hex
-        records = well_formed(parse_records(newer.join(deliveries.select("file_id", "csv_text"))))
+        records = well_formed(parse_records(newer.join(spread(deliveries.select("file_id", "csv_text"), "file_id"))))
         records.select("file_id", "review", "sentiment").write.parquet(f"{self._records_path}/load_id={load_id}")
         self._versions.upsert(newer.rows.withColumn("load_id", F.lit(load_id)))
 
     def read(self) -> DataFrame:
         """The corpus: ``file_name``, ``file_id``, ``review`` and ``sentiment``."""
         records = read_if_written(self._spark, self._records_path, _RECORDS_SCHEMA)
+        # A key of this join holds the records of one file, which arrived in a single row.
         current = records.join(self._versions.read(), ["load_id", "file_id"])
         return current.select("file_name", "file_id", "review", "sentiment")
 

@@ -56,7 +56,7 @@ class Lemmatizer:
 
     def lemmatize(self, rows: DataFrame, tokens: str) -> DataFrame:
         """Lower-case the array column ``tokens``, reduce its nouns and add ``n_changed``."""
-        rows = with_rewrites(rows, tokens, self.lemmas)
+        rows = with_rewrites(rows, tokens, self.lemmas, "lemma")
         reduced = apply_rewrites(lowercase_tokens(F.col(tokens)), F.col("rewrites"))
         n_changed = F.array_size(F.array_compact("rewrites"))
         return rows.withColumns({tokens: reduced, "n_changed": n_changed}).drop("rewrites")

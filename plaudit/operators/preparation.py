@@ -62,17 +62,17 @@ class Preparer:
             .withColumn("ne", F.col("mentions.entity"))
             .withColumn("tokens", remove_entities(tokens, F.col("ne")))
             .drop("review", "mentions")
-            .transform(with_rewrites, "tokens", self._final_forms)
+            .transform(with_rewrites, "tokens", self._with_final_forms, "final_form")
         )
         review = drop_short_and_join(apply_rewrites(lowercase_tokens(tokens), F.col("rewrites")))
         return rows.withColumn("review", review).drop("tokens", "rewrites")
 
-    def _final_forms(self, words: DataFrame) -> DataFrame:
+    def _with_final_forms(self, words: DataFrame) -> DataFrame:
         """Each word corrected and lemmatised, or empty if its correction is a stop word."""
-        spelled = self.speller.nearest(words).select("word", F.coalesce("correction", "word").alias("spelled"))
+        spelled = self.speller.nearest(words).select(*words.columns, F.coalesce("correction", "word").alias("spelled"))
         dropped = self.stop_words.words.select(F.col("word").alias("spelled"), F.lit("").alias("nothing"))
         lemmas = self.lemmatizer.lemmas(spelled, "spelled")
-        return lemmas.join(dropped, "spelled", "left").select("word", F.coalesce("nothing", "lemma"))
+        return lemmas.join(dropped, "spelled", "left").withColumn("final_form", F.coalesce("nothing", "lemma"))
 
 
 def build_lexicon(reviews: DataFrame, normalizer: Normalizer, min_freq: int = MIN_LEXICON_FREQ) -> DataFrame:

@@ -40,10 +40,10 @@ def length_quantiles(labelled: DataFrame, percentiles: Sequence[int] = PERCENTIL
     return exploded.select("sentiment", "measure", "pct", "n_values", "estimate")
 
 
-def vocabulary_sizes(prepared: DataFrame, sketch_bits: int = 15) -> DataFrame:
+def vocabulary_sizes(prepared: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Term occurrences, and distinct terms by HyperLogLog, of 'train', 'test' and 'all' rows.
 
-    One pass sketches each split, and the sketches are merged. The default is good to about 0.6%.
+    One pass sketches each split, and the sketches are merged. The default is good to about 0.8%.
     """
     split = F.when(F.col("split").isin("train", "test"), F.col("split")).alias("split")
     sketches = (

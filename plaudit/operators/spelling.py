@@ -47,7 +47,7 @@ class Speller:
 
     def correct(self, rows: DataFrame, tokens: str) -> DataFrame:
         """Replace the unknown words in the array column ``tokens`` and add ``n_corrected``."""
-        rows = with_rewrites(rows, tokens, lambda words: self.nearest(words).select("word", "correction"))
+        rows = with_rewrites(rows, tokens, self.nearest, "correction")
         corrected = apply_rewrites(F.col(tokens), F.col("rewrites"))
         n_corrected = F.array_size(F.array_compact("rewrites"))
         return rows.withColumns({tokens: corrected, "n_corrected": n_corrected}).drop("rewrites")

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.functions.tokens import lowercase_tokens
 from plaudit.plans.lineage import checkpoint
 from plaudit.plans.lookup import ROW_KEY, Dictionary, with_row_key
 
@@ -16,8 +15,8 @@ MIN_LEXICON_FREQ = 20
 
 def word_counts(rows: DataFrame, tokens: Column) -> DataFrame:
     """The lower-cased ``word`` of each token, with its ``freq`` in all rows."""
-    words = rows.select(F.explode(lowercase_tokens(tokens)).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
+    exploded = rows.select(F.explode(tokens).alias("token"))
+    return exploded.groupBy(F.lower("token").alias("word")).agg(F.count(F.lit(1)).alias("freq"))
 
 
 def corpus_lexicon(rows: DataFrame, tokens: Column, min_freq: int = MIN_LEXICON_FREQ) -> DataFrame:
@@ -25,18 +24,26 @@ def corpus_lexicon(rows: DataFrame, tokens: Column, min_freq: int = MIN_LEXICON_
     return word_counts(rows, tokens).filter(F.col("freq") >= min_freq)
 
 
-def with_rewrites(rows: DataFrame, tokens: str, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def with_rewrites(rows: DataFrame, tokens: str, rewrite: Callable[[DataFrame], DataFrame], result: str) -> DataFrame:
     """Add ``rewrites``: for each token, what replaces its lower-case form, or null if nothing does.
 
-    ``rewrite`` is given the table of distinct words ``(word)`` and returns each word with its
-    replacement, so that no word is worked out twice.
+    ``rewrite`` adds the column ``result`` to the table of distinct words, so that no word is worked
+    out twice. No token holds a space.
     """
-    rows = with_row_key(rows)
-    solved = rewrite(word_counts(rows, F.col(tokens)).select("word")).toDF("word", "replacement")
-    changes = Dictionary(checkpoint(solved.filter(F.col("replacement") != F.col("word"))))
-    return changes.look_up(rows, lowercase_tokens(F.col(tokens)), "rewrites").drop(ROW_KEY)
+    # As one string, the tokens take less than half the bytes in the checkpoint and in any shuffle.
+    rows = with_row_key(rows.withColumn(tokens, F.array_join(tokens, " ")))
+    unpacked, lower_case = _unpack(F.col(tokens)), _unpack(F.lower(tokens))
+
+    solved = checkpoint(rewrite(word_counts(rows, unpacked)).select("word", "freq", result))
+    changes = solved.filter(F.col(result) != F.col("word")).select("word", result)
+    dictionary = Dictionary(changes, uses=solved.select("word", "freq"))
+    return dictionary.look_up(rows, lower_case, "rewrites").withColumn(tokens, unpacked).drop(ROW_KEY)
 
 
 def apply_rewrites(tokens: Column, rewrites: Column) -> Column:
     """The tokens, each replaced by its rewrite if it has one."""
     return F.zip_with(tokens, rewrites, lambda token, replacement: F.coalesce(replacement, token))
+
+
+def _unpack(packed: Column) -> Column:
+    return F.when(packed == "", F.array()).otherwise(F.split(packed, " "))

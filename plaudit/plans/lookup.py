@@ -83,9 +83,10 @@ class Dictionary:
     to the exploded elements, and only the elements that it holds travel back to their rows.
     """
 
-    def __init__(self, entries: DataFrame):
-        """``entries`` has two columns: distinct keys and their values, neither of them null."""
+    def __init__(self, entries: DataFrame, uses: DataFrame | None = None):
+        """``entries`` has distinct keys and their values, none null. ``uses`` is as in ``LookupTable.join``."""
         self._entries = entries.toDF("key", "value")
+        self._uses = uses
         self._value_type = self._entries.schema["value"].dataType.simpleString()
         self.inlined = self._fetch_if_short()
 
@@ -97,17 +98,22 @@ class Dictionary:
             return self.look_up(with_row_key(rows), keys, into).drop(ROW_KEY)
 
         elements = rows.select(ROW_KEY, F.posexplode_outer(keys).alias("position", "key"))
-        hits = self._table.join(elements).groupBy(ROW_KEY).agg(
-            F.collect_list(F.struct("position", "value")).alias("_hits")
-        )
-        found = F.coalesce("_hits", F.array())
-        misses = F.transform(
-            F.array_except(positions(keys), found["position"]),
-            lambda position: F.struct(position.alias("position"), F.lit(None).cast(self._value_type).alias("value")),
-        )
-        values = F.sort_array(F.concat(found, misses))["value"]
+        hit = F.struct("position", "value")
+        found = self._table.join(elements, uses=self._uses)
+        hits = found.groupBy(ROW_KEY).agg(F.sort_array(F.collect_list(hit)).alias("_hits"))
+        values = self._at_their_positions(F.col("_hits"), F.array_size(keys))
         return rows.join(hits.hint("merge"), ROW_KEY, "left").withColumn(into, values).drop("_hits")
 
+    def _at_their_positions(self, hits: Column, length: Column) -> Column:
+        def nulls(after: Column, before: Column) -> Column:
+            return F.array_repeat(F.lit(None).cast(self._value_type), before - F.coalesce(after, F.lit(-1)) - 1)
+
+        def padded(hit: Column, hit_no: Column) -> Column:
+            return F.concat(nulls(F.get(hits, hit_no - 1)["position"], hit["position"]), F.array(hit["value"]))
+
+        up_to_last_hit = F.coalesce(F.flatten(F.transform(hits, padded)), F.array())
+        return F.concat(up_to_last_hit, nulls(F.try_element_at(hits, F.lit(-1))["position"], length))
+
     @cached_property
     def _table(self) -> LookupTable:
         return LookupTable.store(self._entries, "key")

@@ -64,7 +64,11 @@ class RunningNaiveBayes(StreamJob):
 
 
 class RunningConfusion(StreamJob):
-    """Keeps each model's confusion counts per split. A sample that is delivered again counts once."""
+    """Keeps each model's confusion counts per split. A sample that is delivered again counts once.
+
+    Samples have no time by which to forget them, so the state store holds one key for each. It
+    should be RocksDB, which ``plaudit.session`` selects, rather than the executors' heap.
+    """
 
     source_table = "model_scores"
 
@@ -77,8 +81,11 @@ class RunningConfusion(StreamJob):
         return self._counts.read().withColumn("accuracy", metrics.accuracy())
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        unseen = arrivals.drop("score").filter(metrics.is_judged()).dropDuplicates(["model_name", "sample_id"])
-        return unseen.writeStream.foreachBatch(self._add)
+        # Unlike dropDuplicates, an aggregate reduces a flood of copies before they are shuffled.
+        judged = arrivals.drop("score").filter(metrics.is_judged())
+        samples = judged.withColumn("batch_time", F.current_timestamp()).groupBy(*judged.columns)
+        unseen = samples.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).filter("is_new")
+        return unseen.writeStream.outputMode("update").foreachBatch(self._add)
 
     def _add(self, outputs: DataFrame, batch_id: int) -> None:
         # The batch is computed even on a replay, since the deduplication's state must take it in.

@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from plaudit.functions.dates import utc_day
 from plaudit.operators.pages import NOT_FOUND_MARKER, availability
+from plaudit.plans.lineage import checkpoint_with_totals
 from plaudit.sources.tables import read_if_written
 from plaudit.sources.upserts import UpsertTable
 from plaudit.streaming.base import StreamJob
 
-_ALERT_SCHEMA = "snapshot_id bigint, url string, fetched_at timestamp"
+_ALERT_SCHEMA = "snapshot_id bigint, url string, fetched_at timestamp, fetched_on date"
 _STATUS_SCHEMA = "url string, snapshot_id bigint, fetched_at timestamp, available boolean, last_available_at timestamp"
 
 
 class PageAlerts(StreamJob):
     """Appends an alert for each snapshot that was fetched and lacks the not-found marker.
 
-    A snapshot's copy may arrive at any later time, so no watermark expires the ids already seen.
+    A snapshot's copy may arrive at any later time, so no watermark could bound a stream's memory
+    of ids. The alert table is that memory instead: it is partitioned by the day of the fetch, and a
+    batch is compared with the days that it touches. A replayed batch thus adds only what is missing.
     """
 
     source_table = "page_snapshots"
@@ -28,12 +32,20 @@ class PageAlerts(StreamJob):
         self._marker = marker
 
     def result(self) -> DataFrame:
-        return read_if_written(self.spark, f"{self.folder}/alerts", _ALERT_SCHEMA)
+        return self._stored().drop("fetched_on")
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        available = availability(arrivals, self._marker).filter("available")
-        alerts = available.select("snapshot_id", "url", "fetched_at").dropDuplicates(["snapshot_id"])
-        return alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
+        alerts = availability(arrivals, self._marker).filter("available").select("snapshot_id", "url", "fetched_at")
+        return alerts.withColumn("fetched_on", utc_day(F.col("fetched_at"))).writeStream.foreachBatch(self._append)
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        alerts, touched = checkpoint_with_totals(batch.distinct(), days=F.collect_set("fetched_on"))
+        earlier = self._stored().filter(F.col("fetched_on").isin(touched["days"]))
+        fresh = alerts.join(earlier, "snapshot_id", "left_anti").hint("rebalance", "fetched_on")
+        fresh.write.parquet(f"{self.folder}/alerts", mode="append", partitionBy="fetched_on")
+
+    def _stored(self) -> DataFrame:
+        return read_if_written(self.spark, f"{self.folder}/alerts", _ALERT_SCHEMA)
 
 
 class PageStatus(StreamJob):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from plaudit.functions.dates import utc_day
 from plaudit.ml.scoring import ReviewScorer
 from plaudit.operators.preparation import Preparer
 from plaudit.sources.deliveries import load_deliveries
@@ -17,7 +18,6 @@ _PREPARED_SCHEMA = (
     "file_id bigint, review string, sentiment int, number_of_sentences int, review_length int, ne array<string>"
 )
 _DAY_SCHEMA = "posted_on date, n_reviews bigint, n_predicted_positive bigint, score_sum double"
-_MICROSECONDS_PER_DAY = 86_400_000_000
 
 
 class PreparedDeliveries(StreamJob):
@@ -59,7 +59,7 @@ class DailySentiment(StreamJob):
         return self._days.read().withColumn("mean_score", F.col("score_sum") / F.col("n_reviews")).drop("score_sum")
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        day = F.date_from_unix_date(F.floor(F.unix_micros("posted_at") / _MICROSECONDS_PER_DAY).cast("int"))
+        day = utc_day(F.col("posted_at"))
         dated = arrivals.dropna(subset="posted_at").select("review_id", "review", day.alias("posted_on"))
         return dated.writeStream.foreachBatch(self._add)
 
