@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CLASSES = (0, 1)
+CLASS_SPELLINGS = {0: ("negative", "0"), 1: ("positive", "1")}
+CLASSES = tuple(CLASS_SPELLINGS)
 
 _PLAIN_INTEGER = r"\A(?:0|-?[1-9][0-9]*)\z"
 
@@ -26,4 +27,4 @@ def is_class(label: Column) -> Column:
 
 def class_label(sentiment: Column) -> Column:
     """The class that a raw sentiment names, or null if it names neither."""
-    return F.when(sentiment.isin("positive", "1"), 1).when(sentiment.isin("negative", "0"), 0)
+    return F.coalesce(*(F.when(sentiment.isin(*spellings), label) for label, spellings in CLASS_SPELLINGS.items()))

@@ -43,6 +43,7 @@ class PrepareSettings:
 def run(spark: SparkSession, settings: PrepareSettings) -> DataFrame:
     """Replace the job's output and return the two sets as they were written."""
     manifest_path = f"{settings.output_dir}/manifest.json"
+    manifest = {"version": uuid.uuid4().hex, **_provenance(spark, settings)}
     raw = read_raw_csv(spark, settings.input_path, settings.has_ids)
     # A CSV file is parsed by one task however large it is, so its rows are dealt out afresh.
     checked, shape = checkpoint_with_totals(
@@ -62,18 +63,22 @@ def run(spark: SparkSession, settings: PrepareSettings) -> DataFrame:
     files.write_json(spark, manifest_path, {})
     checked.dropna(subset="reason").write.parquet(f"{settings.output_dir}/quarantine", mode="overwrite")
     write_prepared_sets(prepared, settings.output_dir)
-    files.write_json(spark, manifest_path, {"version": uuid.uuid4().hex, "input": shape, "settings": asdict(settings)})
+    files.write_json(spark, manifest_path, {**manifest, "input": shape})
     return read_prepared_sets(spark, settings.output_dir)
 
 
 def finished_manifest(spark: SparkSession, settings: PrepareSettings) -> dict[str, Any] | None:
-    """The manifest of a complete earlier run with these settings, if its sets are still there."""
+    """The manifest of a complete earlier run on the same input and settings, if its sets are there."""
     manifest = files.read_json(spark, f"{settings.output_dir}/manifest.json")
-    if not manifest or manifest["settings"] != asdict(settings):
+    if not manifest or not _provenance(spark, settings).items() <= manifest.items():
         return None
     return manifest if all(files.exists(spark, f"{settings.output_dir}/{split}") for split in SPLITS) else None
 
 
+def _provenance(spark: SparkSession, settings: PrepareSettings) -> dict[str, Any]:
+    return {"settings": asdict(settings), "input_fingerprint": files.fingerprint(spark, settings.input_path)}
+
+
 def _reason_to_quarantine(has_ids: bool) -> Column:
     reason = F.when(F.isnotnull("malformed_record"), "malformed record")
     if has_ids:

@@ -18,12 +18,11 @@ from pyspark.sql.types import StructField, StructType
 from plaudit.ml.settings import Setting
 from plaudit.ml.training_set import Fits, TrainingSet
 from plaudit.plans.limits import DENSE_COEFFICIENTS
-from plaudit.plans.lineage import scratch_folder
+from plaudit.plans.lineage import temporary_folder
 from plaudit.plans.ordering import with_row_index
 from plaudit.plans.parallelism import concurrently
 
 _MAX_ITERATIONS = 2000
-_TOLERANCE = 1e-6
 _MAX_FITS_AT_ONCE = 8
 _ROWS_PER_TASK = 40_000
 _NEGLIGIBLE_WEIGHT = 1e-30
@@ -36,8 +35,9 @@ class MllibLogistic:
     The sparse vectors of all splits are written once, a column each, and serve every setting.
     """
 
-    def __init__(self, training: TrainingSet):
+    def __init__(self, training: TrainingSet, tolerance: float):
         self._training = training
+        self._tolerance = tolerance
         vocabulary = training.vocabulary
         self._n_features = max(vocabulary.n_rows, 1)
         self._indexed = vocabulary.derive(with_row_index(vocabulary.rows, "index").select("feature", "idf", "index"))
@@ -75,7 +75,7 @@ class MllibLogistic:
             family="binomial",
             weightCol="weight",
             maxIter=_MAX_ITERATIONS,
-            tol=_TOLERANCE,
+            tol=self._tolerance,
         ).fit(rows.coalesce(math.ceil(size.n_fitted / _ROWS_PER_TASK)))
         return model.coefficients.toArray(), model.intercept
 
@@ -107,7 +107,7 @@ class MllibLogistic:
             ).alias(f"vector_{split}")
 
         # These structs are how Parquet stores MLlib's vectors, so reading them back needs no UDF.
-        path = scratch_folder(training.spark, "vectors")
+        path = temporary_folder(training.spark, "vectors")
         docs.select("sentiment", "held_out", *map(sparse_vector, training.splits)).write.parquet(path)
         vector_fields = [StructField(f"vector_{split}", VectorUDT()) for split in training.splits]
         schema = StructType([docs.schema["sentiment"], docs.schema["held_out"], *vector_fields])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial, reduce
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,8 @@ class Estimator(Protocol):
 class _Estimators:
     """Prepares each family's view of a training set when it is first needed, and keeps it."""
 
+    _tolerance: ClassVar[float] = 1e-6
+
     def __init__(self, training: TrainingSet):
         self.training = training
         self._by_family: dict[str, Estimator] = {}
@@ -45,7 +47,7 @@ class _Estimators:
         if family == NAIVE_BAYES:
             return NaiveBayes(self.training)
         if self.training.vocabulary.n_rows <= DENSE_COEFFICIENTS.of(self.training.spark):
-            return MllibLogistic(self.training)
+            return MllibLogistic(self.training, self._tolerance)
         return WideLogistic(self.training)
 
 
@@ -64,6 +66,9 @@ class Trainer(_Estimators):
 class Validator(_Estimators):
     """Measures settings by their AUC on held-out rows, which influence nothing that is fitted."""
 
+    # A ranking settles long before the coefficients do: stopping here moves an AUC by under 1e-4.
+    _tolerance = 1e-4
+
     @classmethod
     def k_fold(cls, labelled: DataFrame, vectorizer: Vectorizer = TFIDF, n_folds: int = 5) -> Validator:
         return cls(TrainingSet(labelled, vectorizer, fold_holdouts(labelled, n_folds)))

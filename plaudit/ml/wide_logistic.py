@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from plaudit.ml.settings import Setting
 from plaudit.ml.training_set import Fits, SplitSize, TrainingSet
-from plaudit.plans.lineage import checkpoint_with_totals, scratch_folder
+from plaudit.plans.lineage import checkpoint_with_totals, temporary_folder
 from plaudit.plans.lookup import LookupTable
 from plaudit.sources.tables import write_table
 
@@ -38,7 +38,7 @@ class WideLogistic:
     def __init__(self, training: TrainingSet):
         self._training = training
         vectors = training.vectors(training.vocabulary, "feature")
-        self._vectors = write_table(vectors, scratch_folder(training.spark, "vectors"))
+        self._vectors = write_table(vectors, temporary_folder(training.spark, "vectors"))
 
     def fit(self, settings: Sequence[Setting]) -> Fits:
         terms = self._training.vocabulary.rows.select("feature", "idf")

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.functions.labels import is_class
+from plaudit.functions.labels import CLASS_SPELLINGS, is_class
 from plaudit.operators.versions import latest_per_key
 from plaudit.plans.lookup import LookupTable
 from plaudit.plans.parallelism import spread
@@ -25,6 +25,11 @@ def labelled_rows(prepared: DataFrame, split: str | None = None) -> DataFrame:
     return labelled if split is None else labelled.filter(F.col("split") == split)
 
 
+def filter_class(reviews: DataFrame, label: int) -> DataFrame:
+    """The raw reviews of one class. The condition is simple enough to reach the scan."""
+    return reviews.filter(F.col("sentiment").isin(*CLASS_SPELLINGS[label]))
+
+
 def assign_row_ids(records: DataFrame, copies_per_task: int = 100_000) -> DataFrame:
     """Give each ``(review, sentiment)`` record an ``occurrence`` among its copies and a ``row_id``.
 

@@ -2,8 +2,9 @@
 
 Inside a sentence a capital marks a name, which labels most words of any corpus for free. At the
 start of a sentence it says nothing. There a naive Bayes model decides, trained on the labelled
-words with two features: the word, and whether a capitalised word follows it directly. Particles
-such as 'van' are learned as the lower-case words that mostly stand between two capitalised ones.
+words with two features: the word, and whether a capitalised word follows it directly. The same
+counts reveal particles such as 'van', which mostly stand between two capitalised words, and titles
+such as 'Dr', which mostly have a period.
 """
 
 from __future__ import annotations
@@ -22,17 +23,18 @@ from plaudit.plans.lineage import checkpoint_with_totals
 from plaudit.plans.lookup import Dictionary
 
 _WORD = r"[\p{L}\p{M}]+"
-_CAPITALISED = r"\A\p{Lu}.*\p{Ll}"
 _MAY_END_SENTENCE = r"[.!?…:\"“\n]"
 _GAPS_WITHIN_NAMES = (" ", "-")
-_MIN_PARTICLE_USES = 3
+# A word is a particle or a title if it is used as one this often, and in this share of its uses.
+_MIN_USES = 3
+_PARTICLE_SHARE = 0.5
+_TITLE_SHARE = 0.9
 
 
 @dataclass(frozen=True)
 class NameTagger:
-    """``words`` maps a lower-cased word to its log-odds of being a name and whether it is a particle."""
+    """``words`` maps a lower-cased word to ``(log_odds, is_particle, is_excluded)``."""
 
-    stop_words: StopWords
     words: Dictionary
     unseen_log_odds: float
     evidence_if_continued: float
@@ -41,87 +43,103 @@ class NameTagger:
     @classmethod
     def fit(cls, texts: DataFrame, stop_words: StopWords) -> NameTagger:
         """Learn from the column ``review``, which has its case and punctuation but no markup."""
-        inside = texts.select(F.inline(_words_in_context(F.col("review")))).filter(~F.col("may_open"))
-        is_name, is_continued = F.col("is_capitalised"), F.col("is_continued")
-        counts = inside.groupBy(F.lower("word").alias("word")).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(is_name).alias("n_names"),
-            F.count_if(is_name & is_continued).alias("n_names_continued"),
-            F.count_if(~is_name & is_continued).alias("n_others_continued"),
-            F.count_if(~is_name & is_continued & F.col("continues")).alias("n_between_names"),
-        )
-        n, n_names = F.col("n"), F.col("n_names")
-        counts, totals = checkpoint_with_totals(
-            counts,
-            name_share_of_rare=_share(F.when(n == 1, n_names), F.when(n == 1, n)),
-            continued_names=_share(F.col("n_names_continued"), n_names),
-            continued_others=_share(F.col("n_others_continued"), n - n_names),
+        n, n_names = F.col("n_inside"), F.col("n_names")
+        counts, shares = checkpoint_with_totals(
+            _count_uses(texts),
+            names_among_rare=_share(F.when(n == 1, n_names), F.when(n == 1, n)),
+            names_continued=_share(F.col("n_names_continued"), n_names),
+            others_continued=_share(F.col("n_others_continued"), n - n_names),
         )
 
+        def mostly(count: str, share: float) -> Column:
+            return F.col(count) >= F.greatest(n * share, F.lit(_MIN_USES))
+
         # Words seen once stand in for words never seen, and smooth the counts of all others.
-        prior = totals["name_share_of_rare"]
-        log_odds = F.log((n_names + prior) / (n - n_names + 1 - prior))
-        is_particle = F.col("n_between_names") >= F.greatest(n / 2, F.lit(_MIN_PARTICLE_USES))
-        words = Dictionary(counts.select("word", F.struct(log_odds.alias("log_odds"), is_particle.alias("is_particle"))))
-        of_names, of_others = totals["continued_names"], totals["continued_others"]
-        evidence = math.log(of_names / of_others), math.log((1 - of_names) / (1 - of_others))
-        return cls(stop_words, words, math.log(prior / (1 - prior)), *evidence)
+        prior = shares["names_among_rare"]
+        learned = F.struct(
+            F.log((n_names + prior) / (n - n_names + 1 - prior)).alias("log_odds"),
+            mostly("n_between_names", _PARTICLE_SHARE).alias("is_particle"),
+            (F.isnotnull("is_stop_word") | mostly("n_names_with_period", _TITLE_SHARE)).alias("is_excluded"),
+        )
+        known = counts.join(stop_words.words.withColumn("is_stop_word", F.lit(True)), "word", "full")
+        of_names, of_others = shares["names_continued"], shares["others_continued"]
+        return cls(
+            Dictionary(known.select("word", learned)),
+            unseen_log_odds=math.log(prior / (1 - prior)),
+            evidence_if_continued=math.log(of_names / of_others),
+            evidence_otherwise=math.log((1 - of_names) / (1 - of_others)),
+        )
 
     def find(self, rows: DataFrame) -> DataFrame:
         """Add the ``mentions`` in ``review``; their ``token_no`` counts all of its words."""
-        rows = rows.withColumn("_words", _words_in_context(F.col("review")))
-        keys = F.transform("_words", lambda w: F.when(w["is_capitalised"] | w["continues"], F.lower(w["word"])))
-        rows = self.words.look_up(rows.withColumn("_keys", keys), F.col("_keys"), "_learned")
-        rows = self.stop_words.listed.look_up(rows, F.col("_keys"), "_is_stop_word")
+        words, gaps, capitals = F.col("_words"), F.col("_gaps"), F.col("_capitals")
+
+        def key(word: Column, i: Column) -> Column:
+            return F.when(capitals[i] | F.get(capitals, i - 1) & F.get(capitals, i + 1), F.lower(word))
 
-        facts = F.arrays_zip("_words", "_learned", "_is_stop_word")
+        def is_name(learned: Column, i: Column) -> Column:
+            is_continued = _is_attached(gaps[i + 1]) & F.get(capitals, i + 1)
+            evidence = F.when(is_continued, self.evidence_if_continued).otherwise(self.evidence_otherwise)
+            is_likely = F.coalesce(learned["log_odds"], F.lit(self.unseen_log_odds)) + evidence > 0
+            return capitals[i] & ~learned["is_excluded"].eqNullSafe(True) & (~_may_open(gaps[i], i) | is_likely)
 
         def with_particles(names: Column) -> Column:
             def belongs(learned: Column, i: Column) -> Column:
-                is_between_names = learned["is_particle"] & F.get(names, i - 1) & F.get(names, i + 1)
-                return names[i] | (is_between_names & F.col("_words")[i]["is_continued"]).eqNullSafe(True)
+                stands_between = learned["is_particle"] & F.get(names, i - 1) & F.get(names, i + 1)
+                return names[i] | (stands_between & _is_attached(gaps[i]) & _is_attached(gaps[i + 1])).eqNullSafe(True)
 
             return F.transform("_learned", belongs)
 
-        flags = bind(F.transform(facts, self._is_name), with_particles)
-        mentions = bind(
-            F.col("_words.word"), lambda words: flagged_runs(words, flags, lambda i: F.get("_words", i)["is_attached"])
-        )
-        return rows.withColumn("mentions", mentions).drop("_words", "_keys", "_learned", "_is_stop_word")
+        rows = self.words.look_up(_with_words(rows), F.transform(words, key), "_learned")
+        flags = bind(F.transform("_learned", is_name), with_particles)
+        mentions = flagged_runs(words, flags, lambda i: _is_attached(gaps[i]))
+        return rows.withColumn("mentions", mentions).drop("_words", "_gaps", "_capitals", "_learned")
 
-    def _is_name(self, facts: Column) -> Column:
-        word = facts["_words"]
-        log_odds = F.coalesce(facts["_learned"]["log_odds"], F.lit(self.unseen_log_odds))
-        evidence = F.when(word["is_continued"], self.evidence_if_continued).otherwise(self.evidence_otherwise)
-        is_likely = ~word["may_open"] | (log_odds + evidence > 0)
-        return word["is_capitalised"] & facts["_is_stop_word"].isNull() & is_likely
 
+def _with_words(rows: DataFrame) -> DataFrame:
+    """Add a review's words, whether each is capitalised, and the gaps before, between and after them."""
 
-def _words_in_context(text: Column) -> Column:
-    """Each word with its case, and how it stands to the words on either side."""
+    def is_capitalised(word: Column) -> Column:
+        return ~F.ascii(word).between(ord("a"), ord("z")) & word.rlike(r"\A\p{Lu}.*\p{Ll}")
+
+    rows = rows.withColumns({"_words": find_all(F.col("review"), _WORD), "_gaps": F.split("review", _WORD)})
+    return rows.withColumn("_capitals", F.transform("_words", is_capitalised))
+
+
+def _count_uses(texts: DataFrame) -> DataFrame:
+    """How each lower-cased word is used inside sentences."""
+
+    def shifted(array: str) -> Column:
+        return F.slice(array, 2, F.array_size(array))
+
+    contexts = F.arrays_zip(
+        F.col("_words").alias("word"),
+        F.col("_gaps").alias("gap_before"),
+        shifted("_gaps").alias("gap_after"),
+        F.array_prepend("_capitals", False).alias("follows_capital"),
+        F.col("_capitals").alias("is_name"),
+        shifted("_capitals").alias("precedes_capital"),
+    )
+    uses = _with_words(texts).select(F.posexplode(contexts).alias("position", "context")).select("position", "context.*")
+    inside = uses.filter(F.isnotnull("word") & ~_may_open(F.col("gap_before"), F.col("position")))
+    is_name, is_continued = F.col("is_name"), _is_attached(F.col("gap_after")) & F.col("precedes_capital")
+    continues = _is_attached(F.col("gap_before")) & F.col("follows_capital")
+    return inside.groupBy(F.lower("word").alias("word")).agg(
+        F.count(F.lit(1)).alias("n_inside"),
+        F.count_if(is_name).alias("n_names"),
+        F.count_if(is_name & F.col("gap_after").startswith(".")).alias("n_names_with_period"),
+        F.count_if(is_name & is_continued).alias("n_names_continued"),
+        F.count_if(~is_name & is_continued).alias("n_others_continued"),
+        F.count_if(~is_name & is_continued & continues).alias("n_between_names"),
+    )
 
-    def describe(word: Column, gap_before: Column) -> Column:
-        return F.struct(
-            word.alias("word"),
-            word.rlike(_CAPITALISED).alias("is_capitalised"),
-            gap_before.isin(*_GAPS_WITHIN_NAMES).alias("is_attached"),
-            ((gap_before != " ") & gap_before.rlike(_MAY_END_SENTENCE)).alias("may_open"),
-        )
 
-    def with_neighbours(words: Column) -> Column:
-        def in_context(word: Column, i: Column) -> Column:
-            previous, following = F.get(words, i - 1), words[i + 1]
-            return F.struct(
-                *(word[name].alias(name) for name in ("word", "is_capitalised", "is_attached", "may_open")),
-                (word["is_attached"] & previous["is_capitalised"]).alias("continues"),
-                (following["is_attached"] & following["is_capitalised"]).eqNullSafe(True).alias("is_continued"),
-            )
+def _is_attached(gap: Column) -> Column:
+    return gap.isin(*_GAPS_WITHIN_NAMES)
 
-        # The last element is the gap at the text's end, which has no word.
-        return F.transform(F.slice(words, 1, F.array_size(words) - 1), in_context)
 
-    opened = F.concat(F.lit("."), text)
-    return bind(opened, lambda whole: bind(F.zip_with(find_all(whole, _WORD), F.split(whole, _WORD), describe), with_neighbours))
+def _may_open(gap_before: Column, position: Column) -> Column:
+    return (position == 0) | (gap_before != " ") & gap_before.rlike(_MAY_END_SENTENCE)
 
 
 def _share(part: Column, whole: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from plaudit.functions.tokens import drop_short_and_join, lowercase_tokens, toke
 from plaudit.operators.cleaning import Normalizer, StopWords
 from plaudit.operators.entities import CapitalizedRuns, EntityFinder, Gazetteer, remove_entities
 from plaudit.operators.lemmas import Lemmatizer
+from plaudit.operators.name_tagger import NameTagger
 from plaudit.operators.spelling import Speller
 from plaudit.operators.words import MIN_LEXICON_FREQ, apply_rewrites, corpus_lexicon, with_rewrites
 from plaudit.plans.lineage import checkpoint
@@ -91,6 +92,13 @@ def clean_without_dictionaries(
     return preparer.clean_normalized(normalized)
 
 
+def clean_with_tagged_names(reviews: DataFrame, preparer: Preparer) -> DataFrame:
+    """Clean reviews of the names that a tagger trained on them finds, whether listed or not."""
+    normalized = checkpoint(preparer.normalizer.normalize(spread(reviews), "review"))
+    tagger = NameTagger.fit(normalized, preparer.stop_words)
+    return replace(preparer, entity_finder=tagger).clean_normalized(normalized)
+
+
 def _with_measures(reviews: DataFrame) -> DataFrame:
     raw = F.col("review")
     return reviews.withColumns({"number_of_sentences": sentence_count(raw), "review_length": text_length(raw)})

@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.functions.labels import CLASSES
+from plaudit.functions.labels import CLASSES, is_class
 from plaudit.plans.selection import values_at_ranks
 
 _LOWEST_DRAW = -(1 << 63)
@@ -48,7 +48,7 @@ def shuffle_holdouts(
     """
     _check_share(test_size)
     draws = [_draw(row_id, seed, split_no) for split_no in range(n_splits)]
-    drawn = rows.select(label, F.posexplode(F.array(*draws)).alias("split_no", "value"))
+    drawn = rows.filter(is_class(F.col(label))).select(label, F.posexplode(F.array(*draws)).alias("split_no", "value"))
     cuts = values_at_ranks(
         drawn.select((F.col("split_no") * len(CLASSES) + F.col(label)).alias("group"), "value"),
         lambda n_rows: [math.floor(n_rows * Fraction(str(test_size)) + Fraction(1, 2))],
@@ -71,7 +71,8 @@ def fold_number(rows: DataFrame, n_folds: int = 5, row_id: str = "review_id", la
         size, n_larger = divmod(n_rows, n_folds)
         return [fold * size + min(fold, n_larger) + 1 for fold in range(1, n_folds)]
 
-    first_ids = values_at_ranks(rows.select(F.col(label).alias("group"), F.col(row_id).alias("value")), first_ranks)
+    ids = rows.filter(is_class(F.col(label))).select(F.col(label).alias("group"), F.col(row_id).alias("value"))
+    first_ids = values_at_ranks(ids, first_ranks)
     folds = {
         value: sum((F.col(row_id) >= first_id).cast("int") for first_id in found.values())
         for value, found in first_ids.items()

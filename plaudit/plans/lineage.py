@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from plaudit.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; a local session may do without the option."""
@@ -25,6 +27,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A path for an intermediate table, in a new scratch folder that goes when the application ends."""
+    folder = scratch_folder(spark, "temporary")
+    file_system, location = files.locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{folder}/{purpose}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, store them in the shared folder and continue from there."""
     shared_folder(rows.sparkSession)

@@ -59,6 +59,11 @@ def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews").select("review_id", "review", label)
 
 
+def filter_class(spark: SparkSession, data_dir: str, label: int = 1) -> DataFrame:
+    """The raw reviews of one class, by default the positive one."""
+    return corpus.filter_class(read_table(spark, data_dir, "reviews"), label).select("review_id", "review")
+
+
 def class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class balance and mean text measures of the prepared sets."""
     return profiles.class_profile(corpus.labelled_rows(read_table(spark, data_dir, "prepared_reviews")))

@@ -61,6 +61,8 @@ SELECT review_id, review,
 FROM reviews
 """
 
+POSITIVE_REVIEWS = "SELECT review_id, review FROM reviews WHERE sentiment IN ('positive', '1')"
+
 CLASS_PROFILE = """
 SELECT split, sentiment, count(*) AS n_rows,
        count(*) / sum(count(*)) OVER (PARTITION BY split) AS share,

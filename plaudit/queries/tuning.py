@@ -33,6 +33,12 @@ def cross_validate_hashed_logistic(spark: SparkSession, data_dir: str) -> DataFr
     return validator.split_aucs(Setting.log_reg()).withColumnRenamed("split_no", "fold")
 
 
+def cross_validate_hashed_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The AUC of naive Bayes on hashed counts in each of five folds."""
+    validator = Validator.k_fold(training_rows(spark, data_dir), HASHED)
+    return validator.split_aucs(Setting.naive_bayes()).withColumnRenamed("split_no", "fold")
+
+
 def shuffle_split_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC of naive Bayes on each of twenty random 10% holdouts."""
     rows = training_rows(spark, data_dir)

@@ -108,6 +108,13 @@ def prepare_text_corpus_lexicon(spark: SparkSession, data_dir: str) -> DataFrame
     return cleaned.select("review_id", "review", F.array_join("ne", "|").alias("ne"))
 
 
+def prepare_text_tagged_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw reviews cleaned with the trained name tagger in place of the gazetteer."""
+    preparer = preparation.Preparer.load(spark, data_dir)
+    cleaned = preparation.clean_with_tagged_names(raw_texts(spark, data_dir), preparer)
+    return cleaned.select("review_id", "review", F.array_join("ne", "|").alias("ne"))
+
+
 def flatten_prepared(prepared: DataFrame, *keys: str) -> DataFrame:
     """Prepared rows in their usual column order, with the names joined by '|'."""
     names = F.array_join("ne", "|").alias("ne")

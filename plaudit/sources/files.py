@@ -6,20 +6,27 @@ import json
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
+def fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A number that changes when the files at ``path`` do. Only their listing is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(f"{json.dumps(document, indent=2)}\n".encode())
@@ -29,7 +36,7 @@ def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The document at ``path``, or None if it is missing or its writer was cut off."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -52,6 +59,7 @@ def read_state(spark: SparkSession, path: str) -> dict[str, Any] | None:
     return read_json(spark, path) or read_json(spark, f"{path}.spare")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """A path's Hadoop ``FileSystem`` and ``Path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -51,6 +51,8 @@ def test_preparation_writes_both_sets_and_quarantines_the_rest(spark, odd_dir, t
     shape = {"n_rows": len(reviews), "n_columns": 3, "n_quarantined": len(reviews) - len(usable)}
     assert prepare.finished_manifest(spark, settings)["input"] == shape
     assert prepare.finished_manifest(spark, replace(settings, seed=1)) is None
+    (tmp_path / "raw" / "late.csv").write_text("review_id,review,sentiment\n999,good,1\n")
+    assert prepare.finished_manifest(spark, settings) is None
     header = next((tmp_path / "out" / "test").glob("*.csv")).read_text().splitlines()[0]
     assert header == "review_id;review;sentiment;number_of_sentences;review_length;ne"
 

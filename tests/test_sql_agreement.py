@@ -32,6 +32,7 @@ STATEMENTS = {
     corpus.merge_deliveries: corpus_sql.CURRENT_RECORDS,
     corpus.prepared_csv_round_trip: corpus_sql.PREPARED_SETS,
     corpus.encode_label: corpus_sql.ENCODED_LABELS,
+    corpus.filter_class: corpus_sql.POSITIVE_REVIEWS,
     corpus.class_profile: corpus_sql.CLASS_PROFILE,
     corpus.stratified_kfold: corpus_sql.FOLDS,
     cleaning.sentence_count: cleaning_sql.SENTENCES_AND_LENGTH,

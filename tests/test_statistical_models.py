@@ -1,17 +1,16 @@
 """The self-trained sentence model and name tagger, measured on text that they were not trained on."""
 
 import random
-from dataclasses import replace
 
 from plaudit.operators.cleaning import StopWords
 from plaudit.operators.entities import explode_mentions
 from plaudit.operators.name_tagger import NameTagger
-from plaudit.operators.preparation import Preparer
 from plaudit.operators.sentences import SentenceModel
 from plaudit.queries import cleaning, words
 from plaudit.sources.tables import local_table
+from tests.support.odd_tables import WORD_LISTS
 from tests.support.plain_text import count_sentences
-from tests.support.tables import assert_same_rows, tuples
+from tests.support.tables import assert_same_rows, tuples, write_tables
 
 # Made-up vocabulary and people.
 COMMON_WORDS = "the a film plot was is good bad slow and with we it so up story actor ends".split()
@@ -77,10 +76,13 @@ def test_tagger_recovers_a_gazetteer_that_it_never_saw(spark, larger_data_dir):
     listed = {(row[0], row[2]) for row in tuples(words.extract_entities(spark, larger_data_dir))}
     tagged = {(row[0], row[2]) for row in tuples(words.extract_entities_statistical(spark, larger_data_dir))}
     assert len(listed & tagged) > 0.85 * len(listed)
+    assert not {"Dr", "Mr", "The"} & {name for _, name in tagged}
     assert 0.6 * len(tagged) < len(listed & tagged) < len(tagged)
 
 
-def test_tagger_can_take_the_gazetteers_place_in_the_chain(spark, odd_dir):
-    preparer = replace(Preparer.load(spark, odd_dir), entity_finder=fit_tagger(spark))
-    cleaned = preparer.clean(reviews(spark, ["Good flim, not Zo Quill"]))
-    assert_same_rows(cleaned.select("review", "ne"), [("good film not", ["Zo Quill"])])
+def test_the_chain_removes_tagged_names_that_no_list_holds(spark, tmp_path):
+    texts = ["Good <b>flim</b>, not Zo Quill", None, *(text for text, _, _ in prose(1, NAMES, 100))]
+    folder = write_tables(tmp_path, **WORD_LISTS, reviews=[(n, text, None, None, None) for n, text in enumerate(texts)])
+    cleaned = sorted(tuples(words.prepare_text_tagged_names(spark, folder)))
+    assert cleaned[:2] == [(0, "good film not", "Zo Quill"), (1, None, None)]
+    assert not any("stone" in review for _, review, _ in cleaned[2:])

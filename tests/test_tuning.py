@@ -38,10 +38,16 @@ def assert_trials_are_exact(trials, folder, tolerance):
     assert [row for row in rows if row.is_best] == [min(rows, key=lambda row: row.loss)]
 
 
-def test_cross_validate_hashed_logistic(spark, odd_dir):
+@pytest.mark.parametrize(
+    ("query", "setting", "tolerance"),
+    [
+        (tuning.cross_validate_hashed_logistic, Setting.log_reg(), 0.005),
+        (tuning.cross_validate_hashed_naive_bayes, Setting.naive_bayes(), 1e-9),
+    ],
+)
+def test_cross_validation_on_hashed_counts(spark, odd_dir, query, setting, tolerance):
     train = stored_docs(odd_dir, "train")
-    expected = expected_splits(train, Setting.log_reg(), plain.folds(train), hashed=True)
-    assert_same_rows(tuning.cross_validate_hashed_logistic(spark, odd_dir), expected, tolerance=0.005)
+    assert_same_rows(query(spark, odd_dir), expected_splits(train, setting, plain.folds(train), hashed=True), tolerance)
 
 
 def test_shuffle_split_validate_uses_the_published_holdouts(spark, any_dir):
