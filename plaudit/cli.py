@@ -11,27 +11,30 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaudit.jobs import flow, prepare, score, stream, train, watch
+from plaudit.jobs import compare, flow, prepare, score, stream, train, watch
 from plaudit.session import build_session
 
 
 @dataclass(frozen=True)
 class QuerySettings:
-    """``name`` is a function of ``plaudit.queries``, such as evaluation.roc_auc."""
+    """``name`` is a function of ``plaudit.queries``, such as evaluation.roc_auc. Some take an ``output_dir``."""
 
     name: str
     data_dir: str
+    output_dir: str = ""
 
 
 def run_query(spark: SparkSession, settings: QuerySettings) -> DataFrame:
     module, _, function = settings.name.partition(".")
-    return getattr(importlib.import_module(f"plaudit.queries.{module}"), function)(spark, settings.data_dir)
+    query = getattr(importlib.import_module(f"plaudit.queries.{module}"), function)
+    return query(spark, settings.data_dir, **({"output_dir": settings.output_dir} if settings.output_dir else {}))
 
 
 COMMANDS = {
     "prepare": (prepare.PrepareSettings, prepare.run, "clean a raw CSV corpus into train and test sets"),
     "train": (train.TrainSettings, train.run, "search parameters, then save and report the best model"),
     "flow": (flow.FlowSettings, flow.run, "prepare and train, resuming where an earlier run stopped"),
+    "compare": (compare.CompareSettings, compare.run, "validate both model families and save the better one"),
     "score": (score.ScoreSettings, score.run, "score raw reviews with the newest stored model"),
     "watch": (watch.WatchSettings, watch.run, "alert on polled pages that have become available"),
     "stream": (stream.StreamSettings, stream.run, "keep a table current as its input arrives"),

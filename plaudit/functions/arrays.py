@@ -27,6 +27,30 @@ def positions(array: Column) -> Column:
     return F.transform(array, lambda _, position: position)
 
 
+def without(array: Column, unwanted: Column) -> Column:
+    """The elements that aren't in ``unwanted``. Unlike ``array_except``, this keeps repeats.
+
+    The unwanted elements are dealt into buckets by hash, so that a long row stays affordable.
+    """
+
+    def drop(distinct: Column) -> Column:
+        n_buckets = F.sqrt(F.array_size(distinct)).cast("int")
+
+        def bucket_of(element: Column) -> Column:
+            return F.pmod(F.hash(element), n_buckets)
+
+        def members(bucket: Column) -> Column:
+            return F.filter(distinct, lambda element: bucket_of(element) == bucket)
+
+        def keep_others(buckets: Column) -> Column:
+            return F.filter(array, lambda element: ~F.array_contains(buckets[bucket_of(element)], element))
+
+        buckets = F.transform(F.sequence(F.lit(0), n_buckets - 1), members)
+        return F.when(n_buckets > 0, bind(buckets, keep_others)).otherwise(array)
+
+    return bind(F.array_distinct(unwanted), drop)
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A nested list or mapping as one constant; ``lit`` would make an expression of each element."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type, {"mode": "FAILFAST"})

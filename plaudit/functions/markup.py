@@ -11,12 +11,10 @@ from plaudit.functions.arrays import bind, constant_lookup
 from plaudit.functions.text import find_all
 
 # Repeated groups are possessive, so that a long tag can't exhaust the regex engine's stack.
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+>"""
-_MARKUP = (
-    r"(?is)<(?:!--.*?-->"
-    rf"|(script|style)(?=[\s/>]){_TAG_REST}.*?</\1(?=[\s/>])[^>]*+>"
-    rf"|[a-z/!?]{_TAG_REST})"
-)
+_TAG_REST = r"""(?:[^>=]+|=\s*+(?:"[^"]*"|'[^']*'|(?!["'])))*+>"""
+_COMMENT_REST = r"!--(?:[^-]+|-(?!->))*+-->"
+_SCRIPT_REST = rf"((?i:script|style))(?=[\s/>]){_TAG_REST}(?:[^<]+|<(?!/(?i:\1)[\s/>]))*+<[^>]*>"
+_MARKUP = rf"<(?:{_COMMENT_REST}|{_SCRIPT_REST}|[A-Za-z/!?]{_TAG_REST})"
 _ESCAPE = r"&(?:[A-Za-z][A-Za-z0-9]*+;|#[0-9]++;?|#[xX][0-9A-Fa-f]++;?)"
 
 _NAMED_ESCAPES = {f"&{name}": text for name, text in html5.items() if name.endswith(";")}

@@ -2,9 +2,10 @@
 
 It writes, under ``output_dir``:
 
-    train/, test/   semicolon-separated CSV with a header
-    quarantine/     the unusable rows with a ``reason`` (Parquet)
-    manifest.json   the input's shape and the settings; written last, so it vouches for the rest
+    sets/split=train/   the training set, as semicolon-separated CSV with a header
+    sets/split=test/    the test set, likewise
+    quarantine/         the unusable rows with a ``reason`` (Parquet)
+    manifest.json       the input's shape and the settings; written last, so it vouches for the rest
 """
 
 from __future__ import annotations
@@ -14,16 +15,17 @@ import uuid
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions.labels import class_label
 from plaudit.operators.corpus import assign_row_ids
 from plaudit.operators.preparation import Preparer
 from plaudit.operators.splits import random_split
-from plaudit.plans.lineage import checkpoint, checkpoint_with_totals
+from plaudit.plans.parallelism import even_out
 from plaudit.sources import files
-from plaudit.sources.csv_sets import SPLITS, read_prepared_sets, read_raw_csv, write_prepared_sets
+from plaudit.sources.csv_sets import SPLITS, read_prepared_sets, read_raw_csv, set_path, write_prepared_sets
+from plaudit.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -45,23 +47,20 @@ def run(spark: SparkSession, settings: PrepareSettings) -> DataFrame:
     manifest_path = f"{settings.output_dir}/manifest.json"
     manifest = {"version": uuid.uuid4().hex, **_provenance(spark, settings)}
     raw = read_raw_csv(spark, settings.input_path, settings.has_ids)
-    # A CSV file is parsed by one task however large it is, so its rows are dealt out afresh.
-    checked, shape = checkpoint_with_totals(
-        raw.withColumn("reason", _reason_to_quarantine(settings.has_ids)).hint("rebalance"),
-        n_rows=F.count(F.lit(1)),
-        n_quarantined=F.count("reason"),
-    )
-    shape["n_columns"] = len(raw.drop("malformed_record").columns)
+    checked = raw.withColumn("reason", _reason_to_quarantine(settings.has_ids))
+    preparer = Preparer.load(spark, settings.word_lists_dir)
+    files.write_json(spark, manifest_path, {})
+
+    counts = Observation()
+    counted = checked.observe(counts, F.count(F.lit(1)).alias("n_rows"), F.count("reason").alias("n_quarantined"))
+    write_table(counted.dropna(subset="reason"), f"{settings.output_dir}/quarantine")
+    shape = {**counts.get, "n_columns": len(raw.drop("malformed_record").columns)}
     log.info("Read %(n_rows)d rows of %(n_columns)d columns; %(n_quarantined)d are unusable.", shape)
 
     usable = checked.filter(F.isnull("reason")).drop("reason", "malformed_record")
     if not settings.has_ids:
         usable = assign_row_ids(usable).select(F.col("row_id").alias("review_id"), "review", "sentiment")
-    cleaned = Preparer.load(spark, settings.word_lists_dir).prepare(usable)
-    prepared = checkpoint(random_split(cleaned, settings.test_size, settings.seed))
-
-    files.write_json(spark, manifest_path, {})
-    checked.dropna(subset="reason").write.parquet(f"{settings.output_dir}/quarantine", mode="overwrite")
+    prepared = random_split(preparer.prepare(even_out(usable)), settings.test_size, settings.seed)
     write_prepared_sets(prepared, settings.output_dir)
     files.write_json(spark, manifest_path, {**manifest, "input": shape})
     return read_prepared_sets(spark, settings.output_dir)
@@ -72,7 +71,7 @@ def finished_manifest(spark: SparkSession, settings: PrepareSettings) -> dict[st
     manifest = files.read_json(spark, f"{settings.output_dir}/manifest.json")
     if not manifest or not _provenance(spark, settings).items() <= manifest.items():
         return None
-    return manifest if all(files.exists(spark, f"{settings.output_dir}/{split}") for split in SPLITS) else None
+    return manifest if all(files.exists(spark, set_path(settings.output_dir, split)) for split in SPLITS) else None
 
 
 def _provenance(spark: SparkSession, settings: PrepareSettings) -> dict[str, Any]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.ml.scoring import ReviewScorer
-from plaudit.sources.tables import read_table
+from plaudit.sources.tables import read_if_written, read_table, write_partition
 
 _PREDICTIONS_SCHEMA = "review_id bigint, score double, prediction int, model_id bigint"
 
@@ -18,16 +18,16 @@ class ScoreSettings:
     """``data_dir`` holds reviews, model_terms and the word lists."""
 
     data_dir: str
-    predictions_path: str
+    output_dir: str
 
 
 def run(spark: SparkSession, settings: ScoreSettings) -> DataFrame:
-    """Replace the newest model's partition of the predictions table and return it."""
+    """Replace the newest model's partition of the table ``output_dir``/predictions and return it."""
+    path = f"{settings.output_dir}/predictions"
     scorer = ReviewScorer.load(spark, settings.data_dir)
-    scored = scorer.score(read_table(spark, settings.data_dir, "reviews").select("review_id", "review"))
-    model_id = F.lit(scorer.model_id).cast("bigint")
-    writer = scored.select("review_id", "score", "prediction", model_id.alias("model_id")).write
-    writer.option("partitionOverwriteMode", "dynamic").parquet(settings.predictions_path, "overwrite", "model_id")
+    if scorer.model_id is not None:
+        scored = scorer.score(read_table(spark, settings.data_dir, "reviews").select("review_id", "review"))
+        write_partition(scored.drop("margin"), path, model_id=scorer.model_id)
 
-    stored = spark.read.schema(_PREDICTIONS_SCHEMA).parquet(settings.predictions_path)
-    return stored.filter(F.col("model_id") == model_id).select("review_id", "model_id", "score", "prediction")
+    stored = read_if_written(spark, path, _PREDICTIONS_SCHEMA).filter(F.col("model_id") == scorer.model_id)
+    return stored.select("review_id", "model_id", "score", "prediction")

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from plaudit.ml.settings import Setting
 from plaudit.ml.vectorizers import TFIDF, VECTORIZERS, Vectorizer
 from plaudit.operators.coefficients import INTERCEPT
+from plaudit.plans.lineage import checkpoint
 from plaudit.plans.lookup import LookupTable
 from plaudit.plans.parallelism import spread
 from plaudit.sources import files
-from plaudit.sources.tables import local_table
+from plaudit.sources.tables import local_table, write_table
 
 # Margins are compared at this many decimals, so that the order of a sum can't decide a tie.
 MARGIN_DECIMALS = 9
@@ -59,8 +60,11 @@ class LinearModel:
     def save(self, folder: str, **metrics: Any) -> None:
         """Replace the model in ``folder``. Until this has finished, the folder can't be loaded."""
         spark = self.terms.rows.sparkSession
+        terms_path = files.claim(spark, f"{folder}/terms")
+        # A model that was loaded from this very folder still reads its terms from there.
+        terms = checkpoint(self.terms.rows) if files.exists(spark, terms_path) else self.terms.rows
         files.write_json(spark, f"{folder}/model.json", {})
-        self.terms.rows.write.parquet(f"{folder}/terms", mode="overwrite")
+        write_table(terms, terms_path)
         description = {
             "setting": self.setting and asdict(self.setting),
             "vectorizer": self.vectorizer.name,

@@ -58,9 +58,9 @@ class Trainer(_Estimators):
         super().__init__(TrainingSet(labelled, vectorizer))
 
     def fit(self, setting: Setting) -> LinearModel:
-        terms, intercepts, unseen_weights = self._fit_family([setting])
+        terms, [[intercept]], [[unseen_weight]] = self._fit_family([setting])
         rows = terms.rows.select("feature", F.col("idf")[0].alias("idf"), F.col("weight")[0][0].alias("weight"))
-        return LinearModel(terms.derive(rows), intercepts[0][0], self.training.vectorizer, unseen_weights[0][0], setting)
+        return LinearModel(terms.derive(rows), intercept, self.training.vectorizer, unseen_weight, setting)
 
 
 class Validator(_Estimators):

@@ -57,7 +57,8 @@ class WideLogistic:
 
     def _fitted_rows(self, split: int) -> DataFrame:
         entries = F.arrays_zip(F.col("keys").alias("feature"), F.col(f"values_{split}").alias("x"))
-        return self._vectors.filter(~F.col("held_out")[split]).select("review_id", "sentiment", entries.alias("entries"))
+        fitted = self._vectors.filter(~F.col("held_out")[split])
+        return fitted.select("review_id", "sentiment", entries.alias("entries"))
 
 
 class _Point(NamedTuple):

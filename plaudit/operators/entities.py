@@ -9,13 +9,11 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.functions.arrays import bind, positions
+from plaudit.functions.arrays import bind, positions, without
 from plaudit.functions.tokens import token_counts
 from plaudit.plans.lookup import Dictionary
 from plaudit.plans.parallelism import concurrently
 
-MENTIONS = "array<struct<token_no:int,n_tokens:int,entity:string>>"
-
 
 class EntityFinder(Protocol):
     def find(self, rows: DataFrame) -> DataFrame:
@@ -88,8 +86,7 @@ def explode_mentions(rows: DataFrame, *kept: str) -> DataFrame:
 
 def remove_entities(tokens: Column, entities: Column) -> Column:
     """Drop every token that equals a word of one of the row's entities, wherever it stands."""
-    names = F.array_distinct(F.flatten(F.transform(entities, lambda entity: F.split(entity, " "))))
-    return bind(names, lambda words: F.filter(tokens, lambda token: ~F.array_contains(words, token)))
+    return without(tokens, F.flatten(F.transform(entities, lambda entity: F.split(entity, " "))))
 
 
 def entity_sentiment(prepared: DataFrame) -> DataFrame:
@@ -105,9 +102,18 @@ def entity_sentiment(prepared: DataFrame) -> DataFrame:
 
 
 def _without_overlaps(candidates: Column) -> Column:
-    def take_if_free(taken: Column, candidate: Column) -> Column:
-        last = F.try_element_at(taken, F.lit(-1))
-        overlaps = candidate["token_no"] < last["token_no"] + last["n_tokens"]
-        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(candidate)))
+    """Take each candidate that starts after the last one taken has ended."""
+
+    def decide(so_far: Column, candidate: Column) -> Column:
+        is_free = candidate["token_no"] >= so_far["free_from"]
+        free_from = F.when(is_free, candidate["token_no"] + candidate["n_tokens"]).otherwise(so_far["free_from"])
+        # Each step copies what it has gathered, which is far cheaper for a string than for an array.
+        verdicts = F.concat(so_far["verdicts"], F.when(is_free, "y").otherwise("n"))
+        return F.struct(free_from.alias("free_from"), verdicts.alias("verdicts"))
+
+    def taken(listed: Column) -> Column:
+        decided = F.aggregate(listed, F.struct(F.lit(0).alias("free_from"), F.lit("").alias("verdicts")), decide)
+        verdicts = F.split(decided["verdicts"], "")
+        return F.array_compact(F.zip_with(listed, verdicts, lambda match, verdict: F.when(verdict == "y", match)))
 
-    return F.aggregate(candidates, F.array().cast(MENTIONS), take_if_free)
+    return bind(candidates, taken)

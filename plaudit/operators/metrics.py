@@ -1,4 +1,4 @@
-"""Judge classifiers by their outputs: ``label``, ``score`` and ``prediction``, within ``groups``."""
+"""Evaluate classifiers by their outputs: ``label``, ``score`` and ``prediction``, within ``groups``."""
 
 from __future__ import annotations
 
@@ -16,17 +16,17 @@ from plaudit.plans.ordering import SLICE, OrderedGroups, cut_into_slices, up_to_
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
 
-def is_judged() -> Column:
+def is_counted() -> Column:
     """Whether a row belongs to a cell of the confusion matrix."""
     return is_class(F.col("label")) & is_class(F.col("prediction"))
 
 
 def accuracy() -> Column:
     """The share of right predictions in a row of confusion counts; null if it counts nothing."""
-    return F.try_divide(F.col("tn") + F.col("tp"), n_judged())
+    return F.try_divide(F.col("tn") + F.col("tp"), n_counted())
 
 
-def n_judged() -> Column:
+def n_counted() -> Column:
     return sum(F.col(cell) for cell in CELLS)
 
 
@@ -125,7 +125,7 @@ def leaderboard(outputs: DataFrame, model: str) -> DataFrame:
     models = per_split.groupBy(model).agg(
         of_split("train", F.col("auc")).alias("train_auc"),
         of_split("test", F.col("auc")).alias("test_auc"),
-        F.zeroifnull(of_split("test", n_judged())).alias("n_test"),
+        F.zeroifnull(of_split("test", n_counted())).alias("n_test"),
         of_split("test", accuracy()).alias("test_accuracy"),
     )
     best_first = checkpoint(models.orderBy(F.round("test_auc", 9).desc_nulls_last(), model))

@@ -120,7 +120,7 @@ def _count_uses(texts: DataFrame) -> DataFrame:
         F.col("_capitals").alias("is_name"),
         shifted("_capitals").alias("precedes_capital"),
     )
-    uses = _with_words(texts).select(F.posexplode(contexts).alias("position", "context")).select("position", "context.*")
+    uses = _with_words(texts).select(F.posexplode(contexts).alias("position", "use")).select("position", "use.*")
     inside = uses.filter(F.isnotnull("word") & ~_may_open(F.col("gap_before"), F.col("position")))
     is_name, is_continued = F.col("is_name"), _is_attached(F.col("gap_after")) & F.col("precedes_capital")
     continues = _is_attached(F.col("gap_before")) & F.col("follows_capital")

@@ -28,7 +28,9 @@ def class_profile(labelled: DataFrame) -> DataFrame:
     )
 
 
-def length_quantiles(labelled: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000) -> DataFrame:
+def length_quantiles(
+    labelled: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000
+) -> DataFrame:
     """Percentiles of each measure per class, off by at most 1/``accuracy`` of the rows in rank."""
     values = labelled.unpivot("sentiment", list(MEASURES), "measure", "value").dropna(subset="value")
     sketched = values.groupBy("sentiment", "measure").agg(

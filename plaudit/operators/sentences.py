@@ -19,7 +19,8 @@ from plaudit.plans.lineage import checkpoint_with_totals
 from plaudit.plans.lookup import LookupTable
 from plaudit.plans.parallelism import spread
 
-_WORD = r"(?<![\p{L}\p{N}'’])\p{L}++(?:\.\p{L}(?!\p{L}))*+"
+# A word, or an acronym such as 'e.g' without its last period.
+_WORD = r"(?<![\p{L}\p{N}'’])\p{L}++(?:\.\p{L}(?!\p{L})){0,7}+"
 _ELLIPSIS = ".."
 _WORD_WITH_PERIOD = rf"{_WORD}(?:\.(?!\.))?"
 _DOUBTFUL_BOUNDARY = rf"({_WORD}|\.\.)\.{CLOSING_MARK}*+{SPACE}++(?!\z)(?=(\p{{L}}*+))"

@@ -19,9 +19,12 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
 
     A large input is returned as it is, so the shuffle's size is bounded by the cluster's.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores, *unique_key) if estimated_bytes < cores * _ROW_GROUP_BYTES else rows
+    return rows.repartition(_cores(rows), *unique_key) if _is_small(rows) else rows
+
+
+def even_out(rows: DataFrame) -> DataFrame:
+    """Deal out rows that were parsed from unsplittable files, one of which may hold most of them."""
+    return rows.repartition(_cores(rows)) if _is_small(rows) else rows.hint("rebalance")
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
@@ -29,3 +32,12 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_onc
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_small(rows: DataFrame) -> bool:
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimated_bytes < _cores(rows) * _ROW_GROUP_BYTES

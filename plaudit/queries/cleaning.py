@@ -10,15 +10,10 @@ from pyspark.sql import functions as F
 from plaudit.functions import markup, text
 from plaudit.operators.cleaning import Normalizer
 from plaudit.operators.sentences import SentenceModel
-from plaudit.plans.parallelism import spread
+from plaudit.queries.shared import raw_texts
 from plaudit.sources.tables import read_table
 
 
-def raw_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``review_id`` and ``review`` of the raw corpus, ready for work on every core."""
-    return spread(read_table(spark, data_dir, "reviews").select("review_id", "review"), "review_id")
-
-
 def sentence_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw review's sentences and length."""
     return raw_texts(spark, data_dir).select(

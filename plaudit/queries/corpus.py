@@ -8,19 +8,16 @@ from pyspark.sql import functions as F
 from plaudit.functions import labels
 from plaudit.operators import corpus, profiles, splits
 from plaudit.plans.lineage import scratch_folder
+from plaudit.queries.shared import training_rows
 from plaudit.sources import csv_sets, deliveries
-from plaudit.sources.tables import read_table
-
-
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared training set's rows that have a class."""
-    return corpus.labelled_rows(read_table(spark, data_dir, "prepared_reviews"), "train")
+from plaudit.sources.tables import read_table, write_table
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The well-formed records of the delivered files. The others go to ``output_dir``/quarantine."""
-    files = read_table(spark, data_dir, "review_files").select("file_id", "csv_text")
-    return deliveries.load_deliveries(files, f"{output_dir or scratch_folder(spark, 'deliveries')}/quarantine")
+    records = deliveries.parse_records(read_table(spark, data_dir, "review_files").select("file_id", "csv_text"))
+    write_table(deliveries.malformed(records), f"{output_dir or scratch_folder(spark, 'deliveries')}/quarantine")
+    return deliveries.well_formed(records)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judging models by their logged outputs."""
+"""Evaluating models by their logged outputs."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ from plaudit.ml.training_set import TrainingSet
 from plaudit.ml.vectorizers import HASHED
 from plaudit.operators import profiles
 from plaudit.plans.parallelism import spread
-from plaudit.queries.corpus import training_rows
+from plaudit.queries.shared import training_rows
 from plaudit.sources.tables import read_table
 
 
@@ -22,7 +22,8 @@ def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prepared review's token counts per hash bucket."""
-    return HASHED.count(_prepared_texts(spark, data_dir)).dropna(subset="feature").withColumnRenamed("feature", "bucket")
+    counts = HASHED.count(_prepared_texts(spark, data_dir))
+    return counts.dropna(subset="feature").withColumnRenamed("feature", "bucket")
 
 
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from plaudit.operators.corpus import labelled_rows
 from plaudit.operators.preparation import Preparer
 from plaudit.plans.lineage import checkpoint, scratch_folder
 from plaudit.plans.parallelism import concurrently, spread
-from plaudit.queries.corpus import training_rows
+from plaudit.queries.shared import training_rows
 from plaudit.sources.tables import read_table
 
 

@@ -30,8 +30,7 @@ def predict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_raw_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw reviews as the newest stored model scores them, kept in ``output_dir``/predictions."""
-    folder = output_dir or scratch_folder(spark, "scoring")
-    return score.run(spark, score.ScoreSettings(data_dir, f"{folder}/predictions"))
+    return score.run(spark, score.ScoreSettings(data_dir, output_dir or scratch_folder(spark, "scoring")))
 
 
 def film_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

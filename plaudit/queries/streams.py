@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.jobs import stream, watch
 from plaudit.plans.lineage import scratch_folder
-from plaudit.queries.words import flatten_prepared
+from plaudit.queries.shared import flatten_prepared
 from plaudit.sources.tables import table_path
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaudit.jobs import select
+from plaudit.jobs import compare, refit
 from plaudit.ml.search import SearchSettings, grid_search, search, trial_table
 from plaudit.ml.settings import PENALTIES, Setting
 from plaudit.ml.trainer import Validator
@@ -13,7 +13,7 @@ from plaudit.ml.vectorizers import HASHED
 from plaudit.operators import trials
 from plaudit.operators.splits import shuffle_holdouts
 from plaudit.plans.lineage import scratch_folder
-from plaudit.queries.corpus import training_rows
+from plaudit.queries.shared import training_rows
 from plaudit.sources.tables import read_table
 
 NAIVE_BAYES_GRID = tuple(Setting.naive_bayes(step / 10) for step in range(11))
@@ -45,14 +45,17 @@ def shuffle_split_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return Validator(TrainingSet(rows, holdouts=shuffle_holdouts(rows))).split_aucs(Setting.naive_bayes())
 
 
-def tune_hyperparameters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The trials of a random search over both families, recorded in ``output_dir``."""
-    return _search(spark, data_dir, SearchSettings(), output_dir)
+def tune_hyperparameters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
+    """The trials of a random search over both families, recorded in ``output_dir``/trials."""
+    folder = f"{output_dir or scratch_folder(spark, 'search')}/trials"
+    return trial_table(spark, search(training_rows(spark, data_dir), folder, settings))
 
 
 def tune_adaptive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The trials of a longer search in which earlier losses steer the next settings."""
-    return _search(spark, data_dir, ADAPTIVE_SEARCH, output_dir)
+    return tune_hyperparameters(spark, data_dir, output_dir, ADAPTIVE_SEARCH)
 
 
 def tune_naive_bayes_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +72,7 @@ def tune_logistic_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_model_families(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both families' cross-validated AUC and the winner's test AUC. The winner is saved."""
-    folder = output_dir or scratch_folder(spark, "comparison")
-    return select.compare_families(read_table(spark, data_dir, "prepared_reviews"), f"{folder}/model")
+    return compare.run(spark, compare.CompareSettings(data_dir, output_dir or scratch_folder(spark, "comparison")))
 
 
 def best_trial_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +82,8 @@ def best_trial_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_best_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The test results of the best setting ever logged, which is published in ``output_dir``."""
-    return select.refit_best_logged(
+    return refit.refit_best_logged(
         read_table(spark, data_dir, "trial_log"),
         read_table(spark, data_dir, "prepared_reviews"),
         output_dir or scratch_folder(spark, "best-logged"),
     )
-
-
-def _search(spark: SparkSession, data_dir: str, settings: SearchSettings, output_dir: str | None) -> DataFrame:
-    folder = output_dir or scratch_folder(spark, "trials")
-    return trial_table(spark, search(training_rows(spark, data_dir), folder, settings))

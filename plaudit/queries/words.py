@@ -13,7 +13,7 @@ from plaudit.operators.name_tagger import NameTagger
 from plaudit.operators.spelling import Speller
 from plaudit.operators.words import word_counts
 from plaudit.plans.lineage import scratch_folder
-from plaudit.queries.cleaning import raw_texts
+from plaudit.queries.shared import flatten_prepared, raw_texts
 from plaudit.sources.tables import read_table, table_path, write_table
 
 
@@ -115,12 +115,6 @@ def prepare_text_tagged_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("review_id", "review", F.array_join("ne", "|").alias("ne"))
 
 
-def flatten_prepared(prepared: DataFrame, *keys: str) -> DataFrame:
-    """Prepared rows in their usual column order, with the names joined by '|'."""
-    names = F.array_join("ne", "|").alias("ne")
-    return prepared.select(*keys, "review", "sentiment", "number_of_sentences", "review_length", names)
-
-
 def _normalizer(spark: SparkSession, data_dir: str) -> Normalizer:
     return Normalizer(read_table(spark, data_dir, "replacements"))
 

@@ -53,13 +53,6 @@ def malformed(records: DataFrame) -> DataFrame:
     return records.filter(F.col("problem").isNotNull()).select("file_id", "record_no", "record", "problem")
 
 
-def load_deliveries(files: DataFrame, quarantine_path: str) -> DataFrame:
-    """Replace the quarantine table with the malformed records and return the others."""
-    records = parse_records(files)
-    malformed(records).write.parquet(quarantine_path, mode="overwrite")
-    return well_formed(records)
-
-
 def file_shapes(files: DataFrame) -> DataFrame:
     """Per ``file_id``: the header's fields, the usable and the malformed records, and each class."""
     record = F.col("record")

@@ -1,8 +1,9 @@
-"""Small JSON documents that lie beside the tables, on any file system that Spark can write."""
+"""Folders and small JSON documents, on any file system that Spark can write."""
 
 from __future__ import annotations
 
 import json
+import posixpath
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def claim(spark: SparkSession, folder: str) -> str:
+    """Return ``folder`` as a place for output that a rerun replaces, unless it holds someone else's files.
+
+    A hidden marker beside the folder records that Plaudit was the first to write there.
+    """
+    parent, name = posixpath.split(folder.rstrip("/"))
+    marker = posixpath.join(parent, f".{name}.plaudit")
+    if not exists(spark, marker):
+        if exists(spark, folder):
+            raise FileExistsError(f"{folder} was not written by Plaudit, so it will not be replaced.")
+        write_json(spark, marker, {})
+    return folder
+
+
 def fingerprint(spark: SparkSession, path: str) -> int | None:
     """A number that changes when the files at ``path`` do. Only their listing is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

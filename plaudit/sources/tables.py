@@ -49,11 +49,17 @@ def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return what it now holds."""
-    rows.write.parquet(path, mode="overwrite")
+    """Write a Parquet table, in place of the one an earlier run wrote, and return what it holds."""
+    rows.write.parquet(files.claim(rows.sparkSession, path), mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_partition(rows: DataFrame, path: str, **partition: int) -> None:
+    """Add one partition to a Parquet table. Writing the same partition again repeats no rows."""
+    name = "/".join(f"{column}={value}" for column, value in partition.items())
+    rows.write.parquet(f"{files.claim(rows.sparkSession, path)}/{name}", mode="overwrite")
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows of settings or totals as a table. Going through Arrow starts no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -66,7 +66,7 @@ class UpsertTable:
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
         writer = rows.hint("rebalance", _BUCKET).write.option("partitionOverwriteMode", scope)
-        writer.parquet(f"{self.folder}/rows", mode="overwrite", partitionBy=_BUCKET)
+        writer.parquet(files.claim(self.spark, f"{self.folder}/rows"), mode="overwrite", partitionBy=_BUCKET)
 
     def _with_bucket(self, rows: DataFrame, n_buckets: int) -> DataFrame:
         return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets)).cast("int"))

@@ -82,8 +82,8 @@ class RunningConfusion(StreamJob):
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         # Unlike dropDuplicates, an aggregate reduces a flood of copies before they are shuffled.
-        judged = arrivals.drop("score").filter(metrics.is_judged())
-        samples = judged.withColumn("batch_time", F.current_timestamp()).groupBy(*judged.columns)
+        counted = arrivals.drop("score").filter(metrics.is_counted())
+        samples = counted.withColumn("batch_time", F.current_timestamp()).groupBy(*counted.columns)
         unseen = samples.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).filter("is_new")
         return unseen.writeStream.outputMode("update").foreachBatch(self._add)
 
@@ -104,8 +104,8 @@ class TrialStates(StreamJob):
         self._states = UpsertTable(spark, f"{folder}/trials", schema, trials.TRIAL_KEY, trials.latest_entries)
 
     def result(self) -> DataFrame:
-        loss = (1 - trials.finished_auc()).alias("loss")
-        return self._states.read().select(*trials.TRIAL_KEY, "entry_id", "status", *trials.PARAMETERS, loss, "logged_at")
+        states = self._states.read().withColumn("loss", 1 - trials.finished_auc())
+        return states.select(*trials.TRIAL_KEY, "entry_id", "status", *trials.PARAMETERS, "loss", "logged_at")
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.writeStream.foreachBatch(self._states.upsert)

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from plaudit.functions.dates import utc_day
 from plaudit.ml.scoring import ReviewScorer
 from plaudit.operators.preparation import Preparer
-from plaudit.sources.deliveries import load_deliveries
-from plaudit.sources.tables import read_if_written
+from plaudit.plans.parallelism import even_out
+from plaudit.sources.deliveries import malformed, parse_records, well_formed
+from plaudit.sources.tables import read_if_written, write_partition
 from plaudit.sources.upserts import UpsertTable, adding_up
 from plaudit.streaming.base import StreamJob
 
@@ -39,10 +40,10 @@ class PreparedDeliveries(StreamJob):
         return arrivals.select("file_id", "csv_text").writeStream.foreachBatch(self._append)
 
     def _append(self, deliveries: DataFrame, batch_id: int) -> None:
-        records = load_deliveries(deliveries, f"{self.folder}/quarantine/batch_id={batch_id}")
-        # One file may hold much of a batch, so its records are dealt out before they are cleaned.
-        prepared = self._preparer.prepare(records.hint("rebalance"))
-        prepared.write.parquet(f"{self.folder}/prepared/batch_id={batch_id}", mode="overwrite")
+        records = parse_records(deliveries)
+        write_partition(malformed(records), f"{self.folder}/quarantine", batch_id=batch_id)
+        prepared = self._preparer.prepare(even_out(well_formed(records)))
+        write_partition(prepared, f"{self.folder}/prepared", batch_id=batch_id)
 
 
 class DailySentiment(StreamJob):

@@ -9,7 +9,7 @@ from plaudit.ml.trainer import Trainer
 from plaudit.ml.vectorizers import HASHED
 from plaudit.plans.limits import DENSE_COEFFICIENTS
 from plaudit.queries import features, models, scoring
-from plaudit.queries.corpus import training_rows
+from plaudit.queries.shared import training_rows
 from plaudit.sources.tables import local_table
 from tests.support import plain_models as plain
 from tests.support.odd_tables import WORD_LISTS
@@ -46,12 +46,16 @@ def test_naive_bayes_hashed(spark, any_dir):
     assert_same_rows(models.naive_bayes_hashed(spark, any_dir), [(doc.review_id, m, int(m > 0)) for doc, m in margins])
 
 
-@pytest.mark.parametrize(("query", "penalty"), [(models.logistic_regression, "l2"), (models.logistic_regression_l1, "l1")])
+@pytest.mark.parametrize(
+    ("query", "penalty"), [(models.logistic_regression, "l2"), (models.logistic_regression_l1, "l1")]
+)
 def test_logistic_regression_reaches_the_minimum(spark, any_dir, query, penalty):
     assert_minimises_the_objective(query(spark, any_dir), any_dir, Setting.log_reg(penalty))
 
 
-@pytest.mark.parametrize("setting", [Setting.log_reg("l2", 0.0001), Setting.log_reg("l2", 10), Setting.log_reg("l1", 10)])
+@pytest.mark.parametrize(
+    "setting", [Setting.log_reg("l2", 0.0001), Setting.log_reg("l2", 10), Setting.log_reg("l1", 10)]
+)
 def test_logistic_regression_at_the_ends_of_the_search_space(spark, odd_dir, setting):
     assert_minimises_the_objective(Trainer(training_rows(spark, odd_dir)).fit(setting).coefficients(), odd_dir, setting)
 
@@ -103,6 +107,7 @@ def test_saving_again_replaces_the_model(spark, odd_dir, tmp_path):
     Trainer(rows).fit(Setting.naive_bayes()).save(folder)
     replacement = Trainer(rows, HASHED).fit(Setting.naive_bayes(0.5))
     replacement.save(folder)
+    LinearModel.load(spark, folder).save(folder)
 
     loaded = LinearModel.load(spark, folder)
     docs = local_table(spark, [(1, "good unheard"), (2, None)], "review_id bigint, review string")

@@ -21,7 +21,7 @@ def awkward_scores_dir(spark, tmp_path_factory):
         "tied": lambda label: chance.choice([0.5, 0.5, 0.1 * label, chance.random()]),
     }
     labels = [int(chance.random() < 0.1) for _ in range(60_000)]
-    rows = [(n, name, "test", label, score(label), 1) for name, score in scorers.items() for n, label in enumerate(labels)]
+    rows = [(n, name, "test", y, score(y), 1) for name, score in scorers.items() for n, y in enumerate(labels)]
     return write_tables(tmp_path_factory.mktemp("scores"), model_scores=rows)
 
 

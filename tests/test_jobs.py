@@ -14,7 +14,7 @@ from plaudit.ml.model import LinearModel
 from plaudit.ml.search import SearchSettings, best_trial, read_trials
 from plaudit.ml.settings import Setting
 from plaudit.queries import evaluation_sql, tuning
-from plaudit.queries.words import flatten_prepared
+from plaudit.queries.shared import flatten_prepared
 from plaudit.sources import csv_sets
 from plaudit.sources.tables import SCHEMAS, local_table, read_table
 from tests.support import plain_models as plain
@@ -53,7 +53,7 @@ def test_preparation_writes_both_sets_and_quarantines_the_rest(spark, odd_dir, t
     assert prepare.finished_manifest(spark, replace(settings, seed=1)) is None
     (tmp_path / "raw" / "late.csv").write_text("review_id,review,sentiment\n999,good,1\n")
     assert prepare.finished_manifest(spark, settings) is None
-    header = next((tmp_path / "out" / "test").glob("*.csv")).read_text().splitlines()[0]
+    header = next(Path(csv_sets.set_path(settings.output_dir, "test")).glob("*.csv")).read_text().splitlines()[0]
     assert header == "review_id;review;sentiment;number_of_sentences;review_length;ne"
 
 
@@ -123,7 +123,7 @@ def test_the_flow_resumes_after_a_stop_in_either_stage(spark, data_dir, tmp_path
     assert notice.read_text() == given
 
     splits, (parameters,) = {row[0]: row[1] for row in scores}, {row[3:7] for row in scores}
-    docs = [Doc(review_id, splits[review_id], review, label) for review_id, review, label, *_ in usable_reviews(data_dir)]
+    docs = [Doc(key, splits[key], review, label) for key, review, label, *_ in usable_reviews(data_dir)]
     margins = plain.fit([doc for doc in docs if doc.split == "train"], Setting(*parameters)).margins(docs)
     expected = zip([doc.review_id for doc in docs], plain.probability(margins).tolist(), np.int64(margins > 0).tolist())
     assert_same_rows([(row[0], *row[7:]) for row in scores], expected, tolerance=1e-3)

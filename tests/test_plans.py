@@ -53,7 +53,7 @@ def test_a_dictionary_with_a_huge_entry_is_joined_not_inlined(spark):
     assert dictionary.inlined is None
     found = dictionary.look_up(rows, F.col("keys"), "values")
     assert found.columns == ["keys", "values"]
-    assert_same_rows(found.select("values"), [(["y", None, None, "x" * 5000, "y"],), ([None],), ([None],), ([],), (None,)])
+    assert_same_rows(found.select("values"), zip([["y", None, None, "x" * 5000, "y"], [None], [None], [], None]))
 
 
 def test_ordered_groups_equal_a_window_but_split_a_hot_group(spark):
@@ -89,7 +89,8 @@ def test_values_at_ranks_on_lopsided_values(spark):
         1: [5] * 30_000 + [chance.randrange(-(2**63), 2**63) for _ in range(30_000)],
         2: [9],
     }
-    rows = local_table(spark, [(g, value) for g, values in groups.items() for value in values], "group int, value bigint")
+    pairs = [(group, value) for group, values in groups.items() for value in values]
+    rows = local_table(spark, pairs, "group int, value bigint")
 
     found = values_at_ranks(rows, lambda n: [0, 1, n // 7, n // 2, n, n + 1])
 
@@ -124,7 +125,8 @@ def test_exact_splits_move_no_rows(spark, data_dir, plan_of, query):
 
 
 @pytest.mark.parametrize(
-    "query", [evaluation.roc_curve, evaluation.roc_auc, features.tfidf, scoring.predict_scores, words.spelling_corrections]
+    "query",
+    [evaluation.roc_curve, evaluation.roc_auc, features.tfidf, scoring.predict_scores, words.spelling_corrections],
 )
 def test_no_product_join_and_no_single_task(spark, data_dir, plan_of, query):
     plan = plan_of(query(spark, data_dir))

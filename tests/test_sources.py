@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plaudit.operators.corpus import DeliveredCorpus, assign_row_ids
 from plaudit.queries import corpus, corpus_sql
 from plaudit.sources import csv_sets, deliveries, files
-from plaudit.sources.tables import SCHEMAS, local_table, read_table
+from plaudit.sources.tables import SCHEMAS, local_table, read_table, write_table
 from plaudit.sources.upserts import UpsertTable, adding_up
 from tests.support.failures import Interrupted, interrupting
 from tests.support.tables import assert_same_rows, run_sql, stored_rows, tuples
@@ -24,7 +24,7 @@ FIELDS = st.lists(st.sampled_from([*'a ,;"\\\n\r\t#é\0\ufeff', "\r\n", "null",
 @settings(max_examples=5)
 @given(st.lists(st.tuples(st.none() | FIELDS, st.none() | FIELDS), min_size=200, max_size=200))
 def test_raw_csv_keeps_every_value(spark, tmp_path_factory, records):
-    path, rows = str(tmp_path_factory.mktemp("raw")), [(n, *record) for n, record in enumerate(records)]
+    path, rows = str(tmp_path_factory.mktemp("raw") / "csv"), [(n, *record) for n, record in enumerate(records)]
     csv_sets.write_raw_csv(local_table(spark, rows, "review_id bigint, review string, sentiment string"), path)
     assert_same_rows(csv_sets.read_raw_csv(spark, path), [(*row, None) for row in rows])
 
@@ -132,6 +132,15 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path)
     assert len(before) > 1 and len(before - set((tmp_path / "rows").rglob("*.parquet"))) == 1
 
 
+def test_a_folder_that_someone_else_wrote_is_never_replaced(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    (tmp_path / "theirs" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path / "theirs"))
+    assert (tmp_path / "theirs" / "notes.txt").exists()
+    assert [write_table(spark.range(n), str(tmp_path / "ours")).count() for n in (3, 2)] == [3, 2]
+
+
 def test_state_survives_a_torn_write(spark, tmp_path):
     files.write_json(spark, str(tmp_path / "state.json.spare"), {"n": 1})
     (tmp_path / "state.json").write_text('{"n"')

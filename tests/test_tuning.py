@@ -6,6 +6,7 @@ from statistics import mean
 
 import pytest
 
+from plaudit.jobs import compare
 from plaudit.ml.model import LinearModel
 from plaudit.ml.samplers import parzen_sampler, random_sampler
 from plaudit.ml.search import SearchSettings, read_trials, search
@@ -13,7 +14,7 @@ from plaudit.ml.settings import SearchSpace, Setting
 from plaudit.ml.trainer import Validator
 from plaudit.plans.limits import DENSE_COEFFICIENTS
 from plaudit.queries import corpus, tuning
-from plaudit.queries.corpus import training_rows
+from plaudit.queries.shared import training_rows
 from tests.support import plain_models as plain
 from tests.support.failures import Interrupted, interrupting
 from tests.support.plain_models import stored_docs
@@ -24,7 +25,7 @@ BAYES_ONLY = SearchSpace(families=("naive_bayes",))
 
 def expected_splits(train, setting, holdouts, hashed=False):
     aucs = plain.held_out_aucs(train, setting, holdouts, hashed)
-    return [(n, len(train) - len(held), len(held), auc, mean(aucs)) for n, (held, auc) in enumerate(zip(holdouts, aucs))]
+    return [(n, len(train) - len(held), len(held), aucs[n], mean(aucs)) for n, held in enumerate(holdouts)]
 
 
 def assert_trials_are_exact(trials, folder, tolerance):
@@ -128,13 +129,17 @@ def test_the_parzen_sampler_beats_random_draws():
     assert sum(lowest_loss(parzen_sampler, seed) < lowest_loss(random_sampler, seed) for seed in range(40)) > 28
 
 
-def test_only_the_better_family_is_tested_and_saved(spark, odd_dir, tmp_path):
+def test_families_validate_separately_and_only_the_better_is_tested_and_saved(spark, odd_dir, tmp_path):
     train, test = stored_docs(odd_dir, "train"), stored_docs(odd_dir, "test")
     aucs = {setting: plain.mean_auc(train, setting) for setting in (Setting.log_reg(), Setting.naive_bayes())}
     winner = max(aucs, key=aucs.get)
     test_auc = plain.fit(train, winner).auc(test)
     expected = [(s.family, auc, s == winner, test_auc if s == winner else None) for s, auc in aucs.items()]
-    assert_same_rows(tuning.compare_model_families(spark, odd_dir, str(tmp_path)), expected, tolerance=0.002)
+
+    compare.run(spark, compare.CompareSettings(odd_dir, str(tmp_path), only_validate="naive_bayes"))
+    assert not (tmp_path / "model").exists()
+    with interrupting(Validator, "mean_aucs", after=1):
+        assert_same_rows(tuning.compare_model_families(spark, odd_dir, str(tmp_path)), expected, tolerance=0.002)
     assert LinearModel.load(spark, str(tmp_path / "model")).setting == winner
 
 
