@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PrepareSettings:
-    """``has_ids`` says whether the CSV starts with a ``review_id`` column; if not, ids are derived."""
+    """``has_ids`` says whether the CSV starts with a unique ``review_id``; if not, ids are derived."""
 
     input_path: str
     word_lists_dir: str

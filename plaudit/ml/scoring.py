@@ -11,7 +11,8 @@ from plaudit.functions.labels import class_label
 from plaudit.ml.model import LinearModel
 from plaudit.ml.stored_models import newest_model
 from plaudit.operators.preparation import Preparer
-from plaudit.plans.parallelism import spread
+from plaudit.plans.lineage import checkpoint
+from plaudit.plans.parallelism import concurrently, spread
 from plaudit.sources.tables import read_table
 
 
@@ -26,12 +27,17 @@ class ReviewScorer:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> ReviewScorer:
         """Use the word lists of a folder and the newest model of its model_terms table."""
-        model_id, model = newest_model(read_table(spark, data_dir, "model_terms"))
-        return cls(Preparer.load(spark, data_dir), model, model_id)
+        model_terms = read_table(spark, data_dir, "model_terms")
+        preparer, (model_id, model) = concurrently(
+            spark, [lambda: Preparer.load(spark, data_dir), lambda: newest_model(model_terms)]
+        )
+        return cls(preparer, model, model_id)
 
     def score(self, reviews: DataFrame) -> DataFrame:
         """Replace ``review`` by ``margin``, ``score`` and ``prediction``, leaving out null reviews."""
-        return self.model.score(self.preparer.clean(spread(reviews.dropna(subset="review"))).drop("ne"))
+        cleaned = self.preparer.clean(spread(reviews.dropna(subset="review"))).drop("ne")
+        # A model too large to broadcast scans its input repeatedly, which must not repeat the cleaning.
+        return self.model.score(cleaned if self.model.terms.is_broadcast else checkpoint(cleaned))
 
 
 def film_sentiment(reviews: DataFrame, scorer: ReviewScorer) -> DataFrame:

@@ -66,7 +66,7 @@ class Trainer(_Estimators):
 class Validator(_Estimators):
     """Measures settings by their AUC on held-out rows, which influence nothing that is fitted."""
 
-    # A ranking settles long before the coefficients do: stopping here moves an AUC by under 1e-4.
+    # A ranking settles long before the coefficients do, so these fits can stop earlier.
     _tolerance = 1e-4
 
     @classmethod

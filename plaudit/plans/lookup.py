@@ -39,6 +39,10 @@ class LookupTable:
         )
         return cls(stored, key, found.pop("n_rows"), found.pop("n_bytes") or 0, found)
 
+    @property
+    def is_broadcast(self) -> bool:
+        return self.n_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
+
     def derive(self, rows: DataFrame, added_numbers: int = 0) -> LookupTable:
         """Wrap a table with at most these rows, each wider by at most ``added_numbers`` numbers."""
         n_bytes = self.n_bytes + self.n_rows * added_numbers * _SLOT_BYTES
@@ -48,15 +52,14 @@ class LookupTable:
         """Add this table's columns to ``rows`` by an inner or left join.
 
         A table within the broadcast limit is broadcast. Of a larger one only the entries of hot
-        keys are, and the remaining rows, whose keys are all rare, are joined by a shuffle.
-        A caller that has counted the rows of each key passes that table as ``uses`` to save a scan.
+        keys are, and the remaining rows, whose keys are all rare, are joined by a shuffle. That
+        takes three scans of ``rows``, or two if ``uses`` already counts the rows of each key.
         """
-        budget = BROADCAST_BYTES.of(rows.sparkSession)
-        if self.n_bytes <= budget:
+        if self.is_broadcast:
             return rows.join(F.broadcast(self.rows), self.key, how)
 
         uses = rows.groupBy(self.key).count() if uses is None else uses.toDF(self.key, "count")
-        hot_keys = F.broadcast(self._hot_keys(uses, budget))
+        hot_keys = F.broadcast(self._hot_keys(uses, BROADCAST_BYTES.of(rows.sparkSession)))
         hot_entries = F.broadcast(self.rows.join(hot_keys, self.key, "left_semi"))
         tagged = rows.join(hot_keys.withColumn("_hot", F.lit(True)), self.key, "left")
         is_hot = F.col("_hot").isNotNull() | F.col(self.key).isNull()

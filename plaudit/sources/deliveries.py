@@ -13,13 +13,16 @@ from plaudit.functions.arrays import bind
 from plaudit.functions.labels import class_label
 from plaudit.plans.parallelism import spread
 
+# The declared columns of a delivered file, in order. Both are strings.
+COLUMNS = ("review", "sentiment")
+
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 # Any field, however broken. A quote opens only at its start, and runs on until it is closed.
 _ANY_FIELD = rf'(?:{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _ANY_RECORD = rf"(?:\A\ufeff)?+({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\r?\n|\z)"
 _SOUND_FIELD = rf'(?:{_QUOTED_TEXT}"|[^",]*+)'
 _SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
-_TWO_FIELDS = rf"\A({_SOUND_FIELD}),({_SOUND_FIELD})\z"
+_USABLE_RECORD = r"\A" + ",".join(f"({_SOUND_FIELD})" for _ in COLUMNS) + r"\z"
 
 
 def parse_records(files: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def parse_records(files: DataFrame) -> DataFrame:
     kept = [column for column in files.columns if column != "csv_text"]
     record = F.col("record")
     problem = (
-        F.when(record.rlike(_TWO_FIELDS), None)
+        F.when(record.rlike(_USABLE_RECORD), None)
         .when(record.rlike(_SOUND_RECORD), "wrong number of fields")
         .otherwise("broken quoting")
     )
@@ -39,7 +42,8 @@ def parse_records(files: DataFrame) -> DataFrame:
         spread(files, "file_id")
         .select(*kept, F.posexplode(_records(F.col("csv_text"))).alias("record_no", "record"))
         .filter(F.col("record_no") > 0)
-        .withColumns({"review": _field(record, 1), "sentiment": _field(record, 2), "problem": problem})
+        .withColumns({column: _field(record, column) for column in COLUMNS})
+        .withColumn("problem", problem)
     )
 
 
@@ -57,12 +61,12 @@ def file_shapes(files: DataFrame) -> DataFrame:
     """Per ``file_id``: the header's fields, the usable and the malformed records, and each class."""
     record = F.col("record")
     is_header = F.col("record_no") == 0
-    usable = ~is_header & record.rlike(_TWO_FIELDS)
+    usable = ~is_header & record.rlike(_USABLE_RECORD)
     n_fields = F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_ANY_FIELD}"))
     return (
         spread(files, "file_id")
         .select("file_id", F.posexplode_outer(_records(F.col("csv_text"))).alias("record_no", "record"))
-        .withColumns({"usable": usable, "sentiment": F.when(~is_header, _field(record, 2))})
+        .withColumns({"usable": usable, "sentiment": F.when(~is_header, _field(record, "sentiment"))})
         .groupBy("file_id")
         .agg(
             F.max(F.when(is_header, n_fields).otherwise(0)).alias("n_cols"),
@@ -78,7 +82,7 @@ def _records(csv_text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(csv_text, F.lit(_ANY_RECORD), 1), "")
 
 
-def _field(record: Column, field_no: int) -> Column:
+def _field(record: Column, column: str) -> Column:
     def unquote(written: Column) -> Column:
         inner = written.substr(F.lit(2), F.length(written) - 2)
         return (
@@ -87,4 +91,4 @@ def _field(record: Column, field_no: int) -> Column:
             .otherwise(written)
         )
 
-    return bind(F.regexp_extract(record, _TWO_FIELDS, field_no), unquote)
+    return bind(F.regexp_extract(record, _USABLE_RECORD, COLUMNS.index(column) + 1), unquote)
