@@ -76,16 +76,16 @@ def _add_options(parser: argparse.ArgumentParser, settings_type: type, prefix: s
         if kind is bool:
             parsing = {"action": argparse.BooleanOptionalAction}
         elif get_origin(kind) is tuple:
-            parsing = {"type": get_args(kind)[0], "nargs": "+" if ... in get_args(kind) else len(get_args(kind))}
+            n_values = "+" if ... in get_args(kind) else len(get_args(kind))
+            parsing = {"type": get_args(kind)[0], "nargs": n_values, "metavar": "VALUE"}
         else:
-            parsing = {"type": kind}
+            parsing = dict(setting.metadata) or {"type": kind, "metavar": "VALUE"}
         parser.add_argument(
             f"--{name.replace('_', '-')}",
             dest=name,
             required=setting.default is MISSING and setting.default_factory is MISSING,
             help=None if setting.default is MISSING else f"default: {setting.default!r}",
             **parsing,
-            **setting.metadata,
         )
 
 

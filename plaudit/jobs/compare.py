@@ -60,8 +60,8 @@ def _validate(prepared: DataFrame, settings: CompareSettings) -> dict[str, float
         return stored is not None and stored["input_fingerprint"] == fingerprint
 
     def store(validator: Validator, family: str) -> None:
-        (cv_auc,) = validator.mean_aucs([CONTENDERS[family]])
-        files.write_json(spark, paths[family], {"cv_auc": cv_auc, "input_fingerprint": fingerprint})
+        (outcome,) = validator.validate([CONTENDERS[family]])
+        files.write_json(spark, paths[family], {"cv_auc": outcome.mean_auc, "input_fingerprint": fingerprint})
 
     if missing := [family for family in families if not is_stored(family)]:
         validator = Validator.k_fold(labelled_rows(prepared, "train"))

@@ -23,6 +23,9 @@ from plaudit.plans.ordering import with_row_index
 from plaudit.plans.parallelism import concurrently
 
 _MAX_ITERATIONS = 2000
+_TOLERANCE = 1e-6
+# A fit with held-out rows serves only to rank them, and a ranking settles long before the weights do.
+_VALIDATION_TOLERANCE = 1e-4
 _MAX_FITS_AT_ONCE = 8
 _ROWS_PER_TASK = 40_000
 _NEGLIGIBLE_WEIGHT = 1e-30
@@ -35,9 +38,8 @@ class MllibLogistic:
     The sparse vectors of all splits are written once, a column each, and serve every setting.
     """
 
-    def __init__(self, training: TrainingSet, tolerance: float):
+    def __init__(self, training: TrainingSet):
         self._training = training
-        self._tolerance = tolerance
         vocabulary = training.vocabulary
         self._n_features = max(vocabulary.n_rows, 1)
         self._indexed = vocabulary.derive(with_row_index(vocabulary.rows, "index").select("feature", "idf", "index"))
@@ -75,7 +77,7 @@ class MllibLogistic:
             family="binomial",
             weightCol="weight",
             maxIter=_MAX_ITERATIONS,
-            tol=self._tolerance,
+            tol=_VALIDATION_TOLERANCE if size.n_held_out else _TOLERANCE,
         ).fit(rows.coalesce(math.ceil(size.n_fitted / _ROWS_PER_TASK)))
         return model.coefficients.toArray(), model.intercept
 

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
-from typing import ClassVar, Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,6 @@ from plaudit.ml.wide_logistic import WideLogistic
 from plaudit.operators.metrics import roc_auc
 from plaudit.operators.splits import fold_holdouts
 from plaudit.plans.limits import DENSE_COEFFICIENTS
-from plaudit.plans.parallelism import concurrently
 from plaudit.sources.tables import local_table
 
 
@@ -31,14 +29,12 @@ class Estimator(Protocol):
 class _Estimators:
     """Prepares each family's view of a training set when it is first needed, and keeps it."""
 
-    _tolerance: ClassVar[float] = 1e-6
-
     def __init__(self, training: TrainingSet):
         self.training = training
         self._by_family: dict[str, Estimator] = {}
 
     def _fit_family(self, settings: Sequence[Setting]) -> Fits:
-        family = settings[0].family
+        (family,) = {setting.family for setting in settings}
         if family not in self._by_family:
             self._by_family[family] = self._estimator_for(family)
         return self._by_family[family].fit(settings)
@@ -47,9 +43,16 @@ class _Estimators:
         if family == NAIVE_BAYES:
             return NaiveBayes(self.training)
         if self.training.vocabulary.n_rows <= DENSE_COEFFICIENTS.of(self.training.spark):
-            return MllibLogistic(self.training, self._tolerance)
+            return MllibLogistic(self.training)
         return WideLogistic(self.training)
 
+    def _last_model(self, fits: Fits, setting_no: int, setting: Setting) -> LinearModel:
+        split = self.training.splits[-1]
+        idf, weight = F.col("idf")[split].alias("idf"), F.col("weight")[split][setting_no].alias("weight")
+        terms = fits.terms.derive(fits.terms.rows.select("feature", idf, weight))
+        intercept, unseen_weight = fits.intercepts[split][setting_no], fits.unseen_weights[split][setting_no]
+        return LinearModel(terms, intercept, self.training.vectorizer, unseen_weight, setting)
+
 
 class Trainer(_Estimators):
     """Fits models on all of some rows ``(review_id, review, sentiment)`` with sentiment 0 or 1."""
@@ -58,65 +61,66 @@ class Trainer(_Estimators):
         super().__init__(TrainingSet(labelled, vectorizer))
 
     def fit(self, setting: Setting) -> LinearModel:
-        terms, [[intercept]], [[unseen_weight]] = self._fit_family([setting])
-        rows = terms.rows.select("feature", F.col("idf")[0].alias("idf"), F.col("weight")[0][0].alias("weight"))
-        return LinearModel(terms.derive(rows), intercept, self.training.vectorizer, unseen_weight, setting)
+        return self._last_model(self._fit_family([setting]), 0, setting)
+
+
+class Outcome(NamedTuple):
+    """A setting's AUC on each split, None where a class is lacking, and its model on the last split."""
+
+    aucs: Sequence[float | None]
+    model: LinearModel
+
+    @property
+    def mean_auc(self) -> float | None:
+        known = [auc for auc in self.aucs if auc is not None]
+        return sum(known) / len(known) if known else None
 
 
 class Validator(_Estimators):
     """Measures settings by their AUC on held-out rows, which influence nothing that is fitted."""
 
-    # A ranking settles long before the coefficients do, so these fits can stop earlier.
-    _tolerance = 1e-4
-
     @classmethod
-    def k_fold(cls, labelled: DataFrame, vectorizer: Vectorizer = TFIDF, n_folds: int = 5) -> Validator:
-        return cls(TrainingSet(labelled, vectorizer, fold_holdouts(labelled, n_folds)))
+    def k_fold(
+        cls, labelled: DataFrame, vectorizer: Vectorizer = TFIDF, n_folds: int = 5, refit: bool = False
+    ) -> Validator:
+        """With ``refit``, a last split holds nothing out, so the full model needs no passes of its own."""
+        holdouts = fold_holdouts(labelled, n_folds)
+        return cls(TrainingSet(labelled, vectorizer, [*holdouts, F.lit(False)] if refit else holdouts))
+
+    def validate(self, settings: Sequence[Setting]) -> list[Outcome]:
+        """Measure settings of one family, which share their passes over the rows."""
+        fits = self._fit_family(settings)
+        aucs = roc_auc(self._held_out_scores(fits, len(settings)), ["setting_no", "split_no"])
+        found = {(row.setting_no, row.split_no): row.auc for row in aucs.collect()}
+        return [
+            Outcome([found.get((no, split)) for split in self.training.splits], self._last_model(fits, no, setting))
+            for no, setting in enumerate(settings)
+        ]
 
     def split_aucs(self, setting: Setting) -> DataFrame:
-        """Per ``split_no``: ``n_train``, ``n_held_out``, ``auc`` and all splits' ``mean_auc``.
-
-        The AUC is null if the fitted or the held-out rows lack a class, and then isn't averaged.
-        """
-        sizes = [(split, size.n_fitted, size.n_held_out) for split, size in enumerate(self.training.sizes)]
-        (aucs,) = self._aucs([setting])
-        rows = [(*size, auc, _mean(aucs)) for size, auc in zip(sizes, aucs)]
+        """Per ``split_no``: ``n_train``, ``n_held_out``, ``auc`` and the ``mean_auc`` of those not null."""
+        (outcome,) = self.validate([setting])
+        rows = [
+            (split, size.n_fitted, size.n_held_out, outcome.aucs[split], outcome.mean_auc)
+            for split, size in enumerate(self.training.sizes)
+        ]
         schema = "split_no int, n_train bigint, n_held_out bigint, auc double, mean_auc double"
         return local_table(self.training.spark, rows, schema)
 
-    def mean_aucs(self, settings: Sequence[Setting]) -> list[float | None]:
-        """Each setting's mean AUC. Settings of one family share their passes over the rows."""
-        return [_mean(aucs) for aucs in self._aucs(settings)]
-
-    def _aucs(self, settings: Sequence[Setting]) -> list[list[float | None]]:
-        families: dict[str, dict[int, Setting]] = {}
-        for setting_no, setting in enumerate(settings):
-            families.setdefault(setting.family, {})[setting_no] = setting
-        scores = concurrently(self.training.spark, [partial(self._held_out_scores, s) for s in families.values()])
-        aucs = roc_auc(reduce(DataFrame.unionByName, scores), ["setting_no", "split_no"])
-        found = {(row.setting_no, row.split_no): row.auc for row in aucs.collect()}
-        return [[found.get((no, split)) for split in self.training.splits] for no in range(len(settings))]
-
-    def _held_out_scores(self, settings: dict[int, Setting]) -> DataFrame:
+    def _held_out_scores(self, fits: Fits, n_settings: int) -> DataFrame:
         training, split = self.training, F.col("split_no")
-        fits = self._fit_family(list(settings.values()))
         held_out = (
             training.docs.select("*", F.posexplode("held_out").alias("split_no", "is_held_out"))
             .filter("is_held_out")
             .select("review_id", "split_no", F.col("sentiment").alias("label"), "review")
         )
         value, weights = F.col("n") * F.col("idf")[split], F.col("weight")[split]
-        intercepts = constant(fits.intercepts, "array<array<double>>")[split]
-        margins = (weighted_sum(training.vectorizer, value, weights[i]) + intercepts[i] for i in range(len(settings)))
-        scores = (
-            F.struct(F.lit(setting_no).alias("setting_no"), F.round(margin, MARGIN_DECIMALS).alias("score"))
-            for setting_no, margin in zip(settings, margins)
+        evidence = F.array(*(weighted_sum(training.vectorizer, value, weights[no]) for no in range(n_settings)))
+        intercept = constant(fits.intercepts, "array<array<double>>")[split][F.col("setting_no")]
+        return (
+            training.features_joined_to(fits.terms, held_out)
+            .groupBy("review_id", "split_no", "label")
+            .agg(evidence.alias("evidence"))
+            .select("split_no", "label", F.posexplode_outer("evidence").alias("setting_no", "evidence"))
+            .withColumn("score", F.round(F.col("evidence") + intercept, MARGIN_DECIMALS))
         )
-        features = training.features_joined_to(fits.terms, held_out)
-        scored = features.groupBy("review_id", "split_no", "label").agg(F.array(*scores).alias("scores"))
-        return scored.select("split_no", "label", F.inline("scores"))
-
-
-def _mean(aucs: Sequence[float | None]) -> float | None:
-    known = [auc for auc in aucs if auc is not None]
-    return sum(known) / len(known) if known else None

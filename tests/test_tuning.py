@@ -61,8 +61,8 @@ def test_shuffle_split_validate_uses_the_published_holdouts(spark, any_dir):
 def test_validation_with_a_vocabulary_too_wide_for_mllib(spark, odd_dir, set_options):
     set_options({DENSE_COEFFICIENTS.key: 10})
     setting = Setting.log_reg("l2", 0.01)
-    found = Validator.k_fold(training_rows(spark, odd_dir), n_folds=2).mean_aucs([setting])
-    assert found == pytest.approx([plain.mean_auc(stored_docs(odd_dir, "train"), setting, n_folds=2)], abs=0.005)
+    (found,) = Validator.k_fold(training_rows(spark, odd_dir), n_folds=2).validate([setting])
+    assert found.mean_auc == pytest.approx(plain.mean_auc(stored_docs(odd_dir, "train"), setting, n_folds=2), abs=0.005)
 
 
 def test_folds_that_lack_a_class_have_no_auc(spark, tmp_path):
@@ -95,7 +95,7 @@ def test_an_interrupted_search_resumes_to_the_same_trials(spark, odd_dir, tmp_pa
     rows = training_rows(spark, odd_dir)
     settings = SearchSettings(n_trials=10, sampler="parzen", trials_at_once=8, space=BAYES_ONLY)
     whole, resumed = str(tmp_path / "whole"), str(tmp_path / "resumed")
-    with interrupting(Validator, "mean_aucs", after=1), pytest.raises(Interrupted):
+    with interrupting(Validator, "validate", after=1), pytest.raises(Interrupted):
         search(rows, resumed, settings)
     recorded = set((tmp_path / "resumed").rglob("*.parquet"))
     assert len(read_trials(spark, resumed)) == 8
@@ -138,7 +138,7 @@ def test_families_validate_separately_and_only_the_better_is_tested_and_saved(sp
 
     compare.run(spark, compare.CompareSettings(odd_dir, str(tmp_path), only_validate="naive_bayes"))
     assert not (tmp_path / "model").exists()
-    with interrupting(Validator, "mean_aucs", after=1):
+    with interrupting(Validator, "validate", after=1):
         assert_same_rows(tuning.compare_model_families(spark, odd_dir, str(tmp_path)), expected, tolerance=0.002)
     assert LinearModel.load(spark, str(tmp_path / "model")).setting == winner
 
