@@ -66,11 +66,11 @@ class DeliveredCorpus:
     def merge(self, deliveries: DataFrame) -> None:
         """Take in delivered files. Those that are outdated or were merged before are ignored."""
         self._versions.recover()
-        stored = self._versions.read().select("file_name", _age().alias("stored_age"))
+        stored = self._versions.read().select("file_name", _recency().alias("stored_recency"))
         offered = _newest_versions(deliveries.select("file_name", "file_id", "exported_at"))
-        is_newer = F.col("stored_age").isNull() | (_age() > F.col("stored_age"))
+        is_newer = F.col("stored_recency").isNull() | (_recency() > F.col("stored_recency"))
         newer = LookupTable.store(
-            offered.join(stored, "file_name", "left").filter(is_newer).drop("stored_age"), "file_id"
+            offered.join(stored, "file_name", "left").filter(is_newer).drop("stored_recency"), "file_id"
         )
         if not newer.n_rows:
             return
@@ -87,7 +87,7 @@ class DeliveredCorpus:
         return current.select("file_name", "file_id", "review", "sentiment")
 
 
-def _age() -> Column:
+def _recency() -> Column:
     return F.struct("exported_at", "file_id")
 
 

@@ -54,10 +54,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_partition(rows: DataFrame, path: str, **partition: int) -> None:
-    """Add one partition to a Parquet table. Writing the same partition again repeats no rows."""
+def write_partition(rows: DataFrame, path: str, *subdivide_by: str, **partition: int) -> None:
+    """Add one partition to a Parquet table. Writing the same partition again repeats no rows.
+
+    Spark's append mode can't promise that: it also commits the files that a killed job left behind.
+    """
     name = "/".join(f"{column}={value}" for column, value in partition.items())
-    rows.write.parquet(f"{files.claim(rows.sparkSession, path)}/{name}", mode="overwrite")
+    rows.write.parquet(f"{files.claim(rows.sparkSession, path)}/{name}", "overwrite", list(subdivide_by) or None)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -25,8 +25,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Small tables would shrink to one partition, which hides mistakes at partition borders.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        # No loop here runs long enough to repay the JVM's optimising compiler.
-        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = local_session(cores=4, options=options)
     session.sparkContext.setLogLevel("ERROR")
