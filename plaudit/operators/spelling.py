@@ -4,6 +4,9 @@ An edit deletes, inserts or substitutes a letter, or swaps two neighbours. Words
 of each other become equal once at most two letters are deleted from each, so an equi-join on those
 remainders finds every pair. Where the deletions stood tells the exact distance, as in Bocek, Hunt
 and Stiller, "Fast Similarity Search in Large Dictionaries" (2007).
+
+The search widens one edit at a time. Words in crowded neighbourhoods, which would meet thousands of
+others at two edits, nearly all have a neighbour at one and never enter the wider join.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ MAX_EDITS = 2
 _LONG_WORD = 24
 # Two edits touch four segments at most and leave the fifth whole.
 _SEGMENTS = 5
+_CANDIDATE_TYPE = "struct<distance:int,rarity:bigint,correction:string>"
 
 
 class Speller:
@@ -32,6 +36,8 @@ class Speller:
         reachable = lexicon.filter(F.col("word").rlike(r"\A[a-z]*\z"))
         self._known = reachable.select(F.col("word").alias("correction"), F.bitwise_not("freq").alias("rarity"))
         self._longest = reachable.agg(F.max(F.length("word"))).first()[0] or 0
+        known, is_short = spread(self._known, "correction"), F.length("correction") <= _LONG_WORD + MAX_EDITS
+        self._offered = {n: _remainders(known, "correction", is_short, n, "offered") for n in (1, MAX_EDITS)}
 
     def nearest(self, words: DataFrame) -> DataFrame:
         """Add ``correction`` and ``distance`` to a table of distinct lower-case ``word``.
@@ -39,11 +45,16 @@ class Speller:
         A known word is its own correction, at distance 0. Fewer edits win, then the higher
         frequency, then alphabetical order. Both columns are null if no word is within two edits.
         """
-        candidates = self._candidates_by_remainder(words)
+
+        def keep_best(candidates: DataFrame) -> DataFrame:
+            return candidates.groupBy(*words.columns).agg(F.min("candidate").alias("candidate"))
+
+        unsolved = spread(words, "word").withColumn("candidate", F.lit(None).cast(_CANDIDATE_TYPE))
+        within_one = keep_best(self._candidates_by_remainder(unsolved, 1))
+        candidates = self._candidates_by_remainder(within_one, MAX_EDITS)
         if self._longest + MAX_EDITS > _LONG_WORD:
             candidates = candidates.unionByName(self._candidates_by_segment(words))
-        best = candidates.groupBy(*words.columns).agg(F.min("candidate").alias("best"))
-        return best.select(*words.columns, "best.correction", "best.distance")
+        return keep_best(candidates).select(*words.columns, "candidate.correction", "candidate.distance")
 
     def correct(self, rows: DataFrame, tokens: str) -> DataFrame:
         """Replace the unknown words in the array column ``tokens`` and add ``n_corrected``."""
@@ -52,22 +63,18 @@ class Speller:
         n_corrected = F.array_size(F.array_compact("rewrites"))
         return rows.withColumns({tokens: corrected, "n_corrected": n_corrected}).drop("rewrites")
 
-    def _candidates_by_remainder(self, words: DataFrame) -> DataFrame:
-        known = self._known.select(F.col("correction").alias("word"), F.lit(True).alias("is_known"))
-        reach = min(self._longest + MAX_EDITS, _LONG_WORD)
-        is_searched = F.col("is_known").isNull() & (F.length("word") <= reach)
-        asked = _remainders(spread(words, "word").join(known, "word", "left"), "word", is_searched, "asked")
-        is_short = F.length("correction") <= _LONG_WORD + MAX_EDITS
-        offered = _remainders(spread(self._known, "correction"), "correction", is_short, "offered")
+    def _candidates_by_remainder(self, words: DataFrame, n_edits: int) -> DataFrame:
+        """Keep every word, and give those without a ``candidate`` a row for each within ``n_edits``."""
+        is_searched = F.isnull("candidate") & (F.length("word") <= min(self._longest + n_edits, _LONG_WORD))
+        asked = _remainders(words, "word", is_searched, n_edits, "asked")
 
         # The planner underestimates exploded rows, and would broadcast them unless told otherwise.
-        pairs = asked.join(offered.hint("merge"), "remainder", "left")
+        pairs = asked.join(self._offered[n_edits].hint("merge"), "remainder", "left")
         distance = _edits_between(F.col("asked"), F.col("offered"))
-        is_near = F.col("correction").isNotNull() & (distance <= MAX_EDITS)
+        is_near = F.col("correction").isNotNull() & (distance <= n_edits)
         is_whole_word = F.col("asked.n_deleted") == 0
-        return pairs.filter(is_near | is_whole_word).select(
-            *words.columns, F.when(is_near, _candidate(distance)).alias("candidate")
-        )
+        candidate = F.coalesce("candidate", F.when(is_near, _candidate(distance)))
+        return pairs.filter(is_near | is_whole_word).withColumn("candidate", candidate).select(*words.columns)
 
     def _candidates_by_segment(self, words: DataFrame) -> DataFrame:
         def with_segments(rows: DataFrame, word: str, shift: Column) -> DataFrame:
@@ -102,8 +109,8 @@ def _candidate(distance: Column) -> Column:
     return F.struct(distance.alias("distance"), "rarity", "correction")
 
 
-def _remainders(rows: DataFrame, column: str, may_delete: Column, deletions: str) -> DataFrame:
-    """One row per way to delete up to two letters: the ``remainder`` and a struct ``deletions``.
+def _remainders(rows: DataFrame, column: str, may_delete: Column, at_most: int, deletions: str) -> DataFrame:
+    """One row per way to delete ``at_most`` one or two letters: the ``remainder`` and a struct ``deletions``.
 
     A deletion is its letter and its gap, the number of remaining letters before it. A single
     deletion is listed as both the first and the second.
@@ -111,7 +118,8 @@ def _remainders(rows: DataFrame, column: str, may_delete: Column, deletions: str
     word, first, second = F.col(column), F.col("_first"), F.col("_second")
     last_place = F.when(may_delete, F.length(word)).otherwise(0)
     rows = rows.withColumn("_second", F.explode(F.sequence(F.lit(0), last_place)))
-    rows = rows.withColumn("_first", F.explode(F.sequence(F.least(second, F.lit(1)), second)))
+    places_up_to_second = F.sequence(F.least(second, F.lit(1)), second)
+    rows = rows.withColumn("_first", second if at_most == 1 else F.explode(places_up_to_second))
 
     def without(text: Column, place: Column) -> Column:
         return F.overlay(text, F.lit(""), place, 1)
@@ -135,7 +143,7 @@ def _remainders(rows: DataFrame, column: str, may_delete: Column, deletions: str
 def _edits_between(ours: Column, theirs: Column) -> Column:
     """The edits that lead from one word to another with the same remainder.
 
-    Every deletion costs one edit, but a deletion from each word make a single edit together if they
+    Every deletion costs one edit, but two, one from each word, make a single edit together if they
     share their gap (a substitution), or their letter in neighbouring gaps (a swap).
     """
 
@@ -148,7 +156,10 @@ def _edits_between(ours: Column, theirs: Column) -> Column:
 
 
 def _counted_edits(word: str, other: str) -> Column:
-    """The edits between two long words, or more than ``MAX_EDITS`` if they are further apart."""
+    """The edits between two long words, or more than ``MAX_EDITS`` if they are further apart.
+
+    The functions are nested so that they are shipped by value and executors needn't import Plaudit.
+    """
 
     def edits(left: str, right: str, budget: int) -> int:
         if left == right:

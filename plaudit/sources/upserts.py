@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plaudit.plans.limits import UPSERT_BUCKETS
 from plaudit.plans.lineage import checkpoint_with_totals
 from plaudit.sources import files
-from plaudit.sources.tables import local_table
+from plaudit.sources.tables import local_table, write_table
 
 _BUCKET = "key_bucket"
 
@@ -62,7 +62,7 @@ class UpsertTable:
         )
         stored = self._read("rows").filter(F.col(_BUCKET).isin(touched["buckets"]))
         merged = self.combine(stored.unionByName(changes).drop(_BUCKET))
-        self._with_bucket(merged, n_buckets).write.parquet(f"{self.folder}/pending", mode="overwrite")
+        write_table(self._with_bucket(merged, n_buckets), f"{self.folder}/pending")
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
         writer = rows.hint("rebalance", _BUCKET).write.option("partitionOverwriteMode", scope)
