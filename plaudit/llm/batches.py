@@ -31,7 +31,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply ``function`` to each partition's batches. It yields the columns of ``schema`` by name."""
-    _supply_library(rows.sparkSession)
+    supply_library(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +50,7 @@ def map_texts(
 
 def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``function`` to each group. The caller sees to it that groups are of bounded size."""
-    _supply_library(rows.sparkSession)
+    supply_library(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(group: pa.Table) -> pa.Table:
@@ -78,7 +78,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes < cores * _SMALL_BYTES_PER_CORE else rows
 
 
-def _supply_library(spark: SparkSession) -> None:
+def supply_library(spark: SparkSession) -> None:
     """Send the library's source to the executors, once per application, so that it needn't be installed there."""
     if spark.sparkContext in _supplied:
         return

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.llm import fertility, packing, url_filter
+from plaudit.llm import decontamination, fertility, jaccard_join, line_templates, packing, suffix_dedup, url_filter
 from plaudit.llm.subwords import Vocabulary
 from plaudit.llm.tables import read_table
 from plaudit.sources.tables import local_table
@@ -44,3 +44,31 @@ def bloom_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = local_table(spark, URL_RULES, "host string, path string, verdict string")
     domains = local_table(spark, zip(BLOCKED_DOMAINS), "domain string")
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules, domains)
+
+
+def minhash_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its class of near duplicates and its number of links."""
+    return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def simhash_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell of each document whether it holds an item of the benchmark."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(documents, benchmark)
+
+
+def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines whose template recurs across documents."""
+    return line_templates.drop_template_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all repeats of 200 bytes or more, and sum up what each document lost and kept."""
+    n_removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.array_size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

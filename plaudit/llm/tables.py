@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ KEY = ["row_id", "row_version"]
 KEY_SCHEMA = "row_id bigint, row_version int"
 
 _LAST_ID = 2**63 - 1
+_LONGEST_COMMON_KEY = 256
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +69,15 @@ def store_with_totals(rows: DataFrame, purpose: str, **totals: Column) -> tuple[
     """Store ``rows`` and take the named aggregates from what was written, so that no retried task counts twice."""
     stored = store(rows, purpose)
     return stored, stored.agg(*(total.alias(name) for name, total in totals.items())).first().asDict()
+
+
+def commonest(counts: DataFrame, key: str, max_bytes: int) -> pa.Table:
+    """Fetch ``key`` and ``n`` of the rows with the highest ``n``, as many as a histogram shows to fit ``max_bytes``."""
+    short = counts.select(key, "n").filter(F.octet_length(key) <= _LONGEST_COMMON_KEY)
+    level = F.floor(8 * F.log2("n"))
+    lowest = None
+    for found, n_bytes in sorted(short.groupBy(level).agg(F.sum(F.octet_length(key) + 12)).collect(), reverse=True):
+        max_bytes -= n_bytes
+        if max_bytes >= 0:
+            lowest = found
+    return short.filter(level >= F.lit(lowest)).toArrow()
