@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.llm import decontamination, fertility, jaccard_join, line_templates, packing, suffix_dedup, url_filter
+from plaudit.llm import (
+    decontamination,
+    fertility,
+    jaccard_join,
+    language_model,
+    line_templates,
+    packing,
+    suffix_dedup,
+    toxicity,
+    url_filter,
+)
 from plaudit.llm.subwords import Vocabulary
 from plaudit.llm.tables import read_table
 from plaudit.sources.tables import local_table
 
 FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
+LANGUAGE_MODEL_VOCABULARY = "piece_bpe_32k.model"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 
+# One in so many documents is held out, so that each model can be measured on texts that it hasn't seen.
+LANGUAGE_MODEL_FOLDS = 5
+TOXICITY_FOLDS = 3
+
 # The crawl policy: rules by host and path, and the advertising, adult, gambling and spam sites to leave out.
 URL_RULES = (
     ("net", "/", "block"),
@@ -27,6 +42,16 @@ BLOCKED_DOMAINS = tuple(
 )
 
 
+def is_held_out(n_folds: int) -> Column:
+    """Whether the CRC-32 of doc_id, written as text, leaves the remainder 1. A row without an id is held out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == 1, F.lit(True))
+
+
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that the toxicity model may learn from."""
+    return read_table(spark, data_dir, "labels").filter(~is_held_out(TOXICITY_FOLDS))
+
+
 def tokenizer_fertility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each document tokenises, and keep those within the bands of their language."""
     vocabularies = [Vocabulary.load(name) for name in FERTILITY_VOCABULARIES]
@@ -72,3 +97,16 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def attention_lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a self-attention language model on four fifths of the documents, and score them all."""
+    documents, vocabulary = read_table(spark, data_dir, "documents"), Vocabulary.load(LANGUAGE_MODEL_VOCABULARY)
+    return language_model.score_documents(documents, is_held_out(LANGUAGE_MODEL_FOLDS), vocabulary)
+
+
+def string_kernel_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from two thirds of the labels, and score every document."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = toxicity.score_documents(documents, toxicity.train(documents, toxicity_labels(spark, data_dir)))
+    return scored.select("doc_id", is_held_out(TOXICITY_FOLDS).alias("held_out"), "score", "predicted", "worst_word")
