@@ -51,10 +51,19 @@ class Weights(NamedTuple):
 
 
 def initial_vector(shape: Shape, class_shares: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Small random weights that predict about ``class_shares`` whatever the context."""
+    """Small random weights that predict about ``class_shares`` whatever the context.
+
+    Positions start out on a circle, and the query turns them back a little, so that attention begins by
+    favouring the latest tokens. From even attention, a network this small seldom finds its way there.
+    """
     size = sum(rows * columns for rows, columns in _sizes(shape))
     vector = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
-    Weights.within(vector, shape).bias[:, 0] = np.log(class_shares)
+    weights, step = Weights.within(vector, shape), 2 * math.pi / shape.window
+    weights.bias[:, 0] = np.log(class_shares)
+    angles, turn = step * np.arange(shape.window), 1.2 * step
+    weights.positions[:] = 0
+    weights.positions[:, :2] = 2 * np.column_stack([np.cos(angles), np.sin(angles)])
+    weights.query[:2, :2] = [[math.cos(turn), -math.sin(turn)], [math.sin(turn), math.cos(turn)]]
     return vector
 
 

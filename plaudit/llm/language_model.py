@@ -41,7 +41,7 @@ class ModelSettings:
     """
 
     shape: Shape = Shape()
-    learning_rate: float = 0.05
+    learning_rate: float = 0.03
     batch_windows: int = 384
     shard_tokens: int = 3_000_000
     round_growth: int = 12
@@ -209,10 +209,14 @@ def _count_pairs(texts: DataFrame, row_of: np.ndarray, column_of: np.ndarray) ->
 def _cluster(pairs: np.ndarray, n_classes: int) -> np.ndarray:
     """Put columns that follow the same rows into one class, by k-means under the Kullback-Leibler divergence.
 
-    The class of a token then carries most of what its context can tell about it.
+    The class of a token then carries most of what its context can tell about it. A class that falls
+    vacant goes to the first column, and so the commonest token, that has none of its own.
     """
     pairs, classes = pairs.astype(np.float32), np.arange(pairs.shape[1])
     for _ in range(_CLUSTERING_STEPS):
         centres = pairs @ (classes[:, None] == np.arange(n_classes)) + np.float32(0.1)
         classes = (pairs.T @ np.log(centres / centres.sum(axis=0))).argmax(axis=1)
+        taken, founders = np.unique(classes, return_index=True)
+        vacant = np.setdiff1d(np.arange(n_classes), taken)
+        classes[np.setdiff1d(np.arange(len(classes)), founders)[: len(vacant)]] = vacant
     return classes
