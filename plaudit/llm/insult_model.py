@@ -20,6 +20,8 @@ from plaudit.llm.words import Words, offsets_of, owners, places
 
 # A longer word is judged by the worst of its half-overlapping windows of this length.
 _WINDOW = 20
+_PASSAGE_WORDS = 256
+_N_PEAKS = 3
 _MARKER_LENGTHS = (4, 5, 6)
 _CONFIDENCE_Z = 2.5
 _NEAR_BEST = 0.85
@@ -40,7 +42,7 @@ class SvmSettings:
 
 @dataclass(frozen=True)
 class InsultModel:
-    """The machine, and a logistic curve that turns a text's highest word margins into a probability."""
+    """The machine, and a logistic curve that turns the highest word margins of a passage into a probability."""
 
     margin: KernelSum | None
     decay: float
@@ -66,17 +68,26 @@ class InsultModel:
         return scores, words.distinct.take(pa.array(worst, mask=worst < 0))
 
     def _peaks(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Per text: 1, and the margins of its worst word, its second worst, and the one that 1% of its words reach."""
-        peaks = np.tile([1.0, -1.0, -1.0, -1.0], (len(words.counts), 1))
+        """Per text: 1 and the highest margins of its worst passage; and its worst word."""
+        peaks = np.tile([1.0, *[-1.0] * _N_PEAKS], (len(words.counts), 1))
         worst = np.full(len(words.counts), -1)
         if self.margin is not None:
             margins = _WindowedWords(words.distinct, self.decay).margins(self.margin)[0][words.codes]
             for text in np.flatnonzero(words.counts):
                 own = margins[words.offsets[text] : words.offsets[text + 1]]
-                ranks = [0, min(1, len(own) - 1), len(own) // 100]
-                peaks[text, 1:] = -np.partition(-own, ranks)[ranks]
+                peaks[text, 1:] = _worst_passage(own.clip(-1, 1))
                 worst[text] = words.codes[words.offsets[text] + own.argmax()]
-        return peaks.clip(-1, 1), worst
+        return peaks, worst
+
+
+def _worst_passage(margins: np.ndarray) -> np.ndarray:
+    """The highest margins within one of half-overlapping passages, so that no amount of clean text dilutes abuse."""
+    half = _PASSAGE_WORDS // 2
+    halves = np.full((len(margins) // half + 2, half), -1, margins.dtype)
+    halves.ravel()[: len(margins)] = margins
+    highest = np.sort(halves)[:, -_N_PEAKS:]
+    passages = np.sort(np.hstack([highest[:-1], highest[1:]]))[:, -_N_PEAKS:]
+    return passages[passages.sum(axis=1).argmax()]
 
 
 class _WindowedWords:
