@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from plaudit.functions.arrays import constant
 from plaudit.functions.labels import is_class
 from plaudit.plans.lineage import checkpoint
-from plaudit.plans.ordering import SLICE, OrderedGroups, cut_into_slices, up_to_here, whole, with_row_index
+from plaudit.plans.ordering import (
+    SLICE,
+    OrderedGroups,
+    cut_into_slices,
+    place_in_partition,
+    up_to_here,
+    whole,
+    with_row_index,
+)
 
 # The cells of the confusion matrix, each with its label and its prediction.
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
@@ -58,12 +66,24 @@ def confusion_matrix(outputs: DataFrame, groups: Sequence[str]) -> DataFrame:
 def roc_auc(outputs: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group: ``n_positive``, ``n_negative`` and the exact ``auc``, null without both classes.
 
-    Each slice of the score range counts the pairs that it ranks rightly. The pairs across slices
-    follow from the slices' totals.
+    Each negative is split into two halves, one sorted before the positives of its score and one after,
+    so that a tie counts half. A single shuffle then cuts the rows into slices, through ties if need be.
+    Within a slice, the pairs ranked rightly follow from the sum of the positives' ranks; across slices,
+    from the slices' totals. ``outputs`` should hold an id, by which a large tie can be spread.
     """
-    sliced = cut_into_slices(_tally_by_score(outputs, groups), *groups, "score").withColumn("wins", _tied_pairs())
-    per_slice = _add_up_wins(sliced, [SLICE, *groups], "score")
-    return _add_up_wins(per_slice, groups, SLICE).withColumn("auc", _share_won()).drop("wins")
+    is_positive, n_positive = F.col("side") == 1, F.count_if(F.col("side") == 1)
+    sides = F.explode(F.when(F.col("label") == 1, F.lit([1])).otherwise(F.lit([0, 2]))).alias("side")
+    order = *groups, "score", "side"
+    halves = _ranked(outputs).select(*groups, (F.col("score") + 0.0).alias("score"), F.hash("*").alias("salt"), sides)
+    ranked = cut_into_slices(halves, *order, "salt").sortWithinPartitions(*order)
+    ranks = F.sum(F.when(is_positive, F.col("rank")).otherwise(0)) - n_positive * F.min("rank")
+    per_slice = ranked.withColumn("rank", place_in_partition()).groupBy(SLICE, *groups).agg(
+        n_positive.alias("n_positive"),
+        F.count_if(~is_positive).alias("n_negative"),
+        (ranks - n_positive * (n_positive - 1) / 2).alias("wins"),
+    )
+    totals = _add_up_wins(per_slice, groups, SLICE)
+    return totals.select(*groups, "n_positive", F.expr("n_negative div 2 AS n_negative"), _share_won().alias("auc"))
 
 
 def roc_curve(outputs: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -74,7 +94,7 @@ def roc_curve(outputs: DataFrame, groups: Sequence[str]) -> DataFrame:
     step = F.struct("n_negative", "n_positive")
     is_kept = F.isnull("previous") | ~step.eqNullSafe(F.col("next"))
     points = (
-        OrderedGroups.of(_tally_by_score(outputs, groups), groups, [F.desc("score")])
+        OrderedGroups.of(_tally(_ranked(outputs), groups, F.lit(1)), groups, [F.desc("score")])
         .with_neighbours(step, -F.col("score"))
         .with_running_sums({"fp": F.col("n_negative"), "tp": F.col("n_positive"), "point_no": is_kept.cast("bigint")})
         .rows.filter(is_kept)
@@ -142,10 +162,6 @@ def _tally(rows: DataFrame, groups: Sequence[str], weight: Column) -> DataFrame:
     )
 
 
-def _tally_by_score(outputs: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return _tally(_ranked(outputs), groups, F.lit(1))
-
-
 def _tally_by_quantile(outputs: DataFrame, groups: Sequence[str], n_quantiles: int) -> DataFrame:
     """Stand evenly spaced quantiles in for a class's scores, each weighted by the class's size.
 

@@ -31,6 +31,11 @@ def cut_into_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def place_in_partition() -> Column:
+    """A row's number within its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+
+
 def up_to_here(window: WindowSpec) -> WindowSpec:
     """The frame from a window's first row to the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -111,4 +116,4 @@ def with_row_index(stored: DataFrame, name: str) -> DataFrame:
     sizes = dict(stored.groupBy(F.spark_partition_id()).count().collect())
     offsets = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
     offset = constant(list(offsets), "array<bigint>")[F.spark_partition_id()]
-    return stored.withColumn(name, offset + F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK))
+    return stored.withColumn(name, offset + place_in_partition())

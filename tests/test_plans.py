@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from plaudit.operators.metrics import roc_auc
 from plaudit.plans.limits import BROADCAST_BYTES
 from plaudit.plans.lineage import checkpoint, scratch_folder, shared_folder
 from plaudit.plans.lookup import Dictionary, LookupTable
@@ -133,5 +134,17 @@ def test_no_product_join_and_no_single_task(spark, data_dir, plan_of, query):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|EvalPython", plan)
 
 
+def test_auc_shuffles_its_rows_once_to_deduplicate_and_once_to_rank(spark, data_dir, plan_of):
+    exchanges = re.findall(r"Arguments: (\w+)partitioning\((.*)", plan_of(evaluation.roc_auc(spark, data_dir)))
+    assert [kind for kind, keys in exchanges if "score" in keys] == ["hash", "range"]
+    assert operators(plan_of(evaluation.roc_auc(spark, data_dir))).count("Window") == 1
+
+
+def test_a_constant_score_is_spread_over_slices_and_still_counts_half(spark):
+    outputs = spark.range(5_000).selectExpr("id", "'m' AS model", "int(id % 3 = 0) AS label")
+    outputs = outputs.withColumn("score", F.when(F.col("label") == 1, 0.0).otherwise(-0.0))
+    assert tuples(roc_auc(outputs, ["model"])) == [("m", 1_667, 3_333, 0.5)]
+
+
 def test_top_features_are_cut_before_the_shuffle(spark, data_dir, plan_of):
     assert operators(plan_of(scoring.top_features(spark, data_dir))).count("WindowGroupLimit") == 2
