@@ -14,9 +14,21 @@ from plaudit.functions.text import find_all
 _TAG_REST = r"""(?:[^>=]+|=\s*+(?:"[^"]*"|'[^']*'|(?!["'])))*+>"""
 _COMMENT_REST = r"!--(?:[^-]+|-(?!->))*+-->"
 _SCRIPT_REST = rf"((?i:script|style))(?=[\s/>]){_TAG_REST}(?:[^<]+|<(?!/(?i:\1)[\s/>]))*+<[^>]*>"
-_MARKUP = rf"<(?:{_COMMENT_REST}|{_SCRIPT_REST}|[A-Za-z/!?]{_TAG_REST})"
+_TAG_START = r"(?:[A-Za-z/?]|!(?!--))"
+_MARKUP = rf"<(?:{_COMMENT_REST}|{_SCRIPT_REST}|{_TAG_START}{_TAG_REST})"
 _ESCAPE = r"&(?:[A-Za-z][A-Za-z0-9]*+;|#[0-9]++;?|#[xX][0-9A-Fa-f]++;?)"
 
+# Every opener that never closes would be searched to the text's end. In a longer text, a character of each is
+# therefore escaped first, which takes one pass and is undone with all other escapes. An entry has the closer,
+# the beginning of the opener, the character and its escape.
+_SHORT_TEXT = 2_000
+_OPENERS = (
+    (">", "", "<", "&lt;"),
+    ("-->", "(?=<!--)", "<", "&lt;"),
+    *((r"(?i:</script)[\s/>]", "(?i:<scrip)", letter, f"&#{ord(letter)};") for letter in "tT"),
+    *((r"(?i:</style)[\s/>]", "(?i:<styl)", letter, f"&#{ord(letter)};") for letter in "eE"),
+)
+
 _NAMED_ESCAPES = {f"&{name}": text for name, text in html5.items() if name.endswith(";")}
 # HTML reads the numbers 128 to 159 as Windows-1252 bytes rather than as control characters.
 _WINDOWS_CHARACTERS = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160))
@@ -26,10 +38,14 @@ _REPLACEMENT_CHARACTER = "\ufffd"
 def strip_html(text: Column) -> Column:
     """The pieces between tags, comments, scripts and styles, decoded and joined by one space.
 
-    A '<' that opens no markup, as in '<3', is text.
+    A '<' that opens no markup, as in '<3', is text, and so is that of a tag or comment that never closes.
+    A script or style without its end tag is an ordinary tag.
     """
-    pieces = F.array_remove(F.split(text, _MARKUP), "")
-    return unescape_html(F.when(text.contains("<"), F.array_join(pieces, " ")).otherwise(text))
+    disarmed = text
+    for closer, beginning, character, escape in _OPENERS:
+        disarmed = F.regexp_replace(disarmed, rf"(?s)\G((?:\A.*{closer})?+.*?{beginning}){character}", f"$1{escape}")
+    pieces = F.split(F.when(F.octet_length(text) > _SHORT_TEXT, disarmed).otherwise(text), _MARKUP)
+    return unescape_html(F.when(text.contains("<"), F.array_join(F.array_remove(pieces, ""), " ")).otherwise(text))
 
 
 def unescape_html(text: Column) -> Column:

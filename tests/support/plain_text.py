@@ -55,8 +55,8 @@ def _decode(escape: re.Match) -> str:
 
 
 def _end_of_markup(text: str, start: int) -> int | None:
-    if text.startswith("<!--", start) and "-->" in text[start + 4 :]:
-        return text.index("-->", start + 4) + 3
+    if text.startswith("<!--", start):
+        return text.index("-->", start + 4) + 3 if "-->" in text[start + 4 :] else None
     if not re.match("<[A-Za-z/!?]", text[start : start + 2]):
         return None
     end = _end_of_tag(text, start + 2)

@@ -1,5 +1,7 @@
 """Column functions on worked examples, on random texts and on hostile ones. All texts are made up."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,6 +32,7 @@ def apply(spark, function, values):
         (text.remove_digits, {"a1b 10/10 ٣½": "ab / ½"}),
         (markup.strip_html, {"a<br /><br />b &amp;amp; c <3": "a b &amp; c <3", "<p></p>": "", "&am<b>p;": "&am p;"}),
         (markup.strip_html, {'<script>var t="</p>";</script><!-- x --><p>hi</p>': "hi", "a <b c='>": "a <b c='>"}),
+        (markup.strip_html, {"a<script>b": "a b", "a<!--b>c": "a<!--b>c", "a <!-- 3 > 2 <i>b": "a <!-- 3 > 2  b"}),
         (markup.unescape_html, {"&#65279;&#x1F600&#128;&#xD800;": "\ufeff😀€\ufffd", "&#0000000065b": "Ab"}),
         (tokens.tokenize_alpha, {"well-made, Dora's": ["well", "made", "Dora", "s"], "42": []}),
         (tokens.terms, {"A good x_1 ÉTÉ!": ["good", "x_1", "été"]}),
@@ -52,6 +55,7 @@ PROSE = texts_of(*"aA_1.!?)” \n\xa0\x85é😀𝒂", "aaa", "𝒂𝒂")
     ("function", "plain", "texts"),
     [
         (markup.strip_html, plain_text.strip_html, MARKUP),
+        (markup.strip_html, plain_text.strip_html, MARKUP.map(lambda texts: ["x" * 2_000 + text for text in texts])),
         (text.remove_urls, plain_text.remove_urls, ADDRESSES),
         (text.collapse_repeats, plain_text.collapse_repeats, PROSE),
         (text.sentence_count, plain_text.count_sentences, PROSE),
@@ -77,6 +81,16 @@ def test_very_long_runs_are_processed_whole(spark):
     assert apply(spark, lambda value: F.array_size(tokens.terms(value)), ["𝒂b" * 100_000 + " end"]) == [2]
 
 
+@pytest.mark.parametrize(
+    ("opener", "left"), [("<a href ", "<a href "), ("<!-- x > ", "<!-- x > "), ("<SCRIPT><style>x", "x ")]
+)
+def test_a_megabyte_of_unclosed_openers_takes_linear_time(spark, opener, left):
+    n_openers, started = 1_000_000 // len(opener), time.perf_counter()
+    rows = local_table(spark, [(opener * n_openers,)], "value string").repartition(1)
+    assert rows.select(markup.strip_html(F.col("value"))).first()[0].split() == (left * n_openers).split()
+    assert time.perf_counter() - started < 15
+
+
 def test_whitespace_tokens_are_those_of_mllib(spark):
     values = ["", " ", "\t\n", " Not good ", "a  b", "a\xa0b", "İ ΟΔΟΣ\x0bx"]
     rows = local_table(spark, [(value,) for value in values], "value string")
