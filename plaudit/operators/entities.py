@@ -86,7 +86,7 @@ def explode_mentions(rows: DataFrame, *kept: str) -> DataFrame:
 
 def remove_entities(tokens: Column, entities: Column) -> Column:
     """Drop every token that equals a word of one of the row's entities, wherever it stands."""
-    return without(tokens, F.flatten(F.transform(entities, lambda entity: F.split(entity, " "))))
+    return without(tokens, F.flatten(F.transform(entities, lambda entity: F.split(entity, "[ '’]"))))
 
 
 def entity_sentiment(prepared: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Tag names with a model that the corpus teaches itself, so that no list of names is needed.
 
-Inside a sentence a capital marks a name, which labels most words of any corpus for free. At the
-start of a sentence it says nothing. There a naive Bayes model decides, trained on the labelled
-words with two features: the word, and whether a capitalised word follows it directly. The same
-counts reveal particles such as 'van', which mostly stand between two capitalised words, and titles
-such as 'Dr', which mostly have a period.
+Inside a sentence a capital mostly marks a name, which labels the words of any corpus for free. A naive
+Bayes model trained on these labels then judges every capitalised word by three things: the word,
+whether it may merely open a sentence, and whether a capitalised word follows it directly. So an ordinary
+word stays ordinary when it is capitalised for emphasis. The same counts reveal particles such as 'van',
+which mostly stand between two capitalised words, and titles such as 'Dr', which mostly have a period.
 """
 
 from __future__ import annotations
@@ -17,18 +17,21 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.arrays import bind
 from plaudit.functions.text import find_all
-from plaudit.operators.cleaning import StopWords
+from plaudit.operators.cleaning import NEGATIONS, StopWords
 from plaudit.operators.entities import flagged_runs
 from plaudit.plans.lineage import checkpoint_with_totals
 from plaudit.plans.lookup import Dictionary
 
-_WORD = r"[\p{L}\p{M}]+"
+# An apostrophe belongs to the word in O'Brien, but not in Dora's.
+_WORD = r"[\p{L}\p{M}]++(?:['’](?=\p{Lu}\p{Ll})[\p{L}\p{M}]++)*+"
 _MAY_END_SENTENCE = r"[.!?…:\"“\n]"
 _GAPS_WITHIN_NAMES = (" ", "-")
 # A word is a particle or a title if it is used as one this often, and in this share of its uses.
 _MIN_USES = 3
 _PARTICLE_SHARE = 0.5
 _TITLE_SHARE = 0.9
+# Ordinary words are taken to be capitalised inside sentences at least this often, even if the corpus never does it.
+_MIN_EMPHASIS_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,7 @@ class NameTagger:
 
     words: Dictionary
     unseen_log_odds: float
+    evidence_if_inside: float
     evidence_if_continued: float
     evidence_otherwise: float
 
@@ -47,6 +51,7 @@ class NameTagger:
         counts, shares = checkpoint_with_totals(
             _count_uses(texts),
             names_among_rare=_share(F.when(n == 1, n_names), F.when(n == 1, n)),
+            emphasised=_share(F.when(2 * n_names < n, n_names), F.when(2 * n_names < n, n)),
             names_continued=_share(F.col("n_names_continued"), n_names),
             others_continued=_share(F.col("n_others_continued"), n - n_names),
         )
@@ -66,6 +71,7 @@ class NameTagger:
         return cls(
             Dictionary(known.select("word", learned)),
             unseen_log_odds=math.log(prior / (1 - prior)),
+            evidence_if_inside=-math.log(max(shares["emphasised"], _MIN_EMPHASIS_SHARE)),
             evidence_if_continued=math.log(of_names / of_others),
             evidence_otherwise=math.log((1 - of_names) / (1 - of_others)),
         )
@@ -80,8 +86,10 @@ class NameTagger:
         def is_name(learned: Column, i: Column) -> Column:
             is_continued = _is_attached(gaps[i + 1]) & F.get(capitals, i + 1)
             evidence = F.when(is_continued, self.evidence_if_continued).otherwise(self.evidence_otherwise)
+            evidence += F.when(_may_open(gaps[i], i), 0.0).otherwise(self.evidence_if_inside)
             is_likely = F.coalesce(learned["log_odds"], F.lit(self.unseen_log_odds)) + evidence > 0
-            return capitals[i] & ~learned["is_excluded"].eqNullSafe(True) & (~_may_open(gaps[i], i) | is_likely)
+            is_excluded = learned["is_excluded"].eqNullSafe(True) | F.lower(words[i]).isin(*NEGATIONS)
+            return capitals[i] & ~is_excluded & is_likely
 
         def with_particles(names: Column) -> Column:
             def belongs(learned: Column, i: Column) -> Column:
@@ -97,10 +105,18 @@ class NameTagger:
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
-    """Add a review's words, whether each is capitalised, and the gaps before, between and after them."""
+    """Add a review's words, whether each is capitalised, and the gaps before, between and after them.
 
-    def is_capitalised(word: Column) -> Column:
-        return ~F.ascii(word).between(ord("a"), ord("z")) & word.rlike(r"\A\p{Lu}.*\p{Ll}")
+    A word wholly in capitals, such as HBO, counts as capitalised unless a neighbour is too, which is shouting.
+    """
+
+    def is_upper_case(word: Column) -> Column:
+        return word.rlike(r"\A\p{Lu}\p{Lu}++\z").eqNullSafe(True)
+
+    def is_capitalised(word: Column, i: Column) -> Column:
+        before, after = F.get("_words", i - 1), F.get("_words", i + 1)
+        is_acronym = is_upper_case(word) & ~is_upper_case(before) & ~is_upper_case(after)
+        return ~F.ascii(word).between(ord("a"), ord("z")) & (word.rlike(r"\A\p{Lu}.*\p{Ll}") | is_acronym)
 
     rows = rows.withColumns({"_words": find_all(F.col("review"), _WORD), "_gaps": F.split("review", _WORD)})
     return rows.withColumn("_capitals", F.transform("_words", is_capitalised))

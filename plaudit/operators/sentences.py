@@ -3,31 +3,33 @@
 The approach follows Kiss and Strunk, "Unsupervised Multilingual Sentence Boundary Detection"
 (2006): an abbreviation is a short word that nearly always has a period after it. Its period, like
 an ellipsis, ends a sentence only if the next word has a capital that it doesn't usually have. All
-tests use shares rather than raw counts, so that they hold at any corpus size.
+tests use shares; a word only has to have been seen a few times, so they hold at any corpus size.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.functions.text import CLOSING_MARK, SPACE, find_all, sentence_count
-from plaudit.plans.lineage import checkpoint_with_totals
+from plaudit.functions.markup import strip_html
+from plaudit.functions.text import CLOSING_MARK, SPACE, find_all, remove_urls, sentence_count
+from plaudit.plans.lineage import checkpoint
 from plaudit.plans.lookup import LookupTable
 from plaudit.plans.parallelism import spread
 
-# A word, or an acronym such as 'e.g' without its last period.
-_WORD = r"(?<![\p{L}\p{N}'’])\p{L}++(?:\.\p{L}(?!\p{L})){0,7}+"
+# A word, or an acronym such as 'e.g' without its last period. None starts in the middle of an acronym.
+_WORD = r"(?<![\p{L}\p{N}'’])(?!(?<=\p{L}\.)\p{L}(?!\p{L}))\p{L}++(?:\.\p{L}(?!\p{L}))*+"
 _ELLIPSIS = ".."
-_WORD_WITH_PERIOD = rf"{_WORD}(?:\.(?!\.))?"
+# The period within a name such as 'notes.txt' says nothing about the word before it.
+_WORD_WITH_PERIOD = rf"{_WORD}(?:\.(?![.\p{{Ll}}\p{{N}}]))?"
 _DOUBTFUL_BOUNDARY = rf"({_WORD}|\.\.)\.{CLOSING_MARK}*+{SPACE}++(?!\z)(?=(\p{{L}}*+))"
 
-# How often an abbreviation keeps its period, and the score from which a word counts as one.
-_PERIOD_RATE_OF_ABBREVIATIONS = 0.99
-_ABBREVIATION_SCORE = 0.3
+# An abbreviation is an acronym or this short, has been seen this often, and has a period in over this share of its uses.
+_MAX_LETTERS = 6
+_MIN_USES = 3
+_PERIOD_SHARE = 0.8
 
 
 @dataclass(frozen=True)
@@ -39,22 +41,29 @@ class SentenceModel:
 
     @classmethod
     def fit(cls, reviews: DataFrame) -> SentenceModel:
-        token = F.col("token")
-        tokens = spread(reviews).select(F.explode(find_all(F.col("review"), _WORD_WITH_PERIOD)).alias("token"))
+        """Learn from the column ``review``, leaving out its markup and web addresses."""
+        token, prose = F.col("token"), remove_urls(F.col("review"))
+        texts = spread(reviews).select(strip_html(F.col("review")).alias("review"))
+        tokens = texts.select(F.explode(find_all(prose, _WORD_WITH_PERIOD)).alias("token"))
         counts = tokens.groupBy(F.lower(F.rtrim(token, F.lit("."))).alias("word")).agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(token.endswith(".")).alias("n_with_period"),
             F.count_if(token == F.lower(token)).alias("n_lower_case"),
         )
-        counts, totals = checkpoint_with_totals(counts, n=F.sum("n"), n_with_period=F.sum("n_with_period"))
-        usual_rate = ((totals["n_with_period"] or 0) + 1) / ((totals["n"] or 0) + 2)
+        return cls.from_counts(checkpoint(counts))
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> SentenceModel:
+        """The model for each ``word`` with its uses ``n``, ``n_with_period`` and ``n_lower_case``."""
+        is_short = (F.length("word") <= _MAX_LETTERS) | F.col("word").contains(".")
+        keeps_period = (F.col("n") >= _MIN_USES) & (F.col("n_with_period") / F.col("n") > _PERIOD_SHARE)
 
         def table(key: str, flag: str, condition: Column) -> LookupTable:
             words = counts.filter(condition).select(F.col("word").alias(key), F.lit(True).alias(flag))
             return LookupTable.store(words, key)
 
         return cls(
-            table("word", "is_abbreviation", _abbreviation_score(usual_rate) >= _ABBREVIATION_SCORE),
+            table("word", "is_abbreviation", is_short & keeps_period),
             table("next_word", "is_usually_lower_case", F.col("n_lower_case") * 2 >= F.col("n")),
         )
 
@@ -77,14 +86,3 @@ class SentenceModel:
             .groupBy("review_id")
             .agg((F.max("plain_count") - n_ruled_out).cast("int").alias("number_of_sentences"))
         )
-
-
-def _abbreviation_score(usual_rate: float) -> Column:
-    """The log-likelihood ratio of 'abbreviation' to 'ordinary word', favouring short and dotted words."""
-    with_period, without = F.col("n_with_period"), F.col("n") - F.col("n_with_period")
-    evidence = 2 * (
-        with_period * math.log(_PERIOD_RATE_OF_ABBREVIATIONS / usual_rate)
-        + without * math.log((1 - _PERIOD_RATE_OF_ABBREVIATIONS) / (1 - usual_rate))
-    )
-    n_inner_periods = F.regexp_count("word", F.lit(r"\."))
-    return evidence * F.exp(n_inner_periods - F.length("word")) * (n_inner_periods + 1)

@@ -39,7 +39,7 @@ TEXTS = [
     "Don’t DON'T gonna Gonna't shouldn't've don''t Dora's I'M 'don't' 1don't",
     "a<br /><br />b &amp;amp; c <3 &lt;b&gt;x &nope; &#39 &#x263A; &#150; &#0; &#99999999999; Q&A &amp",
     """<SCRIPT>var t = "</p>";</script ><!-- a > b --><a title="x > y" id='>'>good</a><style>p{}</style> <i""",
-    "Good. Bad!!! Why?” Mr. Smith left.\xa0(Yes.) One.<br />Two. ",
+    "Good. Bad!!! Why?” Mr. Smith left Mr. Ash with Mr. Oak.\xa0(Yes.) One.<br />Two. ",
     "see HTTPS://Example.com/a, ok http://www2.example.com example.com xwww.a-b.cd\xa0e www.a-.bc www.a.b",
     "sooo goood good 1000 ééé Aaa !!! 😀😀😀 ___ 𝒂𝒂𝒂 ٣٣٣ ½",
     "café Straße über 映画 Renée…",

@@ -7,7 +7,7 @@ from plaudit.operators.entities import explode_mentions
 from plaudit.operators.name_tagger import NameTagger
 from plaudit.operators.sentences import SentenceModel
 from plaudit.queries import cleaning, words
-from plaudit.sources.tables import local_table
+from plaudit.sources.tables import local_table, read_table
 from tests.support.odd_tables import WORD_LISTS
 from tests.support.plain_text import count_sentences
 from tests.support.tables import assert_same_rows, tuples, write_tables
@@ -58,6 +58,39 @@ def test_sentence_model_only_ever_rules_boundaries_out(spark, any_dir):
     assert learned != plain
 
 
+def test_scaling_the_counts_changes_no_abbreviation(spark):
+    counts = [("dr", 50, 49), ("e.g", 9, 9), ("approx", 20, 19), ("whatsoever", 1_000, 700), ("it", 900, 700)]
+    for factor in (1, 10_000):
+        rows = [(word, n * factor, n_with_period * factor, 0) for word, n, n_with_period in counts]
+        table = local_table(spark, rows, "word string, n bigint, n_with_period bigint, n_lower_case bigint")
+        assert_same_rows(SentenceModel.from_counts(table).abbreviations.rows.select("word"), zip(["dr", "e.g", "approx"]))
+
+
+def test_addresses_and_rare_words_of_the_sample_are_no_abbreviations(spark, larger_data_dir):
+    model = SentenceModel.fit(read_table(spark, larger_data_dir, "reviews"))
+    learned = {word for word, _ in tuples(model.abbreviations.rows)}
+    assert {"dr", "mr"} <= learned and not {"www", "notes"} & learned and len(learned) < 15
+
+
+def test_an_acronym_may_be_of_any_length(spark):
+    acronym = "a.b." * 50_000
+    model = SentenceModel.fit(reviews(spark, [f"The {acronym} story ends"] * 5))
+    assert_same_rows(model.count(reviews(spark, [f"The {acronym} story. The {acronym}- end"])), [(0, 2)])
+
+
+def test_title_case_and_emphasis_make_no_names(spark):
+    chance = random.Random(3)
+
+    def stressed(word):
+        return chance.choice([str, str, str.title, str.upper])(word) if word in COMMON_WORDS else word
+
+    cases = [(" ".join(map(stressed, text.split())), used) for text, _, used in prose(2, NAMES, 100)]
+    cases += [("A film with O'Brien on HBO is Not Good, it is SO VERY SLOW, like Cyd's", ["O'Brien", "HBO", "Cyd"])]
+    found = explode_mentions(fit_tagger(spark).find(reviews(spark, [text for text, _ in cases])), "review_id")
+    expected = [(number, name.replace("-", " ")) for number, (_, names) in enumerate(cases) for name in names]
+    assert_same_rows(found.drop("token_no"), expected)
+
+
 def test_tagger_finds_the_names_of_unseen_texts(spark):
     cases = [(text, [name.replace("-", " ") for name in used]) for text, _, used in prose(2, NAMES, 100)]
     cases += [("Good Ada Stone, Cyd. Film with Zo Quill and The end. BAD", ["Ada Stone", "Cyd", "Zo Quill"])]
@@ -81,8 +114,9 @@ def test_tagger_recovers_a_gazetteer_that_it_never_saw(spark, larger_data_dir):
 
 
 def test_the_chain_removes_tagged_names_that_no_list_holds(spark, tmp_path):
-    texts = ["Good <b>flim</b>, not Zo Quill", None, *(text for text, _, _ in prose(1, NAMES, 100))]
+    texts = ["Good <b>flim</b>, not Zo Quill", None, "the film is Not Good, the O'Brien plot is Bad"]
+    texts += [text for text, _, _ in prose(1, NAMES, 100)]
     folder = write_tables(tmp_path, **WORD_LISTS, reviews=[(n, text, None, None, None) for n, text in enumerate(texts)])
     cleaned = sorted(tuples(words.prepare_text_tagged_names(spark, folder)))
-    assert cleaned[:2] == [(0, "good film not", "Zo Quill"), (1, None, None)]
+    assert cleaned[:3] == [(0, "good film not", "Zo Quill"), (1, None, None), (2, "film not good plot bad", "O'Brien")]
     assert not any("stone" in review for _, review, _ in cleaned[2:])
