@@ -26,11 +26,13 @@ MAX_EDITS = 2
 _LONG_WORD = 24
 # Two edits touch four segments at most and leave the fifth whole.
 _SEGMENTS = 5
-_CANDIDATE_TYPE = "struct<distance:int,rarity:bigint,correction:string>"
 
 
 class Speller:
-    """Finds the commonest nearest word of a lexicon ``(word, freq)``."""
+    """Finds the commonest nearest word of a lexicon ``(word, freq)``.
+
+    A speller that is used again, as by a stream's batches, keeps the lexicon's remainders ready for the join.
+    """
 
     def __init__(self, lexicon: DataFrame):
         reachable = lexicon.filter(F.col("word").rlike(r"\A[a-z]*\z"))
@@ -38,6 +40,7 @@ class Speller:
         self._longest = reachable.agg(F.max(F.length("word"))).first()[0] or 0
         known, is_short = spread(self._known, "correction"), F.length("correction") <= _LONG_WORD + MAX_EDITS
         self._offered = {n: _remainders(known, "correction", is_short, n, "offered") for n in (1, MAX_EDITS)}
+        self._n_uses = 0
 
     def nearest(self, words: DataFrame) -> DataFrame:
         """Add ``correction`` and ``distance`` to a table of distinct lower-case ``word``.
@@ -49,8 +52,11 @@ class Speller:
         def keep_best(candidates: DataFrame) -> DataFrame:
             return candidates.groupBy(*words.columns).agg(F.min("candidate").alias("candidate"))
 
-        unsolved = spread(words, "word").withColumn("candidate", F.lit(None).cast(_CANDIDATE_TYPE))
-        within_one = keep_best(self._candidates_by_remainder(unsolved, 1))
+        self._n_uses += 1
+        if self._n_uses == 2:
+            self._offered = {n: _ready_to_join(offered) for n, offered in self._offered.items()}
+        exact = self._known.select(F.col("correction").alias("word"), _candidate(F.lit(0)).alias("candidate"))
+        within_one = keep_best(self._candidates_by_remainder(spread(words, "word").join(exact, "word", "left"), 1))
         candidates = self._candidates_by_remainder(within_one, MAX_EDITS)
         if self._longest + MAX_EDITS > _LONG_WORD:
             candidates = candidates.unionByName(self._candidates_by_segment(words))
@@ -104,6 +110,10 @@ class Speller:
         )
 
 
+def _ready_to_join(remainders: DataFrame) -> DataFrame:
+    return remainders.repartition("remainder").sortWithinPartitions("remainder").persist()
+
+
 def _candidate(distance: Column) -> Column:
     """A struct that sorts the better correction first."""
     return F.struct(distance.alias("distance"), "rarity", "correction")
