@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-import uuid
+import logging
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions.labels import CLASS_SPELLINGS, is_class
 from plaudit.operators.versions import latest_per_key
+from plaudit.plans.lineage import checkpoint
 from plaudit.plans.lookup import LookupTable
 from plaudit.plans.parallelism import spread
 from plaudit.sources.deliveries import parse_records, well_formed
-from plaudit.sources.tables import read_if_written
-from plaudit.sources.upserts import UpsertTable
+from plaudit.sources.tables import local_table, write_partition
+from plaudit.sources.upserts import UpsertTable, lowest_free
 
-_VERSIONS_SCHEMA = "file_name string, file_id bigint, exported_at timestamp, load_id string"
-_RECORDS_SCHEMA = "file_id bigint, review string, sentiment string, load_id string"
+log = logging.getLogger(__name__)
+
+# A version's records lie in a load of n_files versions, and have been carried into a new load n_moves times.
+_VERSIONS_SCHEMA = "file_name string, file_id bigint, exported_at timestamp, n_moves int, load int, n_files bigint"
+_RECORDS_SCHEMA = "file_id bigint, review string, sentiment string, load int"
 
 
 def labelled_rows(prepared: DataFrame, split: str | None = None) -> DataFrame:
@@ -30,11 +35,12 @@ def filter_class(reviews: DataFrame, label: int) -> DataFrame:
     return reviews.filter(F.col("sentiment").isin(*CLASS_SPELLINGS[label]))
 
 
-def assign_row_ids(records: DataFrame, copies_per_task: int = 100_000) -> DataFrame:
+def assign_row_ids(records: DataFrame, copies_per_task: int = 100_000, id_bits: int = 64) -> DataFrame:
     """Give each ``(review, sentiment)`` record an ``occurrence`` among its copies and a ``row_id``.
 
-    The id is a 64-bit hash of the three, so it survives reordering and later deliveries. Copies are
-    counted and then written out again, in blocks if there are many, rather than ranked in one task.
+    The id is a hash of the three, so it survives reordering and later deliveries. Records whose hashes
+    clash are logged and all hashed anew, until no id occurs twice. Copies are counted and then written
+    out again, in blocks if there are many, rather than ranked in one task.
     """
     n_copies, first = F.col("count"), F.col("first")
     groups = records.groupBy("review", "sentiment").count()
@@ -46,16 +52,25 @@ def assign_row_ids(records: DataFrame, copies_per_task: int = 100_000) -> DataFr
     )
     occurrences = F.sequence(first, F.least(first + copies_per_task - 1, n_copies))
     numbered = few.unionByName(many).select("review", "sentiment", F.explode(occurrences).alias("occurrence"))
-    return numbered.select(_content_hash("review", "sentiment", "occurrence").alias("row_id"), "*")
+    content = numbered.columns
+    rows = checkpoint(numbered.select(_content_hash(content, 0, id_bits).alias("row_id"), "*"))
+    for attempt in count(1):
+        clashes = LookupTable.store(rows.groupBy("row_id").count().filter("count > 1"), "row_id")
+        if not clashes.n_rows:
+            return rows
+        for row_id, n_records in clashes.rows.toLocalIterator():
+            log.warning("%d records clash on the id %d and get new ones.", n_records, row_id)
+        row_id = F.when(F.isnull("count"), F.col("row_id")).otherwise(_content_hash(content, attempt, id_bits))
+        rows = clashes.join(rows, "left").select(row_id.alias("row_id"), *content)
 
 
 class DeliveredCorpus:
     """The records of the current version of each delivered file, stored in ``folder``.
 
-    A merge writes only the records of files that are newer than what is stored, and then upserts
-    the small table of current versions by ``file_name``. That upsert is what replaces the records,
-    so a merge costs as much as its deliveries however large the corpus is, and one that is cut off
-    changes nothing.
+    A merge writes the records of the files that are newer than what is stored as one load, and then
+    upserts the small table of current versions by ``file_name``. That upsert is what replaces the
+    records, so a merge that is cut off changes nothing. Only live loads are read. Once most versions of
+    a load are superseded, the next merge takes the others along, and a later load takes its place.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -65,26 +80,41 @@ class DeliveredCorpus:
 
     def merge(self, deliveries: DataFrame) -> None:
         """Take in delivered files. Those that are outdated or were merged before are ignored."""
-        self._versions.recover()
-        stored = self._versions.read().select("file_name", _recency().alias("stored_recency"))
-        offered = _newest_versions(deliveries.select("file_name", "file_id", "exported_at"))
+        versions = self._versions.read()
+        stored = versions.select("file_name", _recency().alias("stored_recency"))
+        offered = _newest_versions(deliveries.select("file_name", "file_id", "exported_at", F.lit(0).alias("n_moves")))
         is_newer = F.col("stored_recency").isNull() | (_recency() > F.col("stored_recency"))
         newer = LookupTable.store(
             offered.join(stored, "file_name", "left").filter(is_newer).drop("stored_recency"), "file_id"
         )
         if not newer.n_rows:
             return
-        load_id = uuid.uuid4().hex
+        live_shares = _live_shares(versions)
+        load, sparse = lowest_free(live_shares), [load for load, share in live_shares.items() if share < 0.5]
+        carried = versions.filter(F.col("load").isin(sparse)).join(newer.rows, "file_name", "left_anti")
+
         records = well_formed(parse_records(newer.join(spread(deliveries.select("file_id", "csv_text"), "file_id"))))
-        records.select("file_id", "review", "sentiment").write.parquet(f"{self._records_path}/load_id={load_id}")
-        self._versions.upsert(newer.rows.withColumn("load_id", F.lit(load_id)))
+        records = records.select("file_id", "review", "sentiment")
+        write_partition(records.union(self._records(carried, sparse).drop("file_name")), self._records_path, load=load)
+        loaded = newer.rows.union(carried.withColumn("n_moves", F.col("n_moves") + 1).select(newer.rows.columns))
+        self._versions.upsert(loaded.withColumns({"load": F.lit(load), "n_files": F.lit(loaded.count())}))
 
     def read(self) -> DataFrame:
         """The corpus: ``file_name``, ``file_id``, ``review`` and ``sentiment``."""
-        records = read_if_written(self._spark, self._records_path, _RECORDS_SCHEMA)
+        versions = self._versions.read()
+        return self._records(versions, list(_live_shares(versions)))
+
+    def _records(self, versions: DataFrame, loads: list[int]) -> DataFrame:
+        reader = self._spark.read.schema(_RECORDS_SCHEMA).option("basePath", self._records_path)
+        paths = [f"{self._records_path}/load={load}" for load in loads]
+        records = reader.parquet(*paths) if paths else local_table(self._spark, [], _RECORDS_SCHEMA)
         # A key of this join holds the records of one file, which arrived in a single row.
-        current = records.join(self._versions.read(), ["load_id", "file_id"])
-        return current.select("file_name", "file_id", "review", "sentiment")
+        return records.join(versions, ["load", "file_id"]).select("file_name", "file_id", "review", "sentiment")
+
+
+def _live_shares(versions: DataFrame) -> dict[int, float]:
+    """For each live load, the share of its versions that are still current."""
+    return dict(versions.groupBy("load").agg(F.count(F.lit(1)) / F.max("n_files")).collect())
 
 
 def _recency() -> Column:
@@ -92,9 +122,10 @@ def _recency() -> Column:
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions, ["file_name"], ["exported_at", "file_id"])
+    return latest_per_key(versions, ["file_name"], ["exported_at", "file_id", "n_moves"])
 
 
-def _content_hash(*columns: str) -> Column:
-    # Spark's hash skips nulls, so each value is preceded by whether it is one.
-    return F.xxhash64(*(part for column in columns for part in (F.isnull(column), F.col(column))))
+def _content_hash(columns: list[str], attempt: int, n_bits: int) -> Column:
+    # Spark's hash skips nulls, so each value is preceded by whether it is one, and a first attempt adds nothing.
+    parts = (part for column in columns for part in (F.isnull(column), F.col(column)))
+    return F.shiftright(F.xxhash64(F.lit(attempt or None), *parts), 64 - n_bits)

@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="plaudit-"))
     return configured or context.getCheckpointDir()
@@ -36,6 +36,15 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     return f"{folder}/{purpose}"
 
 
+def store(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` into a temporary table, which is far smaller than a checkpoint, and continue from there."""
+    spark = rows.sparkSession
+    path = temporary_folder(spark, purpose)
+    writer = rows.write.option("parquet.compression.codec.zstd.level", 1)
+    writer.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, store them in the shared folder and continue from there."""
     shared_folder(rows.sparkSession)

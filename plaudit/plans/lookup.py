@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from plaudit.functions.arrays import constant_lookup
 from plaudit.plans.limits import BROADCAST_BYTES, INLINE_ENTRIES
@@ -142,7 +142,7 @@ def _row_bytes(rows: DataFrame) -> Column:
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StringType):
+    if isinstance(kind, (StringType, BinaryType)):
         payload = F.octet_length(value)
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         payload = F.array_size(value) * _SLOT_BYTES

@@ -20,6 +20,7 @@ _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 # Any field, however broken. A quote opens only at its start, and runs on until it is closed.
 _ANY_FIELD = rf'(?:{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _ANY_RECORD = rf"(?:\A\ufeff)?+({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\r?\n|\z)"
+_UNCLOSED = rf"\A(?:{_ANY_FIELD},)*+{_QUOTED_TEXT}\z"
 _SOUND_FIELD = rf'(?:{_QUOTED_TEXT}"|[^",]*+)'
 _SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 _USABLE_RECORD = r"\A" + ",".join(f"({_SOUND_FIELD})" for _ in COLUMNS) + r"\z"
@@ -32,19 +33,25 @@ def parse_records(files: DataFrame) -> DataFrame:
     ``review`` and ``sentiment``, null where the field is empty; any other has a ``problem``.
     """
     kept = [column for column in files.columns if column != "csv_text"]
+    records = F.posexplode(_records(F.col("csv_text"))).alias("record_no", "record")
+    return check_records(spread(files, "file_id").select(*kept, records))
+
+
+def check_records(records: DataFrame) -> DataFrame:
+    """Skip the headers among ``record_no`` and ``record``, and add the declared columns or a ``problem``."""
     record = F.col("record")
     problem = (
         F.when(record.rlike(_USABLE_RECORD), None)
         .when(record.rlike(_SOUND_RECORD), "wrong number of fields")
         .otherwise("broken quoting")
     )
-    return (
-        spread(files, "file_id")
-        .select(*kept, F.posexplode(_records(F.col("csv_text"))).alias("record_no", "record"))
-        .filter(F.col("record_no") > 0)
-        .withColumns({column: _field(record, column) for column in COLUMNS})
-        .withColumn("problem", problem)
-    )
+    fields = {column: _field(record, column) for column in COLUMNS}
+    return records.filter(F.col("record_no") > 0).withColumns({**fields, "problem": problem})
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the beginning of a record breaks off within a quoted field."""
+    return text.rlike(_UNCLOSED)
 
 
 def well_formed(records: DataFrame) -> DataFrame:

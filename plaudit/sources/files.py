@@ -34,9 +34,9 @@ def claim(spark: SparkSession, folder: str) -> str:
     return folder
 
 
-def fingerprint(spark: SparkSession, path: str) -> int | None:
-    """A number that changes when the files at ``path`` do. Only their listing is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+def fingerprint(spark: SparkSession, *paths: str) -> int | None:
+    """A number that changes when the files at ``paths`` do. Only their listing is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 

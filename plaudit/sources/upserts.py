@@ -1,28 +1,34 @@
-"""Upsert batches into a plain Parquet table by overwriting the partitions that they touch."""
+"""Upsert batches into plain Parquet at the cost of the batch: write it as a delta and combine on reading."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from plaudit.plans.limits import UPSERT_BUCKETS
-from plaudit.plans.lineage import checkpoint_with_totals
 from plaudit.sources import files
-from plaudit.sources.tables import local_table, write_table
+from plaudit.sources.tables import local_table, write_partition
 
-_BUCKET = "key_bucket"
+_PARTS_BEFORE_COMPACTION = 8
+
+
+class _Part(NamedTuple):
+    number: int
+    n_rows: int
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table in ``folder``/rows with one row per value of ``keys``, partitioned by their hash.
+    """A table with one row per value of ``keys``, kept as a few parts in ``folder``/parts.
 
-    ``combine`` reduces any rows of the table's schema to one per key. Merged partitions are written
-    to ``folder``/pending before they replace the stored ones, so an upsert that is cut off can be
-    finished later. There is one writer at a time. The first upsert fixes the number of partitions.
+    ``combine`` reduces any rows of the table's schema to one per key, in whatever grouping it meets them.
+    The list of live parts in ``folder``/state.json is written last, so an upsert that is cut off changes
+    nothing. A new part takes the place of one that is no longer live. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -32,54 +38,49 @@ class UpsertTable:
     combine: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
-        if self._state() is None:
-            return local_table(self.spark, [], self.schema)
-        return self._read("rows").drop(_BUCKET)
+        return self._combined(self._state()[1])
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        """Merge ``changes`` into the table, unless the latest upsert had the same ``batch_id``."""
-        self.recover()
-        state = self._state()
-        if state is None:
-            n_buckets = UPSERT_BUCKETS.of(self.spark)
-            self._overwrite(self._with_bucket(self.combine(changes), n_buckets), "static")
-            self._record(batch_id, n_buckets, pending=False)
-        elif batch_id is None or batch_id != state["batch_id"]:
-            self._stage(changes, state["n_buckets"])
-            self._record(batch_id, state["n_buckets"], pending=True)
-            self.recover()
-
-    def recover(self) -> None:
-        """Move the partitions of the latest upsert into place, if they aren't there yet."""
-        state = self._state()
-        if state and state["pending"]:
-            self._overwrite(self._read("pending"), "dynamic")
-            self._record(state["batch_id"], state["n_buckets"], pending=False)
-
-    def _stage(self, changes: DataFrame, n_buckets: int) -> None:
-        changes, touched = checkpoint_with_totals(
-            self._with_bucket(self.combine(changes), n_buckets), buckets=F.collect_set(_BUCKET)
-        )
-        stored = self._read("rows").filter(F.col(_BUCKET).isin(touched["buckets"]))
-        merged = self.combine(stored.unionByName(changes).drop(_BUCKET))
-        write_table(self._with_bucket(merged, n_buckets), f"{self.folder}/pending")
-
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        writer = rows.hint("rebalance", _BUCKET).write.option("partitionOverwriteMode", scope)
-        writer.parquet(files.claim(self.spark, f"{self.folder}/rows"), mode="overwrite", partitionBy=_BUCKET)
-
-    def _with_bucket(self, rows: DataFrame, n_buckets: int) -> DataFrame:
-        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets)).cast("int"))
-
-    def _read(self, part: str) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, {_BUCKET} int").parquet(f"{self.folder}/{part}")
-
-    def _state(self) -> dict | None:
-        return files.read_state(self.spark, f"{self.folder}/state.json")
-
-    def _record(self, batch_id: int | None, n_buckets: int, pending: bool) -> None:
-        state = {"batch_id": batch_id, "n_buckets": n_buckets, "pending": pending}
-        files.write_state(self.spark, f"{self.folder}/state.json", state)
+        """Add ``changes`` to the table, unless the latest upsert had the same ``batch_id``."""
+        latest_batch_id, parts = self._state()
+        if batch_id is None or batch_id != latest_batch_id:
+            delta = self._write(self.combine(changes), parts)
+            parts += [delta] if delta.n_rows else []
+            self._record(batch_id, parts)
+        if len(parts) > _PARTS_BEFORE_COMPACTION:
+            self._record(batch_id, self._compact(parts))
+
+    def _compact(self, parts: list[_Part]) -> list[_Part]:
+        """Merge from the oldest part that the newer ones outweigh, so that a row is rewritten only a few times."""
+        for first, part in enumerate(parts):
+            if part.n_rows <= sum(newer.n_rows for newer in parts[first + 1 :]):
+                return [*parts[:first], self._write(self._combined(parts[first:]), parts)]
+        return parts
+
+    def _combined(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
+            return local_table(self.spark, [], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/parts/part={n}" for n, _ in parts))
+        return rows if len(parts) == 1 else self.combine(rows).select(rows.columns)
+
+    def _write(self, rows: DataFrame, live: Sequence[_Part]) -> _Part:
+        number, written = lowest_free(part.number for part in live), Observation()
+        rows = rows.to(StructType.fromDDL(self.schema)).observe(written, F.count(F.lit(1)).alias("n_rows"))
+        write_partition(rows, f"{self.folder}/parts", part=number)
+        return _Part(number, written.get["n_rows"])
+
+    def _state(self) -> tuple[int | None, list[_Part]]:
+        state = files.read_state(self.spark, f"{self.folder}/state.json") or {"batch_id": None, "parts": []}
+        return state["batch_id"], [_Part(*part) for part in state["parts"]]
+
+    def _record(self, batch_id: int | None, parts: Sequence[_Part]) -> None:
+        files.write_state(self.spark, f"{self.folder}/state.json", {"batch_id": batch_id, "parts": parts})
+
+
+def lowest_free(taken: Iterable[int]) -> int:
+    """The lowest whole number, from 0, that isn't taken."""
+    taken = set(taken)
+    return next(number for number in count() if number not in taken)
 
 
 def adding_up(*keys: str) -> Callable[[DataFrame], DataFrame]:

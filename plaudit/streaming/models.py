@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -81,11 +84,14 @@ class RunningConfusion(StreamJob):
         return self._counts.read().withColumn("accuracy", metrics.accuracy())
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        # Unlike dropDuplicates, an aggregate reduces a flood of copies before they are shuffled.
+        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Reduce a flood of copies before the shuffle, which a stream's dropDuplicates doesn't."""
+            for batch in batches:
+                yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
         counted = arrivals.drop("score").filter(metrics.is_counted())
-        samples = counted.withColumn("batch_time", F.current_timestamp()).groupBy(*counted.columns)
-        unseen = samples.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).filter("is_new")
-        return unseen.writeStream.outputMode("update").foreachBatch(self._add)
+        unseen = counted.mapInArrow(thin_out, counted.schema).dropDuplicates(["model_name", "sample_id"])
+        return unseen.writeStream.foreachBatch(self._add)
 
     def _add(self, outputs: DataFrame, batch_id: int) -> None:
         # The batch is computed even on a replay, since the deduplication's state must take it in.

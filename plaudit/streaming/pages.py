@@ -9,11 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from plaudit.functions.dates import utc_day
 from plaudit.operators.pages import NOT_FOUND_MARKER, availability
 from plaudit.plans.lineage import checkpoint_with_totals
-from plaudit.sources.tables import read_if_written, write_partition
+from plaudit.sources import files
+from plaudit.sources.tables import read_if_written
 from plaudit.sources.upserts import UpsertTable
 from plaudit.streaming.base import StreamJob
 
-_ALERT_SCHEMA = "snapshot_id bigint, url string, fetched_at timestamp, batch_id bigint, fetched_on date"
+_ALERT_SCHEMA = "snapshot_id bigint, url string, fetched_at timestamp, fetched_on date, batch_id bigint"
 _STATUS_SCHEMA = "url string, snapshot_id bigint, fetched_at timestamp, available boolean, last_available_at timestamp"
 
 
@@ -21,8 +22,8 @@ class PageAlerts(StreamJob):
     """Appends an alert for each snapshot that was fetched and lacks the not-found marker.
 
     A snapshot's copy may arrive at any later time, so no watermark could bound a stream's memory
-    of ids. The alert table is that memory instead: it is partitioned by batch and by the day of the
-    fetch, and a batch is compared with the earlier alerts of the days that it touches.
+    of ids. The alert table is that memory instead: it is partitioned by the day of the fetch and
+    then by batch, and a batch lists and reads only the days that it touches.
     """
 
     source_table = "page_snapshots"
@@ -32,7 +33,7 @@ class PageAlerts(StreamJob):
         self._marker = marker
 
     def result(self) -> DataFrame:
-        return self._stored().drop("batch_id", "fetched_on")
+        return read_if_written(self.spark, f"{self.folder}/alerts", _ALERT_SCHEMA).drop("batch_id", "fetched_on")
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         alerts = availability(arrivals, self._marker).filter("available").select("snapshot_id", "url", "fetched_at")
@@ -40,12 +41,13 @@ class PageAlerts(StreamJob):
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         alerts, touched = checkpoint_with_totals(batch.distinct(), days=F.collect_set("fetched_on"))
-        earlier = self._stored().filter((F.col("batch_id") < batch_id) & F.col("fetched_on").isin(touched["days"]))
-        fresh = alerts.join(earlier, "snapshot_id", "left_anti").hint("rebalance", "fetched_on")
-        write_partition(fresh, f"{self.folder}/alerts", "fetched_on", batch_id=batch_id)
-
-    def _stored(self) -> DataFrame:
-        return read_if_written(self.spark, f"{self.folder}/alerts", _ALERT_SCHEMA)
+        table = files.claim(self.spark, f"{self.folder}/alerts")
+        days = (f"{table}/fetched_on={day}" for day in touched["days"])
+        if known_days := [day for day in days if files.exists(self.spark, day)]:
+            stored = self.spark.read.schema(_ALERT_SCHEMA).option("basePath", table).parquet(*known_days)
+            alerts = alerts.join(stored.filter(F.col("batch_id") < batch_id), "snapshot_id", "left_anti")
+        writer = alerts.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "fetched_on").write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(table, "overwrite", ["fetched_on", "batch_id"])
 
 
 class PageStatus(StreamJob):

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from plaudit.operators.corpus import DeliveredCorpus, assign_row_ids
 from plaudit.queries import corpus, corpus_sql
-from plaudit.sources import csv_sets, deliveries, files
+from plaudit.sources import csv_records, csv_sets, deliveries, files
 from plaudit.sources.tables import SCHEMAS, local_table, read_table, write_table
 from plaudit.sources.upserts import UpsertTable, adding_up
 from tests.support.failures import Interrupted, interrupting
+from tests.support.odd_tables import START
 from tests.support.tables import assert_same_rows, run_sql, stored_rows, tuples
 
 FIELDS = st.lists(st.sampled_from([*'a ,;"\\\n\r\t#é\0\ufeff', "\r\n", "null", "\\N", '""']), max_size=5).map("".join)
@@ -48,6 +49,27 @@ def test_deliveries_are_read_as_the_standard_library_wrote_them(spark, records):
     assert deliveries.malformed(parsed).count() == len(records) - len(expected)
 
 
+@settings(max_examples=3)
+@given(st.lists(st.lists(st.sampled_from([*'a,,""\n\n', "\r\n", "b\r "]), max_size=90).map("".join), min_size=8, max_size=8))
+def test_files_cut_into_many_splits_give_the_records_of_whole_deliveries(spark, tmp_path_factory, set_options, bodies):
+    set_options({"spark.sql.files.maxPartitionBytes": 24})
+    folder, texts = tmp_path_factory.mktemp("keyless"), [f"\ufeff\nreview,sentiment\r\n{body}" for body in bodies]
+    texts.append('review,sentiment\n"' + 'many ""lines""\r\n\n' * 9 + '",1\nsa"id,0\n"x",1\n"cut\noff')
+    for number, text in enumerate(texts):
+        (folder / f"{number}.csv").write_bytes(text.encode())
+    whole = deliveries.parse_records(local_table(spark, enumerate(texts), "file_id bigint, csv_text string"))
+    split = deliveries.check_records(csv_records.read_records(spark, str(folder)))
+    assert_same_rows(split.drop("file", "record"), tuples(whole.drop("file_id", "record")))
+
+
+def test_several_tasks_share_one_file_without_line_breaks_in_its_fields(spark, tmp_path, set_options):
+    set_options({"spark.sql.files.maxPartitionBytes": 1_000})
+    (tmp_path / "raw.csv").write_text("review_id,review,sentiment\n" + "".join(f'{n},"a, b",1\n' for n in range(300)))
+    rows = csv_sets.read_raw_csv(spark, str(tmp_path / "raw.csv"), multi_line=False)
+    assert_same_rows(rows, [(n, "a, b", "1", None) for n in range(300)])
+    assert rows.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_a_huge_field_is_parsed_whole(spark):
     review = 'a "b",\n' * 100_000
     csv_text = 'review,sentiment\n"' + review.replace('"', '""') + '",1'
@@ -86,6 +108,24 @@ def test_row_ids_survive_new_records_and_a_flood_of_copies(spark):
     assert max(n for _, n in tuples(after.groupBy(F.spark_partition_id()).count())) < 500
 
 
+def test_clashing_row_ids_are_reported_and_told_apart(spark, caplog):
+    schema, records = "review string, sentiment string", [(f"review {n}", "1") for n in range(200)]
+    ids = tuples(assign_row_ids(local_table(spark, records, schema), id_bits=11))
+    assert "clash on the id" in caplog.text
+    assert len({row[0] for row in ids}) == len(ids) == len(records)
+    assert_same_rows(assign_row_ids(local_table(spark, records[::-1], schema).repartition(7), id_bits=11), ids)
+
+
+def test_superseded_loads_give_their_place_to_new_ones(spark, tmp_path):
+    stored, file_ids = DeliveredCorpus(spark, str(tmp_path)), iter(range(100))
+    for names in ("abcd", *["abc"] * 4):
+        delivered = [(n, name, f"review,sentiment\n{name}{n},1", START) for name, n in zip(names, file_ids)]
+        stored.merge(local_table(spark, delivered, SCHEMAS["review_files"]))
+    assert_same_rows(stored.read().select("review"), zip(["a13", "b14", "c15", "d3"]))
+    on_disk = {review for (review,) in tuples(spark.read.parquet(f"{tmp_path}/records").select("review"))}
+    assert len(on_disk) <= 11 and not {"a0", "a4"} & on_disk
+
+
 def test_merging_ignores_order_repeats_and_interruptions(spark, odd_dir, tmp_path):
     delivered, stored = read_table(spark, odd_dir, "review_files"), DeliveredCorpus(spark, str(tmp_path))
     ids = [row[0] for row in stored_rows(odd_dir, "review_files")]
@@ -112,11 +152,11 @@ def ones(spark, keys):
     return local_table(spark, [(key, 1) for key in keys], "key int, n bigint")
 
 
-@pytest.mark.parametrize("n_state_writes", [0, 1])
-def test_an_interrupted_upsert_counts_once_when_it_is_replayed(spark, tmp_path, n_state_writes):
+@pytest.mark.parametrize("is_recorded", [False, True])
+def test_an_interrupted_upsert_counts_once_when_it_is_replayed(spark, tmp_path, is_recorded):
     table = totals_table(spark, tmp_path)
     table.upsert(ones(spark, [1, 2, None]), batch_id=0)
-    with interrupting(files, "write_state", after=n_state_writes), pytest.raises(Interrupted):
+    with interrupting(files, "write_state", let_finish=is_recorded), pytest.raises(Interrupted):
         table.upsert(ones(spark, [2, 3, None]), batch_id=1)
     for _ in range(2):
         table.upsert(ones(spark, [2, 3, None]), batch_id=1)
@@ -124,12 +164,17 @@ def test_an_interrupted_upsert_counts_once_when_it_is_replayed(spark, tmp_path,
     assert_same_rows(table.read(), [(1, 1), (2, 2), (3, 1), (None, 2)])
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+def test_upserts_write_what_their_batches_hold_and_keep_the_parts_few(spark, tmp_path):
     table = totals_table(spark, tmp_path)
-    table.upsert(ones(spark, range(200)))
-    before = set((tmp_path / "rows").rglob("*.parquet"))
-    table.upsert(ones(spark, [5]))
-    assert len(before) > 1 and len(before - set((tmp_path / "rows").rglob("*.parquet"))) == 1
+    table.upsert(spark.range(200_000).selectExpr("int(id) AS key", "1L AS n"))
+    large = set(tmp_path.rglob("*.parquet"))
+    table.upsert(ones(spark, range(0, 200_000, 2_000)))
+    assert spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - large)).count() == 100
+
+    for _ in range(17):
+        table.upsert(ones(spark, range(0, 200_000, 2_000)))
+    assert large < set(tmp_path.rglob("*.parquet")) and len(list(tmp_path.glob("parts/part=*"))) <= 10
+    assert_same_rows(table.read().groupBy("n").count(), [(1, 199_900), (19, 100)])
 
 
 def test_a_folder_that_someone_else_wrote_is_never_replaced(spark, tmp_path):
