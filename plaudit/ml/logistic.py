@@ -1,4 +1,8 @@
-"""Logistic regression that minimises penalty + C × summed log loss, with a free intercept."""
+"""Logistic regression that minimises penalty + C × summed log loss, with a free intercept.
+
+Every fit, of any size, ends by the test of ``plaudit.ml.descent``. While the coefficients fit one
+dense vector, MLlib supplies the starting point, which as a rule passes that test at once.
+"""
 
 from __future__ import annotations
 
@@ -15,71 +19,79 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from plaudit.ml.descent import Fit, descend
 from plaudit.ml.settings import Setting
 from plaudit.ml.training_set import Fits, TrainingSet
-from plaudit.plans.limits import DENSE_COEFFICIENTS
+from plaudit.plans.limits import DENSE_COEFFICIENTS, SOLVER_STEPS
 from plaudit.plans.lineage import temporary_folder
 from plaudit.plans.ordering import with_row_index
 from plaudit.plans.parallelism import concurrently
 
-_MAX_ITERATIONS = 2000
-_TOLERANCE = 1e-6
-# A fit with held-out rows serves only to rank them, and a ranking settles long before the weights do.
-_VALIDATION_TOLERANCE = 1e-4
+_MLLIB_TOLERANCE = 1e-6
 _MAX_FITS_AT_ONCE = 8
-_ROWS_PER_TASK = 40_000
 _NEGLIGIBLE_WEIGHT = 1e-30
 _TYPICAL_LOSS_CURVATURE = 0.05
 
 
-class MllibLogistic:
-    """Fits with MLlib, which needs a vocabulary small enough for one dense coefficient vector.
-
-    The sparse vectors of all splits are written once, a column each, and serve every setting.
-    """
+class Logistic:
+    """The sparse vectors of all splits are written once, a column each, and serve every setting."""
 
     def __init__(self, training: TrainingSet):
         self._training = training
         vocabulary = training.vocabulary
         self._n_features = max(vocabulary.n_rows, 1)
-        self._indexed = vocabulary.derive(with_row_index(vocabulary.rows, "index").select("feature", "idf", "index"))
-        self._vectors = self._store_vectors()
+        self._is_dense = self._n_features <= DENSE_COEFFICIENTS.of(training.spark)
+        self._indexed = vocabulary.derive(with_row_index(vocabulary.rows, "index").drop("doc_freq"))
+        self._vectors, self._mllib_vectors = self._store_vectors()
 
     def fit(self, settings: Sequence[Setting]) -> Fits:
-        spark, splits = self._training.spark, self._training.splits
-        at_once = min(_MAX_FITS_AT_ONCE, max(1, DENSE_COEFFICIENTS.of(spark) // self._n_features))
-        fits = [partial(self._fit_one, split, setting) for split in splits for setting in settings]
-        coefficients, intercepts = zip(*concurrently(spark, fits, at_once))
+        fits = [
+            Fit(split, max(size.n_fitted, 1), setting.c, float(setting.penalty == "l1"), size.log_odds)
+            for split, size in enumerate(self._training.sizes)
+            for setting in settings
+        ]
+        for fit in fits:
+            fit.is_done = fit.intercept is None
+        start = self._indexed.derive(self._starting_weights(fits), len(fits) + 2 * len(self._training.splits))
+        terms = start.rows if all(fit.is_done for fit in fits) else descend(self._vectors, start, fits)
 
         def by_split(values: Sequence) -> list[Sequence]:
-            return [values[split * len(settings) : (split + 1) * len(settings)] for split in splits]
-
+            return [values[first : first + len(settings)] for first in range(0, len(fits), len(settings))]
+
+        weight = F.array(*(F.slice("weights", numbers[0] + 1, len(settings)) for numbers in by_split(range(len(fits)))))
+        terms = start.derive(terms.select("feature", "idf", weight.alias("weight")))
+        return Fits(terms, by_split([fit.intercept for fit in fits]), by_split([0.0] * len(fits)))
+
+    def _starting_weights(self, fits: Sequence[Fit]) -> DataFrame:
+        if not self._is_dense:
+            return self._indexed.rows.withColumn("weights", F.array_repeat(F.lit(0.0), len(fits)))
+        spark = self._training.spark
+        at_once = min(_MAX_FITS_AT_ONCE, DENSE_COEFFICIENTS.of(spark) // self._n_features)
+        coefficients = concurrently(spark, [partial(self._fit_with_mllib, fit) for fit in fits], at_once)
         names = [f"fit_{fit_no}" for fit_no in range(len(fits))]
         table = spark.createDataFrame(pa.table([np.arange(self._n_features), *coefficients], ["index", *names]))
-        weight = F.array(*(F.array(*columns) for columns in by_split(names)))
-        terms = self._indexed.rows.join(table, "index").select("feature", "idf", weight.alias("weight"))
-        added_numbers = len(splits) * (len(settings) + 2)
-        return Fits(self._indexed.derive(terms, added_numbers), by_split(intercepts), by_split([0.0] * len(fits)))
-
-    def _fit_one(self, split: int, setting: Setting) -> tuple[np.ndarray, float | None]:
-        size = self._training.sizes[split]
-        if not size.has_both_classes:
-            return np.zeros(self._n_features), None
-        rows = self._vectors.filter(~F.col("held_out")[split]).select(
-            F.col("sentiment").alias("label"), F.col(f"vector_{split}").alias("features"), F.lit(1.0).alias("weight")
+        return self._indexed.rows.join(table.select("index", F.array(*names).alias("weights")), "index")
+
+    def _fit_with_mllib(self, fit: Fit) -> np.ndarray:
+        """Return the coefficients and set the fit's intercept."""
+        if fit.is_done:
+            return np.zeros(self._n_features)
+        rows = self._mllib_vectors.filter(~F.col("held_out")[fit.split]).selectExpr(
+            "sentiment AS label", f"vector_{fit.split} AS features", "1D AS weight"
         )
-        if setting.penalty == "l2":
-            rows = rows.unionByName(self._conditioning_row(setting.c))
+        if not fit.l1:
+            rows = rows.unionByName(self._conditioning_row(fit.c))
         model = LogisticRegression(
-            regParam=1 / (setting.c * size.n_fitted),
-            elasticNetParam=float(setting.penalty == "l1"),
+            regParam=1 / (fit.c * fit.n_rows),
+            elasticNetParam=fit.l1,
             standardization=False,
             family="binomial",
             weightCol="weight",
-            maxIter=_MAX_ITERATIONS,
-            tol=_VALIDATION_TOLERANCE if size.n_held_out else _TOLERANCE,
-        ).fit(rows.coalesce(math.ceil(size.n_fitted / _ROWS_PER_TASK)))
-        return model.coefficients.toArray(), model.intercept
+            maxIter=SOLVER_STEPS.of(self._training.spark),
+            tol=_MLLIB_TOLERANCE,
+        ).fit(rows)
+        fit.intercept = model.intercept
+        return model.coefficients.toArray()
 
     def _conditioning_row(self, c: float) -> DataFrame:
         """A row that is too light to move the optimum, but spares hundreds of passes over the data.
@@ -96,7 +108,8 @@ class MllibLogistic:
             F.lit(_NEGLIGIBLE_WEIGHT).alias("weight"),
         )
 
-    def _store_vectors(self) -> DataFrame:
+    def _store_vectors(self) -> tuple[DataFrame, DataFrame]:
+        """One table, read as arrays and as MLlib's vectors."""
         training = self._training
         docs = training.vectors(self._indexed, "index")
 
@@ -104,13 +117,17 @@ class MllibLogistic:
             return F.struct(
                 F.lit(0).cast("tinyint").alias("type"),
                 F.lit(self._n_features).alias("size"),
-                F.col("keys").cast("array<int>").alias("indices"),
+                F.col("keys").cast("array<int>" if self._is_dense else "array<bigint>").alias("indices"),
                 F.col(f"values_{split}").alias("values"),
             ).alias(f"vector_{split}")
 
         # These structs are how Parquet stores MLlib's vectors, so reading them back needs no UDF.
         path = temporary_folder(training.spark, "vectors")
-        docs.select("sentiment", "held_out", *map(sparse_vector, training.splits)).write.parquet(path)
+        kept = ["review_id", "sentiment", "held_out"]
+        vectors = docs.select(*kept, *map(sparse_vector, training.splits))
+        vectors.write.parquet(path)
         vector_fields = [StructField(f"vector_{split}", VectorUDT()) for split in training.splits]
-        schema = StructType([docs.schema["sentiment"], docs.schema["held_out"], *vector_fields])
-        return training.spark.read.schema(schema).parquet(path)
+        for_mllib = StructType([*(docs.schema[name] for name in kept), *vector_fields])
+        values = F.array(*(f"vector_{split}.values" for split in training.splits)).alias("values")
+        arrays = training.spark.read.schema(vectors.schema).parquet(path).select(*kept, "vector_0.indices", values)
+        return arrays, training.spark.read.schema(for_mllib).parquet(path)

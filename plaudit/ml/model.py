@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from enum import Enum
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,14 @@ from plaudit.sources.tables import local_table, write_table
 MARGIN_DECIMALS = 9
 
 
+class Decision(Enum):
+    """When a review is predicted as class 1. The rules differ only at a near tie, which rounding gives to class 0."""
+
+    SCORE = "score > 0.5"
+    ROUNDED_SCORE = f"round(score, {MARGIN_DECIMALS}) > 0.5"
+    ROUNDED_MARGIN = f"round(margin, {MARGIN_DECIMALS}) > 0"
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """The log-odds of class 1 are ``intercept`` plus each feature's value times its weight.
@@ -39,7 +48,7 @@ class LinearModel:
     def is_fitted(self) -> bool:
         return self.intercept is not None
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, decision: Decision = Decision.SCORE) -> DataFrame:
         """Replace ``review`` by ``margin``, ``score`` and ``prediction``. Each ``review_id`` is unique.
 
         Only one partial sum per review is shuffled, with the columns that are carried along.
@@ -49,7 +58,7 @@ class LinearModel:
         evidence = weighted_sum(self.vectorizer, value, F.coalesce("weight", F.lit(self.unseen_weight)))
         features = self.terms.join(self.vectorizer.count(docs), "left")
         margin = (evidence + F.lit(self.intercept).cast("double")).alias("margin")
-        return with_predictions(features.groupBy(*docs.drop("review").columns).agg(margin))
+        return with_predictions(features.groupBy(*docs.drop("review").columns).agg(margin), decision)
 
     def coefficients(self) -> DataFrame:
         """The ``weight`` of each ``feature`` and of '(intercept)'."""
@@ -76,6 +85,12 @@ class LinearModel:
         }
         files.write_json(spark, f"{folder}/model.json", description)
 
+    @staticmethod
+    def withdraw(spark: SparkSession, folder: str) -> None:
+        """Mark the model saved in ``folder``, if there is one, as no longer to be loaded."""
+        if files.exists(spark, f"{folder}/model.json"):
+            files.write_json(spark, f"{folder}/model.json", {})
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:
         saved = files.read_json(spark, f"{folder}/model.json")
@@ -94,7 +109,7 @@ def weighted_sum(vectorizer: Vectorizer, value: Column, weight: Column) -> Colum
     return F.coalesce(F.sum(value * weight), F.lit(0.0)) * vectorizer.scale(value)
 
 
-def with_predictions(margins: DataFrame) -> DataFrame:
+def with_predictions(margins: DataFrame, decision: Decision) -> DataFrame:
     """Add ``score``, the probability of class 1, and the ``prediction`` to rows with a ``margin``."""
-    is_positive = F.round("margin", MARGIN_DECIMALS) > 0
-    return margins.withColumns({"score": 1 / (1 + F.exp(-F.col("margin"))), "prediction": is_positive.cast("int")})
+    scored = margins.withColumn("score", 1 / (1 + F.exp(-F.col("margin"))))
+    return scored.withColumn("prediction", F.expr(decision.value).cast("int"))

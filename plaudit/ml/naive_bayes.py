@@ -12,6 +12,7 @@ from plaudit.functions.arrays import constant
 from plaudit.functions.labels import CLASSES
 from plaudit.ml.settings import Setting
 from plaudit.ml.training_set import Fits, TrainingSet
+from plaudit.ml.vectorizers import explode_counts
 from plaudit.plans.lookup import LookupTable
 
 # Without any smoothing, one term that a class never used would rule that class out.
@@ -33,10 +34,7 @@ class NaiveBayes:
             [math.log(self._total(split, 0, alpha) / self._total(split, 1, alpha)) for alpha in alphas]
             for split in splits
         ]
-        intercepts = [
-            [math.log(size.n_positive / size.n_negative) if size.has_both_classes else None] * len(alphas)
-            for size in self._training.sizes
-        ]
+        intercepts = [[size.log_odds] * len(alphas) for size in self._training.sizes]
 
         def weights(unseen: Column, split: Column) -> Column:
             negative, positive = F.col("mass_0")[split], F.col("mass_1")[split]
@@ -77,7 +75,7 @@ class NaiveBayes:
 
         # The idf is common to all of a feature's values, so it is multiplied in after summing.
         names = [f"mass_{label}" for label in CLASSES]
-        sums = training.vectorizer.count(self._scaled_docs()).groupBy("feature").agg(
+        sums = explode_counts(self._scaled_docs()).groupBy("feature").agg(
             *(scaled_counts(label).alias(name) for label, name in zip(CLASSES, names))
         )
         masses = sums.join(training.vocabulary.rows.hint("merge"), "feature").select(
@@ -97,4 +95,4 @@ class NaiveBayes:
         else:
             docs = training.docs.withColumn("scale", scales)
         fitted_only = F.zip_with("scale", "held_out", lambda scale, held_out: F.when(held_out, 0.0).otherwise(scale))
-        return docs.select("sentiment", "review", fitted_only.alias("scale"))
+        return docs.select("sentiment", "counts", fitted_only.alias("scale"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions.labels import class_label
-from plaudit.ml.model import LinearModel
+from plaudit.ml.model import Decision, LinearModel
 from plaudit.ml.stored_models import newest_model
 from plaudit.operators.preparation import Preparer
 from plaudit.plans.lineage import checkpoint
@@ -22,22 +22,25 @@ class ReviewScorer:
 
     preparer: Preparer
     model: LinearModel
+    decision: Decision = Decision.SCORE
     model_id: int | None = None
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> ReviewScorer:
-        """Use the word lists of a folder and the newest model of its model_terms table."""
+    def load(cls, spark: SparkSession, data_dir: str, model_dir: str = "") -> ReviewScorer:
+        """Use the word lists of a folder, and the model saved in ``model_dir`` or else its newest stored one."""
+        if model_dir:
+            return cls(Preparer.load(spark, data_dir), LinearModel.load(spark, model_dir))
         model_terms = read_table(spark, data_dir, "model_terms")
         preparer, (model_id, model) = concurrently(
             spark, [lambda: Preparer.load(spark, data_dir), lambda: newest_model(model_terms)]
         )
-        return cls(preparer, model, model_id)
+        return cls(preparer, model, Decision.ROUNDED_MARGIN, model_id)
 
     def score(self, reviews: DataFrame) -> DataFrame:
         """Replace ``review`` by ``margin``, ``score`` and ``prediction``, leaving out null reviews."""
         cleaned = self.preparer.clean(spread(reviews.dropna(subset="review"))).drop("ne")
         # A model too large to broadcast scans its input repeatedly, which must not repeat the cleaning.
-        return self.model.score(cleaned if self.model.terms.is_broadcast else checkpoint(cleaned))
+        return self.model.score(cleaned if self.model.terms.is_broadcast else checkpoint(cleaned), self.decision)
 
 
 def film_sentiment(reviews: DataFrame, scorer: ReviewScorer) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.tokens import terms, token_counts
-from plaudit.ml.model import LinearModel, weighted_sum, with_predictions
+from plaudit.ml.model import Decision, LinearModel, weighted_sum, with_predictions
 from plaudit.ml.vectorizers import TFIDF
 from plaudit.operators.coefficients import INTERCEPT
 from plaudit.plans.lookup import LookupTable
@@ -40,4 +40,5 @@ def score_with_every_model(docs: DataFrame, model_terms: DataFrame) -> DataFrame
     counts = spread(docs, "review_id").select("review_id", F.inline(token_counts(tokens)).alias("feature", "n"))
     evidence = weighted_sum(TFIDF, F.col("n") * F.col("idf"), F.col("weight"))
     margin = evidence + F.sum(F.when(is_intercept, F.col("weight")))
-    return with_predictions(models.join(counts).groupBy("model_id", "review_id").agg(margin.alias("margin")))
+    margins = models.join(counts).groupBy("model_id", "review_id").agg(margin.alias("margin"))
+    return with_predictions(margins, Decision.ROUNDED_MARGIN)

@@ -9,16 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.arrays import constant
-from plaudit.ml.logistic import MllibLogistic
+from plaudit.ml.logistic import Logistic
 from plaudit.ml.model import MARGIN_DECIMALS, LinearModel, weighted_sum
 from plaudit.ml.naive_bayes import NaiveBayes
 from plaudit.ml.settings import NAIVE_BAYES, Setting
 from plaudit.ml.training_set import Fits, TrainingSet
 from plaudit.ml.vectorizers import TFIDF, Vectorizer
-from plaudit.ml.wide_logistic import WideLogistic
 from plaudit.operators.metrics import roc_auc
 from plaudit.operators.splits import fold_holdouts
-from plaudit.plans.limits import DENSE_COEFFICIENTS
 from plaudit.sources.tables import local_table
 
 
@@ -36,16 +34,9 @@ class _Estimators:
     def _fit_family(self, settings: Sequence[Setting]) -> Fits:
         (family,) = {setting.family for setting in settings}
         if family not in self._by_family:
-            self._by_family[family] = self._estimator_for(family)
+            self._by_family[family] = (NaiveBayes if family == NAIVE_BAYES else Logistic)(self.training)
         return self._by_family[family].fit(settings)
 
-    def _estimator_for(self, family: str) -> Estimator:
-        if family == NAIVE_BAYES:
-            return NaiveBayes(self.training)
-        if self.training.vocabulary.n_rows <= DENSE_COEFFICIENTS.of(self.training.spark):
-            return MllibLogistic(self.training)
-        return WideLogistic(self.training)
-
     def _last_model(self, fits: Fits, setting_no: int, setting: Setting) -> LinearModel:
         split = self.training.splits[-1]
         idf, weight = F.col("idf")[split].alias("idf"), F.col("weight")[split][setting_no].alias("weight")
@@ -112,7 +103,7 @@ class Validator(_Estimators):
         held_out = (
             training.docs.select("*", F.posexplode("held_out").alias("split_no", "is_held_out"))
             .filter("is_held_out")
-            .select("review_id", "split_no", F.col("sentiment").alias("label"), "review")
+            .select("review_id", "split_no", F.col("sentiment").alias("label"), "counts")
         )
         value, weights = F.col("n") * F.col("idf")[split], F.col("weight")[split]
         evidence = F.array(*(weighted_sum(training.vectorizer, value, weights[no]) for no in range(n_settings)))
@@ -121,6 +112,6 @@ class Validator(_Estimators):
             training.features_joined_to(fits.terms, held_out)
             .groupBy("review_id", "split_no", "label")
             .agg(evidence.alias("evidence"))
-            .select("split_no", "label", F.posexplode_outer("evidence").alias("setting_no", "evidence"))
+            .select("review_id", "split_no", "label", F.posexplode_outer("evidence").alias("setting_no", "evidence"))
             .withColumn("score", F.round(F.col("evidence") + intercept, MARGIN_DECIMALS))
         )

@@ -1,11 +1,13 @@
 """Labelled rows, the splits that hold some of them out, and what all fits on them share.
 
 Every statistic is an array with one element per split. All folds of a cross-validation are thus
-refitted, vocabulary included, in the passes over the text that a single fit needs.
+refitted, vocabulary included, in the passes that a single fit needs. The text is tokenised once: every
+pass reads the stored counts of each row's features.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.arrays import constant
 from plaudit.functions.labels import CLASSES
-from plaudit.ml.vectorizers import TFIDF, Vectorizer
-from plaudit.plans.lineage import checkpoint
+from plaudit.ml.vectorizers import TFIDF, Vectorizer, explode_counts
+from plaudit.plans.lineage import checkpoint, store
 from plaudit.plans.lookup import LookupTable
 from plaudit.plans.ordering import with_row_index
 from plaudit.plans.parallelism import concurrently, spread
@@ -34,6 +36,10 @@ class SplitSize(NamedTuple):
     def has_both_classes(self) -> bool:
         return self.n_negative > 0 and self.n_positive > 0
 
+    @property
+    def log_odds(self) -> float | None:
+        return math.log(self.n_positive / self.n_negative) if self.has_both_classes else None
+
 
 class Fits(NamedTuple):
     """Linear models for several settings on every split, all indexed ``[split][setting]``.
@@ -60,8 +66,8 @@ class TrainingSet:
         self.spark = labelled.sparkSession
         self.vectorizer = vectorizer
         self.splits = range(len(holdouts))
-        self.docs = spread(rows, "review_id")
-        self.sizes, frequencies = concurrently(self.spark, [lambda: self._count_rows(rows), self._count_features])
+        self.docs = store(vectorizer.with_counts(spread(rows, "review_id")), "feature-counts")
+        self.sizes, frequencies = concurrently(self.spark, [self._count_rows, self._count_features])
         self.vocabulary = self._with_idf(frequencies)
 
     def indexed_vocabulary(self) -> DataFrame:
@@ -108,10 +114,10 @@ class TrainingSet:
     def features_joined_to(self, table: LookupTable, docs: DataFrame) -> DataFrame:
         """The feature counts of some of this set's ``docs``, each with its entry of ``table``."""
         uses = self.vocabulary.rows.select("feature", "n_docs")
-        return table.join(self.vectorizer.count(docs), "left", uses)
+        return table.join(explode_counts(docs), "left", uses)
 
-    def _count_rows(self, rows: DataFrame) -> list[SplitSize]:
-        cells = rows.select("sentiment", F.posexplode("held_out")).groupBy("pos", "col", "sentiment").count()
+    def _count_rows(self) -> list[SplitSize]:
+        cells = self.docs.select("sentiment", F.posexplode("held_out")).groupBy("pos", "col", "sentiment").count()
         n_rows = {(split, held_out, label): n for split, held_out, label, n in cells.collect()}
         return [
             SplitSize(
@@ -123,7 +129,7 @@ class TrainingSet:
 
     def _count_features(self) -> LookupTable:
         doc_freq = F.array(*(F.count_if(~F.col("held_out")[split]) for split in self.splits))
-        counts = self.vectorizer.count(self.docs).dropna(subset="feature")
+        counts = explode_counts(self.docs).dropna(subset="feature")
         features = counts.groupBy("feature").agg(F.count(F.lit(1)).alias("n_docs"), doc_freq.alias("doc_freq"))
         return LookupTable.store(features, "feature")
 

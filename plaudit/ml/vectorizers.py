@@ -20,8 +20,12 @@ class Vectorizer(ABC):
     unseen_idf: float
 
     @abstractmethod
+    def with_counts(self, docs: DataFrame) -> DataFrame:
+        """Replace ``review`` by ``counts``, an array of its features with the number of each."""
+
     def count(self, docs: DataFrame) -> DataFrame:
         """Replace ``review`` by one row per ``feature`` with its count ``n``; both null if it has none."""
+        return explode_counts(self.with_counts(docs))
 
     @abstractmethod
     def idf(self, doc_freq: Column, n_docs: Column) -> Column:
@@ -46,9 +50,8 @@ class Tfidf(Vectorizer):
     normalises = True
     unseen_idf = 0.0
 
-    def count(self, docs: DataFrame) -> DataFrame:
-        counts = F.inline_outer(token_counts(terms(F.col("review"))))
-        return docs.select(*docs.drop("review").columns, counts.alias("feature", "n"))
+    def with_counts(self, docs: DataFrame) -> DataFrame:
+        return docs.withColumn("counts", token_counts(terms(F.col("review")))).drop("review")
 
     def idf(self, doc_freq: Column, n_docs: Column) -> Column:
         return F.when(doc_freq > 0, F.log((1 + n_docs) / (1 + doc_freq)) + 1).otherwise(self.unseen_idf)
@@ -65,12 +68,12 @@ class HashedCounts(Vectorizer):
     normalises = False
     unseen_idf = 1.0
 
-    def count(self, docs: DataFrame) -> DataFrame:
+    def with_counts(self, docs: DataFrame) -> DataFrame:
         hasher = HashingTF(numFeatures=N_BUCKETS, inputCol="review", outputCol="counts")
         hashed = hasher.transform(docs.withColumn("review", tokenize_whitespace(F.col("review"))))
         unwrapped = hashed.withColumn("counts", F.unwrap_udt("counts"))
-        counts = F.inline_outer(F.arrays_zip("counts.indices", F.col("counts.values").cast("array<int>")))
-        return unwrapped.select(*docs.drop("review").columns, counts.alias("feature", "n"))
+        counts = F.arrays_zip("counts.indices", F.col("counts.values").cast("array<int>").alias("n"))
+        return unwrapped.withColumn("counts", counts).drop("review")
 
     def idf(self, doc_freq: Column, n_docs: Column) -> Column:
         return F.lit(self.unseen_idf)
@@ -79,6 +82,11 @@ class HashedCounts(Vectorizer):
         return N_BUCKETS
 
 
+def explode_counts(docs: DataFrame) -> DataFrame:
+    """Replace ``counts`` by one row per ``feature`` with its count ``n``; both null if there is none."""
+    return docs.select(*docs.drop("counts").columns, F.inline_outer("counts").alias("feature", "n"))
+
+
 TFIDF = Tfidf()
 HASHED = HashedCounts()
 VECTORIZERS = {vectorizer.name: vectorizer for vectorizer in (TFIDF, HASHED)}

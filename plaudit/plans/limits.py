@@ -1,4 +1,4 @@
-"""Size limits at which a job changes its plan. No limit changes a result."""
+"""Size limits at which a job changes its plan. No limit changes what is computed."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.plaudit.broadcastBytes", 64 << 20)
 # A longer word list is joined instead of being compiled into the plan.
 INLINE_ENTRIES = Limit("spark.plaudit.inlineEntries", 50_000)
-# A wider logistic regression keeps its coefficients in a table instead of MLlib's dense vector.
+# A wider logistic regression starts its descent from zero instead of from MLlib's solution.
 DENSE_COEFFICIENTS = Limit("spark.plaudit.denseCoefficients", 4_000_000)
-# The partitions of a new upserted table. More of them mean that a batch rewrites less of it.
-UPSERT_BUCKETS = Limit("spark.plaudit.upsertBuckets", 16)
+# A logistic regression that needs more steps than this to reach its minimum is an error.
+SOLVER_STEPS = Limit("spark.plaudit.solverSteps", 2_000)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions.labels import class_label
-from plaudit.ml.model import LinearModel
+from plaudit.ml.model import Decision, LinearModel
 from plaudit.ml.naive_bayes import NaiveBayes
 from plaudit.ml.settings import Setting
 from plaudit.ml.trainer import Trainer
@@ -30,12 +30,13 @@ def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test set as naive Bayes on TF-IDF weights scores it."""
-    return _predict(spark, data_dir, Setting.naive_bayes()).select("review_id", "score", "prediction")
+    scored = _predict(spark, data_dir, Setting.naive_bayes(), TFIDF, Decision.ROUNDED_SCORE)
+    return scored.select("review_id", "score", "prediction")
 
 
 def naive_bayes_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test set as naive Bayes on hashed counts scores it."""
-    scored = _predict(spark, data_dir, Setting.naive_bayes(), HASHED)
+    scored = _predict(spark, data_dir, Setting.naive_bayes(), HASHED, Decision.ROUNDED_MARGIN)
     return scored.select("review_id", F.col("margin").alias("log_odds"), "prediction")
 
 
@@ -51,12 +52,12 @@ def logistic_regression_l1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test set as logistic regression on TF-IDF weights scores it."""
-    return _predict(spark, data_dir, Setting.log_reg()).drop("margin")
+    return _predict(spark, data_dir, Setting.log_reg(), TFIDF, Decision.SCORE).drop("margin")
 
 
 def logistic_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test set as logistic regression on hashed counts scores it."""
-    return _predict(spark, data_dir, Setting.log_reg(), HASHED).drop("margin")
+    return _predict(spark, data_dir, Setting.log_reg(), HASHED, Decision.SCORE).drop("margin")
 
 
 def fitted_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,8 @@ def predict_unlabelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = reviews.select("review_id", "review", class_label(F.col("sentiment")).alias("sentiment"))
     cleaned = checkpoint(Preparer.load(spark, data_dir).clean(spread(labelled)).drop("ne"))
     model = Trainer(labelled_rows(cleaned)).fit(Setting.naive_bayes())
-    return model.score(cleaned.filter(F.isnull("sentiment"))).select("review_id", "score", "prediction")
+    scored = model.score(cleaned.filter(F.isnull("sentiment")), Decision.ROUNDED_SCORE)
+    return scored.select("review_id", "score", "prediction")
 
 
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +101,7 @@ def _fit(spark: SparkSession, data_dir: str, setting: Setting, vectorizer: Vecto
     return Trainer(training_rows(spark, data_dir), vectorizer).fit(setting)
 
 
-def _predict(spark: SparkSession, data_dir: str, setting: Setting, vectorizer: Vectorizer = TFIDF) -> DataFrame:
-    return _fit(spark, data_dir, setting, vectorizer).score(_test_rows(spark, data_dir))
+def _predict(
+    spark: SparkSession, data_dir: str, setting: Setting, vectorizer: Vectorizer, decision: Decision
+) -> DataFrame:
+    return _fit(spark, data_dir, setting, vectorizer).score(_test_rows(spark, data_dir), decision)

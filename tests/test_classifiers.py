@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 
-from plaudit.ml.model import LinearModel
+from plaudit.ml.descent import NotConverged
+from plaudit.ml.model import Decision, LinearModel, with_predictions
 from plaudit.ml.settings import Setting
-from plaudit.ml.trainer import Trainer
-from plaudit.ml.vectorizers import HASHED
-from plaudit.plans.limits import DENSE_COEFFICIENTS
-from plaudit.queries import features, models, scoring
+from plaudit.ml.trainer import Trainer, Validator
+from plaudit.ml.vectorizers import HASHED, Tfidf
+from plaudit.plans.limits import DENSE_COEFFICIENTS, SOLVER_STEPS
+from plaudit.queries import features, models, scoring, tuning
 from plaudit.queries.shared import training_rows
 from plaudit.sources.tables import local_table
 from tests.support import plain_models as plain
@@ -60,13 +61,56 @@ def test_logistic_regression_at_the_ends_of_the_search_space(spark, odd_dir, set
     assert_minimises_the_objective(Trainer(training_rows(spark, odd_dir)).fit(setting).coefficients(), odd_dir, setting)
 
 
-@pytest.mark.parametrize("penalty", ["l1", "l2"])
-def test_a_vocabulary_too_wide_for_mllib_reaches_the_same_minimum(spark, odd_dir, set_options, penalty):
+def test_a_vocabulary_too_wide_for_mllib_reaches_the_same_minimum_for_every_setting(spark, odd_dir, set_options):
     set_options({DENSE_COEFFICIENTS.key: 10})
-    model = Trainer(training_rows(spark, odd_dir)).fit(Setting.log_reg(penalty))
+    train = stored_docs(odd_dir, "train")
+    validator = Validator.k_fold(training_rows(spark, odd_dir), n_folds=2, refit=True)
+    for setting, outcome in zip(tuning.LOGISTIC_GRID, validator.validate(tuning.LOGISTIC_GRID)):
+        assert_minimises_the_objective(outcome.model.coefficients(), odd_dir, setting)
+        assert outcome.mean_auc == pytest.approx(plain.mean_auc(train, setting, n_folds=2), abs=0.005)
+
+
+def test_weights_too_many_to_broadcast_reach_the_same_minimum(spark, odd_dir, set_options, large_data_plans):
+    set_options({DENSE_COEFFICIENTS.key: 10})
+    model = Trainer(training_rows(spark, odd_dir)).fit(Setting.log_reg("l2", 0.01))
     assert_minimises_the_objective(model.coefficients(), odd_dir, model.setting)
 
 
+@pytest.mark.parametrize("dense_coefficients", [10, DENSE_COEFFICIENTS.default])
+def test_a_fit_that_has_not_converged_is_an_error(spark, odd_dir, set_options, dense_coefficients):
+    set_options({DENSE_COEFFICIENTS.key: dense_coefficients, SOLVER_STEPS.key: 1})
+    with pytest.raises(NotConverged):
+        Trainer(training_rows(spark, odd_dir)).fit(Setting.log_reg("l1", 10))
+
+
+@pytest.mark.parametrize(
+    ("decision", "expected"),
+    [(Decision.SCORE, [0, 1, 1, 1]), (Decision.ROUNDED_MARGIN, [0, 0, 1, 1]), (Decision.ROUNDED_SCORE, [0, 0, 0, 1])],
+)
+def test_each_decision_rule_at_near_ties(spark, decision, expected):
+    margins = [0.0, 1e-14, 1e-9, 1e-8]
+    predicted = with_predictions(local_table(spark, zip(margins), "margin double"), decision)
+    assert_same_rows(predicted.drop("score"), zip(margins, expected), tolerance=0)
+
+
+def test_validating_both_families_tokenises_the_text_once(spark, odd_dir):
+    n_tokenised = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_tokenised.add(len(batch))
+            yield batch
+
+    class CountingTfidf(Tfidf):
+        def with_counts(self, docs):
+            return super().with_counts(docs.mapInArrow(count_rows, docs.schema))
+
+    validator = Validator.k_fold(training_rows(spark, odd_dir), CountingTfidf(), n_folds=2)
+    for setting in (Setting.naive_bayes(), Setting.log_reg()):
+        validator.validate([setting])
+    assert n_tokenised.value == len(stored_docs(odd_dir, "train"))
+
+
 @pytest.mark.parametrize(("query", "hashed"), [(models.fit_predict, False), (models.logistic_hashed, True)])
 def test_logistic_scores(spark, any_dir, query, hashed):
     scored = tuples(query(spark, any_dir))

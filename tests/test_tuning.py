@@ -28,11 +28,12 @@ def expected_splits(train, setting, holdouts, hashed=False):
     return [(n, len(train) - len(held), len(held), aucs[n], mean(aucs)) for n, held in enumerate(holdouts)]
 
 
-def assert_trials_are_exact(trials, folder, tolerance):
+def assert_trials_are_exact(trials, folder):
     train, rows = stored_docs(folder, "train"), sorted(trials.collect())
     for row in rows:
         parameters = {"family": "log_reg", "alpha": None, **row.asDict()}
         setting = Setting(*(parameters[name] for name in ("family", "alpha", "penalty", "c")))
+        tolerance = 1e-9 if setting.family == "naive_bayes" else 0.005
         assert row.mean_auc == pytest.approx(plain.mean_auc(train, setting), abs=tolerance)
         assert row.loss == 1 - row.mean_auc
     assert [row.trial for row in rows] == list(range(len(rows)))
@@ -75,18 +76,18 @@ def test_folds_that_lack_a_class_have_no_auc(spark, tmp_path):
 def test_tune_logistic_grid(spark, odd_dir):
     trials = tuning.tune_logistic_grid(spark, odd_dir)
     assert [row[1:3] for row in sorted(tuples(trials))] == [(p, c) for p in ("l1", "l2") for c in (0.1, 1, 10)]
-    assert_trials_are_exact(trials, odd_dir, tolerance=0.005)
+    assert_trials_are_exact(trials, odd_dir)
 
 
 def test_tune_hyperparameters(spark, any_dir):
     trials = tuning.tune_hyperparameters(spark, any_dir)
     assert trials.count() == 2
-    assert_trials_are_exact(trials, any_dir, tolerance=1e-9)
+    assert_trials_are_exact(trials, any_dir)
 
 
 def test_tune_adaptive_moves_towards_lower_losses(spark, odd_dir):
     trials = tuning.tune_adaptive(spark, odd_dir)
-    assert_trials_are_exact(trials, odd_dir, tolerance=0.005)
+    assert_trials_are_exact(trials, odd_dir)
     losses = [row.loss for row in sorted(trials.collect())]
     assert mean(losses[-8:]) < mean(losses[:8])
 
@@ -107,6 +108,13 @@ def test_an_interrupted_search_resumes_to_the_same_trials(spark, odd_dir, tmp_pa
         search(rows, resumed, replace(settings, seed=1))
 
 
+def test_a_search_on_changed_rows_reuses_no_trial(spark, data_dir, odd_dir, tmp_path):
+    tuning.tune_hyperparameters(spark, data_dir, str(tmp_path), SearchSettings(n_trials=3, space=BAYES_ONLY))
+    trials = tuning.tune_hyperparameters(spark, odd_dir, str(tmp_path), SearchSettings(n_trials=2, space=BAYES_ONLY))
+    assert_trials_are_exact(trials, odd_dir)
+    assert len(read_trials(spark, f"{tmp_path}/trials")) == 2
+
+
 def test_random_draws_cover_the_space_evenly():
     drawn = [SearchSpace().draw(random.Random(seed)) for seed in range(4000)]
     alphas, strengths = [s.alpha for s in drawn if s.alpha is not None], [s.c for s in drawn if s.c is not None]
