@@ -11,7 +11,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaudit.jobs import compare, flow, prepare, score, stream, train, watch
+from plaudit.jobs import compare, flow, prepare, score, stream, train, train_files, watch
 from plaudit.session import build_session
 
 
@@ -33,9 +33,10 @@ def run_query(spark: SparkSession, settings: QuerySettings) -> DataFrame:
 COMMANDS = {
     "prepare": (prepare.PrepareSettings, prepare.run, "clean a raw CSV corpus into train and test sets"),
     "train": (train.TrainSettings, train.run, "search parameters, then save and report the best model"),
+    "train-files": (train_files.TrainFilesSettings, train_files.run, "train on prepared files without ids"),
     "flow": (flow.FlowSettings, flow.run, "prepare and train, resuming where an earlier run stopped"),
     "compare": (compare.CompareSettings, compare.run, "validate both model families and save the better one"),
-    "score": (score.ScoreSettings, score.run, "score raw reviews with the newest stored model"),
+    "score": (score.ScoreSettings, score.run, "score raw reviews with a saved model or the newest stored one"),
     "watch": (watch.WatchSettings, watch.run, "alert on polled pages that have become available"),
     "stream": (stream.StreamSettings, stream.run, "keep a table current as its input arrives"),
     "query": (QuerySettings, run_query, "run one of the ready-made queries"),

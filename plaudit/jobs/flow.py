@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plaudit.jobs import prepare, report, train
+from plaudit.jobs import prepare, report, score, train
 from plaudit.ml.search import SearchSettings
 from plaudit.ml.settings import SETTING_SCHEMA, Setting
 from plaudit.sources import files
@@ -32,14 +33,14 @@ class FlowSettings:
     has_ids: bool = True
     test_size: float = 0.2
     seed: int = 1234
+    multi_line: bool = True
+    learn_words: bool = False
     search: SearchSettings = SearchSettings()
 
     @property
     def preparation(self) -> prepare.PrepareSettings:
-        prepared_dir = f"{self.output_dir}/prepared"
-        return prepare.PrepareSettings(
-            self.input_path, self.word_lists_dir, prepared_dir, self.has_ids, self.test_size, self.seed
-        )
+        shared = {setting.name: getattr(self, setting.name) for setting in fields(prepare.PrepareSettings)}
+        return prepare.PrepareSettings(**{**shared, "output_dir": f"{self.output_dir}/prepared"})
 
     def training(self, sets_version: str) -> train.TrainSettings:
         """The run is named after its sets and its search, so it never resumes on other ones."""
@@ -70,6 +71,19 @@ def run(spark: SparkSession, settings: FlowSettings) -> DataFrame:
     return scores.select("review_id", "split", "sentiment", *described, "score", "prediction")
 
 
+def run_and_score(spark: SparkSession, settings: FlowSettings, scoring: score.ScoreSettings) -> DataFrame:
+    """Run the flow, then score raw reviews from its saved model; those that it didn't use are 'unlabelled'."""
+    used = run(spark, settings).drop("sentiment")
+    if used.isEmpty():
+        return used
+    notice = files.read_json(spark, f"{settings.output_dir}/notice.json")
+    scored = score.run(spark, replace(scoring, model_dir=f"{notice['run_dir']}/model"))
+    split = F.coalesce("split", F.lit("unlabelled")).alias("split")
+    described = report.setting_columns(Setting(**notice["setting"]))
+    scored = scored.join(used.select("review_id", "split"), "review_id", "left")
+    return scored.select("review_id", split, *described, "score", "prediction")
+
+
 def _give_notice(spark: SparkSession, path: str, run_dir: str, model: dict) -> None:
     given = files.read_json(spark, path)
     if not given or given["run_dir"] != run_dir:

@@ -5,6 +5,7 @@ It writes, under ``output_dir``:
     sets/split=train/   the training set, as semicolon-separated CSV with a header
     sets/split=test/    the test set, likewise
     quarantine/         the unusable rows with a ``reason`` (Parquet)
+    lexicon.parquet/    with ``learn_words``, the dictionary that the training set gave
     manifest.json       the input's shape and the settings; written last, so it vouches for the rest
 """
 
@@ -15,24 +16,30 @@ import uuid
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions.labels import class_label
+from plaudit.operators.cleaning import Normalizer, StopWords
 from plaudit.operators.corpus import assign_row_ids
-from plaudit.operators.preparation import Preparer
+from plaudit.operators.preparation import BASIC_WORD_LISTS, WORD_LISTS, Preparer, build_lexicon
 from plaudit.operators.splits import random_split
-from plaudit.plans.parallelism import even_out
-from plaudit.sources import files
-from plaudit.sources.csv_sets import SPLITS, read_prepared_sets, read_raw_csv, set_path, write_prepared_sets
-from plaudit.sources.tables import write_table
+from plaudit.plans.lineage import checkpoint_with_totals
+from plaudit.plans.parallelism import concurrently, even_out
+from plaudit.sources import csv_sets, files
+from plaudit.sources.csv_sets import SPLITS, read_prepared_sets, set_path, write_prepared_sets
+from plaudit.sources.tables import read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class PrepareSettings:
-    """``has_ids`` says whether the CSV starts with a unique ``review_id``; if not, ids are derived."""
+    """``has_ids`` says whether the CSV starts with a unique ``review_id``; if not, ids are derived.
+
+    Files with ids are split among tasks only without ``multi_line``, which allows line breaks in fields;
+    keyless ones always are. With ``learn_words``, the word lists need only be replacements and stop_words.
+    """
 
     input_path: str
     word_lists_dir: str
@@ -40,42 +47,65 @@ class PrepareSettings:
     has_ids: bool = True
     test_size: float = 0.2
     seed: int = 1234
+    multi_line: bool = True
+    learn_words: bool = False
 
 
 def run(spark: SparkSession, settings: PrepareSettings) -> DataFrame:
     """Replace the job's output and return the two sets as they were written."""
     manifest_path = f"{settings.output_dir}/manifest.json"
     manifest = {"version": uuid.uuid4().hex, **_provenance(spark, settings)}
-    raw = read_raw_csv(spark, settings.input_path, settings.has_ids)
-    checked = raw.withColumn("reason", _reason_to_quarantine(settings.has_ids))
-    preparer = Preparer.load(spark, settings.word_lists_dir)
-    files.write_json(spark, manifest_path, {})
-
-    counts = Observation()
-    counted = checked.observe(counts, F.count(F.lit(1)).alias("n_rows"), F.count("reason").alias("n_quarantined"))
-    write_table(counted.dropna(subset="reason"), f"{settings.output_dir}/quarantine")
-    shape = {**counts.get, "n_columns": len(raw.drop("malformed_record").columns)}
+    (checked, shape), preparer = concurrently(
+        spark,
+        [
+            lambda: _read_input(spark, settings),
+            lambda: None if settings.learn_words else Preparer.load(spark, settings.word_lists_dir),
+        ],
+    )
     log.info("Read %(n_rows)d rows of %(n_columns)d columns; %(n_quarantined)d are unusable.", shape)
+    files.write_json(spark, manifest_path, {})
+    write_table(checked.dropna(subset="reason"), f"{settings.output_dir}/quarantine")
 
     usable = checked.filter(F.isnull("reason")).drop("reason", "malformed_record")
     if not settings.has_ids:
         usable = assign_row_ids(usable).select(F.col("row_id").alias("review_id"), "review", "sentiment")
-    prepared = random_split(preparer.prepare(even_out(usable)), settings.test_size, settings.seed)
-    write_prepared_sets(prepared, settings.output_dir)
+    usable = random_split(usable, settings.test_size, settings.seed)
+    preparer = preparer or _learn_words(usable.filter(F.col("split") == "train"), settings)
+    write_prepared_sets(preparer.prepare(usable), settings.output_dir)
     files.write_json(spark, manifest_path, {**manifest, "input": shape})
     return read_prepared_sets(spark, settings.output_dir)
 
 
 def finished_manifest(spark: SparkSession, settings: PrepareSettings) -> dict[str, Any] | None:
-    """The manifest of a complete earlier run on the same input and settings, if its sets are there."""
+    """The manifest of a complete earlier run on the same input, word lists and settings, if its sets are there."""
     manifest = files.read_json(spark, f"{settings.output_dir}/manifest.json")
     if not manifest or not _provenance(spark, settings).items() <= manifest.items():
         return None
     return manifest if all(files.exists(spark, set_path(settings.output_dir, split)) for split in SPLITS) else None
 
 
+def _read_input(spark: SparkSession, settings: PrepareSettings) -> tuple[DataFrame, dict[str, int]]:
+    """Parse the input once into even partitions of shared storage, with each unusable row's ``reason``."""
+    if settings.has_ids:
+        raw = even_out(csv_sets.read_raw_csv(spark, settings.input_path, settings.multi_line))
+    else:
+        raw = csv_sets.read_keyless_csv(spark, settings.input_path)
+    checked = raw.withColumn("reason", _reason_to_quarantine(settings.has_ids))
+    checked, counts = checkpoint_with_totals(checked, n_rows=F.count(F.lit(1)), n_quarantined=F.count("reason"))
+    return checked, {**counts, "n_columns": len(raw.drop("malformed_record").columns)}
+
+
+def _learn_words(training: DataFrame, settings: PrepareSettings) -> Preparer:
+    replacements, stop_words = (read_table(training.sparkSession, settings.word_lists_dir, n) for n in BASIC_WORD_LISTS)
+    normalizer = Normalizer(replacements)
+    lexicon = write_table(build_lexicon(training, normalizer), table_path(settings.output_dir, "lexicon"))
+    return Preparer.with_lexicon_only(normalizer, StopWords(stop_words), lexicon)
+
+
 def _provenance(spark: SparkSession, settings: PrepareSettings) -> dict[str, Any]:
-    return {"settings": asdict(settings), "input_fingerprint": files.fingerprint(spark, settings.input_path)}
+    word_lists = BASIC_WORD_LISTS if settings.learn_words else WORD_LISTS
+    paths = settings.input_path, *(table_path(settings.word_lists_dir, name) for name in word_lists)
+    return {"settings": asdict(settings), "input_fingerprint": files.fingerprint(spark, *paths)}
 
 
 def _reason_to_quarantine(has_ids: bool) -> Column:

@@ -1,4 +1,4 @@
-"""The scoring job: clean raw reviews, apply the newest stored model and keep its predictions."""
+"""The scoring job: clean raw reviews, apply a trained model and keep its predictions."""
 
 from __future__ import annotations
 
@@ -8,26 +8,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.ml.scoring import ReviewScorer
-from plaudit.sources.tables import read_if_written, read_table, write_partition
+from plaudit.sources.tables import SCHEMAS, read_if_written, table_path, write_partition, write_table
 
 _PREDICTIONS_SCHEMA = "review_id bigint, score double, prediction int, model_id bigint"
 
 
 @dataclass(frozen=True)
 class ScoreSettings:
-    """``data_dir`` holds reviews, model_terms and the word lists."""
+    """``data_dir`` holds the word lists, and by default also the reviews and the table model_terms.
+
+    ``model_dir`` names a model that training saved instead, and ``input_path`` other reviews.
+    """
 
     data_dir: str
     output_dir: str
+    model_dir: str = ""
+    input_path: str = ""
 
 
 def run(spark: SparkSession, settings: ScoreSettings) -> DataFrame:
-    """Replace the newest model's partition of the table ``output_dir``/predictions and return it."""
+    """Replace the model's predictions and return them.
+
+    Those of the newest stored model are its partition of ``output_dir``/predictions; those of a saved
+    model are the table ``output_dir``/saved_model_predictions.
+    """
+    scorer = ReviewScorer.load(spark, settings.data_dir, settings.model_dir)
+    input_path = settings.input_path or table_path(settings.data_dir, "reviews")
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(input_path)
+    scored = scorer.score(reviews.select("review_id", "review")).drop("margin")
+    if settings.model_dir:
+        return write_table(scored, f"{settings.output_dir}/saved_model_predictions")
+
     path = f"{settings.output_dir}/predictions"
-    scorer = ReviewScorer.load(spark, settings.data_dir)
     if scorer.model_id is not None:
-        scored = scorer.score(read_table(spark, settings.data_dir, "reviews").select("review_id", "review"))
-        write_partition(scored.drop("margin"), path, model_id=scorer.model_id)
-
+        write_partition(scored, path, model_id=scorer.model_id)
     stored = read_if_written(spark, path, _PREDICTIONS_SCHEMA).filter(F.col("model_id") == scorer.model_id)
     return stored.select("review_id", "model_id", "score", "prediction")

@@ -15,28 +15,36 @@ from plaudit.streaming.models import RunningConfusion, RunningNaiveBayes, TrialS
 from plaudit.streaming.pages import PageStatus
 from plaudit.streaming.reviews import DailySentiment, PreparedDeliveries
 
-_JOBS: dict[str, Callable[[SparkSession, str, str], StreamJob]] = {
-    "page-status": lambda spark, folder, _: PageStatus(spark, folder),
-    "prepare-reviews": lambda spark, folder, data: PreparedDeliveries(spark, folder, Preparer.load(spark, data)),
-    "daily-sentiment": lambda spark, folder, data: DailySentiment(spark, folder, ReviewScorer.load(spark, data)),
-    "naive-bayes": lambda spark, folder, _: RunningNaiveBayes(spark, folder),
-    "confusion-matrix": lambda spark, folder, _: RunningConfusion(spark, folder),
-    "trial-state": lambda spark, folder, _: TrialStates(spark, folder),
+_JOBS: dict[str, Callable[[SparkSession, StreamSettings], StreamJob]] = {
+    "page-status": lambda spark, given: PageStatus(spark, given.output_dir),
+    "prepare-reviews": lambda spark, given: PreparedDeliveries(
+        spark, given.output_dir, Preparer.load(spark, given.data_dir)
+    ),
+    "daily-sentiment": lambda spark, given: DailySentiment(
+        spark, given.output_dir, ReviewScorer.load(spark, given.data_dir, given.model_dir)
+    ),
+    "naive-bayes": lambda spark, given: RunningNaiveBayes(spark, given.output_dir),
+    "confusion-matrix": lambda spark, given: RunningConfusion(spark, given.output_dir),
+    "trial-state": lambda spark, given: TrialStates(spark, given.output_dir),
 }
 
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """The job follows its table in ``data_dir``. Without an ``interval`` it catches up and stops."""
+    """The job follows its table in ``data_dir``. Without an ``interval`` it catches up and stops.
+
+    With ``model_dir``, daily-sentiment uses the model that training saved there.
+    """
 
     job: str = field(metadata={"choices": tuple(_JOBS)})
     data_dir: str
     output_dir: str
     interval: str = ""
+    model_dir: str = ""
 
 
 def run(spark: SparkSession, settings: StreamSettings) -> DataFrame:
     """Run until stopped, then return what the job has stored. A restart carries on from there."""
-    job = _JOBS[settings.job](spark, settings.output_dir, settings.data_dir)
+    job = _JOBS[settings.job](spark, settings)
     job.start(table_path(settings.data_dir, job.source_table), settings.interval).awaitTermination()
     return job.result()

@@ -21,6 +21,9 @@ from plaudit.plans.lineage import checkpoint
 from plaudit.plans.parallelism import concurrently, spread
 from plaudit.sources.tables import read_table
 
+BASIC_WORD_LISTS = ("replacements", "stop_words")
+WORD_LISTS = (*BASIC_WORD_LISTS, "gazetteer", "lexicon", "noun_lemmas")
+
 
 @dataclass(frozen=True)
 class Preparer:
@@ -35,15 +38,15 @@ class Preparer:
     @classmethod
     def load(cls, spark: SparkSession, word_lists_dir: str) -> Preparer:
         """Use the replacements, stop_words, gazetteer, lexicon and noun_lemmas tables of a folder."""
-        tables = {
-            Normalizer: "replacements",
-            StopWords: "stop_words",
-            Gazetteer: "gazetteer",
-            Speller: "lexicon",
-            Lemmatizer: "noun_lemmas",
-        }
-        steps = [partial(step, read_table(spark, word_lists_dir, table)) for step, table in tables.items()]
-        return cls(*concurrently(spark, steps))
+        steps = zip((Normalizer, StopWords, Gazetteer, Speller, Lemmatizer), WORD_LISTS)
+        loads = [partial(step, read_table(spark, word_lists_dir, table)) for step, table in steps]
+        return cls(*concurrently(spark, loads))
+
+    @classmethod
+    def with_lexicon_only(cls, normalizer: Normalizer, stop_words: StopWords, lexicon: DataFrame) -> Preparer:
+        """Use the words of ``lexicon`` as lemmas too, and take capitalised runs for names."""
+        nouns = lexicon.select(F.col("word").alias("lemma"), F.array().cast("array<string>").alias("irregular_forms"))
+        return cls(normalizer, stop_words, CapitalizedRuns(), Speller(lexicon), Lemmatizer(nouns))
 
     def prepare(self, reviews: DataFrame) -> DataFrame:
         """Clean ``review``, encode ``sentiment``, and add the raw text's measures and its names."""
@@ -87,9 +90,7 @@ def clean_without_dictionaries(
     """Clean reviews with their own common words as lexicon and lemmas, and capitalised runs as names."""
     normalized = checkpoint(normalizer.normalize(spread(reviews), "review"))
     lexicon = checkpoint(corpus_lexicon(normalized, tokenize_alpha(F.col("review")), min_freq))
-    nouns = lexicon.select(F.col("word").alias("lemma"), F.array().cast("array<string>").alias("irregular_forms"))
-    preparer = Preparer(normalizer, stop_words, CapitalizedRuns(), Speller(lexicon), Lemmatizer(nouns))
-    return preparer.clean_normalized(normalized)
+    return Preparer.with_lexicon_only(normalizer, stop_words, lexicon).clean_normalized(normalized)
 
 
 def clean_with_tagged_names(reviews: DataFrame, preparer: Preparer) -> DataFrame:

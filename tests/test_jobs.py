@@ -1,6 +1,8 @@
 """The batch jobs from files to files, with reruns and interruptions."""
 
+import csv
 import json
+import shutil
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -9,12 +11,14 @@ import numpy as np
 import pytest
 
 from plaudit import cli
-from plaudit.jobs import flow, prepare, report, train
+from plaudit.jobs import flow, prepare, report, score, stream, train, train_files
 from plaudit.ml.model import LinearModel
 from plaudit.ml.search import SearchSettings, best_trial, read_trials
-from plaudit.ml.settings import Setting
+from plaudit.ml.settings import SearchSpace, Setting
+from plaudit.ml.trainer import Trainer
+from plaudit.ml.vectorizers import HASHED, TFIDF
 from plaudit.queries import evaluation_sql, tuning
-from plaudit.queries.shared import flatten_prepared
+from plaudit.queries.shared import flatten_prepared, training_rows
 from plaudit.sources import csv_sets
 from plaudit.sources.tables import SCHEMAS, local_table, read_table
 from tests.support import plain_models as plain
@@ -71,6 +75,27 @@ def test_preparation_of_a_keyless_file_from_the_command_line(spark, odd_dir, tmp
     assert tuples(spark.read.parquet(f"{tmp_path}/out/quarantine").select("reason")) == [("malformed record",)]
 
 
+def test_a_changed_word_list_makes_the_prepared_sets_stale(spark, odd_dir, tmp_path):
+    word_lists = shutil.copytree(odd_dir, tmp_path / "lists")
+    settings = prepare.PrepareSettings(raw_csv(spark, odd_dir, tmp_path), str(word_lists), str(tmp_path / "out"))
+    prepare.run(spark, settings)
+    assert prepare.finished_manifest(spark, settings)
+    write_tables(word_lists, lexicon=[("other", 1)])
+    assert prepare.finished_manifest(spark, settings) is None
+
+
+def test_preparation_learns_its_words_from_the_training_set_alone(spark, data_dir, tmp_path):
+    lists = write_tables(tmp_path, **{name: stored_rows(data_dir, name) for name in ("replacements", "stop_words")})
+    settings = prepare.PrepareSettings(raw_csv(spark, data_dir, tmp_path), lists, f"{tmp_path}/out", learn_words=True)
+
+    rows = tuples(flatten_prepared(prepare.run(spark, settings), "review_id", "split"))
+
+    raw, splits = {row[0]: row[1:3] for row in stored_rows(data_dir, "reviews")}, dict(row[:2] for row in rows)
+    learned = PlainPreparer.load(data_dir).with_own_lexicon(raw[key][0] for key in splits if splits[key] == "train")
+    assert_same_rows(rows, [(key, splits[key], *learned.prepare(*raw[key])) for key, *_ in usable_reviews(data_dir)])
+    assert_same_rows(read_table(spark, settings.output_dir, "lexicon"), learned.lexicon.items())
+
+
 def test_a_query_from_the_command_line(spark, odd_dir, tmp_path):
     cli.main(["query", "--name=evaluation.roc_auc", f"--data-dir={odd_dir}", f"--result-path={tmp_path}/aucs"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/aucs"), tuples(run_sql(odd_dir, evaluation_sql.ROC_AUCS)))
@@ -94,7 +119,75 @@ def test_training_records_every_trial_and_reports_the_winner(spark, odd_dir, tmp
     assert saved["metrics"] == {"test_auc": expected["test"][1], "cv_auc": winner.mean_auc}
     matrix = sorted(tuples(spark.read.parquet(f"{settings.run_dir}/confusion_matrix")))
     assert [row[3] for row in matrix] == exact.confusion(sets["test"])
-    assert {row[0] for row in tuples(spark.read.parquet(f"{settings.run_dir}/roc_curves"))} == {"train", "test"}
+    assert_roc_points_are_those_of_the_scores(spark, settings.run_dir)
+
+
+def assert_roc_points_are_those_of_the_scores(spark, run_dir):
+    scores, points = (spark.read.parquet(f"{run_dir}/{table}").collect() for table in ("scores", "roc_curves"))
+    for split, _, threshold, *rates in points:
+        by_class = ([row.score for row in scores if (row.split, row.sentiment) == (split, label)] for label in (0, 1))
+        assert rates == pytest.approx([np.mean(np.array(own) >= (threshold or np.inf)) for own in by_class])
+    assert {(split, end, end) for split in ("train", "test") for end in (0, 1)} < {(p[0], *p[3:]) for p in points}
+
+
+def test_training_on_keyless_files_with_a_logistic_winner(spark, odd_dir, tmp_path):
+    sets = {split: sorted(stored_docs(odd_dir, split, labelled=False)) for split in ("train", "test")}
+    (tmp_path / "train").mkdir()
+    parts = {"train/a.csv": sets["train"][:9], "train/b.csv": sets["train"][9:], "test.csv": sets["test"]}
+    for name, docs in parts.items():
+        with open(tmp_path / name, "w", newline="") as file:
+            records = [("sentiment", "other", "review"), *((doc.sentiment, "x", doc.review) for doc in docs)]
+            csv.writer(file, delimiter=";", lineterminator="\n").writerows(records)
+    search = SearchSettings(n_trials=1, space=SearchSpace(families=("log_reg",), penalties=("l2",)))
+    settings = train_files.TrainFilesSettings(f"{tmp_path}/train", f"{tmp_path}/test.csv", str(tmp_path), search=search)
+
+    rows = tuples(train_files.run(spark, settings))
+
+    ((*parameters, cv_auc),) = {row[3:8] for row in rows}
+    setting, labelled = Setting(*parameters), stored_docs(odd_dir, "train")
+    exact = plain.fit(labelled, setting)
+    expected = [
+        (split, row_no, doc.sentiment, float(plain.probability(margin)))
+        for split, docs in sets.items()
+        for row_no, (doc, margin) in enumerate(zip(docs, exact.margins(docs)))
+    ]
+    assert_same_rows([(*row[:3], row[8]) for row in rows], expected, tolerance=2e-3)
+    assert cv_auc == pytest.approx(plain.mean_auc(labelled, setting), abs=0.005)
+    top = spark.read.parquet(f"{settings.run_dir}/top_terms").select("feature", "weight")
+    assert_same_rows(top, [(term, exact.weights[exact.features.columns[term]]) for term, _ in tuples(top)], 2e-3)
+    assert max(weight for _, weight in tuples(top)) == pytest.approx(exact.weights.max(), abs=2e-3)
+    assert_roc_points_are_those_of_the_scores(spark, settings.run_dir)
+
+    (tmp_path / "one-class.csv").write_text("review;sentiment\ngood;1\n")
+    assert train_files.run(spark, replace(settings, train_path=f"{tmp_path}/one-class.csv")).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        LinearModel.load(spark, f"{settings.run_dir}/model")
+
+
+def test_top_buckets_name_their_tokens_and_go_with_their_model(spark, odd_dir, tmp_path):
+    prepared, trainer = read_table(spark, odd_dir, "prepared_reviews"), Trainer(training_rows(spark, odd_dir), HASHED)
+    report.publish(trainer.fit(Setting.log_reg()), prepared, str(tmp_path), n_top_terms=3)
+    top = spark.read.parquet(f"{tmp_path}/top_terms").collect()
+    assert len(top) == 6 and all(plain.bucket_counts(token) == {int(r.feature): 1} for r in top for token in r.tokens)
+    report.publish(trainer.fit(Setting.naive_bayes()), prepared, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/top_terms").isEmpty()
+
+
+@pytest.mark.parametrize(("setting", "vectorizer"), [(Setting.naive_bayes(), HASHED), (Setting.log_reg(), TFIDF)])
+def test_raw_reviews_are_scored_by_a_saved_model(spark, odd_dir, tmp_path, setting, vectorizer):
+    Trainer(training_rows(spark, odd_dir), vectorizer).fit(setting).save(f"{tmp_path}/model")
+    reviews = [row for row in stored_rows(odd_dir, "reviews") if row[1] is not None]
+    docs = [Doc(row[0], "", PlainPreparer.load(odd_dir).prepare(row[1])[0], None) for row in reviews]
+    exact = plain.fit(stored_docs(odd_dir, "train"), setting, vectorizer is HASHED)
+    scores = plain.probability(exact.margins(docs)).tolist()
+
+    if vectorizer is HASHED:
+        scored = score.run(spark, score.ScoreSettings(odd_dir, str(tmp_path), model_dir=f"{tmp_path}/model"))
+        assert_same_rows(scored.drop("prediction"), zip((doc.review_id for doc in docs), scores))
+    else:
+        settings = stream.StreamSettings("daily-sentiment", odd_dir, str(tmp_path), model_dir=f"{tmp_path}/model")
+        total = sum(day.n_reviews * day.mean_score for day in stream.run(spark, settings).collect())
+        assert total == pytest.approx(sum(own for own, row in zip(scores, reviews) if row[4]), rel=1e-3)
 
 
 def test_training_on_one_class_publishes_nothing(spark, tmp_path):
