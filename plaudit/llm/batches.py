@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -86,7 +87,7 @@ def supply_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(resources.files("plaudit"), "plaudit"):
             archive.writestr(name, source)
-    file_system, location = files.locate(spark, temporary_folder(spark, "plaudit-source.zip"))
+    file_system, location = files.locate(spark, temporary_folder(spark, f"plaudit-{uuid.uuid4().hex}.zip"))
     stream = file_system.create(location)
     try:
         stream.write(content.getvalue())

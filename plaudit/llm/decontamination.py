@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from plaudit.llm.batches import on_all_cores
 from plaudit.llm.simhash import block_keys, window_fingerprints
-from plaudit.llm.tables import KEY, attach, doc_id, keyed, row_key, store
+from plaudit.llm.tables import KEY, attach, doc_id, keyed, row_key
 from plaudit.plans.limits import BROADCAST_BYTES
+from plaudit.plans.lineage import store
 from plaudit.plans.lookup import LookupTable
 
 # An item's length is rounded down to one of these, and all its windows of that size are indexed.

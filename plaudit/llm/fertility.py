@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from plaudit.llm.batches import Columns, map_texts
 from plaudit.llm.subwords import Vocabulary
-from plaudit.llm.tables import doc_id, store, whole_text
+from plaudit.llm.tables import doc_id, whole_text
 from plaudit.llm.words import Words, from_binary, owners, segment_sums
+from plaudit.plans.lineage import store
 from plaudit.plans.lookup import LookupTable
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from plaudit.llm.batches import Columns, map_groups, map_texts
 from plaudit.llm.components import connected_components
 from plaudit.llm.minhash import Banding, ShingleSets
-from plaudit.llm.tables import KEY, KEY_SCHEMA, attach, doc_id, keyed, row_key, store, whole_text
+from plaudit.llm.tables import KEY, KEY_SCHEMA, attach, doc_id, keyed, row_key, whole_text
+from plaudit.plans.lineage import store
 from plaudit.plans.lookup import LookupTable
 
 

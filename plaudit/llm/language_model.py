@@ -26,8 +26,9 @@ from plaudit.llm import unigram
 from plaudit.llm.attention import Network, Shape, initial_vector
 from plaudit.llm.batches import Columns, map_batches, map_groups, map_texts, text_chunks
 from plaudit.llm.subwords import CHUNK_BYTES, Vocabulary
-from plaudit.llm.tables import doc_id, store, whole_text
+from plaudit.llm.tables import doc_id, whole_text
 from plaudit.llm.words import from_binary, offsets_of, places, segment_sums, to_binary
+from plaudit.plans.lineage import store
 
 _CLUSTERING_STEPS = 20
 _SCORED_WINDOWS = 512

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.llm.batches import Columns, map_texts
-from plaudit.llm.tables import KEY, KEY_SCHEMA, attach, keyed, row_key, store, whole_text
+from plaudit.llm.tables import KEY, KEY_SCHEMA, attach, keyed, row_key, whole_text
 from plaudit.llm.words import Words, offsets_of, owners, places, scramble, segment_sums
+from plaudit.plans.lineage import store
 from plaudit.plans.lookup import LookupTable
 
 # Tokens that are variable wherever they stand: those with a digit, and mail and web addresses.

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from plaudit.llm.batches import on_all_cores, supply_library, text_chunks
 from plaudit.llm.insult_model import InsultModel, SvmSettings
-from plaudit.llm.tables import doc_id, store, whole_text
+from plaudit.llm.tables import doc_id, whole_text
+from plaudit.plans.lineage import store
 from plaudit.sources.tables import local_table
 
 _CHUNK_BYTES = 8 << 20
