@@ -17,12 +17,17 @@ from typing import NamedTuple
 
 import numpy as np
 
-_LARGEST_EXPONENT = 60
+EXP_SCALE = 2**23 / math.log(2)
+EXP_SHIFT = 127.0 * 2**23
+
+_LARGEST_EXPONENT = 70
 _ADAM_DECAYS = (0.9, 0.99)
 
 
 @dataclass(frozen=True)
 class Shape:
+    """The network's dimensions; ``width`` is even."""
+
     n_embeddings: int = 2048
     n_classes: int = 32
     width: int = 8
@@ -67,25 +72,28 @@ def initial_vector(shape: Shape, class_shares: np.ndarray, seed: int = 0) -> np.
     return vector
 
 
-def quick_exp(values: np.ndarray) -> np.ndarray:
-    """``exp``, linear between powers of two (Schraudolph, 1999). It overwrites its argument.
+def quick_exp(scaled: np.ndarray, bound: float = math.inf) -> np.ndarray:
+    """``exp``, linear between powers of two (Schraudolph, 1999), of values times ``EXP_SCALE`` plus ``EXP_SHIFT``.
 
-    Softmaxes divide by the sum of these very values, so their probabilities still add up to one.
+    Such a number, cut to an integer, is the bit pattern of the result. Softmaxes divide by the sum of these
+    very results, so their probabilities still add up to one. No value exceeds ``bound`` in size.
     """
-    if max(values.max(), -values.min()) > _LARGEST_EXPONENT:
-        values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values)
-    values *= 2**23 / math.log(2)
-    bits = values.astype(np.int32)
-    bits += 127 << 23
-    return bits.view(np.float32)
+    if bound > _LARGEST_EXPONENT:
+        reach = _LARGEST_EXPONENT * EXP_SCALE
+        scaled = scaled.clip(EXP_SHIFT - reach, EXP_SHIFT + reach)
+    return scaled.astype(np.int32).view(np.float32)
 
 
 class Network:
-    """``inputs`` are embedding rows, one line per window; ``targets`` are classes, or -1 beyond a text's end."""
+    """``inputs`` are embedding rows, one line per window; ``targets`` are classes, or -1 beyond a text's end.
+
+    Constants and per-token factors are applied to the narrow side of each product, where they cost least.
+    """
 
-    def __init__(self, shape: Shape, vector: np.ndarray, exp: Callable[[np.ndarray], np.ndarray] = quick_exp):
+    def __init__(self, shape: Shape, vector: np.ndarray, exp: Callable[..., np.ndarray] = quick_exp):
         self.shape, self.vector, self._exp = shape, vector.copy(), exp
-        self._weights = Weights.within(self.vector, shape)
+        self._gradient_vector = np.empty_like(vector)
+        self._weights, self._gradient = Weights.within(self.vector, shape), Weights.within(self._gradient_vector, shape)
         self._causal_mask = np.tri(shape.stride, shape.window, shape.context, vector.dtype)
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -100,68 +108,83 @@ class Network:
         fast, slow = _ADAM_DECAYS
         for step, batch in enumerate(batches, 1):
             # The tiny term keeps the moments of unused embeddings from decaying into slow subnormal numbers.
-            gradient = self.gradient(inputs[batch], targets[batch]) + 1e-15
+            gradient = self.gradient(inputs.take(batch, axis=0), targets.take(batch, axis=0)) + 1e-15
             mean += (1 - fast) * (gradient - mean)
             square += (1 - slow) * (gradient * gradient - square)
             rate = learning_rate * (1 - (step - 1) / len(batches)) * math.sqrt(1 - slow**step) / (1 - fast**step)
             self.vector -= rate * mean / (np.sqrt(square) + 1e-4)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the targets' negative log-likelihood, as a flat vector."""
-        shape, weights = self.shape, self._weights
-        embedded, current, queries, attention, attended, hidden, odds = self._forward(inputs)
-        vector = np.empty_like(self.vector)
-        gradient = Weights.within(vector, shape)
-
-        odds *= (targets.ravel() >= 0) / odds.sum(axis=0)
-        odds.ravel()[self._places(targets)] -= targets.ravel() >= 0
-        gradient.bias[:, 0] = odds @ np.ones(targets.size, odds.dtype)
-        gradient.output[:] = odds @ hidden
-        d_hidden = odds.T @ weights.output
-        gradient.value[:] = attended.T @ d_hidden
-
-        d_attended = d_hidden @ weights.value.T
-        expected = (d_attended * attended) @ np.ones((shape.width, shape.window), odds.dtype)
+        """The gradient of the targets' negative log-likelihood, as a flat vector that the next call overwrites."""
+        shape, weights, gradient = self.shape, self._weights, self._gradient
+        embedded, current, queries, attention, share, attended, hidden, odds = self._forward(inputs)
+
+        # With the total taken off at the target, the odds are the logits' gradient times that total.
+        totals = odds.sum(axis=0)
+        odds.ravel()[self._places(targets)] -= totals
+        factors = (targets.ravel() >= 0) / totals
+        gradient.output[:], gradient.bias[:, 0] = odds @ (hidden[:-1] * factors).T, odds @ factors
+        d_hidden = weights.output.T @ odds
+        d_hidden *= factors
+
+        d_mixed = d_hidden * share
+        gradient.value[:] = (d_mixed @ attended).T
+        d_attended = d_mixed.T @ weights.value.T
+        expected = (d_attended * attended) @ np.ones(shape.width, odds.dtype) * share
         d_attended = d_attended.reshape(queries.shape)
         d_scores = d_attended @ embedded.mT
-        d_scores -= expected.reshape(d_scores.shape)
+        d_scores -= expected.repeat(shape.window).reshape(d_scores.shape)
         d_scores *= attention
         d_queries = (d_scores @ embedded).reshape(current.shape)
         gradient.query[:] = current.T @ d_queries
 
         d_embedded = attention.mT @ d_attended
-        d_embedded += d_scores.mT @ queries
-        d_hidden += d_queries @ weights.query.T
-        d_embedded[:, shape.context :] += d_hidden.reshape(queries.shape)
+        d_embedded += d_scores.mT @ (queries * (1 / EXP_SCALE))
+        d_hidden += weights.query @ d_queries.T
+        d_embedded[:, shape.context :] += d_hidden.T.copy().reshape(queries.shape)
         gradient.positions[:] = d_embedded.sum(axis=0)
-        rows = inputs.ravel().astype(np.intp)
-        for column, values in enumerate(d_embedded.reshape(-1, shape.width).T):
-            gradient.tokens[:, column] = np.bincount(rows, values, shape.n_embeddings)
-        return vector
+        _sum_rows(d_embedded.reshape(-1, shape.width), inputs.ravel().astype(np.intp), gradient.tokens)
+        return self._gradient_vector
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """``attention`` and ``attended`` are left unnormalised; ``hidden`` and ``odds`` have a column per token."""
         shape, weights = self.shape, self._weights
         embedded = weights.tokens.take(inputs, axis=0)
         embedded += weights.positions
         current = embedded[:, shape.context :].reshape(-1, shape.width)
-        queries = (current @ weights.query).reshape(-1, shape.stride, shape.width)
+        scaled_queries = (current @ (weights.query * EXP_SCALE)).reshape(-1, shape.stride, shape.width)
 
-        attention = self._exp(queries @ embedded.mT)
+        scores = scaled_queries @ embedded.mT
+        bound = max(scores.max(), -scores.min()) / EXP_SCALE
+        scores += EXP_SHIFT
+        attention = self._exp(scores, bound)
         attention *= self._causal_mask
-        lines = attention.reshape(-1, shape.window)
-        lines *= (1 / (lines @ np.ones(shape.window, lines.dtype)))[:, None]
+        share = 1 / (attention.reshape(-1, shape.window) @ np.ones(shape.window, attention.dtype))
         attended = (attention @ embedded).reshape(current.shape)
 
-        hidden = attended @ weights.value
-        hidden += current
-        logits = weights.output @ hidden.T
-        logits += weights.bias
-        return embedded, current, queries, attention, attended, hidden, self._exp(logits)
+        hidden = np.empty((shape.width + 1, len(current)), current.dtype)
+        stream = np.matmul(weights.value.T, attended.T, out=hidden[:-1])
+        stream *= share
+        stream += current.T
+        hidden[-1] = 1
+        output = np.hstack([weights.output, weights.bias])
+        bound = (np.abs(output) @ np.maximum(hidden.max(axis=1), -hidden.min(axis=1))).max()
+        output[:, -1] += EXP_SHIFT / EXP_SCALE
+        odds = self._exp((output * EXP_SCALE) @ hidden, bound)
+        return embedded, current, scaled_queries, attention, share, attended, hidden, odds
 
     @staticmethod
     def _places(targets: np.ndarray) -> np.ndarray:
-        """Where each target stands in the flattened matrix of classes by positions."""
-        return np.maximum(targets.ravel(), 0).astype(np.intp) * targets.size + np.arange(targets.size)
+        """Where each target stands in the flattened matrix of classes by positions; -1 falls on the last class."""
+        return targets.ravel() * np.intp(targets.size) + np.arange(targets.size)
+
+
+def _sum_rows(values: np.ndarray, rows: np.ndarray, sums: np.ndarray) -> None:
+    """Set each row of ``sums`` to the total of its ``values``, two columns at a time as complex numbers."""
+    pair = np.result_type(values, np.complex64)
+    sums[:] = 0
+    for column, addends in zip(sums.view(pair).T, values.view(pair).T):
+        np.add.at(column, rows, addends)
 
 
 def _sizes(shape: Shape) -> list[tuple[int, int]]:
