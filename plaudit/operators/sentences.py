@@ -26,7 +26,7 @@ _ELLIPSIS = ".."
 _WORD_WITH_PERIOD = rf"{_WORD}(?:\.(?![.\p{{Ll}}\p{{N}}]))?"
 _DOUBTFUL_BOUNDARY = rf"({_WORD}|\.\.)\.{CLOSING_MARK}*+{SPACE}++(?!\z)(?=(\p{{L}}*+))"
 
-# An abbreviation is an acronym or this short, has been seen this often, and has a period in over this share of its uses.
+# An abbreviation is an acronym or this short, is seen this often, and has a period in over this share of its uses.
 _MAX_LETTERS = 6
 _MIN_USES = 3
 _PERIOD_SHARE = 0.8

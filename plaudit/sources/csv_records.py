@@ -47,7 +47,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:
-    """Per ``split``: ``starts_open``, 1 if it starts inside quotes, and ``n_before``, the records that end before it."""
+    """Per ``split``: ``starts_open``, 1 if it starts inside quotes, and ``n_before``, the records ended so far."""
     in_file = Window.partitionBy("split.file").orderBy("split.file_block_start")
     last_lines = lines.groupBy("split").agg(F.max_by(F.struct("is_open", "n_ended"), "line_no").alias("last"))
     splits = _chain(last_lines.select("split", "last.*"), up_to_here(in_file))

@@ -20,6 +20,7 @@ from tests.support.odd_tables import START
 from tests.support.tables import assert_same_rows, run_sql, stored_rows, tuples
 
 FIELDS = st.lists(st.sampled_from([*'a ,;"\\\n\r\t#é\0\ufeff', "\r\n", "null", "\\N", '""']), max_size=5).map("".join)
+BODIES = st.lists(st.sampled_from([*'a,,""\n\n', "\r\n", "b\r "]), min_size=40, max_size=90).map("".join)
 
 
 @settings(max_examples=5)
@@ -50,7 +51,7 @@ def test_deliveries_are_read_as_the_standard_library_wrote_them(spark, records):
 
 
 @settings(max_examples=3)
-@given(st.lists(st.lists(st.sampled_from([*'a,,""\n\n', "\r\n", "b\r "]), max_size=90).map("".join), min_size=8, max_size=8))
+@given(st.lists(BODIES, min_size=8, max_size=8))
 def test_files_cut_into_many_splits_give_the_records_of_whole_deliveries(spark, tmp_path_factory, set_options, bodies):
     set_options({"spark.sql.files.maxPartitionBytes": 24})
     folder, texts = tmp_path_factory.mktemp("keyless"), [f"\ufeff\nreview,sentiment\r\n{body}" for body in bodies]

@@ -63,7 +63,8 @@ def test_scaling_the_counts_changes_no_abbreviation(spark):
     for factor in (1, 10_000):
         rows = [(word, n * factor, n_with_period * factor, 0) for word, n, n_with_period in counts]
         table = local_table(spark, rows, "word string, n bigint, n_with_period bigint, n_lower_case bigint")
-        assert_same_rows(SentenceModel.from_counts(table).abbreviations.rows.select("word"), zip(["dr", "e.g", "approx"]))
+        abbreviations = SentenceModel.from_counts(table).abbreviations.rows
+        assert_same_rows(abbreviations.select("word"), zip(["dr", "e.g", "approx"]))
 
 
 def test_addresses_and_rare_words_of_the_sample_are_no_abbreviations(spark, larger_data_dir):
