@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.llm.batches import on_all_cores
-from plaudit.llm.simhash import block_keys, window_fingerprints
+from plaudit.llm.simhash import block_keys, is_occupied, window_fingerprints
 from plaudit.llm.tables import KEY, attach, doc_id, keyed, row_key
 from plaudit.plans.limits import BROADCAST_BYTES
 from plaudit.plans.lineage import store
 from plaudit.plans.lookup import LookupTable
 
-# An item's length is rounded down to one of these, and all its windows of that size are indexed.
+# An item takes the largest of these that its words allow, and all its windows of that size are indexed.
 WINDOW_SIZES = (1, 3, 5, 7, 9, 11, 13, 17, 21, 27, 33, 41, 51, 63)
 
 
@@ -103,7 +103,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> LookupTable:
     ranked = items.rows.select("item", F.posexplode(F.array_distinct(_shingles(shingle_words))).alias("rank", "text"))
     shingles = F.sort_array(F.collect_list(F.struct("rank", "text", "weight"))).alias("shingles")
     weighted = items.rows.join(ranked.join(weights, "text").groupBy("item").agg(shingles), "item")
-    size = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= F.array_size("words")))
+    size = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size < F.array_size("words")))
     return LookupTable.store(weighted.withColumn("item_size", size), "item", sizes=F.collect_set("item_size"))
 
 
@@ -123,9 +123,13 @@ def _candidate_places(texts: DataFrame, items: LookupTable, radius: int) -> Data
     probes = window_fingerprints(texts, sizes).withColumn("key", F.explode(block_keys()))
     is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= radius
     place = *KEY, "item", (F.col("start") - F.col("offset")).alias("start_word"), "n_words"
+
+    def search(part: DataFrame) -> DataFrame:
+        near = probes.filter(is_occupied(F.col("key"), part)).join(F.broadcast(part), "key").filter(is_near)
+        return store(near.select(*place), "places")
+
     parts = (index.rows.filter(F.pmod(F.hash("*"), F.lit(n_parts)) == part) for part in range(n_parts))
-    found = [store(probes.join(F.broadcast(part), "key").filter(is_near).select(*place), "places") for part in parts]
-    return reduce(DataFrame.union, found)
+    return reduce(DataFrame.union, map(search, parts))
 
 
 def _words() -> Column:

@@ -4,6 +4,9 @@ Bit ``b`` of a window's fingerprint is the majority of bit ``b`` over the 64-bit
 (Charikar, 2002). All 64 votes are counted at once: a counter is one number per binary digit, and words
 are added to it by full adders made of bitwise operators. Windows of several sizes that start at the
 same word share one counter.
+
+Short words are the common ones, and would pull the fingerprints of unrelated texts together. Each is
+therefore hashed together with the word after it, so a window of ``size`` votes reads one word more.
 """
 
 from __future__ import annotations
@@ -12,16 +15,19 @@ from collections.abc import Sequence
 from itertools import combinations
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.sources.tables import local_table
+
 _N_BLOCKS = 4
 _BLOCK_BITS = 64 // _N_BLOCKS
+_SHORT_WORD = 3
 # A long text is handled in segments of this many windows, which bounds what one row can fan out to.
 _SEGMENT = 1024
 # The JVM doesn't compile methods of over 8,000 bytes, so a stage of generated code gets this many gates.
 _GATES_PER_STAGE = 60
-_AS_MANY_PARTITIONS = 2**31 - 1
 
 
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -30,10 +36,12 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     ``sizes`` are odd and ascending, so that no vote is tied.
     """
     carried = [name for name in rows.columns if name != "words"]
-    last = F.array_size("words") - sizes[0]
-    firsts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_SEGMENT)))).alias("first")
-    segment = F.slice("words", F.col("first") + 1, _SEGMENT + sizes[-1] - 1)
-    rows = rows.select("*", firsts).withColumn("hashes", F.transform(segment, lambda word: F.xxhash64(word)))
+    votes = F.transform("words", lambda word, place: _vote(word, F.get("words", place + 1)))
+    n_votes = F.array_size("votes") - 1
+    firsts = F.when(n_votes >= sizes[0], F.sequence(F.lit(0), n_votes - sizes[0], F.lit(_SEGMENT)))
+    segment = F.slice("votes", F.col("first") + 1, F.least(F.lit(_SEGMENT + sizes[-1] - 1), n_votes - F.col("first")))
+    rows = rows.withColumn("votes", votes).select(*carried, "votes", F.explode(firsts).alias("first"))
+    rows = _in_new_stage(rows.select(*carried, "first", segment.alias("hashes")))
     n_starts = F.least(F.lit(_SEGMENT), F.array_size("hashes") - sizes[0] + 1)
     rows = rows.select(*carried, "first", "hashes", F.explode(F.sequence(F.lit(0), n_starts - 1)).alias("place"))
     rows = rows.selectExpr("*", "first + place AS start", "array_size(hashes) - place AS n_left")
@@ -58,7 +66,7 @@ def block_keys(radius: int = 0) -> Column:
         for bits in combinations(range(_BLOCK_BITS), distance)
     ]
     keys = (
-        f"(shiftleft(shiftleft(size, 2) | {block}, {_BLOCK_BITS})"
+        f"(shiftleft(shiftleft(shiftright(size, 1), 2) | {block}, {_BLOCK_BITS})"
         f" | (shiftright(fingerprint, {block * _BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1})) ^ {flip}"
         for block in range(_N_BLOCKS)
         for flip in flips
@@ -66,6 +74,30 @@ def block_keys(radius: int = 0) -> Column:
     return F.expr(f"array({', '.join(keys)})")
 
 
+def is_occupied(key: Column, index: DataFrame) -> Column:
+    """Whether ``index`` has this block key, by a bitmap of all possible ones.
+
+    Most keys lead nowhere, and the bitmap, unlike a join's hash table, stays in the processor's cache.
+    """
+    bits = F.expr("bit_or(shiftleft(1L, int(key & 63)))").alias("bits")
+    filled = index.groupBy(F.shiftright("key", 6).alias("place")).agg(bits).toArrow()
+    places = filled["place"].to_numpy()
+    bitmap = np.zeros(places.max(initial=0) + 1, np.int64)
+    bitmap[places] = filled["bits"].to_numpy()
+    bitmap = local_table(index.sparkSession, [(bitmap,)], "bitmap array<bigint>").scalar()
+    word = F.get(bitmap, F.shiftright(key, 6).cast("int"))
+    return F.call_function("shiftright", word, key.cast("int")).bitwiseAND(1) == 1
+
+
+def _in_new_stage(rows: DataFrame) -> DataFrame:
+    """End a stage of generated code, by a ``coalesce`` that keeps all partitions."""
+    return rows.coalesce(2**31 - 1)
+
+
+def _vote(word: Column, following: Column) -> Column:
+    return F.xxhash64(word, F.when(F.length(word) <= _SHORT_WORD, following))
+
+
 class _Wire(NamedTuple):
     depth: int
     sql: str
@@ -91,12 +123,12 @@ class _Circuit:
         return names
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
-        """Add the gates' columns. A ``coalesce`` that keeps all partitions ends a stage of generated code."""
+        """Add the gates' columns."""
         n_gates = 0
         for depth, gates in sorted(self._layers.items()):
             rows, n_gates = rows.selectExpr("*", *gates).drop("hashes"), n_gates + len(gates)
             if depth in (1, len(self._layers)) or n_gates >= _GATES_PER_STAGE:
-                rows, n_gates = rows.coalesce(_AS_MANY_PARTITIONS), 0
+                rows, n_gates = _in_new_stage(rows), 0
         return rows
 
     def _add(self, counter: list[_Wire], addends: list[_Wire]) -> list[_Wire]:

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -48,11 +49,15 @@ def clean_rows():
 
 
 def test_fingerprints_are_the_majority_of_the_word_hashes(spark):
+    def vote(word, following):
+        own = xxhash.xxh64_intdigest(word, 42)
+        return own if len(word) > 3 else xxhash.xxh64_intdigest(following, own)
+
     texts, sizes = [prose(1, 1_100).split(), ["one"], [], None], (1, 5, 13, 33)
     rows = local_table(spark, enumerate(texts), "number int, words array<string>")
     expected = []
     for number, words in enumerate(texts):
-        hashes = np.array([xxhash.xxh64_intdigest(word, 42) for word in words or []], "<u8")
+        hashes = np.array([vote(*pair) for pair in pairwise(words or [])], "<u8")
         bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
         for size in sizes:
             majorities = (2 * bits[at : at + size].sum(axis=0) > size for at in range(len(bits) - size + 1))
@@ -64,7 +69,8 @@ def test_fingerprints_are_the_majority_of_the_word_hashes(spark):
 def test_fingerprints_within_the_radius_always_share_a_key(spark, radius):
     chance = random.Random(radius)
     evenly = [16 * (flip % 4) + 15 - flip // 4 for flip in range(radius)]
-    masks = [sum(1 << bit for bit in bits) for bits in [evenly, *(chance.sample(range(64), radius) for _ in range(500))]]
+    flips = [evenly, *(chance.sample(range(64), radius) for _ in range(500))]
+    masks = [sum(1 << bit for bit in bits) for bits in flips]
     originals = np.array([chance.getrandbits(64) for _ in masks], np.uint64)
     pairs = zip(originals.view(np.int64).tolist(), (originals ^ np.array(masks, np.uint64)).view(np.int64).tolist())
     rows = local_table(spark, pairs, "fingerprint bigint, near bigint").withColumn("size", F.lit(13))
@@ -107,7 +113,7 @@ def test_an_index_too_large_for_one_broadcast_drops_the_same_rows(spark, set_opt
 
 def test_a_prompt_that_all_items_share_weighs_little(spark):
     items = benchmark(spark, [(number, f"{PROMPT} number {number} please") for number in range(30)])
-    rows = documents(spark, [(1, f"{PROMPT} number"), (2, f"so {PROMPT} number 4 please")])
+    rows = documents(spark, [(1, f"{PROMPT} number unknown"), (2, f"so {PROMPT} number 4 please")])
     leaks = decontamination.find_leaks(rows, items, decontamination.LeakSettings(threshold=0.1))
     prompt_share = 13 * math.log(2) / (13 * math.log(2) + 2 * math.log(31))
     assert prompt_share < 0.8 < 13 / 15
