@@ -34,7 +34,7 @@ class LeakSettings:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 7
+    radius: int = 9
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:

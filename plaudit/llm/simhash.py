@@ -11,7 +11,7 @@ therefore hashed together with the word after it, so a window of ``size`` votes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
@@ -56,20 +56,20 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
 def block_keys(radius: int = 0) -> Column:
     """The multi-index keys of ``size`` and ``fingerprint`` (Norouzi et al., 2012).
 
-    If two fingerprints differ in at most ``radius`` bits, one of their four blocks differs in at most
-    a quarter of that. So they share a key when one side gives the radius, and lists each block's
-    variants up to that distance, and the other gives none.
+    Each of the four blocks is allowed about a quarter of ``radius``, so that exceeding every allowance takes
+    more than ``radius`` differing bits. Two fingerprints that near thus share a key when one side gives the
+    radius, and lists each block's variants within its allowance, and the other gives none.
     """
-    flips = [
-        sum(1 << bit for bit in bits)
-        for distance in range(radius // _N_BLOCKS + 1)
-        for bits in combinations(range(_BLOCK_BITS), distance)
-    ]
+
+    def flips(block: int) -> Iterator[int]:
+        for distance in range(max(0, radius - block) // _N_BLOCKS + 1):
+            yield from (sum(1 << bit for bit in bits) for bits in combinations(range(_BLOCK_BITS), distance))
+
     keys = (
         f"(shiftleft(shiftleft(shiftright(size, 1), 2) | {block}, {_BLOCK_BITS})"
         f" | (shiftright(fingerprint, {block * _BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1})) ^ {flip}"
         for block in range(_N_BLOCKS)
-        for flip in flips
+        for flip in flips(block)
     )
     return F.expr(f"array({', '.join(keys)})")
 

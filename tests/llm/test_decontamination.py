@@ -3,7 +3,7 @@
 import math
 import random
 import re
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -68,8 +68,8 @@ def test_fingerprints_are_the_majority_of_the_word_hashes(spark):
 @pytest.mark.parametrize("radius", [3, 7, 9])
 def test_fingerprints_within_the_radius_always_share_a_key(spark, radius):
     chance = random.Random(radius)
-    evenly = [16 * (flip % 4) + 15 - flip // 4 for flip in range(radius)]
-    flips = [evenly, *(chance.sample(range(64), radius) for _ in range(500))]
+    spreads = (counts for counts in product(range(radius + 1), repeat=4) if sum(counts) == radius)
+    flips = ([16 * block + bit for block, n in enumerate(ns) for bit in chance.sample(range(16), n)] for ns in spreads)
     masks = [sum(1 << bit for bit in bits) for bits in flips]
     originals = np.array([chance.getrandbits(64) for _ in masks], np.uint64)
     pairs = zip(originals.view(np.int64).tolist(), (originals ^ np.array(masks, np.uint64)).view(np.int64).tolist())
