@@ -71,7 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written below ``output_dir``, or a temporary folder, and read again."""
+    """Apply the stages to ``documents``. Each is written below ``output_dir``, or a temporary folder, and reread."""
     output_dir = output_dir or temporary_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
