@@ -6,6 +6,8 @@
    sets, under the leader of the first band that it shares, and hence exactly once.
 4. A leader's following is cut into blocks, and each pair of blocks is a tile for one task. Tiles return
    link counts and a spanning forest, never their pairs.
+5. A following of several blocks is first compared with its most central set. Those near enough to that
+   form a core, whose pairs need no tiles, so a huge group of near copies costs as much as its size.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.llm.batches import Columns, map_groups, map_texts
@@ -24,13 +26,17 @@ from plaudit.llm.minhash import Banding, ShingleSets
 from plaudit.llm.tables import KEY, KEY_SCHEMA, attach, doc_id, keyed, row_key, whole_text
 from plaudit.plans.lineage import store
 from plaudit.plans.lookup import LookupTable
+from plaudit.sources.tables import local_table
+
+_LINKS = "node bigint, root bigint, n_links bigint"
+_CROWDED = "node bigint, n_rows bigint, home bigint, is_near boolean"
 
 
 @dataclass(frozen=True)
 class JoinSettings:
     """A pair at ``threshold`` is found with probability ``recall``; a more similar one, more surely still.
 
-    A block has about ``block_sets`` sets or ``block_shingles`` shingles at most. Neither changes the result.
+    A block has about ``block_sets`` sets or ``block_shingles`` shingles at most. Neither loses a link.
     """
 
     n_words: int = 5
@@ -54,7 +60,8 @@ def similarity_classes(documents: DataFrame, settings: JoinSettings = JoinSettin
     an n-gram are linked if their words are equal, so null and blank texts make up one class. A class
     without any id has a null class_id. Other columns are left out.
     """
-    signatures, classes = _classify(documents, settings)
+    # Jaccard distance is a metric, so sets within half the distance allowed of one centre are all linked.
+    signatures, classes = _classify(documents, settings, core_similarity=(1 + settings.threshold) / 2 + 1e-9)
     rows = classes.join(signatures.select("digest", "doc_id"), "left")
     class_id = F.coalesce("first.doc_id", "doc_id").alias("class_id")
     return rows.select("doc_id", class_id, *(F.coalesce(n, F.lit(0)).alias(n) for n in ("n_links", "n_copies")))
@@ -62,7 +69,8 @@ def similarity_classes(documents: DataFrame, settings: JoinSettings = JoinSettin
 
 def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep one row of each class, one with the least doc_id, with all its columns."""
-    signatures, classes = _classify(documents, settings)
+    # Sets that are linked to one centre are in one class, whether or not they are linked to each other.
+    signatures, classes = _classify(documents, settings, core_similarity=settings.threshold)
     members = classes.join(signatures.select("digest", *KEY))
     is_first = (F.col("row_id") == F.col("first.row_id")) & (F.col("row_version") == F.col("first.row_version"))
     marked = attach(keyed(documents), members.select(*KEY, is_first.alias("is_first")).distinct(), "left")
@@ -70,7 +78,7 @@ def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
     return kept.select("document.*")
 
 
-def _classify(documents: DataFrame, settings: JoinSettings) -> tuple[DataFrame, LookupTable]:
+def _classify(documents: DataFrame, settings: JoinSettings, core_similarity: float) -> tuple[DataFrame, LookupTable]:
     """Each row's digest, and for the digests with any link: the class's first row, n_links and n_copies."""
     texts = documents.select(*row_key(), doc_id(), whole_text())
     schema = f"{KEY_SCHEMA}, doc_id bigint, digest binary, n_shingles bigint, bands array<bigint>"
@@ -80,10 +88,12 @@ def _classify(documents: DataFrame, settings: JoinSettings) -> tuple[DataFrame,
     sets = signatures.groupBy("digest").agg(first, F.count("*").alias("n_rows"))
     sets = store(sets.select(F.monotonically_increasing_id().alias("node"), "digest", "n_rows", "set.*"), "sets")
 
-    tiled = attach(texts.drop("doc_id"), _candidates(sets, settings), "inner").dropDuplicates(["node"])
-    tiled = tiled.select("node", "n_rows", "leaders", "text", F.inline("tiles"))
-    schema = "node bigint, root bigint, n_links bigint"
-    links = store(map_groups(tiled, ["leader", "low", "high"], partial(_verify, settings=settings), schema), "links")
+    followers = _followers(sets, settings.banding.n_bands)
+    crowded = _crowded_sets(texts, followers, settings, core_similarity)
+    tiled = _with_texts(_with_tiles(followers, crowded, settings), texts)
+    tiled = tiled.select("node", "n_rows", "leaders", "core", "text", F.inline("tiles"))
+    verified = map_groups(tiled, ["leader", "low", "high"], partial(_verify, settings=settings), _LINKS)
+    links = store(verified.union(_links_within_cores(crowded.filter("is_near"))), "links")
 
     linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = linked.join(connected_components(links.select("node", "root")), "node")
@@ -100,32 +110,82 @@ def _classify(documents: DataFrame, settings: JoinSettings) -> tuple[DataFrame,
     return signatures, LookupTable.store(firsts.join(members.drop("first")).drop("component"), "digest")
 
 
-def _candidates(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The sets that share a bucket, with their leader in every band and the tiles that need them."""
-    entries = sets.select("node", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
+def _followers(sets: DataFrame, n_bands: int) -> DataFrame:
+    """The sets that share a bucket: their ``leaders`` by band, a lone set leading itself, and the ``shared`` ones."""
+    entries = sets.select("node", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     followed = LookupTable.store(buckets.filter("size > 1").drop("size"), "bucket").join(entries)
     by_band = F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("by_band")
-    followers = store(followed.groupBy("node", "n_shingles").agg(by_band), "followers")
-
-    following = followers.select("node", "n_shingles", F.explode(F.array_distinct(F.map_values("by_band"))))
-    following = following.withColumnRenamed("col", "leader")
-    load = F.greatest(F.count("*") / settings.block_sets, F.sum("n_shingles") / settings.block_shingles)
-    sizes = following.groupBy("leader").agg(F.least(F.ceil(load), F.count("*")).cast("int").alias("n_blocks"))
-    following = LookupTable.store(sizes.filter("n_blocks > 1"), "leader").join(following, "left").fillna(1, "n_blocks")
-
-    block = F.pmod(F.hash("node"), "n_blocks")
-    tiles = F.transform(
-        F.sequence(F.lit(0), F.col("n_blocks") - 1),
-        lambda other: F.struct(
-            "leader", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"), block.alias("block")
-        ),
-    )
-    tiles = following.groupBy("node").agg(F.flatten(F.collect_list(tiles)).alias("tiles"))
-    bands = F.sequence(F.lit(0), F.lit(settings.banding.n_bands - 1))
+    followers = followed.groupBy("node").agg(by_band)
+    followers = followers.join(sets.select("node", "n_rows", "n_shingles", "first.*"), "node")
+
+    bands = F.sequence(F.lit(0), F.lit(n_bands - 1))
     leaders = F.transform(bands, lambda band: F.coalesce(F.try_element_at("by_band", band), F.col("node")))
-    candidates = followers.join(tiles, "node").join(sets.select("node", "n_rows", "first.*"), "node")
-    return candidates.select(*KEY, "node", "n_rows", leaders.alias("leaders"), "tiles")
+    followers = followers.withColumns({"leaders": leaders, "shared": F.array_distinct(F.map_values("by_band"))})
+    return store(followers.drop("by_band", "doc_id"), "followers")
+
+
+def _crowded_sets(texts: DataFrame, followers: DataFrame, settings: JoinSettings, similarity: float) -> DataFrame:
+    """Each set in a following of several blocks: the least such leader, its ``home``, and if it ``is_near`` its centre.
+
+    The centre of a home is the set that most bands put into such followings.
+    """
+    following = followers.withColumn("leader", F.explode("shared")).groupBy("leader")
+    crowds = LookupTable.store(following.agg(_n_blocks(F.lit(True), settings).alias("n")).filter("n > 1"), "leader")
+    if not crowds.n_rows:
+        return local_table(texts.sparkSession, [], _CROWDED)
+
+    bands = crowds.join(followers.withColumn("leader", F.explode("leaders"))).groupBy(*KEY, "node", "n_rows")
+    home = F.min("leader").alias("home"), F.min_by("n", "leader").alias("n")
+    members = store(bands.agg(*home, F.count("*").alias("n_bands")), "crowds")
+    centres = members.groupBy("home").agg(F.max_by("node", F.struct("n_bands", "node")).alias("centre"))
+    every_block, own_block = F.sequence(F.lit(0), F.col("n") - 1), F.array(F.pmod(F.hash("node"), "n"))
+    block = F.explode(F.when(F.col("node") == F.col("centre"), every_block).otherwise(own_block))
+    blocks = _with_texts(LookupTable.store(centres, "home").join(members), texts).withColumn("block", block)
+    compare = partial(_compare_with_centre, n_words=settings.n_words, similarity=similarity)
+    return store(map_groups(blocks, ["home", "block"], compare, _CROWDED).distinct(), "cores")
+
+
+def _with_tiles(followers: DataFrame, crowded: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add each set's ``core``, which is its own alone if it has none, and the ``tiles`` that need it.
+
+    Under a leader, the core of that leader's home fills the blocks below zero, and these never meet.
+    """
+    core = F.when(F.col("is_near"), F.col("home")).otherwise(-1 - F.col("node"))
+    followers = followers.join(crowded.drop("n_rows"), "node", "left").withColumn("core", core)
+    homes = LookupTable.store(crowded.select(F.col("node").alias("leader"), "home"), "leader")
+    following = homes.join(followers.select("node", "n_shingles", "core", F.explode("shared").alias("leader")), "left")
+
+    is_inner = F.col("core").eqNullSafe(F.col("home"))
+    sizes = _n_blocks(is_inner, settings).alias("n_inner"), _n_blocks(~is_inner, settings).alias("n_outer")
+    sizes = following.groupBy("leader").agg(*sizes).filter("n_inner > 0 OR n_outer > 1")
+    following = LookupTable.store(sizes, "leader").join(following, "left").fillna({"n_inner": 0, "n_outer": 1})
+
+    def tile(other: Column) -> Column:
+        low, high = F.least(block, other).alias("low"), F.greatest(block, other).alias("high")
+        return F.struct("leader", low, high, block.alias("block"))
+
+    block = F.when(is_inner, -1 - F.pmod(F.hash("node"), "n_inner")).otherwise(F.pmod(F.hash("node"), "n_outer"))
+    partners = F.sequence(F.when(is_inner, 0).otherwise(-F.col("n_inner")), F.col("n_outer") - 1)
+    tiles = F.flatten(F.collect_list(F.transform(partners, tile))).alias("tiles")
+    tiles = following.filter("n_outer > 0").groupBy("node").agg(tiles)
+    return followers.join(tiles, "node").select(*KEY, "node", "n_rows", "leaders", "core", "tiles")
+
+
+def _n_blocks(is_counted: Column, settings: JoinSettings) -> Column:
+    n_sets, n_shingles = F.count_if(is_counted), F.sum(F.when(is_counted, F.col("n_shingles")))
+    load = F.greatest(n_sets / settings.block_sets, n_shingles / settings.block_shingles)
+    return F.least(F.ceil(load), n_sets).cast("int")
+
+
+def _with_texts(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    return attach(texts.drop("doc_id"), sets, "inner").dropDuplicates(["node"])
+
+
+def _links_within_cores(members: DataFrame) -> DataFrame:
+    cores = members.groupBy("home").agg(F.min("node").alias("root"), F.sum("n_rows").alias("n_core_rows"))
+    links = LookupTable.store(cores, "home").join(members)
+    return links.select("node", "root", (F.col("n_core_rows") - F.col("n_rows")).alias("n_links")).filter("n_links > 0")
 
 
 def _sign(chunk: pa.RecordBatch, settings: JoinSettings) -> Columns:
@@ -139,12 +199,18 @@ def _sign(chunk: pa.RecordBatch, settings: JoinSettings) -> Columns:
     }
 
 
+def _compare_with_centre(block: pa.Table, n_words: int, similarity: float) -> Columns:
+    centre = np.flatnonzero(block["node"].to_numpy() == block["centre"].to_numpy()).repeat(len(block))
+    similarities = ShingleSets.of(block["text"].combine_chunks(), n_words).similarities(np.arange(len(block)), centre)
+    return {**{name: block[name] for name in ("node", "n_rows", "home")}, "is_near": similarities >= similarity}
+
+
 def _verify(tile: pa.Table, settings: JoinSettings) -> Columns:
-    nodes, n_rows, blocks = (tile[name].to_numpy() for name in ("node", "n_rows", "block"))
+    nodes, n_rows, blocks, cores = (tile[name].to_numpy() for name in ("node", "n_rows", "block", "core"))
     leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
     lows, highs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
 
-    is_open = (lows[:, None] < highs) | (low != high)
+    is_open = ((lows[:, None] < highs) | (low != high)) & (cores[lows, None] != cores[highs])
     is_ours = np.zeros_like(is_open)
     for leaders in tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).T:
         meet = is_open & (leaders[lows, None] == leaders[highs])
@@ -156,8 +222,7 @@ def _verify(tile: pa.Table, settings: JoinSettings) -> Columns:
     ones, others = lows[ones], highs[others]
 
     sets = ShingleSets.of(tile["text"].combine_chunks(), settings.n_words)
-    overlaps = sets.overlaps(ones, others)
-    is_link = overlaps / (sets.sizes[ones] + sets.sizes[others] - overlaps) >= settings.threshold
+    is_link = sets.similarities(ones, others) >= settings.threshold
     ends = np.concatenate([ones[is_link], others[is_link]])
     partners = np.concatenate([others[is_link], ones[is_link]])
 

@@ -1,4 +1,4 @@
-"""Word n-gram sets of a chunk of texts, their MinHash bands, and their exact overlaps."""
+"""Word n-gram sets of a chunk of texts, their MinHash bands, and their exact similarities."""
 
 from __future__ import annotations
 
@@ -79,8 +79,8 @@ class ShingleSets:
             bands[number // banding.n_rows] = scramble(bands[number // banding.n_rows] + minima)
         return bands.view(np.int64).T
 
-    def overlaps(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """The size of each pair's intersection, by bit sets over the shingles that several sets have."""
+    def similarities(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Each pair's exact Jaccard similarity, by bit sets over the shingles that several sets have."""
         codes, _ = pd.factorize(self.hashes)
         is_shared = np.bincount(codes) > 1
         holder, bit = owners(self.sizes)[is_shared[codes]], (np.cumsum(is_shared) - 1)[codes[is_shared[codes]]]
@@ -93,4 +93,4 @@ class ShingleSets:
             for first in range(0, len(ones), _PAIRS_AT_ONCE):
                 pairs = slice(first, first + _PAIRS_AT_ONCE)
                 overlaps[pairs] += np.bitwise_count(packed[ones[pairs]] & packed[others[pairs]]).sum(1, np.int64)
-        return overlaps
+        return np.where(ones == others, 1, overlaps / (self.sizes[ones] + self.sizes[others] - overlaps))

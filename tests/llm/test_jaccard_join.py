@@ -19,7 +19,7 @@ def plain_classes(rows):
         return {tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4))}
 
     sets = [shingles([word.decode() for word in (text or "").lower().encode().split()]) for _, text, *_ in rows]
-    links = [{at for at, other in enumerate(sets) if 9 * len(own & other) >= 4 * (len(own) + len(other))} for own in sets]
+    links = [{at for at, b in enumerate(sets) if 9 * len(a & b) >= 4 * (len(a) + len(b))} for a in sets]
     for (key, *_), own, linked in zip(rows, sets, links):
         reached = linked
         while (wider := set().union(*(links[at] for at in reached))) != reached:
@@ -51,9 +51,24 @@ def test_classes_and_links_are_the_same_in_one_tile_or_many(spark, settings):
     assert {(2, 1, 1, 0), (4, 4, 0, 0), (311, 300, 1, 0), (9006, 6, 1, 0), (9008, 9008, 1, 1)} < set(found)
 
 
+def test_a_tight_group_of_near_copies_is_counted_without_any_tile(spark, monkeypatch):
+    rows = [(key, f"{prose('shared', 400)} {key}") for key in range(300)]
+    n_tiled, with_tiles = [], jaccard_join._with_tiles
+
+    def counting(*arguments):
+        tiled = with_tiles(*arguments)
+        n_tiled.append(tiled.count())
+        return tiled
+
+    monkeypatch.setattr(jaccard_join, "_with_tiles", counting)
+    found = jaccard_join.similarity_classes(documents(spark, rows), JoinSettings(block_sets=20))
+    assert_same_rows(found, [(key, 0, 299, 0) for key in range(300)])
+    assert n_tiled == [0]
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = mixed_rows()
-    kept = jaccard_join.drop_near_duplicates(documents(spark, rows))
+    kept = jaccard_join.drop_near_duplicates(documents(spark, rows), JoinSettings(block_sets=9))
     expected = {row for row, (key, class_id, *_) in zip(rows, plain_classes(rows)) if key == class_id}
     assert_same_rows(kept.select("doc_id", "text"), expected)
     assert own_columns_are_intact(kept)
