@@ -59,7 +59,7 @@ class Fit:
     mean_margin: float = 0.0
     next_mean_margin: float = 0.0
 
-    def review(self, totals: Row) -> None:
+    def assess(self, totals: Row) -> None:
         """Finish at the point just tried, go on from it, or go back."""
         objective, typical_bend = totals.loss + totals.penalty, _TYPICAL_LOSS_CURVATURE * self.c * self.n_rows
         self.is_done = (totals.promise + totals.residual**2 / typical_bend) / 2 <= TOLERANCE * objective
@@ -91,7 +91,7 @@ def descend(vectors: DataFrame, start: LookupTable, fits: Sequence[Fit]) -> Data
     try:
         for step in range(max_steps + 1):
             terms = _with_sums(terms, n_weights, vectors, fits)
-            if newly_done := _review(terms, fits):
+            if newly_done := _assess(terms, fits):
                 finished.append(terms.filter(F.col("fit").isin(newly_done)).select("index", "fit", "w"))
             if all(fit.is_done for fit in fits):
                 return _with_weights(start.rows, reduce(DataFrame.union, finished)) if step else start.rows
@@ -134,8 +134,8 @@ def _with_sums(terms: DataFrame, n_weights: int, vectors: DataFrame, fits: Seque
     return checkpoint(running.select(terms.columns).join(sums.hint("merge"), ["index", "fit"]))
 
 
-def _review(terms: DataFrame, fits: Sequence[Fit]) -> list[int]:
-    """Let each unfinished fit review its totals, and return those that are now done."""
+def _assess(terms: DataFrame, fits: Sequence[Fit]) -> list[int]:
+    """Let each unfinished fit assess its totals, and return those that are now done."""
     sloped = _with_state(terms, fits).selectExpr("*", "c * x_residual + (1 - l1) * w AS slope")
     of_terms = {
         "penalty": "l1 * abs(w) + (1 - l1) * w * w / 2",
@@ -147,7 +147,7 @@ def _review(terms: DataFrame, fits: Sequence[Fit]) -> list[int]:
         *(F.expr(f"sum(if(index = {_INTERCEPT}, c * x_{n}, 0D)) AS {n}") for n in ("residual", "bend", "loss")),
     ).collect()
     for row in totals:
-        fits[row.fit].review(row)
+        fits[row.fit].assess(row)
     return [row.fit for row in totals if fits[row.fit].is_done]
 
 
