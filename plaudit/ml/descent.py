@@ -165,7 +165,7 @@ def _step(terms: DataFrame, fits: Sequence[Fit]) -> tuple[DataFrame, int]:
     terms = _with_state(terms, fits).filter(f"c * x >= l1 OR index = {_INTERCEPT}")
     terms = terms.selectExpr("*", "x / n_rows AS mean").selectExpr("*", f"if(is_accepted, {here}, best) AS base")
     weight = _shrunk(target, "rate * l1 / base.curvature")
-    terms = terms.selectExpr("index", "n_docs", "fit", f"{weight} AS w", "base AS best", "x")
+    terms = checkpoint(terms.selectExpr("index", "n_docs", "fit", f"{weight} AS w", "base AS best", "x"))
     of_mean_row = F.expr(f"sum(if(index = {_INTERCEPT}, 0D, w * x))")
     totals = terms.groupBy("fit").agg(of_mean_row, F.count_if(F.col("w") != 0)).collect()
     for number, product, _ in totals:
