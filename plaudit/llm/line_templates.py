@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.functions.arrays import bind
 from plaudit.llm.batches import Columns, map_texts
 from plaudit.llm.tables import KEY, KEY_SCHEMA, attach, keyed, row_key, whole_text
 from plaudit.llm.words import Words, offsets_of, owners, places, scramble, segment_sums
@@ -67,10 +68,13 @@ def drop_template_lines(
         doomed = doomed.filter(F.col("text_hash") != F.col("first.text_hash"))
     rows = attach(keyed(documents), doomed.groupBy(KEY).agg(F.collect_set("line_no").alias("dropped")), "left")
 
-    rows = rows.withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split("document.text", "\n")))
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "dropped")
-    text = F.array_join(F.transform(staying, lambda line_no: F.get("lines", line_no)), "\n")
-    cleaned = F.col("document").withField("text", F.coalesce(text, "document.text"))
+    def rejoined(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "dropped")
+        return F.array_join(F.transform(staying, lambda line_no: F.get(lines, line_no)), "\n")
+
+    text = F.col("document.text")
+    text = F.when(F.isnull("dropped"), text).otherwise(bind(F.split(text, "\n"), rejoined))
+    cleaned = F.col("document").withField("text", text)
     cleaned = cleaned.withField("n_lines_dropped", F.coalesce(F.array_size("dropped"), F.lit(0)))
     return rows.select(cleaned.alias("document")).select("document.*")
 
