@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import uuid
 import weakref
 import zipfile
@@ -38,6 +40,7 @@ def map_batches(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield from pa.Table.from_pydict(columns, arrow_schema).to_batches()
+        release_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -79,6 +82,13 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes < cores * _SMALL_BYTES_PER_CORE else rows
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker lives on between stages, and would else keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def supply_library(spark: SparkSession) -> None:
     """Send the library's source to the executors, once per application, so that it needn't be installed there."""
     if spark.sparkContext in _supplied:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.llm.batches import on_all_cores, supply_library, text_chunks
+from plaudit.llm.batches import Columns, map_batches, on_all_cores, release_memory, supply_library, text_chunks
 from plaudit.llm.insult_model import InsultModel, SvmSettings
 from plaudit.llm.tables import doc_id, whole_text
 from plaudit.plans.lineage import store
@@ -31,11 +33,27 @@ class SampleBounds:
 def train(
     documents: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBounds(), svm: SvmSettings = SvmSettings()
 ) -> InsultModel:
-    """Fit on the documents, which may be single sentences, that ``labels`` (doc_id, toxic 0 or 1) covers.
+    """Fit on the ``training_sample`` of documents, which may be single sentences.
 
-    The sample is drawn by a hash of the text, so it depends on neither ids nor partitioning. Equal texts
-    count once, with their majority label; a tie is toxic. Null labels and null ids teach nothing. With
-    only one class, or none, the model gives every text the same score.
+    The fit runs on an executor, and only the model comes back. With only one class, or none, the model
+    gives every text the same score.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        texts, is_toxic = pa.concat_batches(list(batches)).columns
+        yield {"model": [pickle.dumps(InsultModel.fit(texts, is_toxic.to_numpy(zero_copy_only=False), svm))]}
+
+    sample = training_sample(documents, labels, bounds).repartition(1).sortWithinPartitions("draw").drop("draw")
+    if fitted := map_batches(sample, fit, "model binary").collect():
+        return pickle.loads(fitted[0].model)
+    return InsultModel.fit(pa.array([], pa.string()), np.zeros(0, bool), svm)
+
+
+def training_sample(documents: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBounds()) -> DataFrame:
+    """``draw``, ``text`` and ``toxic`` of a bounded sample of the documents that ``labels`` (doc_id, toxic) covers.
+
+    The draw is a hash of the text, so it depends on neither ids nor partitioning. Equal texts count once,
+    with their majority label; a tie is toxic. Labels other than 0 and 1, and null ids, teach nothing.
     """
     texts = documents.select(doc_id(), whole_text()).withColumn("draw", F.xxhash64("text"))
     labels = labels.select("doc_id", F.col("toxic").cast("int")).filter(F.col("toxic").isin(0, 1))
@@ -47,8 +65,7 @@ def train(
         *_draw(known, False, bounds.clean_texts, bounds.clean_bytes),
     ]
     drawn = F.broadcast(local_table(documents.sparkSession, drawn, "draw bigint, toxic boolean"))
-    sample = texts.drop("doc_id").join(drawn, "draw").distinct().toArrow().sort_by("draw")
-    return InsultModel.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), svm)
+    return texts.drop("doc_id").join(drawn, "draw").distinct()
 
 
 def score_documents(documents: DataFrame, model: InsultModel, threshold: float = 0.7) -> DataFrame:
@@ -78,6 +95,7 @@ def _judge(spark: SparkSession, model: InsultModel) -> Column:
     def judge(texts: pa.Array) -> pa.Array:
         chunks = text_chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
         judged = [pa.StructArray.from_arrays(model.score(chunk["text"]), ["score", "worst_word"]) for chunk in chunks]
+        release_memory()
         return pa.concat_arrays(judged)
 
     supply_library(spark)

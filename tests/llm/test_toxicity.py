@@ -98,12 +98,12 @@ def test_every_awkward_row_is_scored_by_its_whole_text(spark, model):
     assert own_columns_are_intact(kept)
 
 
-def test_the_fit_sees_no_more_than_its_bounds(spark, monkeypatch):
-    monkeypatch.setattr(InsultModel, "fit", lambda texts, is_toxic, settings: (texts, is_toxic))
+def test_the_fit_sees_no_more_than_its_bounds(spark):
     rows = labelled_sentences()
     texts, marks = documents(spark, [row[:2] for row in rows]), labels(spark, [row[::2] for row in rows])
-    sample, is_toxic = toxicity.train(texts, marks, toxicity.SampleBounds(toxic_texts=7, clean_bytes=1_000))
-    assert is_toxic.sum() == 7 and 900 < len("".join(sample.filter(~is_toxic).to_pylist())) <= 1_000
+    sample = toxicity.training_sample(texts, marks, toxicity.SampleBounds(toxic_texts=7, clean_bytes=1_000)).collect()
+    assert sum(row.toxic for row in sample) == 7
+    assert 900 < sum(len(row.text) for row in sample if not row.toxic) <= 1_000
 
 
 @pytest.mark.parametrize("is_toxic", [[False, False], [True, True], [True, False]])
@@ -122,5 +122,6 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, larger_data_dir):
     scored = {row[0]: row for row in tuples(queries.string_kernel_toxicity(spark, larger_data_dir))}
     assert len(scored) == len(stored_rows(larger_data_dir, "documents"))
     assert all(row[1] == (zlib.crc32(b"%d" % key) % 3 == 1) for key, row in scored.items())
-    cells = Counter((toxic, scored[key][3]) for key, _, toxic in stored_rows(larger_data_dir, "labels") if scored[key][1])
+    truths = stored_rows(larger_data_dir, "labels")
+    cells = Counter((toxic, scored[key][3]) for key, _, toxic in truths if scored[key][1])
     assert cells[1, 1] > 3 * cells[1, 0] and cells[1, 1] > 10 * cells[0, 1]
