@@ -11,7 +11,7 @@ therefore hashed together with the word after it, so a window of ``size`` votes
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 from typing import NamedTuple
 
@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.functions.arrays import constant
 from plaudit.sources.tables import local_table
 
 _N_BLOCKS = 4
@@ -61,17 +62,16 @@ def block_keys(radius: int = 0) -> Column:
     radius, and lists each block's variants within its allowance, and the other gives none.
     """
 
-    def flips(block: int) -> Iterator[int]:
-        for distance in range(max(0, radius - block) // _N_BLOCKS + 1):
-            yield from (sum(1 << bit for bit in bits) for bits in combinations(range(_BLOCK_BITS), distance))
-
-    keys = (
-        f"(shiftleft(shiftleft(shiftright(size, 1), 2) | {block}, {_BLOCK_BITS})"
-        f" | (shiftright(fingerprint, {block * _BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1})) ^ {flip}"
-        for block in range(_N_BLOCKS)
-        for flip in flips(block)
-    )
-    return F.expr(f"array({', '.join(keys)})")
+    def key(block: int) -> Column:
+        bits = F.shiftright("fingerprint", block * _BLOCK_BITS).bitwiseAND((1 << _BLOCK_BITS) - 1)
+        return F.expr(f"shiftleft(shiftleft(shiftright(size, 1), 2) | {block}, {_BLOCK_BITS})").bitwiseOR(bits)
+
+    def variants(block: int) -> Column:
+        distances = range(max(0, radius - block) // _N_BLOCKS + 1)
+        flips = [sum(1 << bit for bit in bits) for n in distances for bits in combinations(range(_BLOCK_BITS), n)]
+        return F.transform(constant(flips, "array<bigint>"), lambda flip: key(block).bitwiseXOR(flip))
+
+    return F.concat(*map(variants, range(_N_BLOCKS))) if radius else F.array(*map(key, range(_N_BLOCKS)))
 
 
 def is_occupied(key: Column, index: DataFrame) -> Column:
