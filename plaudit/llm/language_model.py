@@ -3,16 +3,16 @@
 The probability of a subword is that of its class, which the network predicts from the subwords
 before it, times its share within the class. Classes and shares come from counts over all training texts.
 
-Training covers every training token. The texts are dealt into shards of bounded size; in each round,
+Training covers every training token. The texts are dealt into shards of bounded size; in each wave,
 tasks run Adam on one shard each from the current weights, and their results are averaged (local SGD).
-The first round has one shard, which gives all later ones a common start, and each round has more.
+The first wave has one shard, which gives all later ones a common start, and each wave has more.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from plaudit.llm import unigram
 from plaudit.llm.attention import Network, Shape, initial_vector
 from plaudit.llm.batches import Columns, map_batches, map_groups, map_texts, text_chunks
-from plaudit.llm.subwords import CHUNK_BYTES, Vocabulary
+from plaudit.llm.subwords import Vocabulary
 from plaudit.llm.tables import doc_id, whole_text
 from plaudit.llm.words import from_binary, offsets_of, places, segment_sums, to_binary
 from plaudit.plans.lineage import store
 
+_CHUNK_BYTES = 8 << 20
 _CLUSTERING_STEPS = 20
 _SCORED_WINDOWS = 512
 
@@ -45,7 +46,7 @@ class ModelSettings:
     learning_rate: float = 0.03
     batch_windows: int = 384
     shard_tokens: int = 3_000_000
-    round_growth: int = 12
+    wave_growth: int = 12
     max_epochs: int = 40
     common_word_bytes: int = 6 << 20
 
@@ -65,7 +66,8 @@ def score_documents(
     texts = documents.select(doc_id(), F.coalesce(held_out, F.lit(True)).alias("held_out"), whole_text())
     word_counts = unigram.WordCounts.of(texts.filter("NOT held_out"), settings.common_word_bytes)
     encode = partial(_encode, vocabulary=vocabulary, common=word_counts.common)
-    encoded = map_texts(texts, encode, f"doc_id bigint, held_out boolean, ids binary, {unigram.TALLY_SCHEMA}", CHUNK_BYTES)
+    schema = f"doc_id bigint, held_out boolean, ids binary, {unigram.TALLY_SCHEMA}"
+    encoded = map_texts(texts, encode, schema, _CHUNK_BYTES)
     encoded = store(encoded.withColumn("row", F.monotonically_increasing_id()), "subword-ids")
 
     model = LanguageModel.fit(encoded.filter("NOT held_out"), vocabulary.size, settings)
@@ -146,8 +148,8 @@ class LanguageModel:
             means = trained.groupBy("place").agg(mean.alias("mean")).toArrow()
             vector = model.vector.copy()
             vector[means["place"].to_numpy()] = means["mean"].to_numpy()
-            model = LanguageModel(self.shape, self.embedding_of, self.class_of, self.log_share_of, vector)
-            first, size = first + size, size * settings.round_growth
+            model = replace(model, vector=vector)
+            first, size = first + size, size * settings.wave_growth
         return model
 
     def _train_shard(self, shard: pa.Table, settings: ModelSettings, n_epochs: int, is_first: bool) -> Columns:
@@ -162,7 +164,7 @@ class LanguageModel:
         return {"place": np.arange(size), "value": network.vector, "n_windows": np.full(size, len(windows))}
 
     def _windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Overlapping windows whose last ``stride`` ids cover each text and its end once; and how many each text has."""
+        """Overlapping windows whose last ``stride`` ids cover each text and its end once, and each text's count."""
         stride, end = self.shape.stride, len(self.class_of) - 2
         opening = np.full(self.shape.context + 1, end, ids.dtype)
         closing = np.array([end, *[end + 1] * stride], ids.dtype)

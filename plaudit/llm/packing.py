@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.llm.batches import Columns, map_groups, map_texts
-from plaudit.llm.subwords import CHUNK_BYTES, Vocabulary
+from plaudit.llm.subwords import Vocabulary
 from plaudit.llm.tables import doc_id, store_with_totals, whole_text
 from plaudit.llm.words import Words, offsets_of, owners, places, to_binary
 
+_CHUNK_BYTES = 4 << 20
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACES = "piece_key bigint, sequence_id bigint, offset bigint"
 
@@ -32,7 +33,7 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int
     a repeated one or one without an id. Other columns are left out.
     """
     cut = partial(_cut, vocabulary=vocabulary, capacity=capacity, end_id=end_id)
-    return map_texts(documents.select(doc_id(), whole_text()), cut, _PIECES, CHUNK_BYTES)
+    return map_texts(documents.select(doc_id(), whole_text()), cut, _PIECES, _CHUNK_BYTES)
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 50_000) -> DataFrame:
@@ -114,7 +115,7 @@ def best_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int
 
 def _cut(chunk: pa.RecordBatch, vocabulary: Vocabulary, capacity: int, end_id: int) -> Columns:
     ids, offsets = vocabulary.encode(Words.of(chunk["text"]))
-    ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
+    ids = np.insert(ids, offsets[1:], end_id).astype("<i4", copy=False)
     n_ids = np.diff(offsets) + 1
     n_pieces = -(-n_ids // capacity)
     document, piece = owners(n_pieces), places(n_pieces)

@@ -18,9 +18,6 @@ from tokenizers import Tokenizer
 
 from plaudit.llm.words import Words, offsets_of
 
-# Every chunk is compared with the whole word cache, so tokenising pays best on large chunks.
-CHUNK_BYTES = 8 << 20
-
 _CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 2_000
 _ID_LISTS = pa.list_(pa.int32())
