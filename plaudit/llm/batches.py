@@ -26,6 +26,9 @@ from plaudit.sources import files
 
 Columns = Mapping[str, Any]
 
+# A batch is held several times over, outside the JVM's heap and in the worker. This one just fits a large chunk.
+_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
 _SMALL_BYTES_PER_CORE = 4 << 20
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -34,7 +37,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply ``function`` to each partition's batches. It yields the columns of ``schema`` by name."""
-    supply_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +57,7 @@ def map_texts(
 
 def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``function`` to each group. The caller sees to it that groups are of bounded size."""
-    supply_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(group: pa.Table) -> pa.Table:
@@ -89,10 +92,16 @@ def release_memory() -> None:
         trim(0)
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once per application, so that it needn't be installed there."""
-    if spark.sparkContext in _supplied:
-        return
+def prepare_session(spark: SparkSession) -> None:
+    """Keep Arrow batches small unless the session says otherwise, and let the executors import the library."""
+    if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(_BATCH_BYTES_OPTION, _BATCH_BYTES)
+    if spark.sparkContext not in _supplied:
+        _send_library(spark)
+        _supplied.add(spark.sparkContext)
+
+
+def _send_library(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(resources.files("plaudit"), "plaudit"):
@@ -104,7 +113,6 @@ def supply_library(spark: SparkSession) -> None:
     finally:
         stream.close()
     spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
-    _supplied.add(spark.sparkContext)
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.llm.batches import Columns, map_batches, on_all_cores, release_memory, supply_library, text_chunks
+from plaudit.llm.batches import Columns, map_batches, on_all_cores, prepare_session, release_memory, text_chunks
 from plaudit.llm.insult_model import InsultModel, SvmSettings
 from plaudit.llm.tables import doc_id, whole_text
 from plaudit.plans.lineage import store
@@ -98,5 +98,5 @@ def _judge(spark: SparkSession, model: InsultModel) -> Column:
         release_memory()
         return pa.concat_arrays(judged)
 
-    supply_library(spark)
+    prepare_session(spark)
     return F.arrow_udf(judge, "score double, worst_word string")(whole_text()).alias("judged")
