@@ -57,8 +57,9 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, run_suffixes: int
     long_enough = texts.filter(F.length("text") >= min_bytes).drop("doc_id")
     plan = _SortPlan.of(long_enough, min_bytes, run_suffixes)
 
-    block_schema = "bucket bigint, run binary, spans binary"
+    block_schema = "bucket int, run binary, spans binary"
     blocks = map_batches(on_all_cores(long_enough), partial(_sort_into_blocks, plan=plan), block_schema)
+    blocks = blocks.repartitionById(plan.n_buckets, "bucket")
     spans = map_groups(blocks, ["bucket"], partial(_merge_blocks, plan=plan), f"{KEY_SCHEMA}, start int, end int")
     marked = attach(on_all_cores(texts), _maximal_spans(spans), "left")
     marked = marked.select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
@@ -101,6 +102,10 @@ class _SortPlan:
         hashes = _anchor_hashes(from_binary(common["anchor"], np.uint8)[0], anchor_bytes)[::anchor_bytes]
         return cls(min_bytes, anchor_bytes, run_suffixes, hashes, splitters, math.ceil(n_buckets / n_ranges))
 
+    @property
+    def n_buckets(self) -> int:
+        return (len(self.splitters) + 1) * self.n_lanes
+
     def anchors(self, content: np.ndarray) -> np.ndarray:
         """For each window of ``content``, the leftmost place with the least hash, uncommon ones first."""
         hashes = _anchor_hashes(content, self.anchor_bytes)
@@ -183,7 +188,7 @@ class _Run:
         bucket_of = plan.buckets([suffixes[number] for number in order])
         buckets, sizes = np.unique(bucket_of, return_counts=True)
         parts = np.split(np.array(order)[np.argsort(bucket_of, kind="stable")], np.cumsum(sizes)[:-1])
-        spans = np.array_split(_spans(repeats, repeats["before"], repeats["after"]), len(parts))
+        spans = np.array_split(_joined_up(_spans(repeats, repeats["before"], repeats["after"])), len(parts))
         return {
             "bucket": buckets,
             "run": [encode_run([contexts[number] for number in part.tolist()], origins[part]) for part in parts],
@@ -259,6 +264,17 @@ def _spans(origins: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.nda
     return spans
 
 
+def _joined_up(spans: np.ndarray) -> np.ndarray:
+    """Unite each span with the one before it if it carries that on, as those of a long repeat do."""
+    last, this = spans[:-1], spans[1:]
+    overlaps = (last["start"] <= this["start"]) & (this["start"] <= last["end"]) & (last["end"] <= this["end"])
+    is_first = np.ones(len(spans), bool)
+    is_first[1:] = (last[KEY] != this[KEY]) | ~overlaps
+    joined = spans[is_first]
+    joined["end"] = spans["end"][np.roll(is_first, -1)]
+    return joined
+
+
 def _maximal_spans(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
