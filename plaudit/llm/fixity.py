@@ -37,22 +37,17 @@ def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
 
 
 def merkle_trees(archives: DataFrame) -> DataFrame:
-    """Store the tree of each replica's archive, a row per node, partitioned by ``level``.
+    """The tree of each replica's archive, a row per node, as a table that can be kept for later audits.
 
     Level 0 has the records, with their offset as ``node``. An archive that is null, empty or unnamed
     has no tree, and so counts as absent. A repeated row counts once.
     """
     archives = archives.select(*_FILE, "content").dropna()
     leaves = map_batches(archives, _hash_extents, f"replica string, archive string, {_LEAVES}")
-    levels = [store(leaves, "leaves").repartition(*_FILE).distinct().withColumn("level", F.lit(0))]
-    for level, bits in enumerate(_FAN_OUT_BITS, 1):
-        children = F.sort_array(F.collect_list(F.struct("node", "digest")))
-        listing = F.transform(children, lambda child: F.concat_ws(":", child["node"], F.hex(child["digest"])))
-        digest = F.unhex(F.sha2(F.concat_ws(" ", F.lit(level), listing), 256))
-        parents = levels[-1].groupBy(*_FILE, F.shiftright("node", bits).alias("parent")).agg(digest.alias("digest"))
-        levels.append(parents.withColumnRenamed("parent", "node").withColumn("level", F.lit(level)))
-    nodes = reduce(lambda lower, upper: lower.unionByName(upper, allowMissingColumns=True), levels)
-    return store(nodes, "merkle-trees", "level")
+    levels = [store(leaves.distinct(), "leaves").withColumn("level", F.lit(0))]
+    for level in range(1, ROOT_LEVEL + 1):
+        levels.append(store(_parents(levels[-1], level), "ranges").withColumn("level", F.lit(level)))
+    return reduce(lambda lower, upper: lower.unionByName(upper, allowMissingColumns=True), levels)
 
 
 def audit(trees: DataFrame, trusted: str, replica: str) -> DataFrame:
@@ -93,6 +88,14 @@ def mismatches(ours: DataFrame, theirs: DataFrame) -> list[DataFrame]:
     return [table.rows for table in found]
 
 
+def _parents(nodes: DataFrame, level: int) -> DataFrame:
+    children = F.sort_array(F.collect_list(F.struct("node", "digest")))
+    listing = F.transform(children, lambda child: F.concat_ws(":", child["node"], F.hex(child["digest"])))
+    digest = F.unhex(F.sha2(F.concat_ws(" ", F.lit(level), listing), 256)).alias("digest")
+    parents = nodes.groupBy(*_FILE, F.shiftright("node", _FAN_OUT_BITS[level - 1]).alias("parent")).agg(digest)
+    return parents.withColumnRenamed("parent", "node")
+
+
 def _explain(leaves: DataFrame) -> DataFrame:
     """Pair the differing leaves by digest, which finds the moved records, and the rest by offset."""
     copy_no = F.row_number().over(Window.partitionBy("archive", "digest").orderBy("node")).alias("copy_no")
