@@ -82,8 +82,9 @@ class LookupTable:
 class Dictionary:
     """A map from strings to values that is applied to every element of an array column.
 
-    A short one becomes a constant of the plan, so rows stay where they are. A long one is joined
-    to the exploded elements, and only the elements that it holds travel back to their rows.
+    A short one becomes a constant of the plan, so rows stay where they are. Of a long one the most used
+    entries do, if their uses are known. The other elements are exploded and joined, and only those that
+    it holds travel back to their rows.
     """
 
     def __init__(self, entries: DataFrame, uses: DataFrame | None = None):
@@ -91,7 +92,7 @@ class Dictionary:
         self._entries = entries.toDF("key", "value")
         self._uses = uses
         self._value_type = self._entries.schema["value"].dataType.simpleString()
-        self.inlined = self._fetch_if_short()
+        self.inlined = _fetch_if_short(self._entries)
 
     def look_up(self, rows: DataFrame, keys: Column, into: str) -> DataFrame:
         """Add the array ``into``, with the value, or null, of each element of ``keys``."""
@@ -100,11 +101,13 @@ class Dictionary:
         if ROW_KEY not in rows.columns:
             return self.look_up(with_row_key(rows), keys, into).drop(ROW_KEY)
 
+        common = constant_lookup(self._most_used, self._value_type)
         elements = rows.select(ROW_KEY, F.posexplode_outer(keys).alias("position", "key"))
         hit = F.struct("position", "value")
-        found = self._table.join(elements, uses=self._uses)
+        found = self._table.join(elements.filter(common(F.col("key")).isNull()), uses=self._uses)
         hits = found.groupBy(ROW_KEY).agg(F.sort_array(F.collect_list(hit)).alias("_hits"))
-        values = self._at_their_positions(F.col("_hits"), F.array_size(keys))
+        joined = self._at_their_positions(F.col("_hits"), F.array_size(keys))
+        values = F.zip_with(keys, joined, lambda key, value: F.coalesce(value, common(key)))
         return rows.join(hits.hint("merge"), ROW_KEY, "left").withColumn(into, values).drop("_hits")
 
     def _at_their_positions(self, hits: Column, length: Column) -> Column:
@@ -121,14 +124,17 @@ class Dictionary:
     def _table(self) -> LookupTable:
         return LookupTable.store(self._entries, "key")
 
-    def _fetch_if_short(self) -> dict[str, Any] | None:
+    @cached_property
+    def _most_used(self) -> dict[str, Any]:
+        """The entries with at least one in ``limit`` of all entries' uses, of which there can't be over ``limit``."""
         limit = INLINE_ENTRIES.of(self._entries.sparkSession)
-        entry = F.when(_row_bytes(self._entries) <= _INLINE_ENTRY_BYTES, F.struct("key", "value"))
-        fetched = self._entries.select(entry.alias("entry")).limit(limit + 1).toArrow()
-        if fetched.num_rows > limit or fetched["entry"].null_count:
-            return None
-        keys, values = fetched.flatten().columns
-        return dict(zip(keys.to_pylist(), values.to_pylist()))
+        if self._uses is None or not limit:
+            return {}
+        short = self._table.rows.filter(_row_bytes(self._entries) <= _INLINE_ENTRY_BYTES)
+        used = short.join(self._uses.toDF("key", "count").hint("merge"), "key")
+        used, found = checkpoint_with_totals(used, n_uses=F.sum("count"))
+        most_used = used.filter(F.col("count") >= (found["n_uses"] or 0) / limit)
+        return _fetch_if_short(most_used.select("key", "value")) or {}
 
 
 def with_row_key(rows: DataFrame) -> DataFrame:
@@ -136,6 +142,16 @@ def with_row_key(rows: DataFrame) -> DataFrame:
     return checkpoint(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()))
 
 
+def _fetch_if_short(entries: DataFrame) -> dict[str, Any] | None:
+    limit = INLINE_ENTRIES.of(entries.sparkSession)
+    entry = F.when(_row_bytes(entries) <= _INLINE_ENTRY_BYTES, F.struct("key", "value"))
+    fetched = entries.select(entry.alias("entry")).limit(limit + 1).toArrow()
+    if fetched.num_rows > limit or fetched["entry"].null_count:
+        return None
+    keys, values = fetched.flatten().columns
+    return dict(zip(keys.to_pylist(), values.to_pylist()))
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     sizes = (_value_bytes(F.col(column.name), column.dataType) for column in rows.schema)
     return sum(sizes, F.lit(_SLOT_BYTES))

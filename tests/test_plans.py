@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from plaudit.operators.metrics import roc_auc
-from plaudit.plans.limits import BROADCAST_BYTES
+from plaudit.operators.metrics import roc_auc, roc_curve
+from plaudit.plans.limits import BROADCAST_BYTES, INLINE_ENTRIES
 from plaudit.plans.lineage import checkpoint, scratch_folder, shared_folder
 from plaudit.plans.lookup import Dictionary, LookupTable
 from plaudit.plans.ordering import SLICE, OrderedGroups, whole, with_row_index
@@ -57,6 +57,32 @@ def test_a_dictionary_with_a_huge_entry_is_joined_not_inlined(spark):
     assert_same_rows(found.select("values"), zip([["y", None, None, "x" * 5000, "y"], [None], [None], [], None]))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [200, 100_000])
+def test_a_long_dictionary_joins_only_its_rare_entries(spark, set_options, monkeypatch, broadcast_bytes):
+    set_options({INLINE_ENTRIES.key: 4, BROADCAST_BYTES.key: broadcast_bytes})
+    entries = {key: key.upper() for key in "abcdefgh"}
+    texts = [list("aabxab"), list("abcab"), ["h", None, "a", "b"], ["x"], [], None]
+    rows = local_table(spark, zip(texts), "keys array<string>")
+    uses = rows.select(F.explode("keys").alias("key")).groupBy("key").count()
+    joined, join = [], LookupTable.join
+
+    def recording_join(table, elements, **options):
+        joined.extend(key for (key,) in tuples(elements.select("key")) if key)
+        return join(table, elements, **options)
+
+    monkeypatch.setattr(LookupTable, "join", recording_join)
+    dictionary = Dictionary(local_table(spark, entries.items(), "key string, value string"), uses)
+    found = dictionary.look_up(rows, F.col("keys"), "values")
+
+    assert_same_rows(found, [(keys, keys and [entries.get(key) for key in keys]) for keys in texts])
+    assert sorted(joined) == list("chxx")
+
+
+def test_no_scores_give_no_curve(spark):
+    outputs = local_table(spark, [("m", 1, None)], "model string, label int, score double")
+    assert roc_curve(outputs, ["model"]).collect() == []
+
+
 def test_ordered_groups_equal_a_window_but_split_a_hot_group(spark):
     number = F.col("id")
     group = F.when(number % 2 == 0, None).otherwise(number % 50)
