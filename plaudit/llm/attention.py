@@ -29,7 +29,7 @@ class Shape:
     """The network's dimensions; ``width`` is even."""
 
     n_embeddings: int = 2048
-    n_classes: int = 32
+    n_classes: int = 96
     width: int = 8
     context: int = 4
     stride: int = 12

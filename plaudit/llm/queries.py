@@ -21,7 +21,7 @@ from plaudit.llm.tables import read_table
 from plaudit.sources.tables import local_table
 
 FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
-LANGUAGE_MODEL_VOCABULARY = "piece_bpe_32k.model"
+LANGUAGE_MODEL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 
 # One in so many documents is held out, so that each model can be measured on texts that it hasn't seen.
