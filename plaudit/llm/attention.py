@@ -77,11 +77,14 @@ def quick_exp(scaled: np.ndarray, bound: float = math.inf) -> np.ndarray:
 
     Such a number, cut to an integer, is the bit pattern of the result. Softmaxes divide by the sum of these
     very results, so their probabilities still add up to one. No value exceeds ``bound`` in size.
+    The results overwrite ``scaled``, so that a batch takes half the room in the processor's cache.
     """
     if bound > _LARGEST_EXPONENT:
         reach = _LARGEST_EXPONENT * EXP_SCALE
         scaled = scaled.clip(EXP_SHIFT - reach, EXP_SHIFT + reach)
-    return scaled.astype(np.int32).view(np.float32)
+    flat = scaled.astype(np.float32, copy=False).ravel()
+    np.copyto(flat.view(np.int32), flat, casting="unsafe")
+    return flat.reshape(scaled.shape)
 
 
 class Network:
@@ -95,11 +98,12 @@ class Network:
         self._gradient_vector = np.empty_like(vector)
         self._weights, self._gradient = Weights.within(self.vector, shape), Weights.within(self._gradient_vector, shape)
         self._causal_mask = np.tri(shape.stride, shape.window, shape.context, vector.dtype)
+        self._every_class = np.ones(shape.n_classes, vector.dtype)
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, and zero where there is no target."""
         odds = self._forward(inputs)[-1]
-        chosen = odds.ravel().take(self._places(targets)) / odds.sum(axis=0)
+        chosen = odds.ravel().take(self._places(targets)) / (self._every_class @ odds)
         return np.log(chosen).reshape(targets.shape) * (targets >= 0)
 
     def train(self, inputs: np.ndarray, targets: np.ndarray, batches: list[np.ndarray], learning_rate: float) -> None:
@@ -120,7 +124,7 @@ class Network:
         embedded, current, queries, attention, share, attended, hidden, odds = self._forward(inputs)
 
         # With the total taken off at the target, the odds are the logits' gradient times that total.
-        totals = odds.sum(axis=0)
+        totals = self._every_class @ odds
         odds.ravel()[self._places(targets)] -= totals
         factors = (targets.ravel() >= 0) / totals
         gradient.output[:], gradient.bias[:, 0] = odds @ (hidden[:-1] * factors).T, odds @ factors
