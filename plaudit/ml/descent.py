@@ -1,37 +1,43 @@
-"""Take logistic regressions to their minimum, however many terms they have.
+"""Take logistic regressions to their minimum, however many rows and terms they have.
 
-The coefficients stay in a table with a row per term and fit, so all folds and settings share their
-passes. A pass joins them to the reviews' terms for the residuals and sums those by term; only totals
-leave the cluster. A step is a proximal gradient step with momentum, on centred features scaled by
-their curvature. One that raises the objective is taken back and tried again, shorter.
+The rows stay in cached blocks and the coefficients in cached shards, and all folds and settings share their
+passes. In a pass, each shard sends each block the weights of the terms that it holds, and gets their sums back.
+A step is one of L-BFGS, on centred features scaled by their curvature; under L1, no weight crosses zero in one
+step. Its direction needs only dot products, as in Chen, Wang and Zhou, "Large-scale L-BFGS using MapReduce"
+(2014), so nothing else leaves the cluster. A step that raises the objective is taken back and tried again, shorter.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import reduce
+import sys
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from copy import copy
+from dataclasses import dataclass
+from functools import partial
+from types import SimpleNamespace
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import SparkSession
 
-from plaudit.functions.arrays import constant
-from plaudit.plans.limits import SOLVER_STEPS
-from plaudit.plans.lineage import checkpoint
-from plaudit.plans.lookup import LookupTable
+from plaudit.ml.blocks import Block, block_sums, held_out_margins, own_weights
+from plaudit.plans.limits import DENSE_COEFFICIENTS, SOLVER_STEPS
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# A shard has a part of each fit: its terms' share of that fit's vectors.
+Shard = Part = SimpleNamespace
 
 # A fit is at its minimum when its slopes promise less than this share of the objective.
 TOLERANCE = 1e-7
 
 _TYPICAL_LOSS_CURVATURE = 0.125
-_INTERCEPT = -1
-_WEIGHT_BYTES = 32
-_STATE_TYPE = (
-    "struct<split: int, n_rows: double, c: double, l1: double, intercept: double, is_done: boolean,"
-    " is_accepted: boolean, rate: double, momentum: double, residual: double, bend: double>"
-)
-_TYPICAL_CURVATURE = f"greatest({_TYPICAL_LOSS_CURVATURE}D * c * (xx - x * x / n_rows) + 1 - l1, 1e-9)"
+# This share of its typical curvature is added to each term's, which keeps steps short where the loss is flat.
+_DAMPING = 0.03
+_REMEMBERED_STEPS = 8
+_PASSES_PER_CHECKPOINT = 15
+_PASSES_PER_CURVATURE = 3
 
 
 class NotConverged(RuntimeError):
@@ -42,6 +48,7 @@ class NotConverged(RuntimeError):
 class Fit:
     """One objective, penalty + ``c`` × summed log loss on a split's fitted rows, and how far its descent has got."""
 
+    number: int
     split: int
     n_rows: int
     c: float
@@ -50,140 +57,249 @@ class Fit:
     is_done: bool = False
     is_accepted: bool = True
     objective: float = math.inf
-    rate: float = 0.5
-    momentum: float = 0.0
-    n_good_steps: int = -1
-    # At the best point so far: the summed residuals and curvatures, and the margin of the mean row.
-    residual: float = 0.0
-    bend: float = 0.0
-    mean_margin: float = 0.0
-    next_mean_margin: float = 0.0
-
-    def assess(self, totals: Row) -> None:
+    rate: float = 1.0
+    # The next step, as multiples of the remembered steps and of their changes of slope, followed by the slope.
+    of_steps: Sequence[float] = ()
+    of_slopes: Sequence[float] = ()
+
+    def assess(self, totals: np.ndarray, step_by_slope: np.ndarray, slope_by_slope: np.ndarray) -> None:
         """Finish at the point just tried, go on from it, or go back."""
-        objective, typical_bend = totals.loss + totals.penalty, _TYPICAL_LOSS_CURVATURE * self.c * self.n_rows
-        self.is_done = (totals.promise + totals.residual**2 / typical_bend) / 2 <= TOLERANCE * objective
-        self.is_accepted, earlier_margin = objective <= self.objective, self.mean_margin
-        if self.is_accepted:
-            self.objective, self.residual, self.bend = objective, totals.residual, totals.bend
-            self.mean_margin = self.intercept + totals.of_mean_row
-            self.rate, self.n_good_steps = self.rate * 1.03, self.n_good_steps + 1
-        else:
-            self.rate, self.n_good_steps = self.rate / (1.5 if self.n_good_steps else 2.5), 0
-        self.momentum = min(self.n_good_steps / (self.n_good_steps + 3), 0.93)
-        descent = self.rate * self.residual / (self.bend + 1e-3 * typical_bend)
-        self.next_mean_margin = self.mean_margin + self.momentum * (self.mean_margin - earlier_margin) - descent
-
-
-def descend(vectors: DataFrame, start: LookupTable, fits: Sequence[Fit]) -> DataFrame:
-    """Move ``weights`` and each fit's intercept to the minimum, or raise. If they are there, this takes one pass.
-
-    ``start`` has ``index``, ``n_docs`` and ``weights[fit]``. ``vectors`` has ``review_id``, ``sentiment``,
-    ``held_out[split]``, ``indices`` and ``values[split]``.
+        objective, promise = totals
+        self.is_done = promise / 2 <= TOLERANCE * objective
+        self.is_accepted = objective <= self.objective
+        if not self.is_accepted:
+            self.rate /= 3
+            return
+        self.objective, self.rate = objective, min(2 * self.rate, 1)
+        bends = step_by_slope.diagonal()
+        usable = np.flatnonzero(bends > 1e-8 * slope_by_slope.diagonal()[:-1])
+        self.of_steps, self.of_slopes = np.zeros(len(bends)), np.append(np.zeros(len(bends)), -1)
+        for i in usable[::-1]:
+            self.of_steps[i] = step_by_slope[i] @ self.of_slopes / bends[i]
+            self.of_slopes[i] = -self.of_steps[i]
+        self.of_slopes *= bends[usable[-1]] / slope_by_slope[usable[-1], usable[-1]] if len(usable) else 0.5
+        for i in usable:
+            earlier = step_by_slope[:i, i] @ self.of_steps[:i]
+            self.of_steps[i] -= (slope_by_slope[i] @ self.of_slopes + earlier) / bends[i]
+
+
+def descend(spark: SparkSession, blocks: RDD, n_shared_terms: int, fits: Sequence[Fit]) -> tuple[RDD, RDD]:
+    """Find each fit's minimum and set its intercept, or raise.
+
+    Returns the weights in pieces ``(indices, weights[term][fit])``, and the pieces of ``held_out_margins``.
     """
-    spark = vectors.sparkSession
-    n_rows, max_steps = max(fit.n_rows for fit in fits), SOLVER_STEPS.of(spark)
-    intercepts = spark.range(len(fits), numPartitions=1).selectExpr(f"{_INTERCEPT}L", f"{n_rows}L", "int(id)", "0D")
-    terms = start.rows.select("index", "n_docs", F.posexplode("weights").alias("fit", "w")).union(intercepts)
-    terms = terms.selectExpr("*", "struct(w, 0D AS slope, 1D AS curvature) AS best")
-    n_weights, finished = start.n_rows * len(fits), []
-    by_review = vectors.repartition("review_id").sortWithinPartitions("review_id")
+    n_blocks, max_steps = blocks.getNumPartitions(), SOLVER_STEPS.of(spark)
+    terms_per_shard = max(DENSE_COEFFICIENTS.of(spark) // (len(fits) * _REMEMBERED_STEPS), _REMEMBERED_STEPS)
+    n_shards = max(math.ceil(n_shared_terms / terms_per_shard), n_blocks)
+    n_partitions = min(n_shards, max(n_blocks, spark.sparkContext.defaultParallelism))
+    shards = blocks.flatMap(partial(_requests, n_shards)).groupByKey(n_partitions).map(_shard, True)
+    if n_shards == 1:
+        # One block and one shard have nothing to shuffle, so their passes need no job each.
+        shards = _meet(shards.mapValues(lambda shard: (0, shard)), blocks, partial(_in_place, fits, max_steps))
+        shards.persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        shards = _by_shuffles(shards, blocks, fits, max_steps)
     try:
-        for step in range(max_steps + 1):
-            terms = _with_sums(terms, n_weights, vectors, fits)
-            if newly_done := _assess(terms, fits):
-                finished.append(terms.filter(F.col("fit").isin(newly_done)).select("index", "fit", "w"))
-            if all(fit.is_done for fit in fits):
-                return _with_weights(start.rows, reduce(DataFrame.union, finished)) if step else start.rows
-            if not step:
-                # Kept in this layout, the vectors meet their residuals without being shuffled again.
-                vectors = by_review.persist()
-            terms, n_weights = _step(terms, fits)
+        offsets = shards.values().map(lambda shard: _offsets(shard, fits)).collect()
+        if not offsets:
+            raise NotConverged(f"Logistic regression has not converged in {max_steps} steps; see {SOLVER_STEPS.key}.")
+        for fit, intercept in zip(fits, sum(offsets)):
+            fit.intercept = float(intercept)
+        solved = shards.mapValues(_without_history)
+        solved.checkpoint()
+        solved.count()
     finally:
-        by_review.unpersist()
-    raise NotConverged(f"Logistic regression has not converged in {max_steps} steps; see {SOLVER_STEPS.key}.")
-
-
-def _with_sums(terms: DataFrame, n_weights: int, vectors: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-    """One pass: store each term of an unfinished fit with its sums over the fitted rows."""
-    running = _with_state(terms, fits).withColumn("w", F.expr(f"if(index = {_INTERCEPT}, intercept, w)"))
-    weights = running.filter(f"w != 0 OR index = {_INTERCEPT}").select("index", "fit", "split", "w")
-    weights = LookupTable(weights, "index", n_weights, (n_weights + len(fits)) * _WEIGHT_BYTES)
-
-    places = f"posexplode(array_append(indices, {_INTERCEPT})) AS (place, index)"
-    cells = vectors.selectExpr("review_id", "values", places)
-    x_by_split = F.array(*(F.get(F.col("values")[split], "place") for split in range(fits[-1].split + 1)))
-    cells = cells.select("review_id", F.col("index").cast("bigint"), x_by_split.alias("x"))
-    margins = weights.join(cells, uses=terms.select("index", "n_docs").distinct()).groupBy("review_id", "fit", "split")
-    margins = margins.agg(F.expr("sum(coalesce(x[split], 1D) * w) AS margin"))
-
-    rows = vectors.join(margins.hint("merge"), "review_id").filter("NOT held_out[split]")
-    rows = rows.selectExpr("*", "1 - 2 * sentiment AS sign").selectExpr(
-        "fit",
-        "indices",
-        "values[split] AS values",
-        "sign / (1 + exp(-sign * margin)) AS residual",
-        "0.5D / (1 + cosh(margin)) AS bend",
-        "greatest(sign * margin, 0D) + log1p(exp(-abs(margin))) AS loss",
-    )
-    sums = rows.selectExpr("*", places).selectExpr("*", "coalesce(get(values, place), 1D) AS x")
-    sums = sums.groupBy(F.col("index").cast("bigint").alias("index"), "fit").agg(
-        *map(F.expr, ["sum(x) AS x", "sum(x * x) AS xx", "sum(x * x * bend) AS xx_bend"]),
-        *(F.expr(f"sum(x * {name}) AS x_{name}") for name in ("residual", "bend", "loss")),
-    )
-    return checkpoint(running.select(terms.columns).join(sums.hint("merge"), ["index", "fit"]))
-
-
-def _assess(terms: DataFrame, fits: Sequence[Fit]) -> list[int]:
-    """Let each unfinished fit assess its totals, and return those that are now done."""
-    sloped = _with_state(terms, fits).selectExpr("*", "c * x_residual + (1 - l1) * w AS slope")
-    of_terms = {
-        "penalty": "l1 * abs(w) + (1 - l1) * w * w / 2",
-        "promise": f"pow(if(w = 0, {_shrunk('slope', 'l1')}, slope + l1 * signum(w)), 2) / {_TYPICAL_CURVATURE}",
-        "of_mean_row": "w * x / n_rows",
-    }
-    totals = sloped.groupBy("fit").agg(
-        *(F.expr(f"sum(if(index = {_INTERCEPT}, 0D, {share})) AS {name}") for name, share in of_terms.items()),
-        *(F.expr(f"sum(if(index = {_INTERCEPT}, c * x_{n}, 0D)) AS {n}") for n in ("residual", "bend", "loss")),
-    ).collect()
-    for row in totals:
-        fits[row.fit].assess(row)
-    return [row.fit for row in totals if fits[row.fit].is_done]
-
-
-def _step(terms: DataFrame, fits: Sequence[Fit]) -> tuple[DataFrame, int]:
-    """The terms with the weights to try next, and how many of these aren't zero, which under L1 are few.
-
-    Under L1, a term whose values sum to less than 1/C can never outweigh its penalty, and is set aside.
-    """
-    here = f"""struct(
-        w,
-        c * x_residual - mean * residual + (1 - l1) * w AS slope,
-        c * (xx_bend - 2 * mean * x_bend) + mean * mean * bend + 1 - l1 + 1e-3 * {_TYPICAL_CURVATURE} AS curvature
-    )"""
-    target = "base.w + momentum * (base.w - best.w) - rate * base.slope / base.curvature"
-    terms = _with_state(terms, fits).filter(f"c * x >= l1 OR index = {_INTERCEPT}")
-    terms = terms.selectExpr("*", "x / n_rows AS mean").selectExpr("*", f"if(is_accepted, {here}, best) AS base")
-    weight = _shrunk(target, "rate * l1 / base.curvature")
-    terms = checkpoint(terms.selectExpr("index", "n_docs", "fit", f"{weight} AS w", "base AS best", "x"))
-    of_mean_row = F.expr(f"sum(if(index = {_INTERCEPT}, 0D, w * x))")
-    totals = terms.groupBy("fit").agg(of_mean_row, F.count_if(F.col("w") != 0)).collect()
-    for number, product, _ in totals:
-        fits[number].intercept = fits[number].next_mean_margin - product / fits[number].n_rows
-    return terms.drop("x"), sum(n_weights for *_, n_weights in totals)
-
-
-def _with_weights(start: DataFrame, solved: DataFrame) -> DataFrame:
-    by_fit = solved.groupBy("index").agg(F.map_from_entries(F.collect_list(F.struct("fit", "w"))).alias("by_fit"))
-    weights = F.transform("weights", lambda _, fit: F.coalesce(F.try_element_at("by_fit", fit), F.lit(0.0)))
-    return checkpoint(start.join(by_fit.hint("merge"), "index", "left").withColumn("weights", weights).drop("by_fit"))
-
-
-def _with_state(terms: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-    """The terms of the unfinished fits, each with its fit's numbers."""
-    states = constant([{**asdict(fit), "objective": None} for fit in fits], f"array<{_STATE_TYPE}>")
-    return terms.withColumn("state", states[F.col("fit")]).select("*", "state.*").filter("NOT is_done")
-
-
-def _shrunk(value: str, by: str) -> str:
-    return f"signum({value}) * greatest(abs({value}) - {by}, 0D)"
+        shards.unpersist()
+    shared = solved.values().map(lambda shard: (shard.terms, _weights(shard, fits)[: len(shard.terms)]))
+
+    def of_blocks(work: Callable[..., Iterable]) -> RDD:
+        offers = solved.values().flatMap(partial(_offers, fits))
+        return _meet(offers, blocks, lambda _, block, received: work(block, fits, *_offered(block, received)))
+
+    return shared.union(of_blocks(own_weights)), of_blocks(held_out_margins)
+
+
+def _passes(fits: Sequence[Fit], max_steps: int) -> Iterator[tuple[list[Fit], int]]:
+    """For each pass, the unfinished fits and how many of the sums per term they need."""
+    for step in range(max_steps + 1):
+        if not (running := [fit for fit in fits if not fit.is_done]):
+            return
+        yield running, 4 if step == 0 else 2 if step % _PASSES_PER_CURVATURE == 0 else 1
+
+
+def _by_shuffles(shards: RDD, blocks: RDD, fits: Sequence[Fit], max_steps: int) -> RDD:
+    """The cached shards at the minimum, or none if it isn't reached."""
+    for pass_no, (running, n_sums) in enumerate(_passes(fits, max_steps), 1):
+        offers = shards.values().map(partial(_step, running)).flatMap(partial(_offers, running))
+        sums = _meet(offers, blocks, partial(_sums, running, n_sums))
+        earlier, shards = shards, _meet(sums, shards, partial(_with_sums, running), keeps_keys=True)
+        shards.persist(StorageLevel.MEMORY_AND_DISK)
+        if pass_no % _PASSES_PER_CHECKPOINT == 0:
+            shards.checkpoint()
+        totals = shards.values().map(lambda shard: shard.totals).reduce(_add_totals)
+        earlier.unpersist()
+        for fit, its_totals in zip(running, totals):
+            fit.assess(*its_totals)
+    if all(fit.is_done for fit in fits):
+        return shards
+    return shards.unpersist().context.emptyRDD()
+
+
+def _in_place(fits: Sequence[Fit], max_steps: int, number: int, block: Block, received: dict) -> Iterator[tuple]:
+    """The only shard at the minimum, if that is reached."""
+    (shard,) = received.values()
+    for running, n_sums in _passes(fits, max_steps):
+        ((_, offer),) = _offers(running, _step(running, shard))
+        ((_, sums),) = _sums(running, n_sums, number, block, dict([offer]))
+        ((_, shard),) = _with_sums(running, number, shard, dict([sums]))
+        for fit, its_totals in zip(running, shard.totals):
+            fit.assess(*its_totals)
+    if all(fit.is_done for fit in fits):
+        yield number, shard
+
+
+def _meet(messages: RDD, cached: RDD, work: Callable[..., Iterable], keeps_keys: bool = False) -> RDD:
+    """Shuffle ``(key, (sender, content))`` to the cached records, which stay in place, and ``work`` on each."""
+
+    def meet(records: Iterable[tuple]) -> Iterator:
+        received = defaultdict(dict)
+        for key, record in records:
+            if isinstance(record, tuple):
+                received[key].update([record])
+            else:
+                yield from work(key, record, dict(sorted(received.pop(key).items())))
+
+    # The union of equally partitioned RDDs joins their partitions pairwise, and so puts the messages first.
+    return messages.partitionBy(cached.getNumPartitions()).union(cached).mapPartitions(meet, keeps_keys)
+
+
+def _places(block: Block, n_shards: int) -> list[np.ndarray]:
+    """Where each shard's terms stand in the block."""
+    owners = block.terms % n_shards
+    return np.split(np.argsort(owners, kind="stable"), np.cumsum(np.bincount(owners, minlength=n_shards))[:-1])
+
+
+def _requests(n_shards: int, numbered: tuple[int, Block]) -> Iterator[tuple]:
+    number, block = numbered
+    for shard_no, places in enumerate(_places(block, n_shards)):
+        yield shard_no, (number, block.terms[places], block.idf[places])
+
+
+def _shard(requests: tuple[int, Iterable[tuple]]) -> tuple[int, Shard]:
+    """The first shard has one more coefficient than terms: the mean row's margin, which is free of penalty."""
+    number, (block_numbers, indices, idf) = requests[0], zip(*requests[1])
+    terms, firsts = np.unique(np.concatenate(indices), return_index=True)
+    places = {block_no: np.searchsorted(terms, asked) for block_no, asked in zip(block_numbers, indices)}
+    idf = np.pad(np.concatenate(idf)[firsts], [(0, int(number == 0)), (0, 0)])
+    # A term that a split's fitted rows lack has no slope there, whatever its idf is taken to be.
+    idf, is_term = np.where(idf > 0, idf, 1).T.copy(), np.arange(len(idf)) < len(terms)
+    return number, Shard(number=number, terms=terms, places=places, idf=idf, is_term=is_term, parts={})
+
+
+def _step(fits: Sequence[Fit], shard: Shard) -> Shard:
+    """The shard with the weights to try next, rounded to the single precision in which they are sent."""
+    shard = Shard(**{**vars(shard), "parts": dict(shard.parts)})
+    for fit in fits:
+        if fit.number not in shard.parts:
+            shard.parts[fit.number] = Part(w=fit.intercept * ~shard.is_term, mean=-1.0 * ~shard.is_term, best=None)
+            continue
+        part = shard.parts[fit.number] = copy(shard.parts[fit.number])
+        if fit.is_accepted:
+            steps, slopes = _history(shard, fit, part)
+            direction = fit.of_steps @ steps + fit.of_slopes @ slopes / part.curvature
+            side = np.sign(np.where(part.w == 0, -slopes[-1], part.w)) * shard.is_term * fit.l1
+            part.best = Part(w=part.w, slope=part.slope, direction=direction, side=side.astype(np.int8))
+        w, idf = part.best.w + fit.rate * part.best.direction, shard.idf[fit.split]
+        part.w = np.where(w * part.best.side < 0, 0, (w * idf).astype(np.float32) / idf)
+    return shard
+
+
+def _offers(fits: Sequence[Fit], shard: Shard) -> Iterator[tuple]:
+    """For each block, the weights per count of its terms in this shard, and the shard's share of the intercepts."""
+    per_count = (_weights(shard, fits) * shard.idf[[fit.split for fit in fits]].T).astype(np.float32)
+    offsets = _offsets(shard, fits)
+    for block_no, places in shard.places.items():
+        yield block_no, (shard.number, (per_count[places], offsets))
+
+
+def _offered(block: Block, offers: dict) -> tuple[np.ndarray, np.ndarray]:
+    pieces, offsets = zip(*offers.values())
+    weights = np.empty((len(block.terms), len(offsets[0])))
+    weights[np.concatenate(_places(block, len(offers)))] = np.concatenate(pieces)
+    return weights, sum(offsets)
+
+
+def _sums(fits: Sequence[Fit], n_sums: int, number: int, block: Block, offers: dict) -> Iterator[tuple]:
+    by_term, totals = block_sums(block, fits, *_offered(block, offers), n_sums)
+    for shard_no, places in enumerate(_places(block, len(offers))):
+        yield shard_no, (number, (by_term[:, places].astype(np.float32), totals))
+
+
+def _with_sums(fits: Sequence[Fit], number: int, shard: Shard, received: dict) -> Iterator[tuple[int, Shard]]:
+    """The shard at the point just tried, with its share of each fit's ``totals``."""
+    shard, (pieces, of_blocks) = _step(fits, shard), zip(*received.values())
+    by_term = np.zeros((len(pieces[0]), len(shard.is_term), len(fits)))
+    for block_no, piece in zip(received, pieces):
+        by_term[:, shard.places[block_no]] += piece
+    by_fit = zip(fits, by_term.transpose(2, 0, 1), sum(of_blocks).T)
+    shard.totals = [_take_sums(shard, fit, sums, *(fit.c * totals)) for fit, sums, totals in by_fit]
+    yield number, shard
+
+
+def _take_sums(shard: Shard, fit: Fit, sums: np.ndarray, loss: float, residual: float, bend: float) -> tuple:
+    """Update a fit's slopes, curvatures and history, and return this shard's share of what the fit assesses."""
+    part, idf = shard.parts[fit.number], shard.idf[fit.split]
+    l1, l2 = fit.l1 * shard.is_term, (1 - fit.l1) * shard.is_term
+    if part.best is None:
+        x, xx = sums[2] * idf, sums[3] * idf**2
+        spread = np.where(shard.is_term, np.maximum(xx - x * x / fit.n_rows, 1e-6 * xx), fit.n_rows)
+        part.mean, part.centred_share = np.where(shard.is_term, x / fit.n_rows, -1), spread / np.where(xx > 0, xx, 1)
+        part.typical = np.maximum(_TYPICAL_LOSS_CURVATURE * fit.c * spread + l2, 1e-9)
+        # Under L1, a term whose values sum to less than 1/C can never outweigh its penalty.
+        part.may_move = fit.c * x >= l1
+        part.steps = part.changes = np.zeros((0, len(idf)), np.float32)
+    uncentred = fit.c * sums[0] * idf + l2 * part.w
+    part.slope = uncentred - part.mean * residual
+    if len(sums) > 1:
+        of_loss = np.where(shard.is_term, fit.c * sums[1] * idf**2 * part.centred_share, bend)
+        part.curvature = of_loss + l2 + _DAMPING * part.typical
+    if part.best is not None:
+        part.steps = _remember(part.steps, part.w - part.best.w)
+        part.changes = _remember(part.changes, part.slope - part.best.slope)
+
+    objective = l1 @ np.abs(part.w) + l2 @ part.w**2 / 2 + loss * (shard.number == 0)
+    promise = np.sum(_steepest(part.w, np.where(shard.is_term, uncentred, residual), l1) ** 2 / part.typical)
+    steps, slopes = _history(shard, fit, part)
+    return np.array([objective, promise]), steps @ slopes.T, slopes / part.curvature @ slopes.T
+
+
+def _history(shard: Shard, fit: Fit, part: Part) -> tuple[np.ndarray, np.ndarray]:
+    """The remembered steps, and their changes of slope followed by the slope, for the weights that L1 lets move."""
+    steepest = _steepest(part.w, part.slope, fit.l1 * shard.is_term) * part.may_move
+    is_free = (part.w != 0) | (steepest != 0)
+    return (part.steps * is_free).astype(float), np.vstack([part.changes * is_free, steepest])
+
+
+def _steepest(w: np.ndarray, slope: np.ndarray, l1: np.ndarray) -> np.ndarray:
+    return np.where(w == 0, slope - np.clip(slope, -l1, l1), slope + l1 * np.sign(w))
+
+
+def _remember(history: np.ndarray, latest: np.ndarray) -> np.ndarray:
+    return np.vstack([history[1 - _REMEMBERED_STEPS :], latest], dtype=np.float32)
+
+
+def _add_totals(ours: Sequence[tuple], theirs: Sequence[tuple]) -> list[tuple]:
+    return [tuple(map(np.add, *pair)) for pair in zip(ours, theirs)]
+
+
+def _weights(shard: Shard, fits: Sequence[Fit]) -> np.ndarray:
+    return np.column_stack([shard.parts[fit.number].w for fit in fits])
+
+
+def _offsets(shard: Shard, fits: Sequence[Fit]) -> np.ndarray:
+    return np.array([-shard.parts[fit.number].mean @ shard.parts[fit.number].w for fit in fits])
+
+
+def _without_history(shard: Shard) -> Shard:
+    parts = {number: Part(w=part.w, mean=part.mean) for number, part in shard.parts.items()}
+    return Shard(**{**vars(shard), "parts": parts})

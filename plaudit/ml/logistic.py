@@ -1,133 +1,81 @@
 """Logistic regression that minimises penalty + C × summed log loss, with a free intercept.
 
-Every fit, of any size, ends by the test of ``plaudit.ml.descent``. While the coefficients fit one
-dense vector, MLlib supplies the starting point, which as a rule passes that test at once.
+Every fit, of any size, is made by ``plaudit.ml.descent`` and ends by its test of optimality.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from functools import partial
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
+from plaudit.ml.blocks import cache_blocks
 from plaudit.ml.descent import Fit, descend
 from plaudit.ml.settings import Setting
 from plaudit.ml.training_set import Fits, TrainingSet
-from plaudit.plans.limits import DENSE_COEFFICIENTS, SOLVER_STEPS
-from plaudit.plans.lineage import temporary_folder
+from plaudit.plans.lineage import store
 from plaudit.plans.ordering import with_row_index
-from plaudit.plans.parallelism import concurrently
-
-_MLLIB_TOLERANCE = 1e-6
-_MAX_FITS_AT_ONCE = 8
-_NEGLIGIBLE_WEIGHT = 1e-30
-_TYPICAL_LOSS_CURVATURE = 0.05
 
 
 class Logistic:
-    """The sparse vectors of all splits are written once, a column each, and serve every setting."""
+    """The rows are cached as blocks once, and serve every split and setting."""
 
     def __init__(self, training: TrainingSet):
         self._training = training
-        vocabulary = training.vocabulary
-        self._n_features = max(vocabulary.n_rows, 1)
-        self._is_dense = self._n_features <= DENSE_COEFFICIENTS.of(training.spark)
-        self._indexed = vocabulary.derive(with_row_index(vocabulary.rows, "index").drop("doc_freq"))
-        self._vectors, self._mllib_vectors = self._store_vectors()
+        self._indexed = with_row_index(training.vocabulary.rows, "index")
+        self._blocks, self._n_shared = cache_blocks(training.docs, self._indexed, training.vectorizer.normalises)
 
     def fit(self, settings: Sequence[Setting]) -> Fits:
+        training = self._training
         fits = [
-            Fit(split, max(size.n_fitted, 1), setting.c, float(setting.penalty == "l1"), size.log_odds)
-            for split, size in enumerate(self._training.sizes)
-            for setting in settings
+            Fit(number, split, size.n_fitted, setting.c, float(setting.penalty == "l1"), size.log_odds)
+            for number, ((split, size), setting) in enumerate(product(enumerate(training.sizes), settings))
         ]
-        for fit in fits:
-            fit.is_done = fit.intercept is None
-        start = self._indexed.derive(self._starting_weights(fits), len(fits) + 2 * len(self._training.splits))
-        terms = start.rows if all(fit.is_done for fit in fits) else descend(self._vectors, start, fits)
 
         def by_split(values: Sequence) -> list[Sequence]:
             return [values[first : first + len(settings)] for first in range(0, len(fits), len(settings))]
 
         weight = F.array(*(F.slice("weights", numbers[0] + 1, len(settings)) for numbers in by_split(range(len(fits)))))
-        terms = start.derive(terms.select("feature", "idf", weight.alias("weight")))
-        return Fits(terms, by_split([fit.intercept for fit in fits]), by_split([0.0] * len(fits)))
-
-    def _starting_weights(self, fits: Sequence[Fit]) -> DataFrame:
-        if not self._is_dense:
-            return self._indexed.rows.withColumn("weights", F.array_repeat(F.lit(0.0), len(fits)))
-        spark = self._training.spark
-        at_once = min(_MAX_FITS_AT_ONCE, DENSE_COEFFICIENTS.of(spark) // self._n_features)
-        coefficients = concurrently(spark, [partial(self._fit_with_mllib, fit) for fit in fits], at_once)
-        names = [f"fit_{fit_no}" for fit_no in range(len(fits))]
-        table = spark.createDataFrame(pa.table([np.arange(self._n_features), *coefficients], ["index", *names]))
-        return self._indexed.rows.join(table.select("index", F.array(*names).alias("weights")), "index")
-
-    def _fit_with_mllib(self, fit: Fit) -> np.ndarray:
-        """Return the coefficients and set the fit's intercept."""
-        if fit.is_done:
-            return np.zeros(self._n_features)
-        rows = self._mllib_vectors.filter(~F.col("held_out")[fit.split]).selectExpr(
-            "sentiment AS label", f"vector_{fit.split} AS features", "1D AS weight"
-        )
-        if not fit.l1:
-            rows = rows.unionByName(self._conditioning_row(fit.c))
-        model = LogisticRegression(
-            regParam=1 / (fit.c * fit.n_rows),
-            elasticNetParam=fit.l1,
-            standardization=False,
-            family="binomial",
-            weightCol="weight",
-            maxIter=SOLVER_STEPS.of(self._training.spark),
-            tol=_MLLIB_TOLERANCE,
-        ).fit(rows)
-        fit.intercept = model.intercept
-        return model.coefficients.toArray()
-
-    def _conditioning_row(self, c: float) -> DataFrame:
-        """A row that is too light to move the optimum, but spares hundreds of passes over the data.
-
-        MLlib's solver always divides each feature by its standard deviation, even when told to
-        penalise the unscaled coefficients. A rare term's L2 penalty then dwarfs all other
-        curvature and L-BFGS crawls. This row adds the penalty's own scale to every variance, which
-        turns that division into a diagonal preconditioner. It adds about 1e-15 to the loss.
-        """
-        value = math.sqrt(1 / (c * _TYPICAL_LOSS_CURVATURE) / _NEGLIGIBLE_WEIGHT)
-        return self._training.spark.range(1, numPartitions=1).select(
-            F.lit(0).alias("label"),
-            array_to_vector(F.array_repeat(F.col("id") + value, self._n_features)).alias("features"),
-            F.lit(_NEGLIGIBLE_WEIGHT).alias("weight"),
+        rows, held_out = self._solve(fits, len(settings))
+        rows = rows.select("feature", "idf", weight.alias("weight"))
+        # The weights of a split that holds nothing out make a model. The others are seldom read.
+        rows = rows if training.sizes[-1].n_held_out else store(rows, "weights")
+        terms = training.vocabulary.derive(rows, len(fits) + 2 * len(training.splits))
+        return Fits(terms, by_split([fit.intercept for fit in fits]), by_split([0.0] * len(fits)), held_out)
+
+    def _solve(self, fits: Sequence[Fit], n_settings: int) -> tuple[DataFrame, DataFrame | None]:
+        """The vocabulary with ``weights[fit]``, which are 0 where a class is lacking, and the held-out margins."""
+        n_fits, solvable = len(fits), [fit.number for fit in fits if fit.intercept is not None]
+        if not solvable:
+            return self._indexed.withColumn("weights", F.array_repeat(F.lit(0.0), n_fits)), None
+
+        def weight_columns(indices: np.ndarray, solved: np.ndarray) -> list:
+            weights = np.zeros((len(indices), n_fits))
+            weights[:, solvable] += solved
+            return [indices, pa.ListArray.from_arrays(np.arange(len(indices) + 1) * n_fits, weights.ravel())]
+
+        def margin_columns(numbers: np.ndarray, *others: np.ndarray) -> list:
+            return [*np.divmod(numbers.astype(np.int32), n_settings), *others]
+
+        weights, margins = descend(self._training.spark, self._blocks, self._n_shared, [fits[no] for no in solvable])
+        weights = self._table(weights, weight_columns, index="bigint", weights="array<double>")
+        margins = self._table(
+            margins, margin_columns, split_no="int", setting_no="int", row_no="bigint", label="int", margin="double"
         )
+        return self._indexed.join(weights.hint("merge"), "index"), margins
 
-    def _store_vectors(self) -> tuple[DataFrame, DataFrame]:
-        """One table, read as arrays and as MLlib's vectors."""
-        training = self._training
-        docs = training.vectors(self._indexed, "index")
-
-        def sparse_vector(split: int) -> Column:
-            return F.struct(
-                F.lit(0).cast("tinyint").alias("type"),
-                F.lit(self._n_features).alias("size"),
-                F.col("keys").cast("array<int>" if self._is_dense else "array<bigint>").alias("indices"),
-                F.col(f"values_{split}").alias("values"),
-            ).alias(f"vector_{split}")
-
-        # These structs are how Parquet stores MLlib's vectors, so reading them back needs no UDF.
-        path = temporary_folder(training.spark, "vectors")
-        kept = ["review_id", "sentiment", "held_out"]
-        vectors = docs.select(*kept, *map(sparse_vector, training.splits))
-        vectors.write.parquet(path)
-        vector_fields = [StructField(f"vector_{split}", VectorUDT()) for split in training.splits]
-        for_mllib = StructType([*(docs.schema[name] for name in kept), *vector_fields])
-        values = F.array(*(f"vector_{split}.values" for split in training.splits)).alias("values")
-        arrays = training.spark.read.schema(vectors.schema).parquet(path).select(*kept, "vector_0.indices", values)
-        return arrays, training.spark.read.schema(for_mllib).parquet(path)
+    def _table(self, pieces: RDD, columns: Callable[..., list], **types: str) -> DataFrame:
+        """Turn tuples of arrays into rows, without making a Python object of each value."""
+
+        def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece in (piece for batch in batches for piece in batch[0]):
+                yield pa.record_batch(columns(*pickle.loads(piece.as_py())), list(types))
+
+        packed = self._training.spark.createDataFrame(pieces.map(pickle.dumps), "binary")
+        return packed.mapInArrow(unpack, ", ".join(map(" ".join, types.items())))

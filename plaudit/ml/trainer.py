@@ -99,6 +99,8 @@ class Validator(_Estimators):
         return local_table(self.training.spark, rows, schema)
 
     def _held_out_scores(self, fits: Fits, n_settings: int) -> DataFrame:
+        if fits.held_out is not None:
+            return fits.held_out.withColumn("score", F.round("margin", MARGIN_DECIMALS))
         training, split = self.training, F.col("split_no")
         held_out = (
             training.docs.select("*", F.posexplode("held_out").alias("split_no", "is_held_out"))

@@ -45,12 +45,14 @@ class Fits(NamedTuple):
     """Linear models for several settings on every split, all indexed ``[split][setting]``.
 
     ``terms`` has ``feature``, ``idf[split]`` and ``weight[split][setting]``. A split that lacks a
-    class has no model, and None for its intercepts.
+    class has no model, and None for its intercepts. An estimator that has the held-out rows at hand gives
+    their ``split_no``, ``setting_no``, ``label`` and ``margin`` in ``held_out``.
     """
 
     terms: LookupTable
     intercepts: Sequence[Sequence[float | None]]
     unseen_weights: Sequence[Sequence[float]]
+    held_out: DataFrame | None = None
 
 
 class TrainingSet:
@@ -93,24 +95,6 @@ class TrainingSet:
         entries = vectors.select("review_id", "scale", F.inline("entries"))
         return entries.select("review_id", "feature", (F.col("value") * F.col("scale")).alias("weight"))
 
-    def vectors(self, vocabulary: LookupTable, key: str) -> DataFrame:
-        """Each row as sparse arrays: the sorted ``keys`` of its features, and ``values_<split>``.
-
-        ``vocabulary`` is this set's, with a column ``key`` that names each feature.
-        """
-        values = {f"values_{split}": F.col("n") * F.col("idf")[split] for split in self.splits}
-        entry = F.struct(key, *(value.alias(name) for name, value in values.items()))
-        kept = ("review_id", "sentiment", "held_out")
-        docs = self.features_joined_to(vocabulary, self.docs).groupBy(*kept).agg(
-            F.sort_array(F.collect_list(F.when(F.isnotnull(key), entry))).alias("entries"),
-            F.struct(*(self.vectorizer.scale(value).alias(name) for name, value in values.items())).alias("scales"),
-        )
-
-        def scaled(name: str) -> Column:
-            return F.transform(F.col("entries")[name], lambda value: value * F.col("scales")[name]).alias(name)
-
-        return docs.select(*kept, F.col("entries")[key].alias("keys"), *map(scaled, values))
-
     def features_joined_to(self, table: LookupTable, docs: DataFrame) -> DataFrame:
         """The feature counts of some of this set's ``docs``, each with its entry of ``table``."""
         uses = self.vocabulary.rows.select("feature", "n_docs")

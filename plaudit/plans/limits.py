@@ -22,7 +22,9 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.plaudit.broadcastBytes", 64 << 20)
 # A longer word list is joined instead of being compiled into the plan.
 INLINE_ENTRIES = Limit("spark.plaudit.inlineEntries", 50_000)
-# A wider logistic regression starts its descent from zero instead of from MLlib's solution.
+# A logistic regression's rows are cut into blocks of at most about this many counts.
+BLOCK_ENTRIES = Limit("spark.plaudit.blockEntries", 16_000_000)
+# Its coefficients are cut into shards of at most about this many, counting all fits and remembered steps.
 DENSE_COEFFICIENTS = Limit("spark.plaudit.denseCoefficients", 4_000_000)
 # A logistic regression that needs more steps than this to reach its minimum is an error.
 SOLVER_STEPS = Limit("spark.plaudit.solverSteps", 2_000)
