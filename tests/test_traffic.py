@@ -38,3 +38,9 @@ def megabytes(spark, tmp_path):
 
 def test_a_grid_search_keeps_its_coefficients_on_the_executors(folder, megabytes):
     assert megabytes(tuning.tune_logistic_grid, folder)["to_application"] < 5
+
+
+def test_training_on_keyless_sets_shuffles_no_vocabulary_in_each_pass(sets_dir, megabytes):
+    paths, search = [set_path(sets_dir, split) for split in SPLITS], SearchSettings(space=SearchSpace((LOG_REG,)))
+    settings = train_files.TrainFilesSettings(*paths, f"{sets_dir}/runs", search=search)
+    assert megabytes(train_files.run, settings)["moved"] < 30
