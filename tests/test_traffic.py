@@ -44,3 +44,8 @@ def test_training_on_keyless_sets_shuffles_no_vocabulary_in_each_pass(sets_dir,
     paths, search = [set_path(sets_dir, split) for split in SPLITS], SearchSettings(space=SearchSpace((LOG_REG,)))
     settings = train_files.TrainFilesSettings(*paths, f"{sets_dir}/runs", search=search)
     assert megabytes(train_files.run, settings)["moved"] < 30
+
+
+def test_training_on_hashed_counts_keeps_its_coefficients_on_the_executors(sets_dir, megabytes):
+    search = SearchSettings(vectorizer="hashed", space=SearchSpace((LOG_REG,)))
+    assert megabytes(train.run, train.TrainSettings(sets_dir, f"{sets_dir}/runs", search=search))["to_application"] < 5
