@@ -49,3 +49,7 @@ def test_training_on_keyless_sets_shuffles_no_vocabulary_in_each_pass(sets_dir,
 def test_training_on_hashed_counts_keeps_its_coefficients_on_the_executors(sets_dir, megabytes):
     search = SearchSettings(vectorizer="hashed", space=SearchSpace((LOG_REG,)))
     assert megabytes(train.run, train.TrainSettings(sets_dir, f"{sets_dir}/runs", search=search))["to_application"] < 5
+
+
+def test_comparing_families_shuffles_no_vocabulary_in_each_pass(folder, megabytes):
+    assert megabytes(tuning.compare_model_families, folder)["moved"] < 15
