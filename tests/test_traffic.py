@@ -53,3 +53,7 @@ def test_training_on_hashed_counts_keeps_its_coefficients_on_the_executors(sets_
 
 def test_comparing_families_shuffles_no_vocabulary_in_each_pass(folder, megabytes):
     assert megabytes(tuning.compare_model_families, folder)["moved"] < 15
+
+
+def test_refitting_the_best_setting_keeps_its_coefficients_on_the_executors(folder, megabytes):
+    assert megabytes(tuning.select_best_and_evaluate, folder)["to_application"] < 5
