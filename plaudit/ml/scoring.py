@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions.labels import class_label
-from plaudit.ml.model import Decision, LinearModel
+from plaudit.ml.model import Decision, Keep, LinearModel
 from plaudit.ml.stored_models import newest_model
 from plaudit.operators.preparation import Preparer
-from plaudit.plans.lineage import checkpoint
 from plaudit.plans.parallelism import concurrently, spread
 from plaudit.sources.tables import read_table
 
@@ -36,11 +35,10 @@ class ReviewScorer:
         )
         return cls(preparer, model, Decision.ROUNDED_MARGIN, model_id)
 
-    def score(self, reviews: DataFrame) -> DataFrame:
+    def score(self, reviews: DataFrame, keep: Keep | None = None) -> DataFrame:
         """Replace ``review`` by ``margin``, ``score`` and ``prediction``, leaving out null reviews."""
         cleaned = self.preparer.clean(spread(reviews.dropna(subset="review"))).drop("ne")
-        # A model too large to broadcast scans its input repeatedly, which must not repeat the cleaning.
-        return self.model.score(cleaned if self.model.terms.is_broadcast else checkpoint(cleaned), self.decision)
+        return self.model.score(cleaned, self.decision, keep)
 
 
 def film_sentiment(reviews: DataFrame, scorer: ReviewScorer) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from plaudit.functions.dates import utc_day
 from plaudit.ml.scoring import ReviewScorer
 from plaudit.operators.preparation import Preparer
+from plaudit.plans.lineage import checkpoint
 from plaudit.plans.parallelism import even_out
 from plaudit.sources.deliveries import malformed, parse_records, well_formed
 from plaudit.sources.tables import read_if_written, write_partition
@@ -65,7 +66,8 @@ class DailySentiment(StreamJob):
         return dated.writeStream.foreachBatch(self._add)
 
     def _add(self, reviews: DataFrame, batch_id: int) -> None:
-        additions = self._scorer.score(reviews).select(
+        # A temporary table would stay as long as the stream runs, whereas Spark cleans checkpoints up.
+        additions = self._scorer.score(reviews, keep=checkpoint).select(
             "posted_on",
             F.lit(1).alias("n_reviews"),
             F.col("prediction").alias("n_predicted_positive"),
