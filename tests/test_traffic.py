@@ -57,3 +57,7 @@ def test_comparing_families_shuffles_no_vocabulary_in_each_pass(folder, megabyte
 
 def test_refitting_the_best_setting_keeps_its_coefficients_on_the_executors(folder, megabytes):
     assert megabytes(tuning.select_best_and_evaluate, folder)["to_application"] < 5
+
+
+def test_validating_on_hashed_counts_keeps_its_coefficients_on_the_executors(folder, megabytes):
+    assert megabytes(tuning.cross_validate_hashed_logistic, folder)["to_application"] < 5
