@@ -40,7 +40,8 @@ class _Estimators:
     def _last_model(self, fits: Fits, setting_no: int, setting: Setting) -> LinearModel:
         split = self.training.splits[-1]
         idf, weight = F.col("idf")[split].alias("idf"), F.col("weight")[split][setting_no].alias("weight")
-        terms = fits.terms.derive(fits.terms.rows.select("feature", idf, weight))
+        # Of the vocabulary's row, with a frequency and an idf for each split, there remain the feature and two numbers.
+        terms = self.training.vocabulary.narrow(fits.terms.rows.select("feature", idf, weight), 2 * (split + 1))
         intercept, unseen_weight = fits.intercepts[split][setting_no], fits.unseen_weights[split][setting_no]
         return LinearModel(terms, intercept, self.training.vectorizer, unseen_weight, setting)
 

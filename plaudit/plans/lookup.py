@@ -48,6 +48,10 @@ class LookupTable:
         n_bytes = self.n_bytes + self.n_rows * added_numbers * _SLOT_BYTES
         return LookupTable(rows, self.key, self.n_rows, n_bytes)
 
+    def narrow(self, rows: DataFrame, dropped_numbers: int) -> LookupTable:
+        """Wrap a table with these rows, each narrower by at least ``dropped_numbers`` numbers."""
+        return self.derive(rows, -dropped_numbers)
+
     def join(self, rows: DataFrame, how: str = "inner", uses: DataFrame | None = None) -> DataFrame:
         """Add this table's columns to ``rows`` by an inner or left join.
 

@@ -28,3 +28,11 @@ def test_a_model_too_large_to_broadcast_tokenises_each_review_once(spark, set_op
     docs = local_table(spark, [(1, "good"), (2, "bad unheard"), (3, None)], "review_id bigint, review string")
     assert_same_rows(model.score(docs).select("review_id", "margin"), [(1, 2.5), (2, -2.5), (3, 0.5)])
     assert not model.terms.is_broadcast and n_tokenised.value == 3
+
+
+def test_a_saved_model_is_not_taken_for_as_large_as_all_its_folds(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id AS review_id", "concat('word', id % 7) AS review", "int(id % 2) AS sentiment")
+    (outcome,) = Validator.k_fold(rows, refit=True).validate([Setting.naive_bayes()])
+    outcome.model.save(str(tmp_path))
+    terms = LinearModel.load(spark, str(tmp_path)).terms
+    assert 1 <= terms.n_bytes / LookupTable.store(terms.rows, "feature").n_bytes < 2
