@@ -26,6 +26,7 @@ from plaudit.plans.lookup import Dictionary
 _WORD = r"[\p{L}\p{M}]++(?:['’](?=\p{Lu}\p{Ll})[\p{L}\p{M}]++)*+"
 _MAY_END_SENTENCE = r"[.!?…:\"“\n]"
 _GAPS_WITHIN_NAMES = (" ", "-")
+_AFTER_Z = chr(ord("z") + 1)
 # A word is a particle or a title if it is used as one this often, and in this share of its uses.
 _MIN_USES = 3
 _PARTICLE_SHARE = 0.5
@@ -66,10 +67,10 @@ class NameTagger:
             mostly("n_between_names", _PARTICLE_SHARE).alias("is_particle"),
             (F.isnotnull("is_stop_word") | mostly("n_names_with_period", _TITLE_SHARE)).alias("is_excluded"),
         )
-        known = counts.join(stop_words.words.withColumn("is_stop_word", F.lit(True)), "word", "full")
+        known = counts.filter(n > 0).join(stop_words.words.withColumn("is_stop_word", F.lit(True)), "word", "full")
         of_names, of_others = shares["names_continued"], shares["others_continued"]
         return cls(
-            Dictionary(known.select("word", learned)),
+            Dictionary(known.select("word", learned), uses=counts.select("word", "n_looked_up")),
             unseen_log_odds=math.log(prior / (1 - prior)),
             evidence_if_inside=-math.log(max(shares["emphasised"], _MIN_EMPHASIS_SHARE)),
             evidence_if_continued=math.log(of_names / of_others),
@@ -98,10 +99,19 @@ class NameTagger:
 
             return F.transform("_learned", belongs)
 
-        rows = self.words.look_up(_with_words(rows), F.transform(words, key), "_learned")
+        rows = _with_words(rows).withColumn("_keys", F.transform(words, key))
+        if self.words.inlined is None:
+            # A joined dictionary stores and shuffles the rows, which their words and gaps would make thrice as large.
+            rows = _cut_into_words(self.words.look_up(rows.drop("_words", "_gaps"), F.col("_keys"), "_learned"))
+        else:
+            rows = self.words.look_up(rows, F.col("_keys"), "_learned")
         flags = bind(F.transform("_learned", is_name), with_particles)
         mentions = flagged_runs(words, flags, lambda i: _is_attached(gaps[i]))
-        return rows.withColumn("mentions", mentions).drop("_words", "_gaps", "_capitals", "_learned")
+        return rows.withColumn("mentions", mentions).drop("_words", "_gaps", "_capitals", "_keys", "_learned")
+
+
+def _cut_into_words(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"_words": find_all(F.col("review"), _WORD), "_gaps": F.split("review", _WORD)})
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
@@ -116,14 +126,13 @@ def _with_words(rows: DataFrame) -> DataFrame:
     def is_capitalised(word: Column, i: Column) -> Column:
         before, after = F.get("_words", i - 1), F.get("_words", i + 1)
         is_acronym = is_upper_case(word) & ~is_upper_case(before) & ~is_upper_case(after)
-        return ~F.ascii(word).between(ord("a"), ord("z")) & (word.rlike(r"\A\p{Lu}.*\p{Ll}") | is_acronym)
+        return ((word < "a") | (word >= _AFTER_Z)) & (word.rlike(r"\A\p{Lu}.*\p{Ll}") | is_acronym)
 
-    rows = rows.withColumns({"_words": find_all(F.col("review"), _WORD), "_gaps": F.split("review", _WORD)})
-    return rows.withColumn("_capitals", F.transform("_words", is_capitalised))
+    return _cut_into_words(rows).withColumn("_capitals", F.transform("_words", is_capitalised))
 
 
 def _count_uses(texts: DataFrame) -> DataFrame:
-    """How each lower-cased word is used inside sentences."""
+    """How each lower-cased word is used inside sentences, and how often tagging these texts looks it up."""
 
     def shifted(array: str) -> Column:
         return F.slice(array, 2, F.array_size(array))
@@ -137,16 +146,18 @@ def _count_uses(texts: DataFrame) -> DataFrame:
         shifted("_capitals").alias("precedes_capital"),
     )
     uses = _with_words(texts).select(F.posexplode(contexts).alias("position", "use")).select("position", "use.*")
-    inside = uses.filter(F.isnotnull("word") & ~_may_open(F.col("gap_before"), F.col("position")))
-    is_name, is_continued = F.col("is_name"), _is_attached(F.col("gap_after")) & F.col("precedes_capital")
+    uses = uses.filter(F.isnotnull("word")).withColumn("is_inside", ~_may_open(F.col("gap_before"), F.col("position")))
+    is_name, is_other = F.col("is_inside") & F.col("is_name"), F.col("is_inside") & ~F.col("is_name")
+    is_continued = _is_attached(F.col("gap_after")) & F.col("precedes_capital")
     continues = _is_attached(F.col("gap_before")) & F.col("follows_capital")
-    return inside.groupBy(F.lower("word").alias("word")).agg(
-        F.count(F.lit(1)).alias("n_inside"),
+    return uses.groupBy(F.lower("word").alias("word")).agg(
+        F.count_if(F.col("is_name") | F.col("follows_capital") & F.col("precedes_capital")).alias("n_looked_up"),
+        F.count_if("is_inside").alias("n_inside"),
         F.count_if(is_name).alias("n_names"),
         F.count_if(is_name & F.col("gap_after").startswith(".")).alias("n_names_with_period"),
         F.count_if(is_name & is_continued).alias("n_names_continued"),
-        F.count_if(~is_name & is_continued).alias("n_others_continued"),
-        F.count_if(~is_name & is_continued & continues).alias("n_between_names"),
+        F.count_if(is_other & is_continued).alias("n_others_continued"),
+        F.count_if(is_other & is_continued & continues).alias("n_between_names"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,12 +58,17 @@ class Preparer:
 
     def clean_normalized(self, reviews: DataFrame) -> DataFrame:
         """The part of the chain that works on words rather than characters."""
+        return self.clean_tokens(self.entity_finder.find(self.with_tokens(reviews)))
+
+    def with_tokens(self, reviews: DataFrame) -> DataFrame:
+        """Add the ``tokens`` of a normalised ``review`` that are no stop words."""
+        return self.stop_words.remove(reviews.withColumn("tokens", tokenize_alpha(F.col("review"))), "tokens")
+
+    def clean_tokens(self, reviews: DataFrame) -> DataFrame:
+        """The end of the chain, for rows that have their ``tokens`` and ``mentions``."""
         tokens = F.col("tokens")
         rows = (
-            reviews.withColumn("tokens", tokenize_alpha(F.col("review")))
-            .transform(self.stop_words.remove, "tokens")
-            .transform(self.entity_finder.find)
-            .withColumn("ne", F.col("mentions.entity"))
+            reviews.withColumn("ne", F.col("mentions.entity"))
             .withColumn("tokens", remove_entities(tokens, F.col("ne")))
             .drop("review", "mentions")
             .transform(with_rewrites, "tokens", self._with_final_forms, "final_form")
@@ -97,7 +102,8 @@ def clean_with_tagged_names(reviews: DataFrame, preparer: Preparer) -> DataFrame
     """Clean reviews of the names that a tagger trained on them finds, whether listed or not."""
     normalized = checkpoint(preparer.normalizer.normalize(spread(reviews), "review"))
     tagger = NameTagger.fit(normalized, preparer.stop_words)
-    return replace(preparer, entity_finder=tagger).clean_normalized(normalized)
+    # The tagger reads the text, so the tokens needn't travel through its join.
+    return preparer.clean_tokens(preparer.with_tokens(tagger.find(normalized)))
 
 
 def _with_measures(reviews: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from plaudit.operators.cleaning import StopWords
 from plaudit.operators.entities import explode_mentions
 from plaudit.operators.name_tagger import NameTagger
 from plaudit.operators.sentences import SentenceModel
+from plaudit.plans import lookup
+from plaudit.plans.limits import INLINE_ENTRIES
 from plaudit.queries import cleaning, words
 from plaudit.sources.tables import local_table, read_table
 from tests.support.odd_tables import WORD_LISTS
@@ -121,3 +123,21 @@ def test_the_chain_removes_tagged_names_that_no_list_holds(spark, tmp_path):
     cleaned = sorted(tuples(words.prepare_text_tagged_names(spark, folder)))
     assert cleaned[:3] == [(0, "good film not", "Zo Quill"), (1, None, None), (2, "film not good plot bad", "O'Brien")]
     assert not any("stone" in review for _, review, _ in cleaned[2:])
+
+
+def test_a_tagger_of_many_words_joins_narrow_rows_and_no_common_name(spark, set_options, monkeypatch):
+    set_options({INLINE_ENTRIES.key: 20})
+    stored, joined, checkpoint, join = set(), [], lookup.checkpoint, lookup.LookupTable.join
+
+    def recording_join(table, elements, **options):
+        joined.extend(key for (key,) in tuples(elements.select("key")) if key)
+        return join(table, elements, **options)
+
+    monkeypatch.setattr(lookup, "checkpoint", lambda rows: stored.update(rows.columns) or checkpoint(rows))
+    monkeypatch.setattr(lookup.LookupTable, "join", recording_join)
+    texts = ["it was Ada Stone"] * 50 + [f"so {word} {word}s" for word in COMMON_WORDS]
+    tagger = NameTagger.fit(reviews(spark, texts), StopWords(local_table(spark, [("the",)], "word string")))
+    found = tagger.find(reviews(spark, ["Film with Ada Stone"]))
+    assert_same_rows(explode_mentions(found, "review_id"), [(0, 2, "Ada Stone")])
+    assert joined == ["film", "with"]
+    assert "review" in stored and not {"_words", "_gaps"} & stored
