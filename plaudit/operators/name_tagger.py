@@ -16,17 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.arrays import bind
-from plaudit.functions.text import find_all
+from plaudit.functions.capitals import count_uses, name_candidates
+from plaudit.functions.tokens import lowercase_tokens
 from plaudit.operators.cleaning import NEGATIONS, StopWords
 from plaudit.operators.entities import flagged_runs
 from plaudit.plans.lineage import checkpoint_with_totals
 from plaudit.plans.lookup import Dictionary
 
-# An apostrophe belongs to the word in O'Brien, but not in Dora's.
-_WORD = r"[\p{L}\p{M}]++(?:['’](?=\p{Lu}\p{Ll})[\p{L}\p{M}]++)*+"
-_MAY_END_SENTENCE = r"[.!?…:\"“\n]"
-_GAPS_WITHIN_NAMES = (" ", "-")
-_AFTER_Z = chr(ord("z") + 1)
 # A word is a particle or a title if it is used as one this often, and in this share of its uses.
 _MIN_USES = 3
 _PARTICLE_SHARE = 0.5
@@ -50,7 +46,7 @@ class NameTagger:
         """Learn from the column ``review``, which has its case and punctuation but no markup."""
         n, n_names = F.col("n_inside"), F.col("n_names")
         counts, shares = checkpoint_with_totals(
-            _count_uses(texts),
+            count_uses(texts, "review"),
             names_among_rare=_share(F.when(n == 1, n_names), F.when(n == 1, n)),
             emphasised=_share(F.when(2 * n_names < n, n_names), F.when(2 * n_names < n, n)),
             names_continued=_share(F.col("n_names_continued"), n_names),
@@ -79,94 +75,32 @@ class NameTagger:
 
     def find(self, rows: DataFrame) -> DataFrame:
         """Add the ``mentions`` in ``review``; their ``token_no`` counts all of its words."""
-        words, gaps, capitals = F.col("_words"), F.col("_gaps"), F.col("_capitals")
-
-        def key(word: Column, i: Column) -> Column:
-            return F.when(capitals[i] | F.get(capitals, i - 1) & F.get(capitals, i + 1), F.lower(word))
+        candidates = F.col("_candidates")
+        words, is_attached = candidates["word"], candidates["is_attached"]
 
         def is_name(learned: Column, i: Column) -> Column:
-            is_continued = _is_attached(gaps[i + 1]) & F.get(capitals, i + 1)
+            is_continued = candidates["is_continued"][i]
             evidence = F.when(is_continued, self.evidence_if_continued).otherwise(self.evidence_otherwise)
-            evidence += F.when(_may_open(gaps[i], i), 0.0).otherwise(self.evidence_if_inside)
+            evidence += F.when(candidates["is_inside"][i], self.evidence_if_inside).otherwise(0.0)
             is_likely = F.coalesce(learned["log_odds"], F.lit(self.unseen_log_odds)) + evidence > 0
             is_excluded = learned["is_excluded"].eqNullSafe(True) | F.lower(words[i]).isin(*NEGATIONS)
-            return capitals[i] & ~is_excluded & is_likely
+            return candidates["is_capitalised"][i] & is_likely & ~is_excluded
 
         def with_particles(names: Column) -> Column:
             def belongs(learned: Column, i: Column) -> Column:
                 stands_between = learned["is_particle"] & F.get(names, i - 1) & F.get(names, i + 1)
-                return names[i] | (stands_between & _is_attached(gaps[i]) & _is_attached(gaps[i + 1])).eqNullSafe(True)
+                return names[i] | (stands_between & is_attached[i] & F.get(is_attached, i + 1)).eqNullSafe(True)
 
             return F.transform("_learned", belongs)
 
-        rows = _with_words(rows).withColumn("_keys", F.transform(words, key))
-        if self.words.inlined is None:
-            # A joined dictionary stores and shuffles the rows, which their words and gaps would make thrice as large.
-            rows = _cut_into_words(self.words.look_up(rows.drop("_words", "_gaps"), F.col("_keys"), "_learned"))
-        else:
-            rows = self.words.look_up(rows, F.col("_keys"), "_learned")
-        flags = bind(F.transform("_learned", is_name), with_particles)
-        mentions = flagged_runs(words, flags, lambda i: _is_attached(gaps[i]))
-        return rows.withColumn("mentions", mentions).drop("_words", "_gaps", "_capitals", "_keys", "_learned")
-
-
-def _cut_into_words(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"_words": find_all(F.col("review"), _WORD), "_gaps": F.split("review", _WORD)})
-
-
-def _with_words(rows: DataFrame) -> DataFrame:
-    """Add a review's words, whether each is capitalised, and the gaps before, between and after them.
-
-    A word wholly in capitals, such as HBO, counts as capitalised unless a neighbour is too, which is shouting.
-    """
-
-    def is_upper_case(word: Column) -> Column:
-        return word.rlike(r"\A\p{Lu}\p{Lu}++\z").eqNullSafe(True)
-
-    def is_capitalised(word: Column, i: Column) -> Column:
-        before, after = F.get("_words", i - 1), F.get("_words", i + 1)
-        is_acronym = is_upper_case(word) & ~is_upper_case(before) & ~is_upper_case(after)
-        return ((word < "a") | (word >= _AFTER_Z)) & (word.rlike(r"\A\p{Lu}.*\p{Ll}") | is_acronym)
+        def among_all_words(run: Column) -> Column:
+            return run.withField("token_no", candidates["token_no"][run["token_no"]])
 
-    return _cut_into_words(rows).withColumn("_capitals", F.transform("_words", is_capitalised))
-
-
-def _count_uses(texts: DataFrame) -> DataFrame:
-    """How each lower-cased word is used inside sentences, and how often tagging these texts looks it up."""
-
-    def shifted(array: str) -> Column:
-        return F.slice(array, 2, F.array_size(array))
-
-    contexts = F.arrays_zip(
-        F.col("_words").alias("word"),
-        F.col("_gaps").alias("gap_before"),
-        shifted("_gaps").alias("gap_after"),
-        F.array_prepend("_capitals", False).alias("follows_capital"),
-        F.col("_capitals").alias("is_name"),
-        shifted("_capitals").alias("precedes_capital"),
-    )
-    uses = _with_words(texts).select(F.posexplode(contexts).alias("position", "use")).select("position", "use.*")
-    uses = uses.filter(F.isnotnull("word")).withColumn("is_inside", ~_may_open(F.col("gap_before"), F.col("position")))
-    is_name, is_other = F.col("is_inside") & F.col("is_name"), F.col("is_inside") & ~F.col("is_name")
-    is_continued = _is_attached(F.col("gap_after")) & F.col("precedes_capital")
-    continues = _is_attached(F.col("gap_before")) & F.col("follows_capital")
-    return uses.groupBy(F.lower("word").alias("word")).agg(
-        F.count_if(F.col("is_name") | F.col("follows_capital") & F.col("precedes_capital")).alias("n_looked_up"),
-        F.count_if("is_inside").alias("n_inside"),
-        F.count_if(is_name).alias("n_names"),
-        F.count_if(is_name & F.col("gap_after").startswith(".")).alias("n_names_with_period"),
-        F.count_if(is_name & is_continued).alias("n_names_continued"),
-        F.count_if(is_other & is_continued).alias("n_others_continued"),
-        F.count_if(is_other & is_continued & continues).alias("n_between_names"),
-    )
-
-
-def _is_attached(gap: Column) -> Column:
-    return gap.isin(*_GAPS_WITHIN_NAMES)
-
-
-def _may_open(gap_before: Column, position: Column) -> Column:
-    return (position == 0) | (gap_before != " ") & gap_before.rlike(_MAY_END_SENTENCE)
+        rows = rows.withColumn("_candidates", name_candidates(F.col("review")))
+        rows = self.words.look_up(rows, lowercase_tokens(words), "_learned")
+        flags = bind(F.transform("_learned", is_name), with_particles)
+        mentions = F.transform(flagged_runs(words, flags, lambda i: F.get(is_attached, i)), among_all_words)
+        return rows.withColumn("mentions", mentions).drop("_candidates", "_learned")
 
 
 def _share(part: Column, whole: Column) -> Column:

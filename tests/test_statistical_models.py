@@ -141,3 +141,17 @@ def test_a_tagger_of_many_words_joins_narrow_rows_and_no_common_name(spark, set_
     assert_same_rows(explode_mentions(found, "review_id"), [(0, 2, "Ada Stone")])
     assert joined == ["film", "with"]
     assert "review" in stored and not {"_words", "_gaps"} & stored
+
+
+def test_the_tagger_joins_only_words_that_can_be_part_of_a_name(spark, set_options, monkeypatch):
+    set_options({INLINE_ENTRIES.key: 0})
+    joined, join = [], lookup.LookupTable.join
+
+    def recording_join(table, elements, **options):
+        joined.extend(key for (key,) in tuples(elements.select("key")))
+        return join(table, elements, **options)
+
+    monkeypatch.setattr(lookup.LookupTable, "join", recording_join)
+    found = fit_tagger(spark).find(reviews(spark, ["so slow " * 500 + "with Bo van Elm, and Cyd"]))
+    assert_same_rows(explode_mentions(found, "review_id"), [(0, 1001, "Bo van Elm"), (0, 1005, "Cyd")])
+    assert joined == ["bo", "van", "elm", "cyd"]
